@@ -4,3 +4,21 @@ A query that runs a job does so in a new lake in the cluster's shared folder, an
 reads back from there; the dataset itself is only read. Beside each module, `<module>_sql` states the
 same results in plain DuckDB SQL, which the tests hold the queries to.
 """
+
+from collections.abc import Callable
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame
+
+from taplake.plans import bronze, coverage, directory, extraction, history, layers, ledger, quality, records, streams
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by its name: the public functions of these modules that return a DataFrame."""
+    modules = (extraction, bronze, layers, records, coverage, quality, ledger, history, directory, streams)
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and name[0] != "_" and function.__annotations__["return"] is DataFrame
+    }

@@ -7,7 +7,7 @@ from taplake.plans.history_sql import SNAPSHOT_PAIRS
 
 LOCATED_LISTINGS = f"""
     SELECT * FROM {LATEST_LISTINGS}
-    WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude <> 0 OR longitude <> 0)
+    WHERE isfinite(latitude + longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude <> 0 OR longitude <> 0)
 """
 
 

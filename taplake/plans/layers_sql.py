@@ -27,6 +27,8 @@ ENRICHED_HISTORY = f"""
     FROM brewery_snapshots
 """
 
+SILVER_TO_GOLD = GOLD_TABLE_SCAN = ENRICHED_HISTORY
+
 TRANSFORM_AUDIT = f"""
     SELECT source_date, count(*) AS rows_in, count(*) AS rows_out, {count_where("id_brewery IS NULL")} AS null_ids
     FROM brewery_snapshots GROUP BY source_date

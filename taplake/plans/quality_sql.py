@@ -87,7 +87,7 @@ SNAPSHOT_CALENDAR_CHECK = f"""
 COORDINATE_VALIDITY = """
     SELECT source_date, name_country,
            CASE WHEN coalesce(latitude, longitude) IS NULL THEN 'missing' WHEN latitude + longitude IS NULL THEN 'half'
-                WHEN abs(latitude) > 90 OR abs(longitude) > 180 THEN 'out_of_range'
+                WHEN isnan(latitude + longitude) OR abs(latitude) > 90 OR abs(longitude) > 180 THEN 'out_of_range'
                 WHEN latitude = 0 AND longitude = 0 THEN 'zero' ELSE 'usable' END AS verdict,
            count(*) AS records
     FROM brewery_snapshots GROUP BY ALL
