@@ -116,7 +116,8 @@ class Extractor:
 
     def _fetch(self, pages: DataFrame, days: list[date]) -> None:
         """Fetch pages, given with their run. Files come first and reports after, so a report is never ahead."""
-        requests = _by_source_date(pages).select(*PAGE_KEY, "created_at")
+        # A few runs can plan millions of pages, which Spark's size estimate misses, so they are never broadcast.
+        requests = _by_source_date(pages).select(*PAGE_KEY, "created_at").hint("merge")
         replies = self.api.pages(requests).join(requests, PAGE_KEY).where(F.col("replied_at") >= F.col("created_at"))
         outcomes = materialize(paging.with_outcome(replies).select(*PAGE_KEY, *paging.REPLY_ORDER, "status", "payload"))
 

@@ -54,10 +54,6 @@ def _differs(name: str, other: Column) -> Column:
     return ~F.col(name).eqNullSafe(other)
 
 
-def _changed_columns() -> Column:
-    return F.array_compact(F.array(*[F.when(_differs(name, _before(name)), name) for name in ATTRIBUTES]))
-
-
 def _drops_out() -> Column:
     return ~F.col("stays") & F.col("next_date").isNotNull()
 
@@ -112,6 +108,17 @@ def type_transitions(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _turning_points(snapshots: DataFrame) -> DataFrame:
+    """The sightings that `opens` a version, by arriving or by differing from the `old` values, or that end a stay."""
+    values = F.struct(*ATTRIBUTES)
+    return (
+        _sightings(snapshots)
+        .withColumn("old", F.lag(values).over(_timeline()))
+        .withColumn("opens", ~F.col("stayed") | (values != F.col("old")))
+        .where(F.col("opens") | ~F.col("stays"))
+    )
+
+
 def change_feed(snapshots: DataFrame) -> DataFrame:
     """Inserts, updates and deletes that, replayed up to a day, rebuild that day's snapshot."""
 
@@ -119,14 +126,13 @@ def change_feed(snapshots: DataFrame) -> DataFrame:
         return F.struct(F.col(day).alias("day"), F.lit(kind).alias("change_type"), changed.alias("changed_columns"))
 
     nothing = F.array().cast("array<string>")
-    arrival = F.when(~F.col("stayed"), change("source_date", "insert", nothing)).when(
-        F.size("changed") > 0, change("source_date", "update", F.col("changed"))
-    )
+    differing = F.array_compact(F.array(*[F.when(_differs(name, F.col(f"old.{name}")), name) for name in ATTRIBUTES]))
+    arrival = F.when(~F.col("stayed"), change("source_date", "insert", nothing))
+    arrival = arrival.when(F.col("opens"), change("source_date", "update", differing))
     departure = F.when(_drops_out(), change("next_date", "delete", nothing))
     still_there = F.col("change_type") != "delete"
     return (
-        _sightings(snapshots)
-        .withColumn("changed", _changed_columns())
+        _turning_points(snapshots)
         .select("id_brewery", *ATTRIBUTES, F.inline(F.array_compact(F.array(arrival, departure))))
         .select(
             F.col("day").alias("source_date"),
@@ -143,17 +149,15 @@ def versions(snapshots: DataFrame) -> DataFrame:
 
     `valid_to` is exclusive, and null for a version that reaches the newest snapshot.
     """
-    values = F.struct(*ATTRIBUTES)
-    opens = ~F.col("stayed") | (values != F.lag(values).over(_timeline()))
-    # Only the rows that open a version or end a stay are needed, and the next of them closes a version.
-    turns = _sightings(snapshots).withColumn("opens", opens).where(F.col("opens") | ~F.col("stays"))
+    # A version lasts until the next one opens or the stay ends, whichever the next turning point is.
     valid_to = (
         F.when(~F.col("stays"), F.col("next_date"))
         .when(_after("opens"), _after("source_date"))
         .otherwise(_after("next_date"))
     )
     return (
-        turns.withColumn("valid_to", valid_to)
+        _turning_points(snapshots)
+        .withColumn("valid_to", valid_to)
         .where("opens")
         .select(
             "id_brewery",

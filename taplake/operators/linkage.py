@@ -1,11 +1,9 @@
 """Finding the ids that are one brewery: listed twice at once, or registered again under a new id."""
 
-from fractions import Fraction
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taplake.functions.text import ascii_lower, digits, squeeze_spaces, trigrams
+from taplake.functions.text import ascii_lower, digits
 from taplake.operators.calendar import with_snapshot_order
 from taplake.operators.components import connected_components, name_components
 from taplake.operators.records import having_value
@@ -13,9 +11,6 @@ from taplake.runtime import materialize
 
 # A phone or website that more ids than this share is a placeholder, not a brewery's own.
 PLACEHOLDER_IDS = 20
-MIN_SIMILARITY = Fraction(4, 5)
-
-NAMES_PER_TILE = 2_000
 
 
 def contact_clusters(listings: DataFrame, placeholder_ids: int = PLACEHOLDER_IDS) -> DataFrame:
@@ -65,82 +60,3 @@ def succession_chains(snapshots: DataFrame) -> DataFrame:
         (F.row_number().over(chain) - 1).alias("generation"),
         F.first("first_seen").over(chain).alias("registered_on"),
     )
-
-
-def _at_least(part: Column, whole: Column, share: Fraction) -> Column:
-    return part * share.denominator >= whole * share.numerator
-
-
-def _candidate_names(names: DataFrame, threshold: Fraction, names_per_tile: int) -> DataFrame:
-    """Pairs of names, `a` the shorter, among which are all that reach the threshold.
-
-    This is the prefix filter of PPJoin (Xiao et al., 2008). With each name's trigrams ordered from
-    rare to common, two similar names must share one of their first few. Common trigrams, like those
-    of 'brewing company', therefore never bring names together. The names that do share a trigram are
-    cut into tiles, so that no task has to compare all of them.
-    """
-    grams = names.select("name_state", "name", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
-    uses = grams.groupBy("name_state", "gram").agg(F.count("*").alias("uses"))
-    rare_first = Window.partitionBy("name").orderBy("uses", "gram")
-    ranked = (
-        grams.join(uses, ["name_state", "gram"])
-        .withColumn("left", F.col("size") - F.row_number().over(rare_first) + 1)
-        .where((F.col("uses") > 1) & _at_least(F.col("left"), F.col("size"), threshold))
-        .withColumn("tiles", F.ceil(F.col("uses") / names_per_tile))
-    )
-    ranked = materialize(ranked.drop("uses"))
-
-    # Names of sizes m and n need this share of m + n in common, out of the trigrams they have `left`.
-    overlap = threshold / (1 + threshold)
-    shorter = ranked.where(_at_least(F.col("left"), 2 * F.col("size"), overlap)).withColumn("tile", F.pmod(F.xxhash64("name"), "tiles"))
-    longer = ranked.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    in_order = F.struct("a.size", "a.name") < F.struct("b.size", "b.name")
-    reachable = _at_least(F.least("a.left", "b.left"), F.col("a.size") + F.col("b.size"), overlap)
-    return (
-        shorter.alias("a")
-        .join(longer.alias("b"), ["name_state", "gram", "tile"])
-        .where(in_order & reachable)
-        .select(F.col("a.name").alias("a"), F.col("b.name").alias("b"))
-        .distinct()
-    )
-
-
-def similar_names(
-    listings: DataFrame, threshold: Fraction = MIN_SIMILARITY, names_per_tile: int = NAMES_PER_TILE
-) -> DataFrame:
-    """Every pair of ids in one state whose names share at least `threshold` of their trigrams.
-
-    The search runs on a state's distinct names; ids are only paired up in the result itself.
-    """
-    prepared = squeeze_spaces(ascii_lower("name_brewery")).alias("prepared")
-    members = listings.select("id_brewery", "name_state", prepared).where(F.isnotnull("name_state") & (F.length("prepared") >= 3))
-    members = materialize(members)
-    names = members.groupBy("name_state", "prepared").agg(F.count("*").alias("ids"))
-    names = materialize(names.withColumns({"name": F.monotonically_increasing_id(), "grams": trigrams("prepared")}))
-
-    def grams_of(side: str) -> DataFrame:
-        return names.select(F.col("name").alias(side), F.col("grams").alias(f"grams_{side}"))
-
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    alike = (
-        _candidate_names(names, threshold, names_per_tile)
-        .join(grams_of("a"), "a")
-        .join(grams_of("b"), "b")
-        .select("a", "b", shared.alias("shared"), (F.size("grams_a") + F.size("grams_b") - shared).alias("either"))
-        .where(_at_least(F.col("shared"), F.col("either"), threshold))
-        .select("a", "b", (F.col("shared") / F.col("either")).alias("similarity"))
-    )
-    equal = names.where(F.col("ids") > 1).select(F.col("name").alias("a"), F.col("name").alias("b"), F.lit(1.0).alias("similarity"))
-
-    ids = members.join(names.drop("grams"), ["name_state", "prepared"]).withColumn("tiles", F.ceil(F.col("ids") / names_per_tile))
-    ones = ids.select(F.col("name").alias("a"), F.col("id_brewery").alias("one"), "name_state")
-    others = ids.select(F.col("name").alias("b"), F.col("id_brewery").alias("other"), F.pmod(F.xxhash64("id_brewery"), "tiles").alias("tile"))
-    tiles = names.select(F.col("name").alias("b"), F.explode(F.sequence(F.lit(0), F.ceil(F.col("ids") / names_per_tile) - 1)).alias("tile"))
-    return (
-        alike.unionByName(equal)
-        .join(tiles, "b")
-        .join(ones, "a")
-        .join(others, ["b", "tile"])
-        .where((F.col("a") != F.col("b")) | (F.col("one") < F.col("other")))
-        .select(F.least("one", "other").alias("id_a"), F.greatest("one", "other").alias("id_b"), "name_state", "similarity")
-    )

@@ -30,12 +30,14 @@ def from_records(records: DataFrame) -> DataFrame:
     landing = [*PAGE_KEY, "landed_at"]
     latest = records.groupBy(*PAGE_KEY).agg(F.max("landed_at").alias("landed_at"))
     finite = {name: F.when(F.abs(name) < float("inf"), F.col(name)) for name in COORDINATES}
-    entries = F.sort_array(F.collect_set(F.struct("page_position", F.struct(*BRONZE_FIELDS).alias("record"))))
+    record = F.to_json(F.struct(*BRONZE_FIELDS), {"ignoreNullFields": "false"}).alias("record")
+    entries = F.sort_array(F.collect_set(F.struct("page_position", "record")))
     return (
         records.join(latest, landing, "left_semi")
         .withColumns(finite)
+        .select(*PAGE_KEY, "page_position", record)
         .groupBy(*PAGE_KEY)
-        .agg(F.to_json(entries["record"], {"ignoreNullFields": "false"}).alias("file_text"))
+        .agg(F.concat(F.lit("[\n"), F.array_join(entries["record"], ",\n"), F.lit("\n]\n")).alias("file_text"))
     )
 
 
@@ -51,13 +53,15 @@ def screen(pages: DataFrame) -> DataFrame:
 
 def schema_drift(pages: DataFrame) -> DataFrame:
     """Per day, field and JSON type: how many records have it, and what the declared schema makes of it."""
-    elements = pages.select("source_date", F.explode(parse_json(F.col("file_text"), ArrayType(VariantType()))).alias("element"))
+    elements = F.explode(parse_json(F.col("file_text"), ArrayType(VariantType())))
     fields = F.try_variant_get("element", "$", "map<string,variant>")
-    shape = F.map_entries(F.transform_values(fields, lambda _, value: json_type(value)))
 
-    # Nearly all records share a few shapes, so those are counted before they are taken apart.
+    # Nearly all records share a few shapes, so they are counted by shape and one of each is taken apart.
     shapes = (
-        elements.groupBy("source_date", shape.alias("shape")).count().where(F.col("shape").isNotNull())
+        pages.select("source_date", elements.alias("element"))
+        .groupBy("source_date", F.schema_of_variant("element"))
+        .agg(F.count("*").alias("count"), F.first("element").alias("element"))
+        .withColumn("shape", F.map_entries(F.transform_values(fields, lambda _, value: json_type(value))))
     )
     absent = F.transform(
         F.array_except(F.lit(BRONZE_FIELDS), F.col("shape.key")),

@@ -218,27 +218,49 @@ def coordinate_validity(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy("source_date", "name_country", coordinate_verdict().alias("verdict")).agg(_rows("records"))
 
 
-def column_profile(snapshots: DataFrame) -> DataFrame:
-    """Per day and record field: its nulls, distinct values, empty values and longest value."""
+def _distinct_values(snapshots: DataFrame) -> DataFrame:
+    """The exact number of distinct non-null values per day and record field.
+
+    Most values stay the same for weeks. So the days on which a value occurs are gathered as the bits
+    of one number, and the value is shuffled once for a block of days instead of once for each.
+    """
     # Adding zero turns -0.0 into 0.0, so equal numbers have equal text.
     as_text = {name: (F.col(name) + 0.0).cast("string") for name in COORDINATES}
-    values = (
-        snapshots.withColumns(as_text)
-        .unpivot("source_date", RECORD_FIELDS, "column_name", "value")
-        .groupBy("source_date", "column_name", "value")
+    day = F.unix_date("source_date")
+    place = {"block": day - F.pmod(day, 64), "days": F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, 64))}
+    return (
+        snapshots.withColumns(as_text | place)
+        .unpivot(["block", "days"], RECORD_FIELDS, "column_name", "value")
+        .where(F.isnotnull("value"))
+        .groupBy("block", "column_name", "value")
+        .agg(F.bit_or("days").alias("days"))
+        .groupBy("block", "column_name", "days")
         .count()
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.getbit("days", "bit") == 1)
+        .groupBy(F.date_from_unix_date(F.col("block") + F.col("bit")).alias("source_date"), "column_name")
+        .agg(F.sum("count").alias("distinct_count"))
     )
-    is_text = ~F.col("column_name").isin(*COORDINATES)
 
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    return values.groupBy("source_date", "column_name").agg(
-        F.sum("count").alias("total_records"),
-        rows_where(F.isnull("value")).alias("null_count"),
-        F.count("value").alias("distinct_count"),
-        F.when(is_text, rows_where(F.col("value") == "")).alias("empty_count"),
-        F.when(is_text, F.max(F.length("value"))).alias("max_length"),
+def column_profile(snapshots: DataFrame) -> DataFrame:
+    """Per day and record field: its nulls, distinct values, empty values and longest value."""
+
+    def figures(name: str) -> str:
+        empty, longest = ("NULL", "NULL") if name in COORDINATES else (f"count_if({name} = '')", f"max(length({name}))")
+        return (
+            f"named_struct('column_name', '{name}', 'null_count', count_if({name} IS NULL), "
+            f"'empty_count', bigint({empty}), 'max_length', int({longest}))"
+        )
+
+    fields = F.expr(f"array({', '.join(map(figures, RECORD_FIELDS))})").alias("fields")
+    return (
+        snapshots.groupBy("source_date")
+        .agg(_rows("total_records"), fields)
+        .select("source_date", "total_records", F.inline("fields"))
+        .join(_distinct_values(snapshots), ["source_date", "column_name"], "left")
+        .fillna(0, ["distinct_count"])
+        .select("source_date", "column_name", "total_records", "null_count", "distinct_count", "empty_count", "max_length")
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from taplake.functions.dates import RunDate
-from taplake.operators import inference, linkage, proximity, regions
+from taplake.operators import inference, linkage, proximity, regions, similarity
 from taplake.operators.history import latest_listings
 from taplake.sources.datasets import read_table
 
@@ -44,7 +44,7 @@ def id_succession_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of ids in one state whose names are nearly the same."""
-    return linkage.similar_names(latest_listings(_snapshots(spark, data_dir), "name_brewery", "name_state"))
+    return similarity.similar_names(latest_listings(_snapshots(spark, data_dir), "name_brewery", "name_state"))
 
 
 def type_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ def new_workspace(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage, in a way that survives the loss of executors."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Stored under other names: Spark keeps constraints on a checkpoint's columns that can break a later union.
+    return rows.toDF(*[f"_{name}" for name in rows.columns]).checkpoint().toDF(*rows.columns)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

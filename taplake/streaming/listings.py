@@ -36,7 +36,7 @@ class SilverLoader(StreamJob):
     def _transform(self, stream: DataFrame) -> DataFrame:
         # Repeats within a page go before the shuffle, so a flood of one id, or of none, is thinned out first.
         def first_of_each_id(records: Column) -> Column:
-            ids = F.transform(records, lambda record: F.array(record["id"]))
+            ids = F.transform(records, lambda record: F.concat_ws("=", F.lit("id"), record["id"]))
             return once(ids, lambda ids: F.filter(records, lambda _, at: F.array_position(ids, ids[at]) == at + 1))
 
         records = once(file_records(F.col("file_text")), first_of_each_id)

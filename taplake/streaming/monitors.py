@@ -114,15 +114,14 @@ class RequestMatcher(StreamJob):
         self._events.write(batch, batch_id)
         days = {day + timedelta(shift) for day in days_of(batch, "day") for shift in (-1, 0, 1)}
         events = self._events.read(days).withColumn("period", self._period())
+        touched = materialize(batch.select("feed_id", self._period().alias("period")).distinct())
 
-        # An answer lies in its request's period or in the next one.
         def around(*shifts: int) -> DataFrame:
-            periods = F.explode(F.array(*[self._period() + shift for shift in shifts]))
-            return batch.select(*monitoring.FEED_PAGE, periods.alias("period"))
+            return touched.withColumn("period", F.explode(F.array(*[F.col("period") + shift for shift in shifts])))
 
-        place = [*monitoring.FEED_PAGE, "period"]
-        requests = events.where(F.isnotnull("message_id")).join(around(-1, 0), place, "left_semi")
-        reports = events.where(F.isnotnull("event_id")).join(around(-1, 0, 1), place, "left_semi")
+        # An answer lies in its request's period or in the next one.
+        requests = events.where(F.isnotnull("message_id")).join(around(-1, 0), touched.columns, "left_semi")
+        reports = events.where(F.isnotnull("event_id")).join(around(-1, 0, 1), touched.columns, "left_semi")
         asked = requests.select("message_id", *monitoring.FEED_PAGE, F.col("at").alias("published_at"))
         self._answers.write(monitoring.answers(asked, reports.withColumnRenamed("at", "event_time")), batch_id)
 

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from taplake.operators import linkage, proximity, regions
+from taplake.operators import linkage, proximity, regions, similarity
 from taplake.operators.components import connected_components, name_components
 from taplake.plans import directory, directory_sql
 from taplake.schema import TEXT, columns
@@ -108,9 +108,9 @@ def test_similar_names_are_all_found_when_their_groups_are_cut_into_tiles(spark)
         if grams[a] and 5 * len(grams[a] & grams[b]) >= 4 * len(grams[a] | grams[b])
     }
     listings = snapshots(spark, [{"id_brewery": key(at), "name_brewery": name, "name_state": "s"} for at, name in enumerate(names)])
-    found = linkage.similar_names(listings, names_per_tile=3).collect()
+    found = similarity.similar_names(listings, rows_per_tile=3).collect()
     assert len(found) == len(expected) > 200
-    assert {(a, b): similarity for a, b, _, similarity in found} == expected
+    assert {(a, b): share for a, b, _, share in found} == expected
 
 
 def check_regions(result, positions: dict[str, tuple], expected_regions: int) -> None:
