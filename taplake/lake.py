@@ -31,9 +31,16 @@ class Lake:
         gold = self.gold
         location = files.qualified(self.spark, f"{self.root}/database")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :location", {"location": location})
+        files.make_folder(self.spark, f"{self.root}/gold")
         gold.declare(f"{self.root}/gold")
         return self
 
+    def attach(self) -> "Lake":
+        """Find a declared gold table again in a session whose catalog is not kept in a metastore."""
+        if not self.gold.exists() and "gold" in files.child_names(self.spark, self.root):
+            self.declare().gold.create_views()
+        return self
+
     @property
     def bronze(self) -> Bronze:
         return Bronze(self.spark, f"{self.root}/bronze")

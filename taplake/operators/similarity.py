@@ -38,7 +38,11 @@ def _tiled_join(left: DataFrame, right: DataFrame, key: str, rows_per_tile: int)
 
 
 def _signatures(names: DataFrame, threshold: Fraction) -> DataFrame:
-    """What each name is looked up by, with the most trigrams it could `share` with a name first met there."""
+    """What each name is looked up by, with the most trigrams it could `share` with a name first met there.
+
+    Each trigram also flips one bit of the name's `bitmap` (Sandes et al., 2020), so two bitmaps differ
+    in no more bits than their names do in trigrams.
+    """
     grams = names.select("name", "name_state", F.explode("grams").alias("gram"))
     uses = grams.groupBy("gram").agg(F.count("*").alias("uses"))
     rare_first = F.sort_array(F.collect_list(F.struct("uses", "gram")))["gram"]
@@ -49,7 +53,11 @@ def _signatures(names: DataFrame, threshold: Fraction) -> DataFrame:
     prefixes = (
         grams.join(uses, "gram")
         .groupBy("name", "name_state")
-        .agg(F.count("*").cast("int").alias("size"), F.array_append(rare_first, "").alias("prefix"))
+        .agg(
+            F.count("*").cast("int").alias("size"),
+            F.expr("bit_xor(shiftleft(1L, hash(gram)))").alias("bitmap"),
+            F.array_append(rare_first, "").alias("prefix"),
+        )
         .withColumn("prefix", F.slice("prefix", 1, may_differ + 2))
         .select("*", F.posexplode("prefix").alias("at", "gram"))
     )
@@ -60,6 +68,7 @@ def _signatures(names: DataFrame, threshold: Fraction) -> DataFrame:
         F.xxhash64("name_state", "earlier", "gram").alias("signature"),
         "name",
         "size",
+        "bitmap",
         (size - F.col("at") + F.isnotnull("earlier").cast("int")).alias("share"),
     )
 
@@ -72,14 +81,16 @@ def _candidates(names: DataFrame, threshold: Fraction, rows_per_tile: int) -> Da
     overlap = threshold / (1 + threshold)
     shorter = signatures.where(_at_least(F.col("share"), 2 * F.col("size"), overlap))
     met = _tiled_join(
-        signatures.toDF("signature", "b", "size_b", "share_b"),
-        shorter.toDF("signature", "a", "size_a", "share_a"),
+        signatures.toDF("signature", "b", "size_b", "bitmap_b", "share_b"),
+        shorter.toDF("signature", "a", "size_a", "bitmap_a", "share_a"),
         "signature",
         rows_per_tile,
     )
-    in_order = F.struct("size_a", "a") < F.struct(F.col("size_b").alias("size_a"), F.col("b").alias("a"))
-    reachable = _at_least(F.least("share_a", "share_b", "size_a"), F.col("size_a") + F.col("size_b"), overlap)
-    return met.where(in_order & reachable).select("a", "b").distinct()
+    in_order = F.expr("size_a < size_b OR (size_a = size_b AND a < b)")
+    sizes = F.col("size_a") + F.col("size_b")
+    by_bitmap = (sizes - F.bit_count(F.col("bitmap_a").bitwiseXOR(F.col("bitmap_b")))) / 2
+    most_shared = F.least("share_a", "share_b", "size_a", by_bitmap)
+    return met.where(in_order & _at_least(most_shared, sizes, overlap)).select("a", "b").distinct()
 
 
 def similar_names(
