@@ -10,6 +10,9 @@ from taplake.schema import TEXT, columns
 
 REJECTED_ACTIONS = ("no_message", "undecodable", "invalid_type")
 
+# The steps that a load trigger names. The launcher always runs both.
+TRIGGER_STEPS = ["total-load", "total-transform"]
+
 _REQUEST = columns(type=TEXT, extract_page=TEXT, brewery_type=TEXT, state=TEXT)
 _TRIGGER = columns(date=TEXT)
 
@@ -53,3 +56,9 @@ def extract_request(payload: Column) -> Column:
 def requested_day(payload: Column) -> Column:
     """The day that a load trigger names; null if it names none."""
     return once(decode_message(payload, _TRIGGER), lambda message: try_run_date(message["date"]))
+
+
+def load_trigger(day: Column) -> Column:
+    """The payload that asks the launcher to load a day."""
+    message = F.to_json(F.struct(F.lit(TRIGGER_STEPS).alias("steps"), day.cast("string").alias("date")))
+    return F.replace(F.base64(F.encode(message, "UTF-8")), F.lit("\r\n"))

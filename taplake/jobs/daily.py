@@ -14,6 +14,7 @@ from taplake.lake import Lake
 from taplake.operators import ledger
 from taplake.operators.calendar import days_of
 from taplake.operators.dedup import one_per_id
+from taplake.operators.joins import lookup
 from taplake.operators.pages import to_records
 from taplake.operators.quality import quality_scores
 from taplake.operators.records import enrich, on_days, standardize, with_lineage
@@ -58,7 +59,7 @@ def run_ready_days(lake: Lake, run_dates: Iterable[RunDate], processed_at: datet
     """
     runs = materialize(ready_runs(lake, parse_run_dates(run_dates)).withColumnRenamed("job_date", "source_date"))
     days = days_of(runs)
-    pages = lake.bronze.pages(days).join(runs, ["feed_id", "source_date"]).where(ledger.is_planned_page())
+    pages = lookup(lake.bronze.pages(days), runs, ["feed_id", "source_date"]).where(ledger.is_planned_page())
     return refine(lake, to_records(pages), days, processed_at)
 
 

@@ -13,6 +13,7 @@ from taplake.lake import Lake
 from taplake.operators import ledger, paging
 from taplake.operators.calendar import days_of
 from taplake.operators.dedup import latest_per_key
+from taplake.operators.joins import lookup
 from taplake.runtime import materialize, small_frame
 from taplake.schema import BRONZE, COMPLETED, INT, PAGE, PAGE_KEY, columns
 from taplake.sources import files
@@ -38,9 +39,10 @@ class Extractor:
 
         A feed whose total cannot be read gets no run, and does not hold up the others.
         """
-        runs = self._start(paging.latest_totals(self.api.totals(feed_days)))
-        days = days_of(runs, "job_date")
-        self._fetch(paging.with_page_numbers(runs), days)
+        totals = self._totals(feed_days)
+        days = days_of(totals)
+        self._fetch(paging.with_page_numbers(self._start(totals)))
+        self._announce(days)
         return days
 
     def extract_page(self, feed_id: int, run_date: RunDate, page_number: int) -> None:
@@ -49,9 +51,11 @@ class Extractor:
 
     def extract_pages(self, pages: DataFrame) -> None:
         """Fetch the given pages. Those that no current run has planned are not asked for."""
-        wanted = materialize(pages.select("feed_id", F.col("source_date").alias("job_date"), "page_number").distinct())
-        days = days_of(wanted, "job_date")
-        self._fetch(wanted.join(self._current_runs(days), ledger.FEED_DAY).where(ledger.is_planned_page()), days)
+        wanted = materialize(pages.select(PAGE_KEY).distinct())
+        days = days_of(wanted)
+        runs = _by_source_date(self._current_runs(days))
+        self._fetch(lookup(wanted, runs, paging.FEED_DAY).where(ledger.is_planned_page()))
+        self._announce(days)
 
     def serve(self, requests: DataFrame) -> None:
         """Carry out the 'plan' and 'fetch' messages among routed `requests`, each for the day it was sent."""
@@ -59,31 +63,31 @@ class Extractor:
         self.extract(dated.where(F.col("action") == "plan").select(paging.FEED_DAY).distinct())
         self.extract_pages(dated.where(F.col("action") == "fetch"))
 
-    def outstanding_pages(self, days: Iterable[date]) -> DataFrame:
+    def outstanding_pages(self, days: list[date]) -> DataFrame:
         """The pages of these days' current runs that have failed or never reported."""
-        book = self.lake.ledger
-        return _by_source_date(ledger.pages_to_retry(book.starts.read(days), book.reports.read(days)))
+        return self._planned_pages(days).where(~F.col("status").eqNullSafe(COMPLETED))
 
     def extract_until_settled(self, feed_days: DataFrame, passes: int = 3) -> list[date]:
         """`extract` from a directory that fails and changes while it is read.
 
         Each further pass reads the totals again. A feed whose total has moved gets a new run, since
-        its records have shifted between pages; the others fetch only what they still lack. What is
-        unfinished after the last pass stays visible in the ledger.
+        its records have shifted between pages; the others fetch only what they still lack. Runs are
+        announced at the end, and what is unfinished by then stays visible in the ledger.
         """
         feed_days = materialize(feed_days.select(paging.FEED_DAY).distinct())
         days = days_of(feed_days)
-        known = None
-        for _ in range(passes):
-            totals = materialize(paging.latest_totals(self.api.totals(feed_days)))
-            moved = totals if known is None else totals.join(known, [*paging.FEED_DAY, "total"], "left_anti")
-            self._start(moved)
-            known = totals if known is None else latest_per_key(known.unionByName(totals), paging.FEED_DAY, paging.REPLY_ORDER)
-            lacking = materialize(self.outstanding_pages(days).join(feed_days, paging.FEED_DAY, "left_semi"))
+        known = self._totals(feed_days)
+        self._fetch(paging.with_page_numbers(self._start(known)))
+        for _ in range(passes - 1):
+            totals = self._totals(feed_days)
+            self._start(totals.join(known, [*paging.FEED_DAY, "total"], "left_anti"))
+            known = latest_per_key(known.unionByName(totals), paging.FEED_DAY, paging.REPLY_ORDER)
+            lacking = materialize(lookup(self.outstanding_pages(days), feed_days, paging.FEED_DAY, "left_semi"))
             if not lacking.isEmpty():
-                self.extract_pages(lacking)
+                self._fetch(lacking)
             elif feed_days.join(known, paging.FEED_DAY, "left_anti").isEmpty():
                 break
+        self._announce(days)
         return days
 
     def page_report(self, days: list[date]) -> DataFrame:
@@ -93,9 +97,8 @@ class Extractor:
         sizes = stored.select(*PAGE_KEY, array_length(F.col("file_text")).alias("record_count"))
         ready = book.ready.read(days).select("job_id", F.lit(True).alias("run_ready")).distinct()
         return (
-            _by_source_date(ledger.planned_pages(self._current_runs(days), book.reports.read(days)))
+            lookup(self._planned_pages(days), ready, ["job_id"], "left")
             .join(sizes, PAGE_KEY, "left")
-            .join(ready, "job_id", "left")
             .select(
                 *PAGE_KEY,
                 F.coalesce("status", F.lit("pending")).alias("status"),
@@ -108,24 +111,32 @@ class Extractor:
     def _current_runs(self, days: Iterable[date]) -> DataFrame:
         return ledger.current_runs(self.lake.ledger.starts.read(days))
 
+    def _planned_pages(self, days: list[date]) -> DataFrame:
+        return _by_source_date(ledger.planned_pages(self._current_runs(days), self.lake.ledger.reports.read(days)))
+
+    def _totals(self, feed_days: DataFrame) -> DataFrame:
+        return materialize(paging.latest_totals(self.api.totals(feed_days)))
+
     def _start(self, totals: DataFrame) -> DataFrame:
-        names = {"reply_id": "job_id", "source_date": "job_date", "replied_at": "created_at"}
-        runs = materialize(totals.withColumnsRenamed(names).select(ledger.RUN))
-        self.lake.ledger.starts.append(runs)
+        """Note a run for each total, which wipes what its feed-day had before, and return the runs."""
+        runs = totals.withColumnsRenamed({"reply_id": "job_id", "replied_at": "created_at"})
+        self.lake.ledger.starts.append(runs.withColumnRenamed("source_date", "job_date"))
         return runs
 
-    def _fetch(self, pages: DataFrame, days: list[date]) -> None:
-        """Fetch pages, given with their run. Files come first and reports after, so a report is never ahead."""
-        # A few runs can plan millions of pages, which Spark's size estimate misses, so they are never broadcast.
-        requests = _by_source_date(pages).select(*PAGE_KEY, "created_at").hint("merge")
-        replies = self.api.pages(requests).join(requests, PAGE_KEY).where(F.col("replied_at") >= F.col("created_at"))
-        outcomes = materialize(paging.with_outcome(replies).select(*PAGE_KEY, *paging.REPLY_ORDER, "status", "payload"))
+    def _fetch(self, pages: DataFrame) -> None:
+        """Fetch pages, given with their run. Files are stored first, so a report is never ahead of its file."""
+        replies = self.api.pages(pages.select(*PAGE_KEY, "created_at"))
+        outcomes = paging.with_outcome(replies.where(F.col("replied_at") >= F.col("created_at")))
+        outcomes = materialize(outcomes.select(*PAGE_KEY, *paging.REPLY_ORDER, "status", "payload"))
 
         good = latest_per_key(outcomes.where(F.col("status") == COMPLETED), PAGE_KEY, paging.REPLY_ORDER)
         self.lake.bronze.write(good.withColumnRenamed("payload", "file_text"))
-        book = self.lake.ledger
-        book.reports.append(outcomes.withColumnsRenamed({"reply_id": "event_id", "source_date": "job_date", "replied_at": "event_time"}))
+        names = {"reply_id": "event_id", "source_date": "job_date", "replied_at": "event_time"}
+        self.lake.ledger.reports.append(outcomes.withColumnsRenamed(names))
 
+    def _announce(self, days: list[date]) -> None:
+        """Add a day-ready message for each current run that has fired and has none yet."""
+        book = self.lake.ledger
         fired = ledger.firings(ledger.reports_of(self._current_runs(days), book.reports.read(days)))
         book.ready.append(fired.join(book.ready.read(days), "job_id", "left_anti"))
 

@@ -63,9 +63,8 @@ def load_records(
         survivors = survivors.hint("rebalance", "source_date")
 
     counts = Observation()
-    copies = {day: F.when(F.col("source_date") == day, F.col("copies")) for day in days}
-    read = [F.coalesce(F.sum(copies[day]), F.lit(0)).alias(f"read {day}") for day in days]
-    kept = [F.count(copies[day]).alias(f"kept {day}") for day in days]
+    read = [F.expr(f"coalesce(sum(IF(source_date = DATE '{day}', copies, 0)), 0) AS `read {day}`") for day in days]
+    kept = [F.expr(f"count_if(source_date = DATE '{day}') AS `kept {day}`") for day in days]
     silver = silver_table(records.sparkSession, silver_dir)
     silver.write(with_lineage(standardize(survivors.observe(counts, *read, *kept)), processed_at))
 

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taplake.operators.joins import lookup
 from taplake.runtime import materialize
 
 EDGES_PER_MERGE = 1_000_000
@@ -56,8 +57,8 @@ def _proper(edges: DataFrame) -> DataFrame:
 
 def _follow(rows: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in column `name` by their leaders, where they have one."""
-    lookup = leaders.select(F.col("node").alias(name), F.col("leader").alias("_leader"))
-    return rows.join(lookup, name, "left").withColumn(name, F.coalesce("_leader", name)).drop("_leader")
+    renamed = leaders.select(F.col("node").alias(name), F.col("leader").alias("_leader"))
+    return lookup(rows, renamed, [name], "left").withColumn(name, F.coalesce("_leader", name)).drop("_leader")
 
 
 def connected_components(
@@ -88,4 +89,4 @@ def connected_components(
 def name_components(rows: DataFrame, member: str, label: str, size: str) -> DataFrame:
     """Each `member` with the smallest member of its `component` as `label`, and the component's `size`."""
     names = rows.groupBy("component").agg(F.min(member).alias(label), F.count("*").alias(size))
-    return rows.join(names, "component").select(member, label, size)
+    return lookup(rows, names, ["component"]).select(member, label, size)

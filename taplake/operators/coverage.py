@@ -4,13 +4,14 @@ Unless a function says otherwise it spans all days, so a brewery counts once per
 a group of its own.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from taplake.functions.ratios import percentage, percentage_sql
 
 # The SQL views over gold, and the column that each groups by.
 VIEWS = {"breweries_agg_type": "type_brewery", "breweries_agg_state": "name_state"}
+PRESENCE_COUNTS = ["total_breweries", "breweries_with_coordinates", "breweries_with_contact"]
 
 # Sketches of 2**14 buckets take at most 8 KB and have a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -60,7 +61,7 @@ def coverage(gold: DataFrame, dimension: str) -> DataFrame:
     return gold.sparkSession.sql(coverage_sql(dimension, "{gold}"), gold=gold)
 
 
-def presence_counts() -> list[Column]:
+def _presence_counts() -> list[Column]:
     """The aggregates that every coverage report starts from. They can be summed up again."""
     return [
         F.count("*").alias("total_breweries"),
@@ -69,10 +70,7 @@ def presence_counts() -> list[Column]:
     ]
 
 
-PRESENCE_COUNTS = ["total_breweries", "breweries_with_coordinates", "breweries_with_contact"]
-
-
-def _summed() -> list[Column]:
+def summed_presence_counts() -> list[Column]:
     return [F.sum(name).alias(name) for name in PRESENCE_COUNTS]
 
 
@@ -102,17 +100,17 @@ def monthly_rollup(gold: DataFrame) -> DataFrame:
     row before the rows are repeated for each depth.
     """
     month = ["year", "month"]
-    breweries = gold.groupBy(*month, *_PLACE, "id_brewery").agg(*presence_counts())
+    breweries = gold.groupBy(*month, *_PLACE, "id_brewery").agg(*_presence_counts())
     levels = [[*month, *_PLACE[:depth]] for depth in range(len(_PLACE) + 1)]
     depth = sum(1 - F.grouping(name) for name in _PLACE).cast("int")
     return (
         breweries.groupingSets(levels, *month, *_PLACE)
-        .agg(depth.alias("depth"), F.count_distinct("id_brewery").alias("unique_breweries"), *_summed())
+        .agg(depth.alias("depth"), F.count_distinct("id_brewery").alias("unique_breweries"), *summed_presence_counts())
         .select(*month, "depth", *_PLACE, "total_breweries", "unique_breweries", *PRESENCE_COUNTS[1:])
     )
 
 
-def _trailing_days(days: int | None) -> Window:
+def _trailing_days(days: int | None) -> WindowSpec:
     """A state's per-day rows from `days` calendar days back, or from the beginning."""
     start = Window.unboundedPreceding if days is None else -days
     return Window.partitionBy("name_state").orderBy(F.unix_date("source_date")).rangeBetween(start, Window.currentRow)
@@ -123,7 +121,7 @@ def trend(gold: DataFrame) -> DataFrame:
     week = _trailing_days(6)
     return (
         gold.groupBy("source_date", "name_state")
-        .agg(*presence_counts())
+        .agg(*_presence_counts())
         .withColumns({f"week_{name}": F.sum(name).over(week) for name in PRESENCE_COUNTS})
         .select(
             "source_date",
@@ -140,15 +138,15 @@ def trend(gold: DataFrame) -> DataFrame:
 
 def daily_partials(gold: DataFrame) -> DataFrame:
     """Counts per day, type and city: all that `summary_by_type` needs to know of a day."""
-    return gold.groupBy("source_date", "type_brewery", "name_state", "name_city").agg(*presence_counts())
+    return gold.groupBy("source_date", "type_brewery", "name_state", "name_city").agg(*_presence_counts())
 
 
 def summary_by_type(partials: DataFrame) -> DataFrame:
     """Exact coverage per type over all days of `daily_partials`."""
     places = partials.groupBy("type_brewery", "name_state", "name_city").agg(
-        *_summed(), F.min("source_date").alias("first_day"), F.max("source_date").alias("last_day")
+        *summed_presence_counts(), F.min("source_date").alias("first_day"), F.max("source_date").alias("last_day")
     )
-    total, *present = _summed()
+    total, *present = summed_presence_counts()
     return places.groupBy("type_brewery").agg(
         total,
         F.count_distinct("name_state").alias("states_count"),

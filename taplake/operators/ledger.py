@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taplake.functions.dates import plus_seconds, seconds_between
+from taplake.functions.messages import load_trigger
 from taplake.functions.ratios import percentage
 from taplake.operators.dedup import latest_per_key
+from taplake.operators.joins import lookup
 from taplake.operators.paging import with_page_numbers
 from taplake.operators.timeline import as_of_join, first_peak, with_previous
-from taplake.schema import COMPLETED, PAGE_REPORT, READY_MESSAGE, RUN_START
+from taplake.schema import COMPLETED, LOAD_TRIGGER, PAGE_REPORT, READY_MESSAGE, RUN_START
 
 FEED_DAY = ["feed_id", "job_date"]
 RUN = RUN_START.names
@@ -50,7 +52,7 @@ def current_runs(starts: DataFrame) -> DataFrame:
 def reports_of(runs: DataFrame, reports: DataFrame) -> DataFrame:
     """The reports that count for `runs`, of which each feed-day may have only one."""
     since_start = F.col("event_time") >= F.col("created_at")
-    return _once_each(reports).join(runs, FEED_DAY).where(since_start & is_planned_page())
+    return lookup(_once_each(reports), runs, FEED_DAY).where(since_start & is_planned_page())
 
 
 def _with_run_in_force(starts: DataFrame, reports: DataFrame) -> DataFrame:
@@ -72,11 +74,8 @@ def report_verdicts(starts: DataFrame, reports: DataFrame) -> DataFrame:
         .when(~is_planned_page(), "out_of_range")
         .otherwise("current")
     )
-    return (
-        _with_run_in_force(starts, reports)
-        .join(newest, FEED_DAY, "left")
-        .select("event_id", *FEED_DAY, "page_number", "job_id", verdict.alias("verdict"))
-    )
+    attributed = lookup(_with_run_in_force(starts, reports), newest, FEED_DAY, "left")
+    return attributed.select("event_id", *FEED_DAY, "page_number", "job_id", verdict.alias("verdict"))
 
 
 def page_entries(run_reports: DataFrame) -> DataFrame:
@@ -173,11 +172,16 @@ def firings(run_reports: DataFrame) -> DataFrame:
     return completion(run_reports).where(F.col("fired_at").isNotNull()).select(READY_MESSAGE.names)
 
 
+def as_load_triggers(ready: DataFrame) -> DataFrame:
+    """Day-ready messages, stored or streaming, in the form that the launcher's queue takes."""
+    return ready.select("job_id", "fired_at", load_trigger(F.col("job_date"))).toDF(*LOAD_TRIGGER.names)
+
+
 def gate(starts: DataFrame, reports: DataFrame) -> DataFrame:
     """Whether and when each current run fired, and whether it is still complete."""
     runs = current_runs(starts)
-    reached = completion(reports_of(runs, reports)).select("job_id", "fired_at", "pages_completed")
-    return runs.join(reached, "job_id", "left").select(
+    reached = completion(reports_of(runs, reports)).select(*FEED_DAY, "fired_at", "pages_completed")
+    return runs.join(reached, FEED_DAY, "left").select(
         *FEED_DAY,
         "job_id",
         "total_pages",
@@ -229,7 +233,7 @@ def stale_files(files: DataFrame, starts: DataFrame) -> DataFrame:
         .when(F.col("landed_at") < F.col("created_at"), "earlier_run")
     )
     return (
-        files.join(runs, ["feed_id", "source_date"], "left")
+        lookup(files, runs, ["feed_id", "source_date"], "left")
         .select("feed_id", "source_date", "page_number", "job_id", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from taplake.functions.text import ascii_lower, digits
 from taplake.operators.calendar import with_snapshot_order
 from taplake.operators.components import connected_components, name_components
+from taplake.operators.joins import lookup
 from taplake.operators.records import having_value
 from taplake.runtime import materialize
 
@@ -25,7 +26,7 @@ def contact_clusters(listings: DataFrame, placeholder_ids: int = PLACEHOLDER_IDS
         .agg(F.min("id_brewery").alias("a"), F.count("*").alias("holders"))
         .where(F.col("holders").between(2, placeholder_ids))
     )
-    edges = keys.join(shared, ["kind", "key"]).select("a", F.col("id_brewery").alias("b"))
+    edges = lookup(keys, shared, ["kind", "key"]).select("a", F.col("id_brewery").alias("b"))
     clustered = connected_components(contacts.select("id_brewery"), "id_brewery", edges)
     return name_components(clustered, "id_brewery", "cluster_id", "cluster_size")
 

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from taplake.functions.json_text import is_well_formed, once, page_records, parse_json
+from taplake.functions.json_text import is_well_formed, page_records, parse_json
 from taplake.operators.dedup import latest_per_key
+from taplake.operators.joins import lookup
 from taplake.schema import BRONZE, COMPLETED, FAILED, LONG, PAGE_KEY, PAGE_SIZE, TEXT, columns
 
 FEED_DAY = ["feed_id", "source_date"]
@@ -108,12 +109,11 @@ def reconcile(meta_replies: DataFrame, page_replies: DataFrame) -> DataFrame:
     """
     totals = latest_totals(meta_replies)
     starts = totals.select(*FEED_DAY, "total_pages", F.col("replied_at").alias("started_at"))
-    planned = page_replies.join(starts, FEED_DAY).where(
-        (F.col("replied_at") >= F.col("started_at")) & F.col("page_number").between(1, F.col("total_pages"))
-    )
-    ids = once(page_records(F.col("reply_body"), columns(id=TEXT)), lambda records: records["id"])
+    ids = page_records(F.col("reply_body"), columns(id=TEXT))["id"]
+    counts_for_run = (F.col("replied_at") >= F.col("started_at")) & F.col("page_number").between(1, F.col("total_pages"))
     received = (
-        _latest_sound(planned, ids)
+        lookup(_latest_sound(page_replies, ids), starts, FEED_DAY)
+        .where(counts_for_run)
         .select(*FEED_DAY, F.posexplode_outer("records").alias("at", "id"))
         .groupBy(*FEED_DAY)
         .agg(

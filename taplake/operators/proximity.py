@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from taplake.functions.geo import AXES, cartesian, chord_length, great_circle_m, has_usable_position
 from taplake.operators.components import connected_components, name_components
 from taplake.operators.history import latest_listings
+from taplake.operators.joins import lookup
 from taplake.runtime import materialize
 
 NEIGHBOR_RADIUS_M = 2_000
@@ -192,9 +193,9 @@ def districts(listings: DataFrame, metres: float = WALK_M, crowd: int = CROWDED_
     sites = points.select("cell", *AXES).distinct()
     crowded = materialize(sites.groupBy("cell").count().where(F.col("count") > crowd).select("cell"))
 
-    edges = _within(sites.join(crowded, "cell", "left_anti"), sites, reach)
+    edges = _within(lookup(sites, crowded, ["cell"], "left_anti"), sites, reach)
     edges = edges.select(F.col("a.cell").alias("a"), F.col("b.cell").alias("b"))
     if not crowded.isEmpty():
-        edges = edges.unionByName(_links_between_crowds(sites.join(crowded, "cell", "left_semi"), bits, reach))
+        edges = edges.unionByName(_links_between_crowds(lookup(sites, crowded, ["cell"], "left_semi"), bits, reach))
     labelled = connected_components(points.select("id_brewery", "cell"), "cell", edges)
     return name_components(labelled, "id_brewery", "district_id", "district_size")

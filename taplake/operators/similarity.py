@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taplake.functions.text import ascii_lower, squeeze_spaces, trigrams
+from taplake.operators.joins import lookup, tiled_join
 from taplake.runtime import materialize
 
 MIN_SIMILARITY = Fraction(4, 5)
@@ -24,19 +25,6 @@ def _at_least(part: Column, whole: Column, share: Fraction) -> Column:
     return part * share.denominator >= whole * share.numerator
 
 
-def _tiled_join(left: DataFrame, right: DataFrame, key: str, rows_per_tile: int) -> DataFrame:
-    """An inner join in which a key with many rows on the right is split over several tasks.
-
-    Spark's own skew handling goes by the size of the input, and here it is the output that is large.
-    """
-    crowded = right.groupBy(key).count().where(F.col("count") > rows_per_tile)
-    crowded = crowded.select(key, F.ceil(F.col("count") / rows_per_tile).alias("tiles"))
-    tiles = F.coalesce("tiles", F.lit(1))
-    repeated = left.join(crowded, key, "left").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    dealt = right.join(crowded, key, "left").withColumn("tile", F.pmod(F.xxhash64(*right.columns), tiles))
-    return repeated.drop("tiles").join(dealt.drop("tiles"), [key, "tile"]).drop("tile")
-
-
 def _signatures(names: DataFrame, threshold: Fraction) -> DataFrame:
     """What each name is looked up by, with the most trigrams it could `share` with a name first met there.
 
@@ -51,7 +39,7 @@ def _signatures(names: DataFrame, threshold: Fraction) -> DataFrame:
 
     # The empty trigram comes last in every name, so that even a name with only one has a pair.
     prefixes = (
-        grams.join(uses, "gram")
+        lookup(grams, uses, ["gram"])
         .groupBy("name", "name_state")
         .agg(
             F.count("*").cast("int").alias("size"),
@@ -80,7 +68,7 @@ def _candidates(names: DataFrame, threshold: Fraction, rows_per_tile: int) -> Da
     # To reach the threshold, names of sizes m and n need this part of m + n in common.
     overlap = threshold / (1 + threshold)
     shorter = signatures.where(_at_least(F.col("share"), 2 * F.col("size"), overlap))
-    met = _tiled_join(
+    met = tiled_join(
         signatures.toDF("signature", "b", "size_b", "bitmap_b", "share_b"),
         shorter.toDF("signature", "a", "size_a", "bitmap_a", "share_a"),
         "signature",
@@ -122,7 +110,7 @@ def similar_names(
     ids = materialize(members.join(names, ["name_state", "text"]).select("name", "id_brewery", "name_state"))
     halves = alike.union(equal).join(ids.toDF("a", "one", "name_state"), "a")
     return (
-        _tiled_join(halves, ids.drop("name_state").toDF("b", "other"), "b", rows_per_tile)
+        tiled_join(halves, ids.drop("name_state").toDF("b", "other"), "b", rows_per_tile)
         .where((F.col("a") != F.col("b")) | (F.col("one") < F.col("other")))
         .select(F.least("one", "other").alias("id_a"), F.greatest("one", "other").alias("id_b"), "name_state", "similarity")
     )

@@ -16,12 +16,11 @@ from typing import Protocol
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from taplake.operators.joins import lookup
+from taplake.operators.paging import FEED_DAY
 from taplake.runtime import materialize
-from taplake.schema import INT, META_REPLY, PAGE_KEY, PAGE_REPLY, PAGE_SIZE, TEXT, TIMESTAMP, columns
-
-FEED_DAY = ["feed_id", "source_date"]
+from taplake.schema import INT, PAGE_KEY, PAGE_SIZE, TEXT, TIMESTAMP, columns
 
 # Replies that are worth asking again: a request timeout, a refusal for load, and server faults.
 RETRY_STATUSES = (408, 429, 500, 502, 503, 504)
@@ -34,7 +33,7 @@ class Api(Protocol):
         """Metadata replies for the distinct rows of feed_id and source_date."""
 
     def pages(self, requests: DataFrame) -> DataFrame:
-        """Page replies for the distinct rows of feed_id, source_date and page_number."""
+        """Replies to one request per feed_id, source_date and page_number, with the request's other columns."""
 
 
 @dataclass(frozen=True)
@@ -45,10 +44,11 @@ class RecordedApi:
     page_replies: DataFrame
 
     def totals(self, feed_days: DataFrame) -> DataFrame:
-        return self.meta_replies.join(feed_days, FEED_DAY, "left_semi")
+        return lookup(self.meta_replies, feed_days, FEED_DAY, "left_semi")
 
     def pages(self, requests: DataFrame) -> DataFrame:
-        return self.page_replies.join(requests, PAGE_KEY, "left_semi")
+        # A few runs can plan millions of pages, which Spark's size estimate misses, so they are never broadcast.
+        return lookup(self.page_replies, requests.hint("merge"), PAGE_KEY)
 
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:
@@ -78,10 +78,10 @@ class HttpApi:
     transport: Transport = http_get
 
     def totals(self, feed_days: DataFrame) -> DataFrame:
-        return self._ask(feed_days.select(FEED_DAY), self.meta_url, META_REPLY)
+        return self._ask(feed_days.select(FEED_DAY), self.meta_url)
 
     def pages(self, requests: DataFrame) -> DataFrame:
-        return self._ask(requests.select(PAGE_KEY), self.page_url, PAGE_REPLY)
+        return self._ask(requests, self.page_url)
 
     def _get(self, url: str) -> tuple[int | None, str | None]:
         for attempt in range(self.attempts):
@@ -95,7 +95,7 @@ class HttpApi:
                 break
         return status, body
 
-    def _ask(self, requests: DataFrame, url: str, schema: StructType) -> DataFrame:
+    def _ask(self, requests: DataFrame, url: str) -> DataFrame:
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for at, request in enumerate(batch.to_pylist()):
@@ -110,4 +110,4 @@ class HttpApi:
         answered = columns(requests.schema, replied_at=TIMESTAMP, http_status=INT, reply_body=TEXT)
         replies = requests.repartition(self.connections, *requests.columns).mapInArrow(fetch, answered)
         # The API is asked once. Whatever uses the replies afterwards reads them from the checkpoint.
-        return materialize(replies.withColumn("reply_id", F.xxhash64(*requests.columns, "replied_at")).select(schema.names))
+        return materialize(replies.withColumn("reply_id", F.xxhash64(*requests.columns, "replied_at")))

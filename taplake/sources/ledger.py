@@ -1,42 +1,18 @@
 """The stored extraction ledger: three append-only tables from which all state is derived."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
-from datetime import date
+from pyspark.sql import SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from taplake.runtime import empty_frame
 from taplake.schema import PAGE_REPORT, READY_MESSAGE, RUN_START
-from taplake.sources import files
-
-
-@dataclass(frozen=True)
-class Log:
-    """An append-only table, filed by `job_date`. A row that is appended twice counts once to its readers."""
-
-    spark: SparkSession
-    root: str
-    schema: StructType
-
-    def append(self, rows: DataFrame) -> None:
-        writer = rows.select(self.schema.names).hint("rebalance", "job_date").write
-        writer.partitionBy("job_date").parquet(self.root, mode="append")
-
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        stored = {name for name in files.child_names(self.spark, self.root) if name.startswith("job_date=")}
-        wanted = stored if days is None else stored & {f"job_date={day}" for day in days}
-        if not wanted:
-            return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
-        return reader.parquet(*[f"{self.root}/{name}" for name in sorted(wanted)]).select(self.schema.names)
+from taplake.sources.tables import DayLog
 
 
 class Ledger:
-    """Run `starts`, page `reports`, and the `ready` messages of the runs that fired."""
+    """Run `starts`, page `reports`, and the `ready` messages of the runs that fired.
+
+    A start or report that is appended twice counts once, so a job that stopped can simply append again.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.starts = Log(spark, f"{root}/starts", RUN_START)
-        self.reports = Log(spark, f"{root}/reports", PAGE_REPORT)
-        self.ready = Log(spark, f"{root}/ready", READY_MESSAGE)
+        self.starts = DayLog(spark, f"{root}/starts", RUN_START, "job_date")
+        self.reports = DayLog(spark, f"{root}/reports", PAGE_REPORT, "job_date")
+        self.ready = DayLog(spark, f"{root}/ready", READY_MESSAGE, "job_date")

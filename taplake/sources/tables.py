@@ -1,10 +1,10 @@
-"""Three ways to keep a Parquet table so that a write can be repeated after a stop without harm."""
+"""Ways to keep a Parquet table so that a write can be repeated after a stop without harm."""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -101,35 +101,67 @@ class VersionedTable(_Table):
 class BatchTable(_Table):
     """A stream's output, one folder per micro-batch. A replayed batch overwrites only its own rows.
 
-    With `keys`, writing is an upsert: a row replaces those of earlier batches that have its key. With
-    a `day` column, rows are filed by day first, and a batch can read back just the days it touches.
+    With `keys`, writing is an upsert: a row replaces those of earlier batches that have its key. Every
+    `compact_every` batches the whole table is also stored as one, so a read never opens more folders
+    than that. Older batch folders are then no longer read, and may be left to expire.
     """
 
     keys: Sequence[str] = ()
-    day: str | None = None
+    compact_every: int = 100
+
+    @property
+    def _compacted(self) -> VersionedTable:
+        """Version n holds the first n * `compact_every` batches."""
+        return VersionedTable(self.spark, f"{self.root}/compacted", self.schema)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows = rows.select(self.schema.names)
-        if self.day is None:
-            rows.write.parquet(f"{self.root}/batch={batch_id}", mode="overwrite")
-        else:
-            writer = rows.withColumn("batch", F.lit(batch_id)).hint("rebalance", self.day).write.partitionBy(self.day, "batch")
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.root, mode="overwrite")
+        rows.select(self.schema.names).write.parquet(f"{self.root}/batch={batch_id}", mode="overwrite")
+        version, rest = divmod(batch_id + 1, self.compact_every)
+        if not rest:
+            self._compacted.write(self._merged(version - 1, before=batch_id + 1), version)
 
     def batch(self, batch_id: int) -> DataFrame:
-        """What one batch wrote to a table that is not filed by day."""
+        """What one batch wrote."""
         return self._read([f"{self.root}/batch={batch_id}"])
 
-    def history(self, days: Iterable[date] | None = None, before: int | None = None) -> DataFrame:
-        """Every row that was written, with its `batch`."""
-        level = f"{self.day or 'batch'}="
-        stored = set(_suffixes(self.spark, self.root, level))
-        wanted = stored if days is None else stored & set(map(str, days))
-        folders = [f"{self.root}/{level}{name}" for name in sorted(wanted)]
-        rows = self._read(folders, columns(self.schema, batch=LONG), basePath=self.root)
-        return rows if before is None else rows.where(F.col("batch") < before)
-
-    def read(self, days: Iterable[date] | None = None, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a batch."""
-        rows = self.history(days, before)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before the latest batch, for that batch to build on."""
+        versions = [n for n in self._compacted.versions() if before is None or n * self.compact_every <= before]
+        return self._merged(max(versions, default=0), before)
+
+    def _merged(self, version: int, before: int | None) -> DataFrame:
+        stored = sorted(map(int, _suffixes(self.spark, self.root, "batch=")))
+        recent = [n for n in stored if n >= version * self.compact_every and (before is None or n < before)]
+        rows = self._read([f"{self.root}/batch={n}" for n in recent], columns(self.schema, batch=LONG), basePath=self.root)
+        if version:
+            rows = rows.unionByName(self._compacted.read(before=version + 1), allowMissingColumns=True)
         return (latest_per_key(rows, self.keys, ["batch"]) if self.keys else rows).drop("batch")
+
+
+@dataclass(frozen=True)
+class DayLog(_Table):
+    """Rows that only accumulate, filed by the date in column `day`, so that a job lists just the days it needs."""
+
+    day: str
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows that do no harm if a rerun adds them again."""
+        self._writer(rows, 0).parquet(self.root, mode="append")
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch's rows, in place of those of an earlier attempt at it."""
+        self._writer(rows, batch_id).option("partitionOverwriteMode", "dynamic").parquet(self.root, mode="overwrite")
+
+    def _writer(self, rows: DataFrame, batch_id: int) -> DataFrameWriter:
+        numbered = rows.select(*self.schema.names, F.lit(batch_id).alias("batch"))
+        return numbered.hint("rebalance", self.day).write.partitionBy(self.day, "batch")
+
+    def with_batches(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The rows of the given days, or of all, each with the `batch` that added it."""
+        stored = set(_suffixes(self.spark, self.root, f"{self.day}="))
+        wanted = stored if days is None else stored.intersection(map(str, days))
+        folders = [f"{self.root}/{self.day}={name}" for name in sorted(wanted)]
+        return self._read(folders, columns(self.schema, batch=LONG), basePath=self.root)
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        return self.with_batches(days).drop("batch")

@@ -7,13 +7,14 @@ from pyspark.sql.types import ArrayType
 
 from taplake.functions.json_text import file_records, once
 from taplake.operators.calendar import days_of
-from taplake.operators.coverage import PRESENCE_COUNTS
+from taplake.operators.coverage import PRESENCE_COUNTS, summed_presence_counts
 from taplake.operators.dedup import latest_per_key
+from taplake.operators.joins import lookup
 from taplake.operators.records import having_value, stamp, standardize, with_presence_flags
 from taplake.runtime import materialize
 from taplake.schema import BOOLEAN, DATE, INT, LANDING_ORDER, LONG, SILVER, TEXT, TIMESTAMP, columns
 from taplake.sources.silver import silver_table
-from taplake.sources.tables import BatchTable
+from taplake.sources.tables import BatchTable, DayLog, VersionedTable
 from taplake.streaming.job import StreamJob
 
 
@@ -55,7 +56,6 @@ class LiveCoverage(StreamJob):
     """
 
     _KEY = ["source_date", "id_brewery"]
-    _GROUP = ["source_date", "brewery_type"]
     COUNTED = columns(
         source_date=DATE,
         id_brewery=TEXT,
@@ -71,22 +71,21 @@ class LiveCoverage(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._counted = BatchTable(spark, f"{root}/counted", self.COUNTED, day="source_date")
-        self._totals = BatchTable(spark, f"{root}/totals", self.TOTALS, keys=self._GROUP)
+        self._counted = DayLog(spark, f"{root}/counted", self.COUNTED, "source_date")
+        self._totals = VersionedTable(spark, f"{root}/totals", self.TOTALS)
 
     def totals(self) -> DataFrame:
-        return self._totals.read().where(F.col("total_breweries") > 0)
+        return self._totals.read()
 
     def _transform(self, stream: DataFrame) -> DataFrame:
         return with_presence_flags(standardize(stream)).select(self.COUNTED.names)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        days = days_of(batch)
-        earlier, arrived = self._counted.history(days, before=batch_id).alias("earlier"), batch.select(self._KEY).distinct().alias("new")
-        same_key = [F.col(f"earlier.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self._KEY]
-        contenders = earlier.join(arrived, same_key, "left_semi").unionByName(batch, allowMissingColumns=True)
+        arrived = materialize(batch.select(self._KEY).distinct())
+        earlier = self._counted.with_batches(days_of(arrived)).where(F.col("batch") < batch_id)
+        contenders = lookup(earlier, arrived, self._KEY, "left_semi").unionByName(batch, allowMissingColumns=True)
 
-        # Ordering by `batch` last lets a stored record win against its own repeat.
+        # New rows have no `batch` yet, so a stored record wins against its own repeat.
         record = F.struct(*self.COUNTED.names[len(self._KEY) :])
         counted_so_far = F.max(F.when(F.isnotnull("batch"), record)).alias("withdrawn")
         winners = latest_per_key(contenders, self._KEY, [*LANDING_ORDER, "batch"], counted_so_far)
@@ -94,9 +93,9 @@ class LiveCoverage(StreamJob):
         self._counted.write(changes, batch_id)
 
         withdrawn = having_value(changes, "withdrawn").select("source_date", "withdrawn.*")
-        before = self._totals.read(before=batch_id).where(F.col("source_date").isin(days))
-        terms = before.unionByName(self._terms(changes, 1)).unionByName(self._terms(withdrawn, -1))
-        self._totals.write(terms.groupBy(*self._GROUP).agg(*[F.sum(name).alias(name) for name in PRESENCE_COUNTS]), batch_id)
+        terms = self._totals.read(before=batch_id).union(self._terms(changes, 1)).union(self._terms(withdrawn, -1))
+        totals = terms.groupBy("source_date", "brewery_type").agg(*summed_presence_counts())
+        self._totals.write(totals.where(F.col("total_breweries") > 0), batch_id)
 
     def _terms(self, records: DataFrame, sign: int) -> DataFrame:
         amounts = [flag.cast("long") * sign for flag in (F.lit(True), F.col("has_coordinates"), F.col("has_contact_info"))]

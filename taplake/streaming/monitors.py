@@ -9,10 +9,11 @@ from taplake.functions.dates import plus_seconds, time_slice, utc_date
 from taplake.functions.ratios import percentage
 from taplake.operators import monitoring
 from taplake.operators.calendar import days_of
+from taplake.operators.joins import lookup
 from taplake.operators.ledger import is_completed
 from taplake.runtime import materialize
 from taplake.schema import DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, columns
-from taplake.sources.tables import BatchTable
+from taplake.sources.tables import BatchTable, DayLog
 from taplake.streaming.job import StreamJob
 
 
@@ -77,9 +78,10 @@ class FailureBursts(StreamJob):
 
         # Only the bursts that end near or after a feed's earliest change can be affected.
         within_reach = plus_seconds("last_failure_at", monitoring.BURST_GAP_SECONDS) >= F.col("earliest")
-        reopened = materialize(self.bursts(before=batch_id).join(changed, "feed_id").where(within_reach).select(self._BURST_KEY))
-        since = reopened.unionByName(changed.toDF(*self._BURST_KEY)).groupBy("feed_id").agg(F.min("first_failure_at").alias("since"))
-        spans = self._spans.read().join(since, "feed_id").where(F.col("first_failure_at") >= F.col("since"))
+        stored = lookup(self.bursts(before=batch_id), changed, ["feed_id"])
+        reopened = materialize(stored.where(within_reach).select(self._BURST_KEY))
+        since = reopened.union(changed).groupBy("feed_id").agg(F.min("first_failure_at").alias("since"))
+        spans = lookup(self._spans.read(), since, ["feed_id"]).where(F.col("first_failure_at") >= F.col("since"))
         self._bursts.write(monitoring.failure_bursts(spans).join(reopened, self._BURST_KEY, "full"), batch_id)
 
 
@@ -103,7 +105,7 @@ class RequestMatcher(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._events = BatchTable(spark, f"{root}/events", self.EVENT, day="day")
+        self._events = DayLog(spark, f"{root}/events", self.EVENT, "day")
         self._answers = BatchTable(spark, f"{root}/answers", self.ANSWER, keys=["message_id"])
 
     def answers(self) -> DataFrame:

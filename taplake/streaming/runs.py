@@ -14,11 +14,12 @@ from taplake.lake import Lake
 from taplake.operators import ledger
 from taplake.operators.calendar import days_of
 from taplake.operators.dedup import latest_per_key
+from taplake.operators.joins import lookup
 from taplake.operators.quality import day_counts
 from taplake.runtime import materialize
 from taplake.schema import DATE, INT, LONG, READY_MESSAGE, TEXT, TIMESTAMP, columns
 from taplake.sources.landing import Landing
-from taplake.sources.tables import BatchTable, VersionedTable
+from taplake.sources.tables import BatchTable, DayLog, VersionedTable
 from taplake.streaming.entries import ENTRY, reports_in, starts_in, to_entries
 from taplake.streaming.job import StreamJob
 
@@ -82,7 +83,7 @@ class GatedLoader(CompletionGate):
         super()._process(batch, batch_id)
         days = days_of(self._ready.batch(batch_id), "job_date")
         landed = self._landing.records(set(days).intersection(self._landing.days()))
-        refine(self._lake, landed.join(self._ready_feeds(), ["feed_id", "source_date"], "left_semi"), days)
+        refine(self._lake, lookup(landed, self._ready_feeds(), ["feed_id", "source_date"], "left_semi"), days)
 
 
 class StallAlerts(StreamJob):
@@ -135,7 +136,7 @@ class LedgerDocuments(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._entries = BatchTable(spark, f"{root}/entries", ENTRY, day="job_date")
+        self._entries = DayLog(spark, f"{root}/entries", ENTRY, "job_date")
         self._documents = BatchTable(spark, f"{root}/documents", self.DOCUMENT, keys=ledger.FEED_DAY)
 
     def documents(self) -> DataFrame:
@@ -145,5 +146,5 @@ class LedgerDocuments(StreamJob):
         batch = batch.where(F.isnotnull("job_date"))
         self._entries.write(batch, batch_id)
         touched = materialize(batch.select(ledger.FEED_DAY).distinct())
-        entries = self._entries.read(days_of(touched, "job_date")).join(touched, ledger.FEED_DAY, "left_semi")
+        entries = lookup(self._entries.read(days_of(touched, "job_date")), touched, ledger.FEED_DAY, "left_semi")
         self._documents.write(ledger.documents(starts_in(entries), reports_in(entries)), batch_id)

@@ -7,7 +7,7 @@ from taplake.operators.records import enrich, on_days
 from taplake.plans import coverage, coverage_sql, layers_sql
 from taplake.schema import INT, columns
 from taplake.sources.datasets import read_table
-from taplake.sources.tables import VersionedTable
+from taplake.sources.tables import BatchTable, VersionedTable
 from tests.odd_data import LANDED_DAYS
 from tests.support import DAY, NEXT_DAY, bag, frame, rows, run_sql, snapshots
 
@@ -59,3 +59,15 @@ def test_estimated_distinct_counts_are_within_five_percent(spark, data_root, odd
     for key, counts in expected.items():
         for estimate, count in zip(estimated[key], counts):
             assert abs(estimate - count) <= (max(2, 0.05 * count) if count else 0)
+
+
+def test_a_batch_table_reads_the_same_across_compactions_and_replays(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), columns(key=INT, value=INT), keys=["key"], compact_every=2)
+    expected = {}
+    for batch_id in range(5):
+        for _ in range(2 if batch_id == 3 else 1):
+            assert dict(rows(table.read(before=batch_id))) == expected
+            table.write(frame(spark, table.schema, [{"key": batch_id % 3}, {"key": None}], value=batch_id), batch_id)
+        expected |= {batch_id % 3: batch_id, None: batch_id}
+    assert dict(rows(table.read())) == expected
+    assert not any(f"batch={batch_id}" in path for path in table.read().inputFiles() for batch_id in range(4))
