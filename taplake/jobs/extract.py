@@ -18,6 +18,7 @@ from taplake.runtime import materialize, small_frame
 from taplake.schema import BRONZE, COMPLETED, INT, PAGE, PAGE_KEY, columns
 from taplake.sources import files
 from taplake.sources.api import Api
+from taplake.sources.tables import DayTable
 
 EXTRACT = columns(PAGE, columns(page_position=INT), BRONZE)
 _FILTER_FIELDS = {"by_type": "brewery_type", "by_state": "state"}
@@ -153,7 +154,6 @@ def extract_subset(page_replies: DataFrame, kind: str, value: str | None, extrac
     if not value:
         raise ValueError(f"an extract {kind} needs a {field}")
     folder = f"{extracts_dir}/{kind}/{files.folder_name(value)}"
-    records = paging.matching_records(page_replies, field, value).hint("rebalance", "source_date")
-    writer = records.write.partitionBy("source_date").options(partitionOverwriteMode="dynamic", ignoreNullFields=False)
-    writer.json(folder, mode="overwrite")
-    return page_replies.sparkSession.read.schema(EXTRACT).json(folder).select(EXTRACT.names)
+    table, days = DayTable(page_replies.sparkSession, folder, EXTRACT, file_format="json"), days_of(page_replies)
+    table.replace(paging.matching_records(page_replies, field, value), days)
+    return table.read(days)

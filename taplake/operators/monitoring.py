@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taplake.functions.dates import seconds_between, time_slice
+from taplake.functions.dates import seconds_between
 from taplake.functions.messages import extract_request
 from taplake.operators.ledger import REPORT_ORDER
 from taplake.operators.timeline import as_of_join
@@ -21,13 +21,14 @@ def failure_spans(failures: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) ->
     A slice is no longer than the gap that ends a burst, so it never belongs to two bursts.
     """
     return (
-        failures.withColumn("slice", time_slice("event_time", gap_seconds))
-        .groupBy(*FAILURE_SPAN_KEY)
+        failures.groupBy("feed_id", F.window("event_time", f"{gap_seconds} seconds"), "job_date", "page_number")
         .agg(
             F.min("event_time").alias("first_failure_at"),
             F.max("event_time").alias("last_failure_at"),
             F.count("*").alias("failures"),
         )
+        .withColumn("slice", F.col("window.start"))
+        .drop("window")
     )
 
 

@@ -1,7 +1,7 @@
-"""Ways to keep a Parquet table so that a write can be repeated after a stop without harm."""
+"""Ways to keep a table in files so that a write can be repeated after a stop without harm."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -14,6 +14,8 @@ from taplake.runtime import empty_frame, materialize
 from taplake.schema import LONG, columns
 from taplake.sources import files
 
+_WRITE_OPTIONS = {"parquet": {"compression": "snappy"}, "json": {"ignoreNullFields": "false"}}
+
 
 def _suffixes(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return [name.removeprefix(prefix) for name in files.child_names(spark, folder) if name.startswith(prefix)]
@@ -24,12 +26,16 @@ class _Table:
     spark: SparkSession
     root: str
     schema: StructType
+    file_format: str = field(default="parquet", kw_only=True)
 
     def _read(self, folders: Sequence[str], schema: StructType | None = None, **options: str) -> DataFrame:
         schema = schema or self.schema
         if not folders:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).options(**options).parquet(*folders).select(schema.names)
+        return self.spark.read.load(list(folders), self.file_format, schema, **options).select(schema.names)
+
+    def _save(self, writer: DataFrameWriter, folder: str, mode: str = "overwrite", **options: str) -> None:
+        writer.save(folder, self.file_format, mode, **_WRITE_OPTIONS[self.file_format], **options)
 
 
 @dataclass(frozen=True)
@@ -53,13 +59,13 @@ class DayTable(_Table):
     def write(self, rows: DataFrame) -> None:
         """Replace the days that occur in `rows`."""
         writer = rows.select(*self.schema.names, F.col("source_date").alias("date")).write.partitionBy("date")
-        writer.options(partitionOverwriteMode="dynamic", compression="snappy").parquet(self.root, mode="overwrite")
+        self._save(writer, self.root, partitionOverwriteMode="dynamic")
 
     def empty(self, days: Iterable[date]) -> None:
         """Record that these days have no rows."""
         for day in days:
             if files.child_names(self.spark, self.folder(day)):
-                empty_frame(self.spark, self.schema).write.parquet(self.folder(day), mode="overwrite")
+                self._save(empty_frame(self.spark, self.schema).write, self.folder(day))
             else:
                 files.make_folder(self.spark, self.folder(day))
 
@@ -93,7 +99,7 @@ class VersionedTable(_Table):
         """Store the next version. A stream passes its batch number, so that a replay rewrites the same one."""
         if version is None:
             version = max(self.versions(), default=-1) + 1
-        rows.select(self.schema.names).write.parquet(self._slot(version), mode="overwrite")
+        self._save(rows.select(self.schema.names).write, self._slot(version))
         files.make_folder(self.spark, f"{self._slot(version)}/_version_{version}")
 
 
@@ -115,7 +121,7 @@ class BatchTable(_Table):
         return VersionedTable(self.spark, f"{self.root}/compacted", self.schema)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(self.schema.names).write.parquet(f"{self.root}/batch={batch_id}", mode="overwrite")
+        self._save(rows.select(self.schema.names).write, f"{self.root}/batch={batch_id}")
         version, rest = divmod(batch_id + 1, self.compact_every)
         if not rest:
             self._compacted.write(self._merged(version - 1, before=batch_id + 1), version)
@@ -146,11 +152,11 @@ class DayLog(_Table):
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that do no harm if a rerun adds them again."""
-        self._writer(rows, 0).parquet(self.root, mode="append")
+        self._save(self._writer(rows, 0), self.root, mode="append")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch's rows, in place of those of an earlier attempt at it."""
-        self._writer(rows, batch_id).option("partitionOverwriteMode", "dynamic").parquet(self.root, mode="overwrite")
+        self._save(self._writer(rows, batch_id), self.root, partitionOverwriteMode="dynamic")
 
     def _writer(self, rows: DataFrame, batch_id: int) -> DataFrameWriter:
         numbered = rows.select(*self.schema.names, F.lit(batch_id).alias("batch"))

@@ -16,8 +16,8 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Settings that a query fixes when it first starts, where the session has not chosen its own.
 
-    Rows count however late they are, so no watermark clears the state. On a cluster it therefore goes
-    to RocksDB instead of the heap. On one machine, more state partitions than cores only cost time.
+    State can outgrow the heap, so on a cluster it goes to RocksDB. On one machine, more state
+    partitions than cores only cost time.
     """
     if runs_locally(spark):
         defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
@@ -38,6 +38,9 @@ class StreamJob:
 
     Subclasses shape the stream in `_transform` and store each micro-batch in `_process`. A batch that
     was cut short is handed over again with the same number, so `_process` must be safe to repeat.
+
+    Rows count however late they come. The jobs that remember message or report ids keep them with
+    their time, so passing a stream `withWatermark` trades that promise for state that stops growing.
     """
 
     output_mode = "append"

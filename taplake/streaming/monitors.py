@@ -10,7 +10,7 @@ from taplake.functions.ratios import percentage
 from taplake.operators import monitoring
 from taplake.operators.calendar import days_of
 from taplake.operators.joins import lookup
-from taplake.operators.ledger import is_completed
+from taplake.operators.ledger import REPORT_ORDER, is_completed
 from taplake.runtime import materialize
 from taplake.schema import DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, columns
 from taplake.sources.tables import BatchTable, DayLog
@@ -33,17 +33,18 @@ class ReportRates(StreamJob):
 
     def _transform(self, stream: DataFrame) -> DataFrame:
         # A stream has no exact distinct count, so each feed's first appearance in a window is counted instead.
-        reports = stream.withColumn("window_start", F.window("event_time", self._window)["start"])
-        distinct_reports = reports.select("event_id", "window_start", "status").dropDuplicates(["event_id"])
-        distinct_feeds = reports.select("window_start", "feed_id").dropDuplicates()
+        window = F.window("event_time", self._window).alias("window")
+        reports = stream.select(*REPORT_ORDER, "status").dropDuplicates(REPORT_ORDER).select(window, "status")
+        feeds = stream.select(window, "feed_id").dropDuplicates()
         return (
-            distinct_reports.unionByName(distinct_feeds, allowMissingColumns=True)
-            .groupBy("window_start")
+            reports.unionByName(feeds, allowMissingColumns=True)
+            .groupBy("window")
             .agg(
-                F.count("event_id").alias("reports"),
+                F.count("status").alias("reports"),
                 F.count_if(~is_completed()).alias("failed_reports"),
                 F.count("feed_id").alias("feeds"),
             )
+            .withColumn("window_start", F.col("window.start"))
             .withColumn("failure_percentage", percentage("failed_reports", "reports"))
         )
 
@@ -56,7 +57,7 @@ class FailureBursts(StreamJob):
 
     output_mode = "update"
     _EXTENT = columns(first_failure_at=TIMESTAMP, last_failure_at=TIMESTAMP, failures=LONG)
-    SPAN = columns(columns(feed_id=LONG, slice=LONG, job_date=DATE, page_number=INT), _EXTENT)
+    SPAN = columns(columns(feed_id=LONG, slice=TIMESTAMP, job_date=DATE, page_number=INT), _EXTENT)
     BURST = columns(columns(feed_id=LONG), _EXTENT, pages_hit=LONG)
     _BURST_KEY = ["feed_id", "first_failure_at"]
 
@@ -70,7 +71,7 @@ class FailureBursts(StreamJob):
         return self._bursts.read(before=before).where(F.isnotnull("failures"))
 
     def _transform(self, stream: DataFrame) -> DataFrame:
-        return monitoring.failure_spans(stream.where(~is_completed()).dropDuplicates(["event_id"]))
+        return monitoring.failure_spans(stream.where(~is_completed()).dropDuplicates(REPORT_ORDER))
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         self._spans.write(batch, batch_id)

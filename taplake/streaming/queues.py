@@ -14,6 +14,8 @@ from taplake.sources.landing import Landing
 from taplake.sources.tables import BatchTable
 from taplake.streaming.job import StreamJob
 
+_MESSAGE_KEY = ["message_id", "published_at"]
+
 
 class RequestDispatcher(StreamJob):
     """Decodes each request once, notes the action it stands for, and hands it to the extractor if there is one."""
@@ -34,7 +36,7 @@ class RequestDispatcher(StreamJob):
         return refused.select("message_id", "feed_id", "published_at", F.col("action").alias("reason"))
 
     def _transform(self, stream: DataFrame) -> DataFrame:
-        return routed(stream).dropDuplicates(["message_id"])
+        return routed(stream).dropDuplicates(_MESSAGE_KEY)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         self._routed.write(batch, batch_id)
@@ -60,7 +62,8 @@ class LoadLauncher(StreamJob):
         return requests.join(self._lake.gold.row_counts(), "source_date", "left").fillna(0, ["gold_rows"])
 
     def _transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("message_id", requested_day(F.col("payload")).alias("source_date")).dropDuplicates(["message_id"])
+        day = requested_day(F.col("payload")).alias("source_date")
+        return stream.select(*_MESSAGE_KEY, day).dropDuplicates(_MESSAGE_KEY)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         day = F.col("source_date")

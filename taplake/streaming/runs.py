@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from taplake.functions.dates import plus_seconds
 from taplake.jobs.daily import refine
 from taplake.lake import Lake
 from taplake.operators import ledger
@@ -30,11 +31,12 @@ class CompletionGate(StreamJob):
     """Announces each run once, when all its pages are first complete. Entries must come in time order.
 
     Between batches it keeps the current run of each feed-day and, until that fires, the last report
-    of each of its pages.
+    of each of its pages. With `keep_days`, runs that are older than that are forgotten.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, keep_days: int | None = None) -> None:
         super().__init__(spark, root)
+        self._keep_days = keep_days
         self._open = VersionedTable(spark, f"{root}/open", ENTRY)
         self._ready = BatchTable(spark, f"{root}/ready", READY_MESSAGE)
 
@@ -49,6 +51,9 @@ class CompletionGate(StreamJob):
         self._ready.write(fired.join(announced, "job_id", "left_anti"), batch_id)
 
         runs = ledger.current_runs(starts)
+        if self._keep_days is not None:
+            now = entries.agg(F.max("at")).scalar()
+            runs = runs.where(plus_seconds("created_at", self._keep_days * 86_400) >= now)
         done = announced.unionByName(self._ready.batch(batch_id).select("job_id"))
         waiting = ledger.reports_of(runs.join(done, "job_id", "left_anti"), reports)
         statuses = latest_per_key(waiting, ["job_id", "page_number"], ledger.REPORT_ORDER)
@@ -62,8 +67,8 @@ class GatedLoader(CompletionGate):
     The load is part of the batch that fired, so a stop between the two repeats both.
     """
 
-    def __init__(self, lake: Lake, landing: Landing, root: str) -> None:
-        super().__init__(lake.spark, root)
+    def __init__(self, lake: Lake, landing: Landing, root: str, keep_days: int | None = None) -> None:
+        super().__init__(lake.spark, root, keep_days)
         self._lake = lake
         self._landing = landing
 

@@ -9,7 +9,8 @@ from taplake.jobs.daily import run_ready_days
 from taplake.jobs.extract import Extractor, extract_subset
 from taplake.operators import paging
 from taplake.schema import DATE, LONG, META_REPLY, PAGE, PAGE_REPLY, columns
-from taplake.sources.api import HttpApi, http_get
+from taplake.sources.api import HttpApi, RecordedApi, http_get
+from taplake.sources.datasets import read_table
 from tests.support import DAY, at, bag, frame, rows, stored_files
 
 
@@ -134,4 +135,15 @@ def test_subsets_are_kept_apart_by_value_and_date(spark, tmp_path):
     replies = frame(spark, PAGE_REPLY, [{"reply_body": body}], reply_id=1, source_date=DAY, replied_at=at(0), http_status=200)
     extracts = [extract_subset(replies, "by_state", state, str(tmp_path)) for state in ("../x", "_X")]
     assert [rows(extract, "id", "page_position") for extract in extracts] == [[("a", 1)], [("b", 2)]]
-    assert len(list(tmp_path.glob(f"by_state/*/source_date={DAY}/*.json"))) == 2
+    assert len(list(tmp_path.glob(f"by_state/*/date={DAY}/*.json"))) == 2
+    assert extract_subset(replies.replace(body, "[]"), "by_state", "_X", str(tmp_path)).isEmpty()
+
+
+def test_the_whole_run_can_be_repeated_with_the_same_gold(spark, lake, odd_dir):
+    api = RecordedApi(read_table(spark, odd_dir, "meta_replies"), read_table(spark, odd_dir, "page_replies"))
+    outcomes = []
+    for _ in range(2):
+        days = Extractor(lake, api).extract(api.meta_replies.select(paging.FEED_DAY).distinct())
+        run_ready_days(lake, days, processed_at=at(0))
+        outcomes.append((bag(lake.gold.read()), bag(lake.ledger.ready.read())))
+    assert all(outcomes[0]) and outcomes[0] == outcomes[1]

@@ -12,8 +12,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from taplake.jobs.extract import Extractor
+from taplake.operators.ledger import as_load_triggers
 from taplake.plans import bronze_sql, streams_sql
-from taplake.schema import EXTRACT_REQUEST, LANDED_FILE, META_REPLY, PAGE_REPLY, RECORD_FIELDS
+from taplake.schema import EXTRACT_REQUEST, LANDED_FILE, META_REPLY, PAGE_REPLY, READY_MESSAGE, RECORD_FIELDS
 from taplake.sources.api import RecordedApi
 from taplake.sources.datasets import TABLES, read_table, stream_table
 from taplake.sources.landing import LandedTable
@@ -24,7 +25,7 @@ from taplake.streaming.monitors import FailureBursts, ReportRates, RequestMatche
 from taplake.streaming.queues import LoadLauncher, RequestDispatcher
 from taplake.streaming.runs import CompletionGate, GatedLoader, LedgerDocuments, StallAlerts
 from tests.odd_data import encode
-from tests.support import DAY, at, bag, frame, landed, reports, rows, run_sql, starts
+from tests.support import DAY, at, bag, frame, landed, page_files, reports, rows, run_sql, starts
 
 BATCHES = 3
 
@@ -126,6 +127,31 @@ def test_a_run_that_is_delivered_again_does_not_fire_again(spark, root, tmp_path
     assert rows(gate.ready_messages(), "job_id", "fired_at") == [(1, at(1))]
 
 
+def test_a_run_that_is_forgotten_no_longer_fires(spark, root, tmp_path):
+    gate, later = CompletionGate(spark, root, keep_days=1), 2 * 86_400
+    for run, log in [(starts(spark, (1, 0, 2)), (later, 1, "completed")), (starts(spark), (later, 2, "completed"))]:
+        to_entries(run, reports(spark, log)).write.parquet(f"{tmp_path}/inbox", mode="append")
+        gate.drain(stream_entries(spark, f"{tmp_path}/inbox"))
+    assert gate.ready_messages().isEmpty()
+
+
+def test_ready_messages_can_feed_the_launcher(spark, lake, root, tmp_path):
+    ready = frame(spark, READY_MESSAGE, [{"job_id": 1, "job_date": DAY, "fired_at": at(1)}])
+    as_load_triggers(ready).write.parquet(f"{tmp_path}/load_triggers.parquet")
+    lake.bronze.write(page_files(spark, [{"file_text": '[{"id": "a"}]'}]))
+    launcher = LoadLauncher(lake, lake.bronze, root).drain(stream_table(spark, str(tmp_path), "load_triggers"))
+    assert rows(launcher.outcomes()) == [(DAY, 1, "loaded", 1)]
+
+
+@pytest.mark.parametrize("job", [ReportRates, FailureBursts])
+def test_a_watermark_clears_old_state(spark, root, tmp_path, job):
+    old = [(second, 1, "failed") for second in range(0, 6_000, 400)]
+    reports(spark, *old, (100_000, 1, "failed")).write.parquet(f"{tmp_path}/page_events.parquet")
+    query = job(spark, root).start(stream_table(spark, str(tmp_path), "page_events").withWatermark("event_time", "1 hour"))
+    query.awaitTermination()
+    assert {operator.numRowsTotal for operator in query.lastProgress.stateOperators} == {1}
+
+
 def test_days_are_loaded_from_their_ready_feeds(spark, lake, root, odd_dir, in_time_order, expect):
     loader = GatedLoader(lake, LandedTable(read_table(spark, odd_dir, "raw_listings")), root)
     expect(in_time_order(loader).loaded_days(), streams_sql.GATED_LOAD_STREAM)
