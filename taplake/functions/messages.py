@@ -48,7 +48,9 @@ def extract_request(payload: Column) -> Column:
             .otherwise("ignored")
         )
         value = F.when(kind == "by_type", message["brewery_type"]).when(kind == "by_state", message["state"])
-        return F.struct(action.alias("action"), F.when(is_fetch, page).alias("page_number"), value.alias("filter_value"))
+        return F.struct(
+            action.alias("action"), F.when(is_fetch, page).alias("page_number"), value.alias("filter_value")
+        )
 
     return once(decode_message(payload, _REQUEST), route)
 

@@ -34,7 +34,9 @@ def trigrams(text: Column | str) -> Column:
     """The distinct substrings of three code points."""
 
     def of(letters: Column) -> Column:
-        grams = F.transform(letters, lambda letter, at: F.concat(letter, F.get(letters, at + 1), F.get(letters, at + 2)))
+        grams = F.transform(
+            letters, lambda letter, at: F.concat(letter, F.get(letters, at + 1), F.get(letters, at + 2))
+        )
         return F.array_distinct(F.filter(grams, lambda gram: gram.isNotNull()))
 
     return F.transform(F.array(F.split(text, "")), of)[0]

@@ -83,7 +83,9 @@ def quarantine_files(pages: DataFrame, quarantine_dir: str) -> DataFrame:
     # Only the broken files' text is kept, so each file is parsed once and the checkpoint stays small.
     screened = materialize(screen(pages).withColumn("file_text", F.when(F.col("quarantined"), F.col("file_text"))))
     path = F.concat_ws("/", "verdict", page_path())
-    files.write_files(screened.where("quarantined").select(path.alias("path"), F.col("file_text").alias("text")), quarantine_dir)
+    files.write_files(
+        screened.where("quarantined").select(path.alias("path"), F.col("file_text").alias("text")), quarantine_dir
+    )
     return screened.select(*PAGE_KEY, "verdict", "record_count", "quarantined")
 
 

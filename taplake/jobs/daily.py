@@ -16,6 +16,7 @@ from taplake.operators.calendar import days_of
 from taplake.operators.dedup import one_per_id
 from taplake.operators.joins import lookup
 from taplake.operators.pages import to_records
+from taplake.operators.paging import is_planned_page
 from taplake.operators.quality import quality_scores
 from taplake.operators.records import enrich, on_days, standardize, with_lineage
 from taplake.runtime import materialize
@@ -27,7 +28,9 @@ class DayReport:
     transform: TransformReport
 
 
-def refine(lake: Lake, records: DataFrame, run_dates: Iterable[RunDate], processed_at: datetime | None = None) -> list[DayReport]:
+def refine(
+    lake: Lake, records: DataFrame, run_dates: Iterable[RunDate], processed_at: datetime | None = None
+) -> list[DayReport]:
     """Take the given days of landed `records` through silver into gold.
 
     Gold is written only after the load has succeeded. Both steps replace whole days, so a run that
@@ -59,7 +62,7 @@ def run_ready_days(lake: Lake, run_dates: Iterable[RunDate], processed_at: datet
     """
     runs = materialize(ready_runs(lake, parse_run_dates(run_dates)).withColumnRenamed("job_date", "source_date"))
     days = days_of(runs)
-    pages = lookup(lake.bronze.pages(days), runs, ["feed_id", "source_date"]).where(ledger.is_planned_page())
+    pages = lookup(lake.bronze.pages(days), runs, ["feed_id", "source_date"]).where(is_planned_page())
     return refine(lake, to_records(pages), days, processed_at)
 
 

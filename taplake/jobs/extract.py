@@ -55,7 +55,7 @@ class Extractor:
         wanted = materialize(pages.select(PAGE_KEY).distinct())
         days = days_of(wanted)
         runs = _by_source_date(self._current_runs(days))
-        self._fetch(lookup(wanted, runs, paging.FEED_DAY).where(ledger.is_planned_page()))
+        self._fetch(lookup(wanted, runs, paging.FEED_DAY).where(paging.is_planned_page()))
         self._announce(days)
 
     def serve(self, requests: DataFrame) -> None:

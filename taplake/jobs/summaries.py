@@ -23,7 +23,9 @@ class CoverageSummary:
     in the distinct counts.
     """
 
-    PARTIALS = columns(columns(source_date=DATE, type_brewery=TEXT, name_state=TEXT, name_city=TEXT, total_breweries=LONG), _PRESENT)
+    PARTIALS = columns(
+        columns(source_date=DATE, type_brewery=TEXT, name_state=TEXT, name_city=TEXT, total_breweries=LONG), _PRESENT
+    )
     SUMMARY = columns(
         columns(type_brewery=TEXT, total_breweries=LONG, states_count=LONG, cities_count=LONG),
         _PRESENT,
@@ -71,7 +73,14 @@ class CurrentDirectory:
     # On the same day, a record that has just landed beats the one in the snapshot.
     NEWNESS = ["last_seen", "landed", *LANDING_ORDER]
     ENTRY = columns(
-        RECORD, first_seen=DATE, last_seen=DATE, landed=BOOLEAN, landed_at=TIMESTAMP, feed_id=LONG, page_number=INT, page_position=INT
+        RECORD,
+        first_seen=DATE,
+        last_seen=DATE,
+        landed=BOOLEAN,
+        landed_at=TIMESTAMP,
+        feed_id=LONG,
+        page_number=INT,
+        page_position=INT,
     )
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -84,7 +93,9 @@ class CurrentDirectory:
         self._merge(standardize(records).withColumn("landed", F.lit(True)))
 
     def _merge(self, rows: DataFrame) -> None:
-        seen = having_value(rows, "id_brewery").withColumns({"first_seen": F.col("source_date"), "last_seen": F.col("source_date")})
+        seen = having_value(rows, "id_brewery").withColumns(
+            {"first_seen": F.col("source_date"), "last_seen": F.col("source_date")}
+        )
         entries = self._table.read().unionByName(seen, allowMissingColumns=True).select(self.ENTRY.names)
         merged = latest_per_key(entries, ["id_brewery"], self.NEWNESS, F.min("first_seen").alias("earliest"))
         self._table.write(merged.withColumn("first_seen", F.col("earliest")))

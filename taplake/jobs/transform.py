@@ -41,9 +41,14 @@ def transform_days(
     rows = enrich(silver_table(spark, silver_dir).read(days))
     gold.replace_days(rows, days)
 
-    read = rows.groupBy("source_date").agg(F.count("*").alias("rows_in"), F.count_if(F.isnull("id_brewery")).alias("null_ids"))
+    read = rows.groupBy("source_date").agg(
+        F.count("*").alias("rows_in"), F.count_if(F.isnull("id_brewery")).alias("null_ids")
+    )
     audit = read.join(gold.row_counts(days), "source_date", "full").fillna(0)
-    counted = {row[0]: TransformReport(*row) for row in audit.select("source_date", "rows_in", "gold_rows", "null_ids").collect()}
+    counted = {
+        row[0]: TransformReport(*row)
+        for row in audit.select("source_date", "rows_in", "gold_rows", "null_ids").collect()
+    }
     reports = [counted.get(day, TransformReport(day, 0, 0, 0)) for day in days]
     for report in reports:
         log.info("%s", report)

@@ -23,6 +23,10 @@ def features(**parts: Column) -> Column:
     return F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), part.cast("string")) for name, part in parts.items()]))
 
 
+def _one_row_per_feature(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select(name, F.explode(F.array_union("features", F.lit([_FALLBACK]))).alias("feature"))
+
+
 @dataclass(frozen=True)
 class NaiveBayes:
     """`weights` holds per feature and label the label's `prior` and the feature's evidence for it."""
@@ -36,12 +40,15 @@ class NaiveBayes:
         Each feature is treated as if it had also been seen on `smoothing` rows with typical labels,
         so a feature seen once or twice says little.
         """
-        seen = examples.select("label", F.explode(F.array_union("features", F.array(F.lit(_FALLBACK)))).alias("feature"))
-        counts = materialize(seen.groupBy("feature", "label").count())
+        counts = materialize(_one_row_per_feature(examples, "label").groupBy("feature", "label").count())
         labels = counts.where(F.col("feature") == _FALLBACK)
         priors = labels.select("label", (F.col("count") / labels.agg(F.sum("count")).scalar()).alias("prior"))
         evidence = F.log1p(F.col("count") / (smoothing * F.col("prior"))) * _WEIGHT_UNITS
-        learned = counts.where(F.col("feature") != _FALLBACK).join(priors, "label").withColumn("weight", evidence.cast("long"))
+        learned = (
+            counts.where(F.col("feature") != _FALLBACK)
+            .join(priors, "label")
+            .withColumn("weight", evidence.cast("long"))
+        )
         commonest = priors.orderBy(F.desc("prior"), "label").limit(1)
         fallback = commonest.withColumns({"feature": F.lit(_FALLBACK), "weight": F.lit(0).cast("long")})
         return cls(learned.drop("count").unionByName(fallback))
@@ -52,10 +59,10 @@ class NaiveBayes:
         It is an array of label and probability, likeliest first. Labels that were never seen with
         any of the row's features cannot be the likeliest, and are not listed.
         """
-        tokens = rows.select(key, F.explode(F.array_union("features", F.array(F.lit(_FALLBACK)))).alias("feature"))
         surprise = -F.log("prior") - F.sum("weight") / _WEIGHT_UNITS
         ranked = (
-            tokens.join(self.weights, "feature")
+            _one_row_per_feature(rows, key)
+            .join(self.weights, "feature")
             .groupBy(key, "label", "prior")
             .agg(surprise.alias("surprise"))
             .groupBy(key)
@@ -66,8 +73,11 @@ class NaiveBayes:
         def odds(entry: Column) -> Column:
             return F.exp(least - entry["surprise"])
 
+        def outcome(entry: Column) -> Column:
+            return F.struct(entry["label"].alias("label"), (odds(entry) / F.col("total")).alias("probability"))
+
         # The labels that are not listed keep their prior as their score.
-        listed = F.aggregate("ranked", F.lit(0.0), lambda total, entry: total + entry["prior"])
-        total = F.aggregate("ranked", F.greatest(1 - listed, F.lit(0.0)) * F.exp(least), lambda total, entry: total + odds(entry))
-        labels = F.transform("ranked", lambda entry: F.struct(entry["label"].alias("label"), (odds(entry) / F.col("total")).alias("probability")))
-        return rows.join(ranked.withColumn("total", total).select(key, labels.alias("labels")), key, "left")
+        unlisted = F.greatest(F.aggregate("ranked", F.lit(1.0), lambda rest, entry: rest - entry["prior"]), F.lit(0.0))
+        total = F.aggregate("ranked", unlisted * F.exp(least), lambda so_far, entry: so_far + odds(entry))
+        labels = ranked.withColumn("total", total).select(key, F.transform("ranked", outcome).alias("labels"))
+        return rows.join(labels, key, "left")

@@ -1,7 +1,7 @@
 """Work on tables that have one row per day.
 
 Such a table is bounded by the calendar, not by the data. That is what makes it safe to sort in one
-task, to broadcast and to collect, and these are the only places that do so with dates.
+task, to broadcast and to collect.
 """
 
 from collections.abc import Sequence
@@ -21,8 +21,8 @@ def days_of(rows: DataFrame, column: str = "source_date") -> list[date]:
     return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
 
 
-def with_snapshot_order(rows: DataFrame, snapshots: DataFrame, on: str = "source_date") -> DataFrame:
-    """Add `snapshot_number`, `previous_date` and `next_date` of the snapshot named in column `on`.
+def with_snapshot_order(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Add `snapshot_number`, `previous_date` and `next_date` of each row's `source_date` among the snapshots.
 
     Days without a snapshot are skipped: the previous snapshot may be older than yesterday.
     """
@@ -30,13 +30,13 @@ def with_snapshot_order(rows: DataFrame, snapshots: DataFrame, on: str = "source
         snapshots.select("source_date")
         .distinct()
         .select(
-            F.col("source_date").alias(on),
+            "source_date",
             F.row_number().over(by_day()).alias("snapshot_number"),
             F.lag("source_date").over(by_day()).alias("previous_date"),
             F.lead("source_date").over(by_day()).alias("next_date"),
         )
     )
-    return rows.join(F.broadcast(calendar), on)
+    return rows.join(F.broadcast(calendar), "source_date")
 
 
 def fill_missing_days(per_day: DataFrame, counts: Sequence[str]) -> DataFrame:

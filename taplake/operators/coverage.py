@@ -180,7 +180,9 @@ def approximate_distincts(gold: DataFrame) -> DataFrame:
 
 def daily_sketches(gold: DataFrame) -> DataFrame:
     """Per day and state: its rows, and a fixed-size sketch of its ids."""
-    return gold.groupBy("source_date", "name_state").agg(F.count("*").alias("record_count"), _sketch("id_brewery").alias("ids"))
+    return gold.groupBy("source_date", "name_state").agg(
+        F.count("*").alias("record_count"), _sketch("id_brewery").alias("ids")
+    )
 
 
 def rolling_distincts(sketches: DataFrame, lookback_days: int = 7) -> DataFrame:

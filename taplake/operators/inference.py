@@ -31,7 +31,9 @@ def _impute(listings: DataFrame, target: str, evidence: Column, smoothing: float
         .when(F.substring("id_brewery", -1, 1).isin(*HELD_OUT_ENDINGS), "test")
         .otherwise("train")
     )
-    rows = materialize(listings.select("id_brewery", split.alias("split"), F.col(target).alias("label"), evidence.alias("features")))
+    rows = materialize(
+        listings.select("id_brewery", split.alias("split"), F.col(target).alias("label"), evidence.alias("features"))
+    )
     is_training = F.col("split") == "train"
     model = NaiveBayes.fit(rows.where(is_training), smoothing)
     best = F.get("labels", 0)
@@ -71,7 +73,9 @@ def impute_states(snapshots: DataFrame) -> DataFrame:
         **{f"postal_area_{length}": postal_area(length) for length in (2, 3, 5)},
         **{f"cell_{degrees}": map_cell(degrees) for degrees in (2, 0.5, 0.1)},
     )
-    listings = latest_listings(snapshots, "name_state", "longitude", "latitude", "name_city", "value_postal_code", "name_country")
+    listings = latest_listings(
+        snapshots, "name_state", "longitude", "latitude", "name_city", "value_postal_code", "name_country"
+    )
     predictions = _impute(listings, "name_state", evidence, smoothing=20).drop("confidence")
     return predictions.withColumnsRenamed({"actual": "actual_state", "predicted": "predicted_state"})
 
@@ -94,7 +98,11 @@ def closure_risk(snapshots: DataFrame, cutoff: RunDate, horizon: int = RISK_HORI
     open_now = past.where((F.col("source_date") == day) & ~F.col("closed"))
 
     closing = F.get(F.filter("labels", lambda entry: entry["label"]), 0)["probability"]
-    later = listed.where((F.col("source_date") > day) & is_closed).select("id_brewery", F.lit(True).alias("closed_later")).distinct()
+    later = (
+        listed.where((F.col("source_date") > day) & is_closed)
+        .select("id_brewery", F.lit(True).alias("closed_later"))
+        .distinct()
+    )
     return (
         NaiveBayes.fit(examples, smoothing=1_000)
         .posteriors(open_now, "id_brewery")

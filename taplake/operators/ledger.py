@@ -13,7 +13,7 @@ from taplake.functions.messages import load_trigger
 from taplake.functions.ratios import percentage
 from taplake.operators.dedup import latest_per_key
 from taplake.operators.joins import lookup
-from taplake.operators.paging import with_page_numbers
+from taplake.operators.paging import is_planned_page, with_page_numbers
 from taplake.operators.timeline import as_of_join, first_peak, with_previous
 from taplake.schema import COMPLETED, LOAD_TRIGGER, PAGE_REPORT, READY_MESSAGE, RUN_START
 
@@ -28,12 +28,8 @@ DEADLINE_SECONDS = 600
 _QUANTILE_ACCURACY = 10_000
 
 
-def is_completed(status: str = "status") -> Column:
-    return F.col(status) == COMPLETED
-
-
-def is_planned_page() -> Column:
-    return F.col("page_number").between(1, F.col("total_pages"))
+def is_completed() -> Column:
+    return F.col("status") == COMPLETED
 
 
 def _last(name: str) -> Column:
@@ -220,7 +216,13 @@ def stalled_runs(starts: DataFrame, reports: DataFrame, seconds: int = DEADLINE_
         at_deadline.where(F.col("match.job_id") == F.col("job_id"))
         .join(completion(in_time).select("job_id", "fired_at", "pages_completed"), "job_id", "left")
         .where(F.col("fired_at").isNull())
-        .select("job_id", *FEED_DAY, "deadline", "total_pages", F.coalesce("pages_completed", F.lit(0)).alias("pages_completed"))
+        .select(
+            "job_id",
+            *FEED_DAY,
+            "deadline",
+            "total_pages",
+            F.coalesce("pages_completed", F.lit(0)).alias("pages_completed"),
+        )
     )
 
 
@@ -248,7 +250,11 @@ def feed_reliability(starts: DataFrame, reports: DataFrame) -> DataFrame:
     fetches = (
         _once_each(reports)
         .groupBy(*FEED_DAY, "page_number")
-        .agg(F.count("*").alias("reports"), F.count_if(~is_completed()).alias("failures"), _last("status").alias("status"))
+        .agg(
+            F.count("*").alias("reports"),
+            F.count_if(~is_completed()).alias("failures"),
+            _last("status").alias("status"),
+        )
         .groupBy("feed_id")
         .agg(
             F.sum("reports").alias("reports"),

@@ -19,7 +19,9 @@ def contact_clusters(listings: DataFrame, placeholder_ids: int = PLACEHOLDER_IDS
 
     The holders of a key are each linked to the first of them, so links are no more than listings.
     """
-    contacts = materialize(listings.select("id_brewery", digits("phone").alias("phone"), ascii_lower("url_website").alias("site")))
+    contacts = materialize(
+        listings.select("id_brewery", digits("phone").alias("phone"), ascii_lower("url_website").alias("site"))
+    )
     keys = contacts.unpivot("id_brewery", ["phone", "site"], "kind", "key").where(F.col("key") != "")
     shared = (
         keys.groupBy("kind", "key")
@@ -38,9 +40,8 @@ def succession_chains(snapshots: DataFrame) -> DataFrame:
     name and city, and no third id could be either of them.
     """
     sighting = F.struct("source_date", "name_brewery", "name_city")
-    spans = materialize(
-        having_value(snapshots, "id_brewery").groupBy("id_brewery").agg(F.min(sighting).alias("first"), F.max(sighting).alias("last"))
-    )
+    spans = having_value(snapshots, "id_brewery").groupBy("id_brewery")
+    spans = materialize(spans.agg(F.min(sighting).alias("first"), F.max(sighting).alias("last")))
     handover = ["source_date", "name_brewery", "name_city"]
 
     def sole(ids: DataFrame, name: str) -> DataFrame:
@@ -48,8 +49,10 @@ def succession_chains(snapshots: DataFrame) -> DataFrame:
         counted = named.groupBy(*handover).agg(F.min("id_brewery").alias(name), F.count("*").alias("ids"))
         return counted.where(F.col("ids") == 1).drop("ids")
 
-    vanished = with_snapshot_order(spans.select("id_brewery", "last.*"), snapshots).withColumn("source_date", F.col("next_date"))
-    links = materialize(sole(vanished, "a").join(sole(spans.select("id_brewery", "first.*"), "b"), handover).select("a", "b"))
+    last_seen = with_snapshot_order(spans.select("id_brewery", "last.*"), snapshots)
+    vanished = sole(last_seen.withColumn("source_date", F.col("next_date")), "a")
+    appeared = sole(spans.select("id_brewery", "first.*"), "b")
+    links = vanished.join(appeared, handover).select("a", "b")
     ids = spans.select("id_brewery", F.col("first.source_date").alias("first_seen"))
 
     # The ids of a chain are listed one after another, so a chain is no longer than the calendar.

@@ -32,6 +32,10 @@ def latest_totals(meta_replies: DataFrame) -> DataFrame:
     return latest_per_key(announced_totals(meta_replies), FEED_DAY, REPLY_ORDER)
 
 
+def is_planned_page() -> Column:
+    return F.col("page_number").between(1, F.col("total_pages"))
+
+
 def with_page_numbers(plans: DataFrame) -> DataFrame:
     """Repeat each row for every `page_number` from 1 to its `total_pages`.
 
@@ -82,7 +86,9 @@ def _latest_sound(replies: DataFrame, records: Column) -> DataFrame:
     """For each page, `records` of its latest reply for which that is not null."""
     # Exploding an optional value drops the nulls; a filter would parse every body a second time.
     optional = F.filter(F.array(records), lambda value: value.isNotNull())
-    parsed = replies.where(F.col("http_status") == HTTP_OK).select(*PAGE_KEY, *REPLY_ORDER, F.explode(optional).alias("records"))
+    parsed = replies.where(F.col("http_status") == HTTP_OK).select(
+        *PAGE_KEY, *REPLY_ORDER, F.explode(optional).alias("records")
+    )
     return latest_per_key(parsed, PAGE_KEY, REPLY_ORDER)
 
 
@@ -98,7 +104,11 @@ def matching_records(replies: DataFrame, field: str, value: str) -> DataFrame:
     Pages are filtered as they are parsed, so only matching records are shuffled.
     """
     matches = F.filter(_numbered(F.col("reply_body"), BRONZE), lambda entry: entry["record"][field] == value)
-    return _latest_sound(replies, matches).select(*PAGE_KEY, F.inline("records")).select(*PAGE_KEY, "page_position", "record.*")
+    return (
+        _latest_sound(replies, matches)
+        .select(*PAGE_KEY, F.inline("records"))
+        .select(*PAGE_KEY, "page_position", "record.*")
+    )
 
 
 def reconcile(meta_replies: DataFrame, page_replies: DataFrame) -> DataFrame:
@@ -110,10 +120,9 @@ def reconcile(meta_replies: DataFrame, page_replies: DataFrame) -> DataFrame:
     totals = latest_totals(meta_replies)
     starts = totals.select(*FEED_DAY, "total_pages", F.col("replied_at").alias("started_at"))
     ids = page_records(F.col("reply_body"), columns(id=TEXT))["id"]
-    counts_for_run = (F.col("replied_at") >= F.col("started_at")) & F.col("page_number").between(1, F.col("total_pages"))
     received = (
         lookup(_latest_sound(page_replies, ids), starts, FEED_DAY)
-        .where(counts_for_run)
+        .where((F.col("replied_at") >= F.col("started_at")) & is_planned_page())
         .select(*FEED_DAY, F.posexplode_outer("records").alias("at", "id"))
         .groupBy(*FEED_DAY)
         .agg(

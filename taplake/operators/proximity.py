@@ -59,7 +59,12 @@ def _with_cube(sites: DataFrame, radius: float) -> DataFrame:
 
 def _with_cubes_in_reach(sites: DataFrame, radius: float) -> DataFrame:
     """Repeat each site for the eight cubes that a ball around it can touch."""
-    corners = F.array(*[F.struct(*[F.lit(step).alias(axis) for step, axis in zip(steps, AXES)]) for steps in product((0, 1), repeat=3)])
+    corners = F.array(
+        *[
+            F.struct(*[F.lit(step).alias(axis) for step, axis in zip(steps, AXES)])
+            for steps in product((0, 1), repeat=3)
+        ]
+    )
     lowest = {axis: F.floor((F.col(axis) - radius) / (2 * radius)) for axis in AXES}
     cubes = {name: lowest[axis] + F.col("corner")[axis] for name, axis in zip(_CUBE, AXES)}
     return sites.withColumn("corner", F.explode(corners)).withColumns(cubes).drop("corner")
@@ -151,7 +156,9 @@ def _links_between_crowds(sites: DataFrame, bits: int, reach: float) -> DataFram
     are split into smaller boxes; at the latest, a box of one site is its own witness and extent.
     """
     gaps = [
-        F.greatest(F.col(f"a.min_{axis}") - F.col(f"b.max_{axis}"), F.col(f"b.min_{axis}") - F.col(f"a.max_{axis}"), F.lit(0))
+        F.greatest(
+            F.col(f"a.min_{axis}") - F.col(f"b.max_{axis}"), F.col(f"b.min_{axis}") - F.col(f"a.max_{axis}"), F.lit(0)
+        )
         for axis in AXES
     ]
     cells = _boxes(sites, bits, bits)

@@ -26,8 +26,21 @@ def _unique_breweries() -> Column:
     return F.count_distinct("id_brewery").alias("unique_breweries")
 
 
+def _null_ids() -> Column:
+    return F.count_if(F.isnull("id_brewery")).alias("null_ids")
+
+
 def _missing_keys() -> list[Column]:
-    return [F.count_if(F.isnull("id_brewery")).alias("null_ids"), F.count_if(is_missing("name_brewery")).alias("null_names")]
+    return [_null_ids(), F.count_if(is_missing("name_brewery")).alias("null_names")]
+
+
+def _stats() -> list[Column]:
+    return [
+        _rows("total_records"),
+        _unique_breweries(),
+        F.count_distinct("type_brewery").alias("brewery_types"),
+        F.count_distinct("name_state").alias("states_count"),
+    ]
 
 
 def _issues() -> Column:
@@ -45,7 +58,7 @@ def _passes(rows: str) -> Column:
 
 def day_counts(snapshots: DataFrame) -> DataFrame:
     """Per day: its rows, its distinct ids and its rows without an id."""
-    return snapshots.groupBy("source_date").agg(_rows("record_count"), _unique_breweries(), _missing_keys()[0])
+    return snapshots.groupBy("source_date").agg(_rows("record_count"), _unique_breweries(), _null_ids())
 
 
 def snapshot_stats(snapshots: DataFrame) -> DataFrame:
@@ -53,15 +66,6 @@ def snapshot_stats(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy("source_date").agg(*_stats())
 
 
-def _stats() -> list[Column]:
-    return [
-        _rows("total_records"),
-        _unique_breweries(),
-        F.count_distinct("type_brewery").alias("brewery_types"),
-        F.count_distinct("name_state").alias("states_count"),
-    ]
-
-
 def null_profile(snapshots: DataFrame) -> DataFrame:
     """Per day: what is missing, and a `warning` when missing ids and names pass a tenth of the rows."""
     return (
@@ -125,7 +129,9 @@ def type_distribution(snapshots: DataFrame) -> DataFrame:
         .groupBy("source_date", "type_brewery")
         .agg(_rows("brewery_count"))
         .withColumn("typed", F.sum("brewery_count").over(Window.partitionBy("source_date")))
-        .select("source_date", "type_brewery", "brewery_count", percentage("brewery_count", "typed").alias("percentage"))
+        .select(
+            "source_date", "type_brewery", "brewery_count", percentage("brewery_count", "typed").alias("percentage")
+        )
         .orderBy("source_date", F.desc("brewery_count"), "type_brewery")
     )
 
@@ -227,7 +233,10 @@ def _distinct_values(snapshots: DataFrame) -> DataFrame:
     # Adding zero turns -0.0 into 0.0, so equal numbers have equal text.
     as_text = {name: (F.col(name) + 0.0).cast("string") for name in COORDINATES}
     day = F.unix_date("source_date")
-    place = {"block": day - F.pmod(day, 64), "days": F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, 64))}
+    place = {
+        "block": day - F.pmod(day, 64),
+        "days": F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, 64)),
+    }
     return (
         snapshots.withColumns(as_text | place)
         .unpivot(["block", "days"], RECORD_FIELDS, "column_name", "value")
@@ -260,7 +269,9 @@ def column_profile(snapshots: DataFrame) -> DataFrame:
         .select("source_date", "total_records", F.inline("fields"))
         .join(_distinct_values(snapshots), ["source_date", "column_name"], "left")
         .fillna(0, ["distinct_count"])
-        .select("source_date", "column_name", "total_records", "null_count", "distinct_count", "empty_count", "max_length")
+        .select(
+            "source_date", "column_name", "total_records", "null_count", "distinct_count", "empty_count", "max_length"
+        )
     )
 
 

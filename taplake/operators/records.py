@@ -63,7 +63,12 @@ def with_presence_flags(records: DataFrame) -> DataFrame:
 
 def enrich(silver: DataFrame) -> DataFrame:
     """Silver rows as gold holds them. No row is dropped and no value cleaned."""
-    return silver.transform(with_full_address).transform(with_date_parts).transform(with_presence_flags).select(GOLD.names)
+    return (
+        silver.transform(with_full_address)
+        .transform(with_date_parts)
+        .transform(with_presence_flags)
+        .select(GOLD.names)
+    )
 
 
 def on_days(rows: DataFrame, days: Iterable[RunDate]) -> DataFrame:

@@ -112,5 +112,7 @@ def similar_names(
     return (
         tiled_join(halves, ids.drop("name_state").toDF("b", "other"), "b", rows_per_tile)
         .where((F.col("a") != F.col("b")) | (F.col("one") < F.col("other")))
-        .select(F.least("one", "other").alias("id_a"), F.greatest("one", "other").alias("id_b"), "name_state", "similarity")
+        .select(
+            F.least("one", "other").alias("id_a"), F.greatest("one", "other").alias("id_b"), "name_state", "similarity"
+        )
     )

@@ -5,7 +5,8 @@ from taplake.schema import BRONZE_FIELDS
 
 BRONZE_JSON_SINK = f"""
     SELECT feed_id, source_date, page_number,
-           row_number() OVER (PARTITION BY feed_id, source_date, page_number ORDER BY page_position)::INT AS array_index,
+           row_number() OVER (PARTITION BY feed_id, source_date,
+                page_number ORDER BY page_position)::INT AS array_index,
            {BRONZE_COLUMNS}
     FROM (
         SELECT DISTINCT * REPLACE (
@@ -29,7 +30,8 @@ BRONZE_PAGE_SCREENING = f"""
            (CASE WHEN verdict IN ('ok', 'empty_array') THEN json_array_length(body) END)::INT AS record_count,
            verdict NOT IN ('ok', 'empty_array') AS quarantined
     FROM (
-        SELECT *, CASE WHEN regexp_full_match(file_text, '\\s*') THEN 'blank' WHEN NOT json_valid(file_text) THEN 'malformed'
+        SELECT *, CASE WHEN regexp_full_match(file_text, '\\s*') THEN 'blank'
+                   WHEN NOT json_valid(file_text) THEN 'malformed'
                        WHEN json_type(body) <> 'ARRAY' THEN 'not_array'
                        WHEN json_array_length(body) = 0 THEN 'empty_array' ELSE 'ok' END AS verdict
         FROM (SELECT *, {json_or_null("file_text")} AS body FROM bronze_files)
@@ -37,7 +39,8 @@ BRONZE_PAGE_SCREENING = f"""
 """
 
 SCHEMA_DRIFT_REPORT = f"""
-    WITH elements AS (SELECT source_date, unnest(json_extract({json_or_null("file_text")}, '$[*]')) AS element FROM bronze_files),
+    WITH elements AS (SELECT source_date, unnest(json_extract({json_or_null("file_text")}, '$[*]')) AS element
+         FROM bronze_files),
     fields AS (
         SELECT source_date, element, unnest(list_distinct(json_keys(element) || {BRONZE_FIELDS})) AS field_name
         FROM elements WHERE json_type(element) = 'OBJECT'
@@ -46,7 +49,8 @@ SCHEMA_DRIFT_REPORT = f"""
         SELECT source_date, field_name,
                CASE coalesce(json_type(element, '/' || replace(replace(field_name, '~', '~0'), '/', '~1')), 'ABSENT')
                    WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array'
-                   WHEN 'OBJECT' THEN 'object' WHEN 'NULL' THEN 'null' WHEN 'ABSENT' THEN 'absent' ELSE 'number' END AS json_type
+                   WHEN 'OBJECT' THEN 'object' WHEN 'NULL' THEN 'null' WHEN 'ABSENT' THEN 'absent'
+                       ELSE 'number' END AS json_type
         FROM fields
     )
     SELECT source_date, field_name, json_type, count(*) AS records,

@@ -35,7 +35,8 @@ def percent(part: str, whole: str) -> str:
 
 def calendar(table: str) -> str:
     return f"""(
-        SELECT unnest(generate_series(min(source_date), max(source_date), INTERVAL 1 DAY))::DATE AS source_date FROM {table}
+        SELECT unnest(generate_series(min(source_date), max(source_date), INTERVAL 1 DAY))::DATE AS source_date
+        FROM {table}
     )"""
 
 
@@ -60,7 +61,8 @@ def file_elements(text: str) -> str:
 
 def _field(name: str) -> str:
     if name in COORDINATES:
-        return f"CASE WHEN json_type(element, '{name}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (element ->> '{name}')::DOUBLE END"
+        is_number = f"json_type(element, '{name}') IN ('DOUBLE', 'BIGINT', 'UBIGINT')"
+        return f"CASE WHEN {is_number} THEN (element ->> '{name}')::DOUBLE END"
     return f"element ->> '{name}'"
 
 

@@ -1,7 +1,6 @@
 """How many listings there are and how complete they are."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from taplake.jobs.restore import restore_gold
 from taplake.jobs.summaries import BrewerySketches, CoverageSummary
@@ -47,10 +46,9 @@ def gold_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.gold.create_views()
     restore_gold(lake, read_table(spark, data_dir, "brewery_snapshots"))
     by_type, by_state = [
-        spark.table(lake.gold.view_name(view)).withColumnRenamed(dimension, "group_value").select(F.lit(view).alias("view_name"), "*")
-        for view, dimension in coverage.VIEWS.items()
+        spark.sql(f"SELECT '{view}' AS view_name, * FROM {lake.gold.view_name(view)}") for view in coverage.VIEWS
     ]
-    return by_type.unionByName(by_state)
+    return by_type.withColumnRenamed("type_brewery", "group_value").union(by_state)
 
 
 def ordered_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ def _coverage(dimension: str) -> str:
                {percent(count_where(LOCATED), "count(*)")} AS coordinates_percentage,
                {count_where(REACHABLE)} AS breweries_with_contact,
                {percent(count_where(REACHABLE), "count(*)")} AS contact_info_percentage,
-               count(url_website) AS breweries_with_website, {percent("count(url_website)", "count(*)")} AS website_percentage,
+               count(url_website) AS breweries_with_website,
+               {percent("count(url_website)", "count(*)")} AS website_percentage,
                count(phone) AS breweries_with_phone, {percent("count(phone)", "count(*)")} AS phone_percentage,
                max(source_date) AS latest_data_date, min(source_date) AS earliest_data_date,
                max(processing_timestamp) AS last_updated
@@ -41,7 +42,8 @@ STATE_TYPE_MIX = f"""
 
 COVERAGE_ROLLUP = f"""
     SELECT year, month, (3 - bit_count(grouping(name_country, name_state, name_city)))::INT AS depth,
-           name_country, name_state, name_city, count(*) AS total_breweries, count(DISTINCT id_brewery) AS unique_breweries,
+           name_country, name_state, name_city, count(*) AS total_breweries,
+           count(DISTINCT id_brewery) AS unique_breweries,
            {count_where(LOCATED)} AS breweries_with_coordinates, {count_where(REACHABLE)} AS breweries_with_contact
     FROM (SELECT *, year(source_date)::INT AS year, month(source_date)::INT AS month FROM brewery_snapshots)
     GROUP BY year, month, ROLLUP (name_country, name_state, name_city)
@@ -60,7 +62,8 @@ COVERAGE_TREND = f"""
            {percent(count_where("located"), "count(*)")} AS week_coordinates_percentage,
            {percent(count_where("reachable"), "count(*)")} AS week_contact_percentage
     FROM (
-        SELECT day, state, source_date AS listed_on, source_date = day AS today, {LOCATED} AS located, {REACHABLE} AS reachable
+        SELECT day, state, source_date AS listed_on, source_date = day AS today, {LOCATED} AS located,
+               {REACHABLE} AS reachable
         FROM {_STATE_DAYS} AND source_date >= day - 6
     )
     GROUP BY day, state
@@ -87,7 +90,8 @@ FREQUENT_CITIES = """
 # The exact counts that the two queries with sketches estimate.
 EXACT_DISTINCTS = """
     SELECT dimension, CASE dimension WHEN 'type' THEN type_brewery ELSE name_state END AS group_value,
-           count(*) AS total_breweries, count(DISTINCT id_brewery) AS unique_breweries, count(DISTINCT name_city) AS cities_count
+           count(*) AS total_breweries, count(DISTINCT id_brewery) AS unique_breweries,
+           count(DISTINCT name_city) AS cities_count
     FROM (SELECT *, unnest(['type', 'state']) AS dimension FROM brewery_snapshots) GROUP BY 1, 2
 """
 

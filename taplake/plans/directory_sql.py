@@ -1,4 +1,4 @@
-"""What the queries on the current directory return, in DuckDB SQL. It compares all pairs, so it suits small tables only."""
+"""What the queries on the current directory return, in DuckDB SQL that compares all pairs of a small table."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -7,7 +7,8 @@ from taplake.plans.history_sql import SNAPSHOT_PAIRS
 
 LOCATED_LISTINGS = f"""
     SELECT * FROM {LATEST_LISTINGS}
-    WHERE isfinite(latitude + longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude <> 0 OR longitude <> 0)
+    WHERE isfinite(latitude + longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180
+        AND (latitude <> 0 OR longitude <> 0)
 """
 
 
@@ -41,7 +42,8 @@ NEARBY_PAIRS = f"""
     SELECT p.id_brewery AS a, q.id_brewery AS b,
            2 * 6371000 * asin(sqrt(least(1, sin(radians(p.latitude - q.latitude) / 2) ** 2 + cos(radians(p.latitude))
                * cos(radians(q.latitude)) * sin(radians(p.longitude - q.longitude) / 2) ** 2))) AS metres
-    FROM ({LOCATED_LISTINGS}) p JOIN ({LOCATED_LISTINGS}) q ON q.latitude BETWEEN p.latitude - 0.02 AND p.latitude + 0.02
+    FROM ({LOCATED_LISTINGS}) p JOIN ({LOCATED_LISTINGS}) q
+        ON q.latitude BETWEEN p.latitude - 0.02 AND p.latitude + 0.02
     WHERE a <> b AND metres <= 2000
 """
 
@@ -72,7 +74,8 @@ ID_SUCCESSION_CHAINS = f"""
         QUALIFY count(*) OVER (PARTITION BY a.id_brewery) = 1 AND count(*) OVER (PARTITION BY b.id_brewery) = 1
     ),
     chains(id_brewery, predecessor_id, original_id, generation, registered_on) AS (
-        SELECT id_brewery, NULL::VARCHAR, id_brewery, 0, source_date FROM firsts WHERE id_brewery NOT IN (SELECT b FROM links)
+        SELECT id_brewery, NULL::VARCHAR, id_brewery, 0, source_date FROM firsts
+        WHERE id_brewery NOT IN (SELECT b FROM links)
         UNION ALL SELECT b, a, original_id, generation + 1, registered_on FROM chains JOIN links ON a = id_brewery
     )
     SELECT * FROM chains
@@ -80,8 +83,10 @@ ID_SUCCESSION_CHAINS = f"""
 
 SIMILAR_NAME_PAIRS = f"""
     WITH named AS (
-        SELECT id_brewery, name_state, list_distinct([substr(name, start, 3) FOR start IN range(1, length(name) - 1)]) AS grams
-        FROM (SELECT *, trim(regexp_replace({_ascii_lower("name_brewery")}, ' +', ' ', 'g'), ' ') AS name FROM {LATEST_LISTINGS})
+        SELECT id_brewery, name_state,
+               list_distinct([substr(name, start, 3) FOR start IN range(1, length(name) - 1)]) AS grams
+        FROM (SELECT *, trim(regexp_replace({_ascii_lower("name_brewery")}, ' +', ' ', 'g'), ' ') AS name
+             FROM {LATEST_LISTINGS})
         WHERE length(name) >= 3
     )
     SELECT id_a, id_b, name_state, shared / (sizes - shared) AS similarity

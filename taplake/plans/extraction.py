@@ -68,7 +68,11 @@ def api_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.gold.create_views()
 
     runs = ledger.current_runs(lake.ledger.starts.read()).groupBy("job_date").agg(F.count("*").alias("runs"))
-    ready = ready_runs(lake).groupBy("job_date").agg(F.count("*").alias("ready_runs"), F.sum("total_pages").alias("pages_loaded"))
+    ready = (
+        ready_runs(lake)
+        .groupBy("job_date")
+        .agg(F.count("*").alias("ready_runs"), F.sum("total_pages").alias("pages_loaded"))
+    )
     read = [(report.load.source_date, report.load.records_read) for report in reports]
     return (
         runs.join(ready, "job_date", "left")

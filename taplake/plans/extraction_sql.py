@@ -5,7 +5,8 @@ from taplake.plans.common_sql import count_where, is_array_of_objects, json_or_n
 _TOTALS = f"""(
     SELECT reply_id, feed_id, source_date, replied_at, total, ((total + 199) // 200)::INT AS total_pages
     FROM (
-        SELECT *, CASE WHEN json_type(body, 'total') IN ('BIGINT', 'UBIGINT') THEN (body ->> 'total')::BIGINT END AS total
+        SELECT *, CASE WHEN json_type(body, 'total') IN ('BIGINT', 'UBIGINT')
+                   THEN (body ->> 'total')::BIGINT END AS total
         FROM (SELECT *, {json_or_null("reply_body")} AS body FROM meta_replies WHERE http_status = 200)
     )
     WHERE total >= 0
@@ -37,12 +38,14 @@ _RUNS = f"""
 
 PAGE_PLAN = f"""
     SELECT reply_id, page_number::INT AS page_number, feed_id, source_date, total_pages,
-           (CASE WHEN page_number < total_pages THEN 200 ELSE total - 200 * (total_pages - 1) END)::INT AS expected_records
+           (CASE WHEN page_number < total_pages THEN 200
+                ELSE total - 200 * (total_pages - 1) END)::INT AS expected_records
     FROM (SELECT *, unnest(generate_series(1, total_pages)) AS page_number FROM {_TOTALS})
 """
 
 PAGED_API_SCAN = f"""
-    SELECT feed_id, source_date, page_number, CASE WHEN error IS NULL THEN 'completed' ELSE 'failed' END AS status, error,
+    SELECT feed_id, source_date, page_number, CASE WHEN error IS NULL THEN 'completed' ELSE 'failed' END AS status,
+           error,
            CASE WHEN error IS NULL THEN reply_body END AS payload
     FROM (
         SELECT *, CASE WHEN http_status IS NULL THEN 'no_answer' WHEN http_status <> 200 THEN 'http_error'
@@ -58,7 +61,8 @@ EXTRACT_TO_BRONZE = f"""
     SELECT feed_id, source_date, page_number,
            CASE WHEN last.good THEN 'completed' WHEN NOT last.good THEN 'failed' ELSE 'pending' END AS status,
            stored.reply_id AS stored_reply_id,
-           (CASE WHEN json_type(stored.reply_body) = 'ARRAY' THEN json_array_length(stored.reply_body) END)::INT AS record_count,
+           (CASE WHEN json_type(stored.reply_body) = 'ARRAY' THEN json_array_length(stored.reply_body) END)::INT
+               AS record_count,
            ready.total_pages IS NOT NULL AS run_ready
     FROM planned
     LEFT JOIN last USING (feed_id, source_date, page_number)
@@ -74,8 +78,10 @@ def _latest_sound(replies: str) -> str:
     )"""
 
 
-EXTRACT_BY_TYPE = f"SELECT * FROM {records_in(_latest_sound('page_replies'), 'reply_body')} WHERE brewery_type = 'micro'"
-EXTRACT_BY_STATE = f"SELECT * FROM {records_in(_latest_sound('page_replies'), 'reply_body')} WHERE state = 'Caldrivane'"
+_SOUND_RECORDS = records_in(_latest_sound("page_replies"), "reply_body")
+
+EXTRACT_BY_TYPE = f"SELECT * FROM {_SOUND_RECORDS} WHERE brewery_type = 'micro'"
+EXTRACT_BY_STATE = f"SELECT * FROM {_SOUND_RECORDS} WHERE state = 'Caldrivane'"
 
 EXTRACTION_RECONCILIATION = f"""
     WITH {_RUNS}, sound AS {_latest_sound("counted")},

@@ -7,7 +7,8 @@ from taplake.schema import ATTRIBUTES
 SNAPSHOT_PAIRS = """
     days AS (
         SELECT source_date, lag(source_date) OVER (ORDER BY source_date) AS previous_date,
-               lead(source_date) OVER (ORDER BY source_date) AS next_date, row_number() OVER (ORDER BY source_date) AS number
+               lead(source_date) OVER (ORDER BY source_date) AS next_date,
+               row_number() OVER (ORDER BY source_date) AS number
         FROM (SELECT DISTINCT source_date FROM brewery_snapshots)
     ),
     listed AS (SELECT * FROM brewery_snapshots JOIN days USING (source_date) WHERE id_brewery IS NOT NULL),
@@ -22,14 +23,17 @@ SNAPSHOT_PAIRS = """
 NEW_ENTITIES = f"""
     WITH {SNAPSHOT_PAIRS}
     SELECT source_date, id_brewery, previous_date, new.name_brewery, new.type_brewery, new.name_state,
-           NOT EXISTS (FROM listed l WHERE l.id_brewery = pairs.id_brewery AND l.source_date < pairs.source_date) AS first_time
+           NOT EXISTS (
+               FROM listed l WHERE l.id_brewery = pairs.id_brewery AND l.source_date < pairs.source_date
+           ) AS first_time
     FROM pairs WHERE old IS NULL AND previous_date IS NOT NULL
 """
 
 REMOVED_ENTITIES = f"""
     WITH {SNAPSHOT_PAIRS}
     SELECT source_date, id_brewery, previous_date AS last_seen, old.name_brewery, old.type_brewery, old.name_state,
-           (SELECT min(source_date) FROM listed l WHERE l.id_brewery = pairs.id_brewery AND l.source_date > pairs.source_date) AS returned_on
+           (SELECT min(source_date) FROM listed l
+            WHERE l.id_brewery = pairs.id_brewery AND l.source_date > pairs.source_date) AS returned_on
     FROM pairs WHERE new IS NULL
 """
 
@@ -84,11 +88,13 @@ STATE_CHURN = f"""
     WITH {SNAPSHOT_PAIRS},
     sides AS (
         SELECT source_date, old.name_state, false AS closing, new AS other FROM pairs WHERE old IS NOT NULL
-        UNION ALL SELECT source_date, new.name_state, true, old FROM pairs WHERE new IS NOT NULL AND previous_date IS NOT NULL
+        UNION ALL SELECT source_date, new.name_state, true, old FROM pairs
+        WHERE new IS NOT NULL AND previous_date IS NOT NULL
     ),
     marked AS (SELECT *, other IS NOT NULL AND other.name_state IS DISTINCT FROM name_state AS moved FROM sides)
     SELECT source_date, name_state, {count_where("NOT closing")} AS opening_count,
-           {count_where("closing AND other IS NULL")} AS added, {count_where("NOT closing AND other IS NULL")} AS removed,
+           {count_where("closing AND other IS NULL")} AS added,
+           {count_where("NOT closing AND other IS NULL")} AS removed,
            {count_where("closing AND moved")} AS moved_in, {count_where("NOT closing AND moved")} AS moved_out,
            {count_where("closing")} AS closing_count
     FROM marked GROUP BY source_date, name_state

@@ -74,7 +74,9 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transform every day of silver, and return the rows that went in and came out, and those without an id."""
     _, reports = _transform_snapshots(spark, data_dir)
-    return small_frame(spark, map(astuple, reports), columns(source_date=DATE, rows_in=LONG, rows_out=LONG, null_ids=LONG))
+    return small_frame(
+        spark, map(astuple, reports), columns(source_date=DATE, rows_in=LONG, rows_out=LONG, null_ids=LONG)
+    )
 
 
 def gold_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:

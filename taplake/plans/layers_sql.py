@@ -17,11 +17,13 @@ SILVER_PARQUET_SCAN = "SELECT * REPLACE (source_date::VARCHAR AS source_date) FR
 # The records that the load keeps, without the stamps that depend on when it ran.
 SILVER_FROM_FILES = f"""
     SELECT {AS_SILVER}, source_date::VARCHAR AS source_date FROM {BRONZE_RECORDS}
-    QUALIFY row_number() OVER (PARTITION BY source_date, id ORDER BY feed_id DESC, page_number DESC, page_position DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY source_date, id ORDER BY feed_id DESC, page_number DESC,
+         page_position DESC) = 1
 """
 
 ENRICHED_HISTORY = f"""
-    SELECT *, concat_ws(', ', address_line_1, address_line_2, address_line_3, name_city, name_state, value_postal_code) AS full_address,
+    SELECT *, concat_ws(', ', address_line_1, address_line_2, address_line_3, name_city, name_state,
+               value_postal_code) AS full_address,
            year(source_date)::INT AS year, month(source_date)::INT AS month, day(source_date)::INT AS day,
            {LOCATED} AS has_coordinates, {REACHABLE} AS has_contact_info
     FROM brewery_snapshots
@@ -41,7 +43,8 @@ DAILY_RUN = f"""
         UNION SELECT source_date, id FROM records
     )
     SELECT source_date, source_date IN (FROM landed) AS loaded,
-           CASE WHEN source_date IN (FROM landed) THEN (SELECT count(*) FROM records r WHERE r.source_date = d.source_date) END AS records_read,
+           CASE WHEN source_date IN (FROM landed)
+                THEN (SELECT count(*) FROM records r WHERE r.source_date = d.source_date) END AS records_read,
            (SELECT count(*) FROM gold g WHERE g.source_date = d.source_date) AS gold_rows,
            (SELECT count(*) FROM gold g WHERE g.source_date = d.source_date AND id_brewery IS NULL) AS null_ids,
            (SELECT count(id_brewery) FROM gold g WHERE g.source_date = d.source_date) AS unique_breweries
@@ -54,7 +57,8 @@ GOLD_PARTITION_REPLACE = f"""
         SELECT source_date, id, true AS remains FROM before ANTI JOIN raw_listings USING (source_date)
         UNION SELECT source_date, id, true FROM raw_listings
     )
-    SELECT coalesce(b.source_date, a.source_date) AS source_date, count(was) AS rows_before, count(remains) AS rows_after,
+    SELECT coalesce(b.source_date, a.source_date) AS source_date, count(was) AS rows_before,
+           count(remains) AS rows_after,
            {count_where("was IS NULL AND a.id IS NOT NULL")} AS ids_added,
            {count_where("remains IS NULL AND b.id IS NOT NULL")} AS ids_dropped
     FROM before b FULL JOIN after a ON a.source_date = b.source_date AND a.id = b.id GROUP BY 1
@@ -69,10 +73,13 @@ GOLD_PARTITION_DELETE = f"""
 
 BACKFILL_RESUME = """
     SELECT source_date, last_landed_at, loaded_at,
-           CASE WHEN loaded_at IS NULL THEN 'missing' WHEN last_landed_at > loaded_at THEN 'stale' ELSE 'current' END AS finding,
+           CASE WHEN loaded_at IS NULL THEN 'missing' WHEN last_landed_at > loaded_at THEN 'stale'
+               ELSE 'current' END AS finding,
            CASE WHEN last_landed_at <= loaded_at THEN held ELSE landed END AS gold_rows
-    FROM (SELECT source_date, max(landed_at) AS last_landed_at, count(DISTINCT [id]) AS landed FROM raw_listings GROUP BY ALL)
-    LEFT JOIN (SELECT source_date, max(processing_timestamp) AS loaded_at, count(*) AS held FROM brewery_snapshots GROUP BY ALL)
+    FROM (SELECT source_date, max(landed_at) AS last_landed_at, count(DISTINCT [id]) AS landed FROM raw_listings
+         GROUP BY ALL)
+    LEFT JOIN (SELECT source_date, max(processing_timestamp) AS loaded_at, count(*) AS held FROM brewery_snapshots
+         GROUP BY ALL)
     USING (source_date)
 """
 

@@ -39,7 +39,9 @@ def pages_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_bronze_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files that do not belong to their day's current run."""
-    return ledger.stale_files(read_table(spark, data_dir, "bronze_files"), read_table(spark, data_dir, "extraction_jobs"))
+    return ledger.stale_files(
+        read_table(spark, data_dir, "bronze_files"), read_table(spark, data_dir, "extraction_jobs")
+    )
 
 
 def feed_reliability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,8 @@ COMPLETION_GATE = f"""
 
 PAGES_TO_RETRY = f"""
     WITH {LEDGER}
-    SELECT p.feed_id, p.job_date, page_number, job_id, CASE WHEN count(status) = 0 THEN 'missing' ELSE 'failed' END AS reason,
+    SELECT p.feed_id, p.job_date, page_number, job_id,
+           CASE WHEN count(status) = 0 THEN 'missing' ELSE 'failed' END AS reason,
            {count_where(_NOT_DONE)} AS failures, max(event_time) AS last_report_at
     FROM (SELECT *, unnest(generate_series(1, total_pages))::INT AS page_number FROM current_runs) p
     LEFT JOIN counted USING (job_id, page_number)
@@ -87,13 +88,16 @@ STALE_BRONZE_PAGES = f"""
 FEED_RELIABILITY = f"""
     WITH marked AS (
         SELECT *, bool_or({_NOT_DONE}) OVER (PARTITION BY feed_id, job_date, page_number) AS hit,
-               row_number() OVER (PARTITION BY feed_id, job_date, page_number ORDER BY event_time DESC, event_id DESC) = 1 AS is_last
+               row_number() OVER (PARTITION BY feed_id, job_date, page_number ORDER BY event_time DESC,
+                    event_id DESC) = 1 AS is_last
         FROM (SELECT DISTINCT * FROM page_events)
     )
-    SELECT feed_id, count(job_id) AS runs, count(job_id) - count(DISTINCT job_date) FILTER (WHERE job_id IS NOT NULL) AS restarts,
+    SELECT feed_id, count(job_id) AS runs,
+           count(job_id) - count(DISTINCT job_date) FILTER (WHERE job_id IS NOT NULL) AS restarts,
            count(event_id) AS reports, {count_where(_NOT_DONE)} AS failed_reports,
            {percent(count_where(_NOT_DONE), "count(event_id)")} AS failure_percentage,
-           {count_where("is_last AND hit")} AS pages_hit, {count_where(f"is_last AND hit AND {_DONE}")} AS pages_recovered
+           {count_where("is_last AND hit")} AS pages_hit,
+           {count_where(f"is_last AND hit AND {_DONE}")} AS pages_recovered
     FROM (FROM extraction_jobs UNION ALL BY NAME FROM marked) GROUP BY feed_id
 """
 

@@ -8,7 +8,8 @@ GOLD_ACCEPTANCE_CHECK = f"""
            count(DISTINCT id_brewery) AS unique_breweries, count(processing_date) - count(id_brewery) AS null_ids,
            count(processing_date) FILTER (WHERE {NO_NAME}) AS null_names,
            CASE WHEN record_count = 0 THEN 0 ELSE 1 - (null_ids + null_names) / record_count END AS quality_score,
-           record_count > 0 AS data_loaded, record_count > 0 AND 10 * (null_ids + null_names) <= record_count AS quality_passed
+           record_count > 0 AS data_loaded,
+           record_count > 0 AND 10 * (null_ids + null_names) <= record_count AS quality_passed
     FROM {calendar("brewery_snapshots")} LEFT JOIN brewery_snapshots USING (source_date) GROUP BY source_date
 """
 
@@ -27,7 +28,8 @@ _STATS = """
 SNAPSHOT_STATS = f"SELECT source_date, {_STATS} FROM brewery_snapshots GROUP BY source_date"
 
 NULL_PROFILE = f"""
-    SELECT source_date, count(*) AS total_records, count(*) - count(id_brewery) AS null_ids, {count_where(NO_NAME)} AS null_names,
+    SELECT source_date, count(*) AS total_records, count(*) - count(id_brewery) AS null_ids,
+           {count_where(NO_NAME)} AS null_names,
            count(*) - count(type_brewery) AS null_types, count(*) - count(name_state) AS null_states,
            min(processing_date) AS min_processed_date, max(processing_date) AS max_processed_date,
            10 * (null_ids + null_names) > total_records AS warning
@@ -42,7 +44,8 @@ TYPE_DISTRIBUTION = f"""
 """
 
 TOP_STATES = """
-    SELECT source_date, row_number() OVER (PARTITION BY source_date ORDER BY count(*) DESC, name_state)::INT AS state_rank,
+    SELECT source_date, row_number() OVER (PARTITION BY source_date ORDER BY count(*) DESC,
+               name_state)::INT AS state_rank,
            name_state, count(*) AS brewery_count
     FROM brewery_snapshots WHERE name_state IS NOT NULL GROUP BY source_date, name_state QUALIFY state_rank <= 10
 """
@@ -61,10 +64,12 @@ _RUN_DAY = "source_date = DATE '2025-12-29'"
 
 GOLD_VALIDATION_REPORT = f"""
     WITH stats AS (SELECT {_STATS} FROM brewery_snapshots WHERE {_RUN_DAY}),
-    nulls AS (SELECT null_ids, null_names, null_types, null_states, warning::BIGINT AS warning FROM ({NULL_PROFILE}) WHERE {_RUN_DAY}),
+    nulls AS (SELECT null_ids, null_names, null_types, null_states, warning::BIGINT AS warning FROM ({NULL_PROFILE})
+         WHERE {_RUN_DAY}),
     history AS ({_history("2025-12-29")})
     SELECT * FROM (
-        SELECT 'stats' AS section, item, amount, NULL::DOUBLE AS percentage FROM (UNPIVOT stats ON * INTO NAME item VALUE amount)
+        SELECT 'stats' AS section, item, amount, NULL::DOUBLE AS percentage
+        FROM (UNPIVOT stats ON * INTO NAME item VALUE amount)
         UNION ALL SELECT 'nulls', item, amount, NULL FROM (UNPIVOT nulls ON * INTO NAME item VALUE amount)
         UNION ALL SELECT 'types', type_brewery, brewery_count, percentage FROM ({TYPE_DISTRIBUTION}) WHERE {_RUN_DAY}
         UNION ALL SELECT 'top_states', name_state, brewery_count, NULL FROM ({TOP_STATES}) WHERE {_RUN_DAY}
@@ -75,10 +80,12 @@ GOLD_VALIDATION_REPORT = f"""
 """
 
 SNAPSHOT_CALENDAR_CHECK = f"""
-    WITH loaded AS (SELECT source_date, count(*) AS size, max(processing_date) AS loaded_on FROM brewery_snapshots GROUP BY ALL)
+    WITH loaded AS (SELECT source_date, count(*) AS size, max(processing_date) AS loaded_on FROM brewery_snapshots
+         GROUP BY ALL)
     SELECT day.source_date, coalesce(own.size, 0) AS record_count, own.size IS NULL AS missing,
            earlier.source_date AS previous_date, earlier.size AS previous_count,
-           coalesce(own.size, 0) / earlier.size AS change_ratio, (own.loaded_on - day.source_date)::INT AS load_delay_days
+           coalesce(own.size, 0) / earlier.size AS change_ratio,
+           (own.loaded_on - day.source_date)::INT AS load_delay_days
     FROM {calendar("brewery_snapshots")} day
     LEFT JOIN loaded own ON own.source_date = day.source_date
     ASOF LEFT JOIN loaded earlier ON day.source_date > earlier.source_date

@@ -3,7 +3,9 @@
 from taplake.plans.common_sql import AS_SILVER, NO_NAME
 from taplake.plans.layers_sql import ENRICHED_HISTORY
 
-STANDARDIZE_COLUMNS = f"SELECT {AS_SILVER}, feed_id, source_date, page_number, page_position, landed_at FROM raw_listings"
+STANDARDIZE_COLUMNS = f"""
+    SELECT {AS_SILVER}, feed_id, source_date, page_number, page_position, landed_at FROM raw_listings
+"""
 
 LINEAGE_COLUMNS = """
     SELECT feed_id, source_date::VARCHAR AS source_date, page_number, page_position, id,

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taplake.lake import Lake
+from taplake.operators.ledger import DEADLINE_SECONDS
 from taplake.plans.bronze import landed_bronze
 from taplake.plans.ledger import ledger_tables
 from taplake.runtime import new_workspace
 from taplake.schema import RECORD_FIELDS
 from taplake.sources.datasets import read_table, stream_table
 from taplake.sources.landing import LandedTable
-from taplake.streaming.entries import replay, tick, to_entries
+from taplake.streaming.entries import replay, to_entries
 from taplake.streaming.listings import LiveCoverage, SilverLoader, TypeChanges
 from taplake.streaming.monitors import FailureBursts, ReportRates, RequestMatcher, requests_and_reports
 from taplake.streaming.queues import LoadLauncher, RequestDispatcher
@@ -53,7 +54,7 @@ def gated_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stalled_runs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each run that is not complete after ten minutes. The end of the ledger passes all deadlines."""
     watch = StallAlerts(spark, new_workspace(spark, "stalls"))
-    replay(to_entries(*ledger_tables(spark, data_dir)).unionByName(tick(spark), allowMissingColumns=True), watch)
+    replay(to_entries(*ledger_tables(spark, data_dir)), watch, then_wait_seconds=DEADLINE_SECONDS)
     return watch.alerts()
 
 
@@ -65,17 +66,21 @@ def ledger_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page reports and their failure rate in five-minute windows."""
-    return ReportRates(spark, new_workspace(spark, "rates")).drain(stream_table(spark, data_dir, "page_events")).rates()
+    job = ReportRates(spark, new_workspace(spark, "rates"))
+    return job.drain(stream_table(spark, data_dir, "page_events")).rates()
 
 
 def failure_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's failed fetches, grouped into outages."""
-    return FailureBursts(spark, new_workspace(spark, "bursts")).drain(stream_table(spark, data_dir, "page_events")).bursts()
+    job = FailureBursts(spark, new_workspace(spark, "bursts"))
+    return job.drain(stream_table(spark, data_dir, "page_events")).bursts()
 
 
 def request_report_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page request with the report that answered it within ten minutes."""
-    events = requests_and_reports(stream_table(spark, data_dir, "extract_requests"), stream_table(spark, data_dir, "page_events"))
+    events = requests_and_reports(
+        stream_table(spark, data_dir, "extract_requests"), stream_table(spark, data_dir, "page_events")
+    )
     return RequestMatcher(spark, new_workspace(spark, "answers")).drain(events).answers()
 
 
@@ -88,9 +93,11 @@ def bronze_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's coverage by type, from the newest landed record of each id."""
-    return LiveCoverage(spark, new_workspace(spark, "coverage")).drain(stream_table(spark, data_dir, "raw_listings")).totals()
+    job = LiveCoverage(spark, new_workspace(spark, "coverage"))
+    return job.drain(stream_table(spark, data_dir, "raw_listings")).totals()
 
 
 def type_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change of a brewery's type since the last day it was listed."""
-    return TypeChanges(spark, new_workspace(spark, "types")).drain(stream_table(spark, data_dir, "brewery_snapshots")).changes()
+    job = TypeChanges(spark, new_workspace(spark, "types"))
+    return job.drain(stream_table(spark, data_dir, "brewery_snapshots")).changes()

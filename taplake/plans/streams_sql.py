@@ -8,7 +8,8 @@ _REQUESTS = f"""(
            CASE WHEN payload IS NULL THEN 'no_message' WHEN message IS NULL THEN 'undecodable'
                 WHEN kind IS NULL OR kind NOT IN ('all', 'by_type', 'by_state') THEN 'invalid_type'
                 WHEN kind <> 'all' THEN kind WHEN page IS NULL THEN 'plan'
-                WHEN regexp_full_match(page, '[0-9]+') AND try_cast(page AS INT) >= 1 THEN 'fetch' ELSE 'ignored' END AS action,
+                WHEN regexp_full_match(page, '[0-9]+') AND try_cast(page AS INT) >= 1 THEN 'fetch'
+                    ELSE 'ignored' END AS action,
            CASE WHEN action = 'fetch' THEN try_cast(page AS INT) END AS page_number
     FROM (SELECT *, message ->> 'type' AS kind, message ->> 'extract_page' AS page FROM {decoded("extract_requests")})
 )"""
@@ -24,7 +25,8 @@ TRIGGERED_LOAD_STREAM = f"""
     SELECT source_date, messages,
            CASE WHEN source_date IS NULL THEN 'rejected' WHEN ids IS NULL THEN 'no_input' ELSE 'loaded' END AS outcome,
            coalesce(ids, 0) AS gold_rows
-    FROM requested LEFT JOIN (SELECT source_date, count(DISTINCT [id]) AS ids FROM raw_listings GROUP BY ALL) USING (source_date)
+    FROM requested LEFT JOIN (SELECT source_date, count(DISTINCT [id]) AS ids FROM raw_listings GROUP BY ALL)
+        USING (source_date)
 """
 
 COMPLETION_GATE_STREAM = f"WITH {LEDGER} SELECT * FROM fired"
@@ -32,8 +34,10 @@ COMPLETION_GATE_STREAM = f"WITH {LEDGER} SELECT * FROM fired"
 GATED_LOAD_STREAM = f"""
     WITH {LEDGER}
     SELECT source_date, count(DISTINCT feed_id) AS ready_feeds,
-           count(DISTINCT [id]) FILTER (WHERE landed_at IS NOT NULL) AS gold_rows, count(DISTINCT id) AS unique_breweries
-    FROM (SELECT DISTINCT feed_id, job_date AS source_date FROM fired) LEFT JOIN raw_listings USING (feed_id, source_date)
+           count(DISTINCT [id]) FILTER (WHERE landed_at IS NOT NULL) AS gold_rows,
+           count(DISTINCT id) AS unique_breweries
+    FROM (SELECT DISTINCT feed_id, job_date AS source_date FROM fired)
+    LEFT JOIN raw_listings USING (feed_id, source_date)
     GROUP BY source_date
 """
 
@@ -51,8 +55,10 @@ LEDGER_UPSERT_STREAM = f"""
     WITH {LEDGER}
     SELECT r.feed_id, r.job_date, job_id, r.total_pages, r.created_at,
            coalesce(max(event_time) FILTER (WHERE status IS DISTINCT FROM previous), r.created_at) AS last_update,
-           coalesce(list({{'page_number': page_number, 'status': status}} ORDER BY page_number) FILTER (WHERE is_last), []) AS page_statuses
-    FROM current_runs r LEFT JOIN counted USING (job_id) GROUP BY r.feed_id, r.job_date, job_id, r.total_pages, r.created_at
+           coalesce(list({{'page_number': page_number, 'status': status}} ORDER BY page_number) FILTER (WHERE is_last),
+                []) AS page_statuses
+    FROM current_runs r LEFT JOIN counted USING (job_id)
+    GROUP BY r.feed_id, r.job_date, job_id, r.total_pages, r.created_at
 """
 
 _FAILED = count_where("status <> 'completed'")
@@ -65,17 +71,20 @@ REPORT_RATE_STREAM = f"""
 
 FAILURE_BURSTS_STREAM = """
     WITH failures AS (
-        SELECT *, event_time > lag(event_time) OVER (PARTITION BY feed_id ORDER BY event_time) + INTERVAL 300 SECOND AS opens
+        SELECT *, event_time > lag(event_time)
+                   OVER (PARTITION BY feed_id ORDER BY event_time) + INTERVAL 300 SECOND AS opens
         FROM (SELECT DISTINCT * FROM page_events WHERE status <> 'completed')
     )
     SELECT feed_id, min(event_time) AS first_failure_at, max(event_time) AS last_failure_at, count(*) AS failures,
            count(DISTINCT (job_date, page_number)) AS pages_hit
-    FROM (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY feed_id ORDER BY event_time) AS burst FROM failures)
+    FROM (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY feed_id ORDER BY event_time) AS burst
+         FROM failures)
     GROUP BY feed_id, burst
 """
 
 REQUEST_REPORT_JOIN_STREAM = f"""
-    SELECT message_id, r.feed_id, r.page_number, event_id, status, (epoch_us(event_time) - epoch_us(published_at)) / 1e6 AS latency_seconds
+    SELECT message_id, r.feed_id, r.page_number, event_id, status,
+           (epoch_us(event_time) - epoch_us(published_at)) / 1e6 AS latency_seconds
     FROM (SELECT * FROM {_REQUESTS} WHERE action = 'fetch') r
     LEFT JOIN page_events e ON e.feed_id = r.feed_id AND e.page_number = r.page_number
                            AND event_time BETWEEN published_at AND published_at + INTERVAL 600 SECOND
@@ -89,7 +98,9 @@ COVERAGE_STREAM = f"""
 """
 
 TYPE_CHANGE_STREAM = """
-    SELECT new.id_brewery, new.source_date, old.source_date AS previous_date, old.type_brewery AS old_type, new.type_brewery AS new_type
-    FROM brewery_snapshots new ASOF JOIN brewery_snapshots old ON new.id_brewery = old.id_brewery AND new.source_date > old.source_date
+    SELECT new.id_brewery, new.source_date, old.source_date AS previous_date, old.type_brewery AS old_type,
+           new.type_brewery AS new_type
+    FROM brewery_snapshots new
+    ASOF JOIN brewery_snapshots old ON new.id_brewery = old.id_brewery AND new.source_date > old.source_date
     WHERE old.type_brewery IS DISTINCT FROM new.type_brewery
 """

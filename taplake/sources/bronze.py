@@ -1,7 +1,8 @@
 """Bronze: the API's pages as they arrived, at `<root>/<date>/feed=<id>/page_<n>.json`.
 
-Files are also read when they are named `<date>_page_<n>.json`, or lie directly in their day's
-folder, as they do for a source with a single feed.
+So that no folder grows without bound, pages from 10,000 on lie one level deeper, in `from_10000/`,
+`from_20000/` and so on. Files are also read when they are named `<date>_page_<n>.json`, or lie
+directly in their day's folder, as they do for a source with a single feed.
 """
 
 import re
@@ -18,6 +19,7 @@ from taplake.runtime import empty_frame
 from taplake.schema import PAGE, TEXT, columns
 from taplake.sources import files
 
+PAGES_PER_FOLDER = 10_000
 FILES_PER_BATCH = 100_000
 
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -26,12 +28,15 @@ _WHOLE_JSON_FILES = {"wholetext": "true", "recursiveFileLookup": "true", "pathGl
 
 def page_path() -> Column:
     """Where a page belongs, below a root."""
-    return F.format_string("%s/feed=%d/page_%d.json", F.col("source_date").cast("string"), "feed_id", "page_number")
+    first = F.col("page_number") - F.col("page_number") % PAGES_PER_FOLDER
+    block = F.when(first > 0, F.format_string("from_%d", first))
+    feed, name = F.format_string("feed=%d", "feed_id"), F.format_string("page_%d.json", "page_number")
+    return F.concat_ws("/", "source_date", feed, block, name)
 
 
 def _page_of(path: Column) -> list[Column]:
     return [
-        F.regexp_extract(path, f"{_DAY}/feed=(-?[0-9]+)/[^/]*$", 1).try_cast("long").alias("feed_id"),
+        F.regexp_extract(path, f"{_DAY}/feed=(-?[0-9]+)/(from_[0-9]+/)?[^/]*$", 1).try_cast("long").alias("feed_id"),
         F.regexp_extract(path, f"^(?:.*/)?({_DAY})/", 1).try_cast("date").alias("source_date"),
         F.regexp_extract(path, r"page_(-?[0-9]+)\.json$", 1).try_cast("int").alias("page_number"),
     ]
@@ -78,9 +83,10 @@ class Bronze:
 
     def inventory(self) -> DataFrame:
         """Files and bytes for each day from the first to the last. A day without files has not `passed`."""
-        landed = files.list_files(self.spark, self.root, map(str, self.days())).where(F.col("path").endswith(".json"))
+        landed = files.list_files(self.spark, self.root, map(str, self.days()), depth=3)
         counts = (
-            landed.select(*_page_of(F.col("path")), "size")
+            landed.where(F.col("path").endswith(".json"))
+            .select(*_page_of(F.col("path")), "size")
             .groupBy("source_date")
             .agg(
                 F.count("*").alias("file_count"),

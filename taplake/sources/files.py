@@ -18,7 +18,6 @@ from taplake.runtime import small_frame
 from taplake.schema import BOOLEAN, LONG, TEXT, columns
 
 _ENTRY = columns(path=TEXT, is_folder=BOOLEAN, size=LONG)
-_ENTRIES_PER_BATCH = 10_000
 
 
 def _hadoop(spark: SparkSession, uri: str):
@@ -73,31 +72,28 @@ def write_files(files: DataFrame, root: str) -> None:
     files.select("path", "text").foreachPartition(write)
 
 
-def list_files(spark: SparkSession, root: str, folders: Iterable[str]) -> DataFrame:
-    """The `path` below `root` and the `size` of every file in the given folders, at any depth.
+def list_files(spark: SparkSession, root: str, folders: Iterable[str], depth: int) -> DataFrame:
+    """The `path` below `root` and the `size` of every file in the given folders, down to `depth` levels.
 
-    Spark's file readers skip empty files, and this does not. The folders' subfolders are listed in parallel.
+    Spark's file readers skip empty files, and this does not. Each level's folders are listed in parallel.
     """
     root = qualified(spark, root)
 
-    def opened(entries: DataFrame, recursive: bool) -> DataFrame:
-        def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, base = _arrow(root)
-            for batch in batches:
-                yield batch.filter(compute.invert(batch["is_folder"]))
-                for folder in batch["path"].filter(batch["is_folder"]).to_pylist():
-                    found = system.get_file_info(arrow_fs.FileSelector(f"{base}/{folder}", recursive=recursive))
-                    for start in range(0, len(found), _ENTRIES_PER_BATCH):
-                        rows = [
-                            {"path": info.path[len(base) + 1 :], "is_folder": not info.is_file, "size": info.size}
-                            for info in found[start : start + _ENTRIES_PER_BATCH]
-                        ]
-                        yield pa.RecordBatch.from_pylist(rows, batch.schema)
-
-        return entries.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(open_folders, _ENTRY)
-
-    top = small_frame(spark, [(folder, True, 0) for folder in folders], _ENTRY)
-    return opened(opened(top, recursive=False), recursive=True).where("NOT is_folder").select("path", "size")
+    def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = _arrow(root)
+        for batch in batches:
+            yield batch.filter(compute.invert(batch["is_folder"]))
+            for folder in batch["path"].filter(batch["is_folder"]).to_pylist():
+                found = [
+                    {"path": f"{folder}/{info.base_name}", "is_folder": not info.is_file, "size": info.size}
+                    for info in system.get_file_info(arrow_fs.FileSelector(f"{base}/{folder}"))
+                ]
+                yield pa.RecordBatch.from_pylist(found, batch.schema)
+
+    entries = small_frame(spark, [(folder, True, 0) for folder in folders], _ENTRY)
+    for _ in range(depth):
+        entries = entries.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(open_folders, _ENTRY)
+    return entries.where("NOT is_folder").select("path", "size")
 
 
 def folder_name(value: str) -> str:

@@ -34,10 +34,6 @@ def _clustered(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange(*order, "id_brewery").sortWithinPartitions(*order)
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 @dataclass(frozen=True)
 class GoldTable:
     spark: SparkSession
@@ -54,7 +50,8 @@ class GoldTable:
             layout = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in GOLD)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({layout}) USING parquet "
-                f"OPTIONS (compression 'snappy') PARTITIONED BY (source_date) LOCATION {_literal(location)}"
+                f"OPTIONS (compression 'snappy') PARTITIONED BY (source_date) LOCATION :location",
+                {"location": location},
             )
             if files.child_names(self.spark, location):
                 self.spark.catalog.recoverPartitions(self.name)
@@ -114,7 +111,8 @@ class GoldTable:
 
         The rows go to a folder of their own, and one catalog update then points the day at it. A
         query sees one whole version of the day, and of overlapping runs the last to finish wins.
-        Earlier versions stay in storage for queries that are still reading them.
+        Earlier versions stay in storage for queries that are still reading them. Only the catalog
+        knows which version is current, so other sessions need to share it through a metastore.
         """
         day = parse_run_date(run_date)
         self._days_in(rows, [day])
@@ -122,8 +120,8 @@ class GoldTable:
         folder = f"{location}/_versions/{day}/{unique_name('load')}"
         _clustered(rows).select(_STORED).write.option("compression", "snappy").parquet(folder)
         partition = f"PARTITION (source_date = DATE '{day}')"
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partition} LOCATION {_literal(folder)}")
-        self.spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION {_literal(folder)}")
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partition} LOCATION :folder", {"folder": folder})
+        self.spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION :folder", {"folder": folder})
 
     def view_name(self, view: str) -> str:
         """The full name of one of the coverage views, which live beside the table."""

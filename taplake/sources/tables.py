@@ -138,7 +138,9 @@ class BatchTable(_Table):
     def _merged(self, version: int, before: int | None) -> DataFrame:
         stored = sorted(map(int, _suffixes(self.spark, self.root, "batch=")))
         recent = [n for n in stored if n >= version * self.compact_every and (before is None or n < before)]
-        rows = self._read([f"{self.root}/batch={n}" for n in recent], columns(self.schema, batch=LONG), basePath=self.root)
+        rows = self._read(
+            [f"{self.root}/batch={n}" for n in recent], columns(self.schema, batch=LONG), basePath=self.root
+        )
         if version:
             rows = rows.unionByName(self._compacted.read(before=version + 1), allowMissingColumns=True)
         return (latest_per_key(rows, self.keys, ["batch"]) if self.keys else rows).drop("batch")

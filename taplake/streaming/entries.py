@@ -10,28 +10,39 @@ from taplake.runtime import small_frame
 from taplake.schema import DATE, INT, LONG, PAGE_REPORT, RUN_START, TEXT, TIMESTAMP, columns
 from taplake.streaming.job import StreamJob
 
-ENTRY = columns(kind=TEXT, entry_id=LONG, feed_id=LONG, job_date=DATE, at=TIMESTAMP, total_pages=INT, page_number=INT, status=TEXT)
+ENTRY = columns(
+    kind=TEXT, entry_id=LONG, feed_id=LONG, job_date=DATE, at=TIMESTAMP, total_pages=INT, page_number=INT, status=TEXT
+)
 START, REPORT, TICK = "start", "report", "tick"
 
-END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
-
 
 def to_entries(starts: DataFrame, reports: DataFrame) -> DataFrame:
     """Both tables, or both streams, in the one schema `ENTRY`."""
     opened = starts.withColumnsRenamed({"job_id": "entry_id", "created_at": "at"}).withColumn("kind", F.lit(START))
-    reported = reports.withColumnsRenamed({"event_id": "entry_id", "event_time": "at"}).withColumn("kind", F.lit(REPORT))
+    reported = (
+        reports.withColumnsRenamed({"event_id": "entry_id", "event_time": "at"})
+        .withColumn("kind", F.lit(REPORT))
+    )
     return opened.unionByName(reported, allowMissingColumns=True).select(ENTRY.names)
 
 
 def starts_in(entries: DataFrame) -> DataFrame:
-    return entries.where(F.col("kind") == START).withColumnsRenamed({"entry_id": "job_id", "at": "created_at"}).select(RUN_START.names)
+    return (
+        entries.where(F.col("kind") == START)
+        .withColumnsRenamed({"entry_id": "job_id", "at": "created_at"})
+        .select(RUN_START.names)
+    )
 
 
 def reports_in(entries: DataFrame) -> DataFrame:
-    return entries.where(F.col("kind") == REPORT).withColumnsRenamed({"entry_id": "event_id", "at": "event_time"}).select(PAGE_REPORT.names)
+    return (
+        entries.where(F.col("kind") == REPORT)
+        .withColumnsRenamed({"entry_id": "event_id", "at": "event_time"})
+        .select(PAGE_REPORT.names)
+    )
 
 
-def tick(spark: SparkSession, at: datetime = END_OF_TIME) -> DataFrame:
+def tick(spark: SparkSession, at: datetime) -> DataFrame:
     """An entry that only says what time it is, so that deadlines pass while every feed is silent."""
     return small_frame(spark, [(TICK, at)], columns(kind=TEXT, at=TIMESTAMP))
 
@@ -40,16 +51,22 @@ def stream_entries(spark: SparkSession, inbox: str) -> DataFrame:
     return spark.readStream.schema(ENTRY).parquet(inbox)
 
 
-def replay(entries: DataFrame, job: StreamJob, deliveries: int = 2) -> None:
+def replay(entries: DataFrame, job: StreamJob, deliveries: int = 2, then_wait_seconds: int = 0) -> None:
     """Feed a stored ledger to a job that needs it in time order, as consecutive periods of similar size.
 
-    The job is started anew from its checkpoint for each period.
+    The job is started anew from its checkpoint for each period. After the last entry, the clock moves
+    on by `then_wait_seconds`.
     """
     micros = F.unix_micros("at")
-    shares = [part / deliveries for part in range(1, deliveries)]
-    cuts = entries.agg(F.percentile_approx(micros, shares, 100)).first()[0] if shares else None
+    shares = [part / deliveries for part in range(deliveries)]
+    quantiles, last = entries.agg(F.percentile_approx(micros, shares, 100), F.max(micros)).first()
+    if last is None:
+        return
+    if then_wait_seconds:
+        end = datetime.fromtimestamp(last // 1_000_000 + 1 + then_wait_seconds, timezone.utc)
+        entries = entries.unionByName(tick(job.spark, end), allowMissingColumns=True)
     inbox = f"{job.root}/inbox"
-    for since, until in pairwise([None, *sorted(set(cuts or ())), None]):
+    for since, until in pairwise([None, *sorted(set(quantiles[1:])), None]):
         period = entries if since is None else entries.where(micros >= since)
         period = period if until is None else period.where(micros < until)
         period.select(ENTRY.names).write.parquet(inbox, mode="append")

@@ -42,7 +42,9 @@ class SilverLoader(StreamJob):
 
         records = once(file_records(F.col("file_text")), first_of_each_id)
         distinct = stream.select("source_date", F.inline(records)).dropDuplicates(["source_date", "id"])
-        return stamp(standardize(distinct), F.current_timestamp()).select(*SILVER.names, F.col("source_date").alias("date"))
+        return stamp(standardize(distinct), F.current_timestamp()).select(
+            *SILVER.names, F.col("source_date").alias("date")
+        )
 
     def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.format("parquet").partitionBy("date").options(path=self._silver.root, compression="snappy")
@@ -98,7 +100,9 @@ class LiveCoverage(StreamJob):
         self._totals.write(totals.where(F.col("total_breweries") > 0), batch_id)
 
     def _terms(self, records: DataFrame, sign: int) -> DataFrame:
-        amounts = [flag.cast("long") * sign for flag in (F.lit(True), F.col("has_coordinates"), F.col("has_contact_info"))]
+        amounts = [
+            flag.cast("long") * sign for flag in (F.lit(True), F.col("has_coordinates"), F.col("has_contact_info"))
+        ]
         return records.select("source_date", "type_brewery", *amounts).toDF(*self.TOTALS.names)
 
 
@@ -110,7 +114,9 @@ class TypeChanges(StreamJob):
     """
 
     output_mode = "update"
-    CHANGES = columns(id_brewery=TEXT, changes=ArrayType(columns(source_date=DATE, previous_date=DATE, old_type=TEXT, new_type=TEXT)))
+    CHANGES = columns(
+        id_brewery=TEXT, changes=ArrayType(columns(source_date=DATE, previous_date=DATE, old_type=TEXT, new_type=TEXT))
+    )
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)

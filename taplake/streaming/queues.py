@@ -20,7 +20,9 @@ _MESSAGE_KEY = ["message_id", "published_at"]
 class RequestDispatcher(StreamJob):
     """Decodes each request once, notes the action it stands for, and hands it to the extractor if there is one."""
 
-    ROUTED = columns(message_id=LONG, feed_id=LONG, published_at=TIMESTAMP, action=TEXT, page_number=INT, filter_value=TEXT)
+    ROUTED = columns(
+        message_id=LONG, feed_id=LONG, published_at=TIMESTAMP, action=TEXT, page_number=INT, filter_value=TEXT
+    )
 
     def __init__(self, spark: SparkSession, root: str, extractor: Extractor | None = None) -> None:
         super().__init__(spark, root)
@@ -58,7 +60,11 @@ class LoadLauncher(StreamJob):
     def outcomes(self) -> DataFrame:
         """Per requested day its messages, what came of them and its rows in gold. Invalid ones have no day."""
         # A day that was loaded at any time counts as 'loaded', which sorts before 'no_input'.
-        requests = self._handled.read().groupBy("source_date").agg(F.count("*").alias("messages"), F.min("outcome").alias("outcome"))
+        requests = (
+            self._handled.read()
+            .groupBy("source_date")
+            .agg(F.count("*").alias("messages"), F.min("outcome").alias("outcome"))
+        )
         return requests.join(self._lake.gold.row_counts(), "source_date", "left").fillna(0, ["gold_rows"])
 
     def _transform(self, stream: DataFrame) -> DataFrame:

@@ -57,7 +57,9 @@ class CompletionGate(StreamJob):
         done = announced.unionByName(self._ready.batch(batch_id).select("job_id"))
         waiting = ledger.reports_of(runs.join(done, "job_id", "left_anti"), reports)
         statuses = latest_per_key(waiting, ["job_id", "page_number"], ledger.REPORT_ORDER)
-        marks = runs.join(done, "job_id", "left_semi").select(F.lit(_FIRED).alias("kind"), F.col("job_id").alias("entry_id"))
+        marks = runs.join(done, "job_id", "left_semi").select(
+            F.lit(_FIRED).alias("kind"), F.col("job_id").alias("entry_id")
+        )
         self._open.write(to_entries(runs, statuses).unionByName(marks, allowMissingColumns=True), batch_id)
 
 

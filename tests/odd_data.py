@@ -20,41 +20,61 @@ from taplake.sources.datasets import TABLES
 
 NAN, INFINITY = float("nan"), float("inf")
 
-SNAPSHOT_DAYS = [date(2025, 12, day) for day in (16, 17, 18, 19, 22, 23, 27, 29, 30)] + [date(2026, 1, 3), date(2026, 1, 4)]
+SNAPSHOT_DAYS = [date(2025, 12, 16) + timedelta(days) for days in (0, 1, 2, 3, 6, 7, 11, 13, 14, 18, 19)]
 LANDED_DAYS = [date(2025, 12, 22), date(2025, 12, 25), date(2026, 1, 4), date(2026, 1, 5)]
 FEEDS = [-1, 0, 7]
-
-IDS = ["", " ", "a", "A", "a ", "é", "e\u0301", "\uffff", "🍺", "null", *[f"b{number}" for number in range(22)]]
-TEXTS = [None, "", " ", "x", "X", 'say "hi"\\', "two\nlines", "007", "é", "e\u0301", "🍺", "\uffff", "null"]
-NAMES = [None, "", " ", "ab", "aaa", "aaaa", "Ölm Ridge Brewing", "ölm ridge brewing", " OLM  Ridge Brewing ", "Olm Ridge Brewing"]
-NAMES += ["Olm Ridge Brewing Co", "Olm Ridge Brewing🍺", "Olm Ridge Brewing\t", "Fenn Ales " * 40, "Fenn Ales " * 30 + "x"]
-POSITIONS = [(None, None), (1.0, None), (None, 1.0), (0.0, 0.0), (-0.0, 0.0), (0.0, 5.0), (999.0, 1.0), (NAN, 1.0), (1.0, -INFINITY)]
-POSITIONS += [(90.0, 10.0), (90.0, -170.0), (89.999, 0.0), (10.0, 180.0), (10.0, -180.0), (10.0, -179.997), (10.0, 179.99)]
-POSITIONS += [(-0.25, -0.25), (-0.251, -0.251), (45.0, 7.0), (45.004, 7.0), (45.008, 7.0), (45.0, 7.02), (1e-7, 1e-7)]
+STATUSES = ["completed"] * 5 + ["failed", "failed", "Completed"]
+
+IDS = ["", " ", "a", "A", "a ", "é", "é", "￿", "🍺", "null", *[f"b{number}" for number in range(22)]]
+TEXTS = [None, "", " ", "x", "X", 'say "hi"\\', "two\nlines", "007", "é", "é", "🍺", "￿", "null"]
+NAMES = [
+    None, "", " ", "ab", "aaa", "aaaa", "Ölm Ridge Brewing", "ölm ridge brewing", " OLM  Ridge Brewing ",
+    "Olm Ridge Brewing", "Olm Ridge Brewing Co", "Olm Ridge Brewing🍺", "Olm Ridge Brewing\t",
+    "Fenn Ales " * 40, "Fenn Ales " * 30 + "x",
+]
+POSITIONS = [
+    (None, None), (1.0, None), (None, 1.0), (0.0, 0.0), (-0.0, 0.0), (0.0, 5.0), (999.0, 1.0), (NAN, 1.0),
+    (1.0, -INFINITY), (90.0, 10.0), (90.0, -170.0), (89.999, 0.0), (10.0, 180.0), (10.0, -180.0), (10.0, -179.997),
+    (10.0, 179.99), (-0.25, -0.25), (-0.251, -0.251), (45.0, 7.0), (45.004, 7.0), (45.008, 7.0), (45.0, 7.02),
+    (1e-7, 1e-7),
+]
+SITES = ["HTTP://É.example", "http://É.example", "http://é.example", *[f"s{number}" for number in range(30)]]
 POOLS = {
     "name": NAMES,
     "brewery_type": [None, "", "micro", "micro", "Micro", "micro ", "closed", "brewpub"],
     "city": [None, "", "Olm", "Olm", "OLM"],
-    "state": [None, "", "Caldrivane", "Caldrivane", "caldrivane", "\uffff", "🍺", *"BCDEFGH"],
+    "state": [None, "", "Caldrivane", "Caldrivane", "caldrivane", "￿", "🍺", *"BCDEFGH"],
     "phone": [None, "", "none", "+1 (23)", "123", "٣", *[str(number) for number in range(900, 930)]],
-    "website_url": [None, "", "123", "HTTP://É.example", "http://É.example", "http://é.example", *[f"s{number}" for number in range(30)]],
+    "website_url": [None, "", "123", *SITES],
 }
 
-ODD_FILES = ["", " \n\t", "[]", " [ ] ", "{}", '{"id": "lone", "state": "Caldrivane"}', '{"message": "down"}', "5", '"text"', "null"]
-ODD_FILES += ['[{"id": "cut"}, {"id": ', '[{"id": "tail"}] x', '[{"id": "bracket"}]]', '{"id": "one"}, {"id": "two"}', "<html>"]
-ODD_FILES += ['[{"id": "mixed"}, 5]', '[{"id": "hole"}, null]', '[[{"id": "nested"}]]', "[{'id': 'quotes'}]", '["{\\"id\\": 1}"]', "[{}]"]
-ODD_FIELDS = [{"latitude": "1.5"}, {"longitude": "NaN"}, {"latitude": 30}, {"longitude": [1]}, {"latitude": True}, {"phone": 999123}]
-ODD_FIELDS += [{"id": 7}, {"postal_code": 1.5}, {"ID": "upper"}, {"hours": {"id": "inner"}}, {"a.b": [], "": None}, {"name": False}]
-
-ODD_TOTALS = ['{"total": "3"}', '{"total": -1}', '{"total": 2.5}', '{"total": null}', '{"total":', '[{"total": 3}]', '{"total": 1} x']
-ODD_TOTALS += ["{}", "", None, '{"meta": {"total": 4}}', '{"total": true}']
-
-REQUESTS = [{"type": "all", "extract_page": page} for page in (None, 0, -1, 1.5, True, "2", "002", " 2", "2\n", "٢", "", [1], 2**31 - 1, 2**31)]
-REQUESTS += [{"type": kind} for kind in ("all", "ALL", "all ", "by_type", "by_state", "by_city", None, 7, ["all"])]
-REQUESTS += [{}, [1, 2], "all", {"type": "by_type", "extract_page": 1}, {"extract_page": 1}]
+ODD_FILES = [
+    "", " \n\t", "[]", " [ ] ", "{}", '{"id": "lone", "state": "Caldrivane"}', '{"message": "down"}', "5", '"text"',
+    "null", '[{"id": "cut"}, {"id": ', '[{"id": "tail"}] x', '[{"id": "bracket"}]]', '{"id": "one"}, {"id": "two"}',
+    "<html>", '[{"id": "mixed"}, 5]', '[{"id": "hole"}, null]', '[[{"id": "nested"}]]', "[{'id': 'quotes'}]",
+    '["{\\"id\\": 1}"]', "[{}]",
+]
+ODD_FIELDS = [
+    {"latitude": "1.5"}, {"longitude": "NaN"}, {"latitude": 30}, {"longitude": [1]}, {"latitude": True},
+    {"phone": 999123}, {"id": 7}, {"postal_code": 1.5}, {"ID": "upper"}, {"hours": {"id": "inner"}},
+    {"a.b": [], "": None}, {"name": False},
+]
+ODD_TOTALS = [
+    '{"total": "3"}', '{"total": -1}', '{"total": 2.5}', '{"total": null}', '{"total":', '[{"total": 3}]',
+    '{"total": 1} x', "{}", "", None, '{"meta": {"total": 4}}', '{"total": true}',
+]
+
+ODD_PAGES = [None, 0, -1, 1.5, True, "2", "002", " 2", "2\n", "٢", "", [1], 2**31 - 1, 2**31]
+REQUESTS = [
+    *[{"type": "all", "extract_page": page} for page in ODD_PAGES],
+    *[{"type": kind} for kind in ("all", "ALL", "all ", "by_type", "by_state", "by_city", None, 7, ["all"])],
+    *[{}, [1, 2], "all", {"type": "by_type", "extract_page": 1}, {"extract_page": 1}],
+]
 UNDECODABLE = [None, "", " ", "%%%", "//4Aew==", "e30", "e30=e30=", base64.b64encode(b'{"type": "all"} x').decode()]
-DATES = ["2025-12-22", "2025-12-25", "2026-1-4", "2026-01-4", "2026-02-01", "2026-02-30", "2026-13-01", "2026-01-05 ", "2026-01-05\n"]
-DATES += ["26-01-05", "2026/01/05", "2026-01-05T00:00:00", "0000-01-01", "", None, 20260105]
+DATES = [
+    "2025-12-22", "2025-12-25", "2026-1-4", "2026-01-4", "2026-02-01", "2026-02-30", "2026-13-01", "2026-01-05 ",
+    "2026-01-05\n", "26-01-05", "2026/01/05", "2026-01-05T00:00:00", "0000-01-01", "", None, 20260105,
+]
 
 
 def midnight(day: date) -> datetime:
@@ -157,7 +177,14 @@ class OddData:
 
     def _reply(self, feed: int, day: date, at: datetime, body: str | None) -> dict:
         status = self.random.choice([200] * 6 + [None, 500])
-        return {"reply_id": self._id(), "feed_id": feed, "source_date": day, "replied_at": at, "http_status": status, "reply_body": body}
+        return {
+            "reply_id": self._id(),
+            "feed_id": feed,
+            "source_date": day,
+            "replied_at": at,
+            "http_status": status,
+            "reply_body": body,
+        }
 
     def meta_replies(self) -> list[dict]:
         totals = [json.dumps({"total": total}) for total in (0, 1, 200, 201, 400, 401)]
@@ -169,23 +196,37 @@ class OddData:
 
     def page_replies(self) -> list[dict]:
         return [
-            self._reply(feed, day, self._time(day), None if self.random.random() < 0.05 else self._file()) | {"page_number": page}
+            self._reply(feed, day, self._time(day), None if self.random.random() < 0.05 else self._file())
+            | {"page_number": page}
             for feed, day, page in product(range(-1, 7), LANDED_DAYS, range(5))
             for _ in range(self.random.randrange(5))
         ]
 
     def extraction_jobs(self) -> list[dict]:
         return [
-            {"job_id": self._id(), "feed_id": feed, "job_date": day, "total_pages": pages, "created_at": self._time(day)}
+            {
+                "job_id": self._id(),
+                "feed_id": feed,
+                "job_date": day,
+                "total_pages": pages,
+                "created_at": self._time(day),
+            }
             for feed, day in product([*FEEDS, 1, 2, 99], [*LANDED_DAYS, date(2026, 1, 6)])
             for pages in self.random.choices([-1, 0, 1, 1, 2, 2, 3, 3], k=self.random.randrange(4))
         ]
 
     def page_events(self) -> list[dict]:
         rows = [
-            {"event_id": self._id(), "feed_id": feed, "job_date": day, "page_number": page, "status": status, "event_time": self._time(day)}
+            {
+                "event_id": self._id(),
+                "feed_id": feed,
+                "job_date": day,
+                "page_number": page,
+                "status": status,
+                "event_time": self._time(day),
+            }
             for feed, day, page in product([*FEEDS, 1, 2, 98], [*LANDED_DAYS, date(2026, 1, 6)], range(5))
-            for status in self.random.choices(["completed"] * 5 + ["failed", "failed", "Completed"], k=self.random.randrange(12))
+            for status in self.random.choices(STATUSES, k=self.random.randrange(12))
         ]
         return self._repeated(rows)
 
@@ -199,4 +240,8 @@ class OddData:
         return self._repeated([self._message(payload) for payload in payloads * 2])
 
     def _message(self, payload: str | None) -> dict:
-        return {"message_id": self._id(), "published_at": self._time(self.random.choice(LANDED_DAYS)), "payload": payload}
+        return {
+            "message_id": self._id(),
+            "published_at": self._time(self.random.choice(LANDED_DAYS)),
+            "payload": payload,
+        }

@@ -26,7 +26,9 @@ def at(seconds: float):
 
 def frame(spark: SparkSession, schema: StructType, rows: list[dict], **defaults) -> DataFrame:
     """Rows given by the columns that matter; the others take `defaults`, or null."""
-    return spark.createDataFrame(pa.Table.from_pylist([defaults | row for row in rows], to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(
+        pa.Table.from_pylist([defaults | row for row in rows], to_arrow_schema(schema)), schema
+    )
 
 
 def snapshots(spark: SparkSession, rows: list[dict]) -> DataFrame:

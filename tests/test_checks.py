@@ -34,7 +34,9 @@ def test_one_issue_in_ten_rows_passes_and_more_only_warn_the_validator(spark, la
 
 def test_a_day_without_rows_fails_both_checks(spark, lake):
     restore_gold(lake, snapshots(spark, named(2)))
-    assert checks.accept_day(spark, lake.gold.name, NEXT_DAY) == checks.Acceptance(NEXT_DAY, table_exists=True, table_rows=2)
+    assert checks.accept_day(spark, lake.gold.name, NEXT_DAY) == checks.Acceptance(
+        NEXT_DAY, table_exists=True, table_rows=2
+    )
     validation = checks.validate_day(spark, lake.gold.name, NEXT_DAY)
     assert not validation.passed
     assert bag(validation.report, "section", "amount") == {("stats", 0): 4}
@@ -48,7 +50,8 @@ def test_a_missing_table_fails(spark):
 
 def test_the_lookback_has_eight_days_and_no_upper_bound(spark):
     days = [DAY + timedelta(shift) for shift in (-8, -7, 0, 1)]
-    assert sorted(rows(since_lookback(snapshots(spark, [{"source_date": day} for day in days]), DAY), "source_date")) == [(day,) for day in days[1:]]
+    recent = since_lookback(snapshots(spark, [{"source_date": day} for day in days]), DAY)
+    assert sorted(rows(recent, "source_date")) == [(day,) for day in days[1:]]
 
 
 def test_equal_states_are_ranked_by_name(spark):
@@ -58,7 +61,10 @@ def test_equal_states_are_ranked_by_name(spark):
 
 
 def test_coverage_counts_brewery_days_and_gives_null_its_own_group(spark):
-    listings = [{"name_state": "a", "url_website": "w"}] * 2 + [{"name_state": "a"}, {"latitude": 999.0, "longitude": 1.0}]
+    listings = [{"name_state": "a", "url_website": "w"}] * 2 + [
+        {"name_state": "a"},
+        {"latitude": 999.0, "longitude": 1.0},
+    ]
     gold = enrich(snapshots(spark, listings + [row | {"source_date": NEXT_DAY} for row in listings]))
     figures = ["name_state", "total_breweries", "states_count", "website_percentage", "coordinates_percentage"]
     assert rows(coverage.coverage(gold, "name_state"), *figures) == [("a", 6, 1, 66.67, 0.0), (None, 2, 0, 0.0, 100.0)]
@@ -75,5 +81,7 @@ def test_broken_files_are_copied_to_quarantine_unchanged(spark, tmp_path):
 
 def test_quarantined_records_are_whole_and_a_repaired_day_has_none(spark, tmp_path):
     records = landed(spark, [{"id": "", "name": " "}, {"name": "n", "city": "Olm"}])
-    assert rows(checks.quarantine_records(records.union(records), [DAY], str(tmp_path)), "city", "reason", "copies") == [("Olm", "no_id", 2)]
+    assert rows(
+        checks.quarantine_records(records.union(records), [DAY], str(tmp_path)), "city", "reason", "copies"
+    ) == [("Olm", "no_id", 2)]
     assert checks.quarantine_records(landed(spark, [{"id": "a", "name": "n"}]), [DAY], str(tmp_path)).isEmpty()

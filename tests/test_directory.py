@@ -14,7 +14,9 @@ from tests.support import bag, frame, rows, run_sql, snapshots
 
 def unit_vectors(positions: np.ndarray) -> np.ndarray:
     latitude, longitude = np.radians(positions).T
-    return np.stack([np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)], axis=1)
+    return np.stack(
+        [np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)], axis=1
+    )
 
 
 def metres_between(positions: np.ndarray) -> np.ndarray:
@@ -27,7 +29,9 @@ def key(number: int) -> str:
 
 
 def located(spark, positions):
-    listings = [{"id_brewery": key(at), "latitude": float(y), "longitude": float(x)} for at, (y, x) in enumerate(positions)]
+    listings = [
+        {"id_brewery": key(at), "latitude": float(y), "longitude": float(x)} for at, (y, x) in enumerate(positions)
+    ]
     return snapshots(spark, listings).repartition(3)
 
 
@@ -44,10 +48,17 @@ def clusters(count: int, links) -> dict[tuple, int]:
 
 @pytest.fixture(scope="module")
 def positions() -> np.ndarray:
-    """Clouds from a millimetre to kilometres wide: on the 180th meridian, at a pole, and just within or beyond 500 m."""
+    """Clouds a millimetre to kilometres wide: on the 180th meridian, at a pole, and about 500 m apart."""
     random = np.random.default_rng(3)
     step = np.degrees(1 / 6_371_000)
-    clouds = [((45, 7), 3_000), ((45, 7), 100), ((45, 7), 0.001), ((45.01, 7), 0), ((10, 180), 900), ((-20, 30), 30_000)]
+    clouds = [
+        ((45, 7), 3_000),
+        ((45, 7), 100),
+        ((45, 7), 0.001),
+        ((45.01, 7), 0),
+        ((10, 180), 900),
+        ((-20, 30), 30_000),
+    ]
     clouds += [((5, 5), 10), ((5 + 515 * step, 5), 10), ((6, 6), 10), ((6 + 521 * step, 6), 10)]
     points = np.concatenate([centre + random.uniform(-width, width, (40, 2)) * step for centre, width in clouds])
     points[:, 1] = (points[:, 1] + 180) % 360 - 180
@@ -71,7 +82,10 @@ def test_nearest_neighbors_are_exact(spark, positions, crowd):
 @pytest.mark.parametrize("dataset", ["sample_dir", "odd_dir"])
 def test_nearest_brewery_agrees_with_all_pairs(request, spark, dataset):
     folder = request.getfixturevalue(dataset)
-    nearest = f"SELECT id_brewery, min(metres) FROM ({directory_sql.LOCATED_LISTINGS}) LEFT JOIN ({directory_sql.NEARBY_PAIRS}) ON a = id_brewery GROUP BY 1"
+    nearest = f"""
+        SELECT id_brewery, min(metres) FROM ({directory_sql.LOCATED_LISTINGS})
+        LEFT JOIN ({directory_sql.NEARBY_PAIRS}) ON a = id_brewery GROUP BY id_brewery
+    """
     found = dict(rows(directory.nearest_brewery(spark, folder), "id_brewery", "distance_m"))
     assert found == pytest.approx(dict(rows(run_sql(nearest, folder))), abs=1e-6)
 
@@ -84,7 +98,11 @@ def test_districts_are_exact(spark, positions, crowd):
 
 def test_long_chains_and_hubs_are_joined_over_several_passes(spark):
     order = np.random.default_rng(1).permutation(600).tolist()
-    links = [*zip(order[:300], order[1:300]), *[(order[300], other) for other in order[300:550]], (order[560], order[561])] * 2
+    links = [
+        *zip(order[:300], order[1:300]),
+        *[(order[300], other) for other in order[300:550]],
+        (order[560], order[561]),
+    ] * 2
     edges = frame(spark, columns(a=TEXT, b=TEXT), [{"a": key(a), "b": key(b)} for a, b in links])
     nodes = frame(spark, columns(node=TEXT), [{"node": key(number)} for number in range(600)])
     labelled = connected_components(nodes, "node", edges, edges_per_merge=20)
@@ -98,8 +116,14 @@ def test_a_contact_that_more_than_twenty_ids_share_links_nothing(spark):
 
 def test_similar_names_are_all_found_when_their_groups_are_cut_into_tiles(spark):
     random = np.random.default_rng(2)
-    stems = ["".join(random.choice(list("abcdefg "), size)).strip() + "x" for size in (3, 5, 9, 14, 20, 30, 45, 80, 150, 400)]
-    names = [stem[: len(stem) - random.integers(len(stem) // 4 + 1)] + random.choice(["", "y", "yz"]) for stem in stems for _ in range(14)]
+    stems = [
+        "".join(random.choice(list("abcdefg "), size)).strip() + "x" for size in (3, 5, 9, 14, 20, 30, 45, 80, 150, 400)
+    ]
+    names = [
+        stem[: len(stem) - random.integers(len(stem) // 4 + 1)] + random.choice(["", "y", "yz"])
+        for stem in stems
+        for _ in range(14)
+    ]
     names = [" ".join(name.split()) for name in names] + ["aaa", "aaaa", "aaab"]
     grams = [{name[at : at + 3] for at in range(len(name) - 2)} for name in names]
     expected = {
@@ -107,7 +131,9 @@ def test_similar_names_are_all_found_when_their_groups_are_cut_into_tiles(spark)
         for a, b in combinations(range(len(names)), 2)
         if grams[a] and 5 * len(grams[a] & grams[b]) >= 4 * len(grams[a] | grams[b])
     }
-    listings = snapshots(spark, [{"id_brewery": key(at), "name_brewery": name, "name_state": "s"} for at, name in enumerate(names)])
+    listings = snapshots(
+        spark, [{"id_brewery": key(at), "name_brewery": name, "name_state": "s"} for at, name in enumerate(names)]
+    )
     found = similarity.similar_names(listings, rows_per_tile=3).collect()
     assert len(found) == len(expected) > 200
     assert {(a, b): share for a, b, _, share in found} == expected
@@ -117,7 +143,9 @@ def check_regions(result, positions: dict[str, tuple], expected_regions: int) ->
     assert sorted(row[0] for row in result) == sorted(positions)
     centres = sorted({tuple(row[1:]) for row in result})
     assert [centre[0] for centre in centres] == list(range(expected_regions))
-    points, members = unit_vectors(np.array([positions[row[0]] for row in result])), np.array([row[1] for row in result])
+    points, members = unit_vectors(np.array([positions[row[0]] for row in result])), np.array(
+        [row[1] for row in result]
+    )
     costs = ((points[:, None] - unit_vectors(np.array(centres)[:, 1:])) ** 2).sum(axis=2)
     own = costs[np.arange(len(points)), members]
 
@@ -132,7 +160,10 @@ def check_regions(result, positions: dict[str, tuple], expected_regions: int) ->
 @pytest.mark.parametrize("dataset", ["sample_dir", "odd_dir"])
 def test_market_regions_are_compact_and_settled(request, spark, dataset):
     folder = request.getfixturevalue(dataset)
-    listed = run_sql(f"SELECT id_brewery, latitude, longitude FROM ({directory_sql.LOCATED_LISTINGS})", folder).to_pylist()
+    listed = (
+        run_sql(f"SELECT id_brewery, latitude, longitude FROM ({directory_sql.LOCATED_LISTINGS})", folder)
+        .to_pylist()
+    )
     positions = {row["id_brewery"]: (row["latitude"], row["longitude"]) for row in listed}
     distinct = len(np.unique(unit_vectors(np.array(list(positions.values()))).round(12) + 0, axis=0))
     check_regions(directory.market_regions(spark, folder).collect(), positions, min(20, distinct))

@@ -29,7 +29,13 @@ class Site:
 
     def api(self, **options) -> HttpApi:
         base = self.folder.as_uri()
-        return HttpApi(f"{base}/{{feed_id}}-meta", f"{base}/{{feed_id}}-{{page_number}}-{{per_page}}", connections=2, pause_seconds=0, **options)
+        return HttpApi(
+            f"{base}/{{feed_id}}-meta",
+            f"{base}/{{feed_id}}-{{page_number}}-{{per_page}}",
+            connections=2,
+            pause_seconds=0,
+            **options,
+        )
 
 
 @pytest.fixture
@@ -52,7 +58,12 @@ def test_totals_become_pages(spark):
 
 
 def test_timeouts_and_refusals_are_retried_and_never_fail_the_scan(spark):
-    answers = {"1": [TimeoutError(), (429, ""), (200, "[]")], "2": [(503, "")] * 3, "3": [(404, ""), (200, "[]")], "4": [OSError()] * 3}
+    answers = {
+        "1": [TimeoutError(), (429, ""), (200, "[]")],
+        "2": [(503, "")] * 3,
+        "3": [(404, ""), (200, "[]")],
+        "4": [OSError()] * 3,
+    }
 
     def transport(url, timeout):
         answer = answers[url].pop(0)
@@ -95,7 +106,9 @@ def test_a_new_run_clears_the_ledger_and_pages_of_the_earlier_run_are_not_loaded
     extractor.extract(feed_days(spark, 1))
     site.publish(1, 2, prefix="new", leave_out=(1,))
     extractor.extract(feed_days(spark, 1))
-    assert rows(extractor.page_report([DAY]), "status", "stored_reply_id", "record_count", "run_ready") == [("failed", None, None, False)]
+    assert rows(extractor.page_report([DAY]), "status", "stored_reply_id", "record_count", "run_ready") == [
+        ("failed", None, None, False)
+    ]
     assert run_ready_days(lake, [DAY]) == []
 
     site.publish(1, 2, prefix="new")
@@ -132,7 +145,9 @@ def test_a_subset_needs_its_value(spark, tmp_path, kind, value):
 
 def test_subsets_are_kept_apart_by_value_and_date(spark, tmp_path):
     body = json.dumps([{"id": "a", "state": "../x"}, {"id": "b", "state": "_X"}])
-    replies = frame(spark, PAGE_REPLY, [{"reply_body": body}], reply_id=1, source_date=DAY, replied_at=at(0), http_status=200)
+    replies = frame(
+        spark, PAGE_REPLY, [{"reply_body": body}], reply_id=1, source_date=DAY, replied_at=at(0), http_status=200
+    )
     extracts = [extract_subset(replies, "by_state", state, str(tmp_path)) for state in ("../x", "_X")]
     assert [rows(extract, "id", "page_position") for extract in extracts] == [[("a", 1)], [("b", 2)]]
     assert len(list(tmp_path.glob(f"by_state/*/date={DAY}/*.json"))) == 2

@@ -23,7 +23,17 @@ def evaluate(spark, expression, texts):
     return dict(zip(texts, (value for (value,) in rows(table.select(expression))), strict=True))
 
 
-NOT_DAYS = ["2025-02-30", "2025-13-01", "25-08-02", "2025/08/02", "2025-08-02 ", "2025-08-02\n", "0000-01-01", "２０２５-08-02", ""]
+NOT_DAYS = [
+    "2025-02-30",
+    "2025-13-01",
+    "25-08-02",
+    "2025/08/02",
+    "2025-08-02 ",
+    "2025-08-02\n",
+    "0000-01-01",
+    "２０２５-08-02",
+    "",
+]
 
 
 @pytest.mark.parametrize("value", [*NOT_DAYS, None, 20250802, datetime(2025, 8, 2)])
@@ -43,7 +53,11 @@ def test_run_date_column_follows_the_same_rule(spark):
 
 
 def test_percentages_round_exact_ties_up(spark):
-    pairs = spark.range(1, 4001).selectExpr("id AS part", "explode(array(3, 800, 4000)) AS whole").where("part <= whole")
+    pairs = (
+        spark.range(1, 4001)
+        .selectExpr("id AS part", "explode(array(3, 800, 4000)) AS whole")
+        .where("part <= whole")
+    )
     for part, whole, share in pairs.withColumn("share", percentage("part", "whole")).collect():
         assert share == int(Fraction(10_000 * part, whole) + Fraction(1, 2)) / 100
     assert rows(spark.sql("SELECT 0 AS part, 0 AS whole").select(percentage("part", "whole"))) == [(None,)]
@@ -51,8 +65,9 @@ def test_percentages_round_exact_ties_up(spark):
 
 def test_only_strict_json_is_well_formed(spark):
     sound = ["[]", " {} ", "5", "null", '"x"', '{"a": 1, "a": 2}']
-    broken = [None, "", " ", "[1,]", "[NaN]", "{'a': 1}", "[1] x", "[1]]", "1,2", "01", '["a\tb"]', "﻿[]", '{"a":']
-    assert evaluate(spark, is_well_formed(F.col("text")), sound + broken) == dict.fromkeys(sound, True) | dict.fromkeys(broken, False)
+    broken = [None, "", " ", "[1,]", "[NaN]", "{'a': 1}", "[1] x", "[1]]", "1,2", "01", '["a\tb"]', "\ufeff[]", '{"a":']
+    expected = dict.fromkeys(sound, True) | dict.fromkeys(broken, False)
+    assert evaluate(spark, is_well_formed(F.col("text")), list(expected)) == expected
 
 
 def test_files_give_records_by_their_shape(spark):
@@ -71,13 +86,24 @@ def test_files_give_records_by_their_shape(spark):
 
 
 def test_a_wrongly_typed_coordinate_spares_the_rest_of_the_file(spark):
-    text = '[{"latitude": "1.5", "id": "a"}, {"latitude": "NaN", "id": "b"}, {"latitude": {"id": 1}, "id": "c"}, {"latitude": 3}]'
-    kept = F.transform(file_records(F.col("text")), lambda record: F.struct(record["id"].alias("id"), record["latitude"].alias("at")))
+    text = '[{"latitude": "1.5", "id": "a"}, {"latitude": "NaN", "id": "b"},'
+    text += '{"latitude": {"id": 1}, "id": "c"}, {"latitude": 3}]'
+    kept = F.transform(
+        file_records(F.col("text")), lambda record: F.struct(record["id"].alias("id"), record["latitude"].alias("at"))
+    )
     assert evaluate(spark, kept, [text])[text] == (("a", None), ("b", None), ("c", None), (None, 3.0))
 
 
 def test_page_verdicts(spark):
-    expected = {"": "blank", " \n": "blank", "[1": "malformed", "{}": "not_array", "null": "not_array", "[ ]": "empty_array", "[null]": "ok"}
+    expected = {
+        "": "blank",
+        " \n": "blank",
+        "[1": "malformed",
+        "{}": "not_array",
+        "null": "not_array",
+        "[ ]": "empty_array",
+        "[null]": "ok",
+    }
     assert evaluate(spark, page_verdict(F.col("text"), array_length(F.col("text"))), list(expected)) == expected
 
 

@@ -34,7 +34,10 @@ def accuracy(predictions, field):
 
 
 def test_posteriors_match_a_calculation_by_hand(spark):
-    examples = spark.sql("SELECT * FROM VALUES ('a', array('x')), ('a', array('y')), ('b', array('x', 'z')), ('c', array()) AS t(label, features)")
+    examples = spark.sql(
+        "SELECT * FROM VALUES ('a', array('x')), ('a', array('y')), ('b', array('x', 'z')), ('c', array()) "
+        "AS t(label, features)"
+    )
     asked = spark.sql("SELECT * FROM VALUES (1, array('x', 'z', 'z')), (2, array('new')) AS t(id, features)")
     found = dict(rows(NaiveBayes.fit(examples, smoothing=2).posteriors(asked, "id"), "id", "labels"))
     scores = {"b": 0.25 * (1 + 1 / 0.5) ** 2, "a": 0.5 * (1 + 1 / 1), "c": 0.25}
@@ -54,13 +57,20 @@ def test_states_are_mostly_exact(history):
 
 
 @pytest.mark.parametrize(
-    ("impute", "target", "field"), [(inference.impute_types, "type_brewery", "type"), (inference.impute_states, "name_state", "state")]
+    ("impute", "target", "field"), [
+        (inference.impute_types, "type_brewery", "type"),
+        (inference.impute_states, "name_state", "state"),
+    ]
 )
 def test_predictions_are_known_labels_and_owe_nothing_to_held_out_ones(odd_history, impute, target, field):
     predicted = bag(impute(odd_history), "id_brewery", f"predicted_{field}")
     latest = latest_listings(odd_history, target)
-    assert {key for key, _ in predicted} == {key for (key,) in rows(latest.where(F.expr(IS_HELD_OUT) | F.isnull(target)), "id_brewery")}
-    assert {label for _, label in predicted} <= {label for (label,) in rows(latest.where(~F.expr(IS_HELD_OUT)).dropna(), target)}
+    assert {key for key, _ in predicted} == {
+        key for (key,) in rows(latest.where(F.expr(IS_HELD_OUT) | F.isnull(target)), "id_brewery")
+    }
+    assert {label for _, label in predicted} <= {
+        label for (label,) in rows(latest.where(~F.expr(IS_HELD_OUT)).dropna(), target)
+    }
 
     masked = odd_history.withColumn(target, F.when(F.expr(IS_HELD_OUT), "masked").otherwise(F.col(target)))
     masked = masked.withColumn("name_state_province", F.lit("masked")).repartition(5)
@@ -69,7 +79,10 @@ def test_predictions_are_known_labels_and_owe_nothing_to_held_out_ones(odd_histo
 
 def test_without_training_rows_nothing_is_predicted(spark):
     listings = snapshots(spark, [{"id_brewery": "0", "type_brewery": "micro"}, {"id_brewery": "x"}])
-    assert bag(inference.impute_types(listings)) == {("0", "test", "micro", None, 0.0): 1, ("x", "unknown", None, None, 0.0): 1}
+    assert bag(inference.impute_types(listings)) == {
+        ("0", "test", "micro", None, 0.0): 1,
+        ("x", "unknown", None, None, 0.0): 1,
+    }
     assert bag(inference.closure_risk(listings, DAY), "risk", "closed_later") == {(0.0, False): 2}
 
 

@@ -17,7 +17,20 @@ from taplake.operators.records import enrich
 from taplake.plans import layers, layers_sql
 from taplake.schema import GOLD, RECORD_FIELDS, SILVER
 from taplake.sources.gold import GoldTable, MissingTableError
-from tests.support import DAY, NEXT_DAY, at, bag, landed, local_path, page_files, physical_plan, rows, run_sql, snapshots, stored_files
+from tests.support import (
+    DAY,
+    NEXT_DAY,
+    at,
+    bag,
+    landed,
+    local_path,
+    page_files,
+    physical_plan,
+    rows,
+    run_sql,
+    snapshots,
+    stored_files,
+)
 
 
 def page(*ids):
@@ -39,7 +52,9 @@ def history(spark, lake):
 
 
 def test_a_page_is_one_json_file_that_only_its_refetch_replaces(spark, lake):
-    lake.bronze.write(pages.from_records(landed(spark, [{"name": "Ölm 🍺", "latitude": float("nan")}, {"page_number": 2}])))
+    lake.bronze.write(
+        pages.from_records(landed(spark, [{"name": "Ölm 🍺", "latitude": float("nan")}, {"page_number": 2}]))
+    )
     first = stored_files(lake.bronze.root, "*")
     assert set(first) == {f"{DAY}/feed=1/page_1.json", f"{DAY}/feed=1/page_2.json"}
     assert "Ölm 🍺".encode() in first[f"{DAY}/feed=1/page_1.json"]
@@ -49,6 +64,14 @@ def test_a_page_is_one_json_file_that_only_its_refetch_replaces(spark, lake):
     assert stored_files(lake.bronze.root, "*") == first | {f"{DAY}/feed=1/page_2.json": b"[]"}
 
 
+def test_the_pages_of_a_huge_feed_are_spread_over_folders(spark, lake):
+    numbers = [-10_001, 9_999, 10_000, 25_000]
+    lake.bronze.write(page_files(spark, [page("a") | {"page_number": number} for number in numbers]))
+    assert f"{DAY}/feed=1/from_20000/page_25000.json" in stored_files(lake.bronze.root, "*")
+    assert sorted(rows(lake.bronze.records(), "feed_id", "page_number")) == [(1, number) for number in numbers]
+    assert rows(lake.bronze.inventory(), "file_count", "feeds") == [(4, 1)]
+
+
 def test_bronze_accepts_both_file_names_with_or_without_a_feed_folder(lake):
     folder = local_path(lake.bronze.root) / str(DAY)
     (folder / "feed=4").mkdir(parents=True)
@@ -56,7 +79,10 @@ def test_bronze_accepts_both_file_names_with_or_without_a_feed_folder(lake):
     (folder / "page_3.json").write_text('[{"id": "b"}]')
     (folder / "page_4.json").touch()
     (folder / "notes.txt").write_text("not a page")
-    assert bag(lake.bronze.records(), "feed_id", "source_date", "page_number", "id") == {(4, DAY, 2, "a"): 1, (None, DAY, 3, "b"): 1}
+    assert bag(lake.bronze.records(), "feed_id", "source_date", "page_number", "id") == {
+        (4, DAY, 2, "a"): 1,
+        (None, DAY, 3, "b"): 1,
+    }
     assert rows(lake.bronze.inventory(), "file_count", "feeds", "empty_files", "passed") == [(3, 1, 1, True)]
 
 
@@ -99,12 +125,20 @@ def test_bad_dates_and_missing_input_stop_a_job_before_it_writes(spark, history)
 
 
 def test_transform_drops_no_row_and_only_warns_of_missing_ids(spark, lake, caplog):
-    restore_silver(lake, snapshots(spark, [{"id_brewery": "a", "address_line_1": "a", "address_line_2": "", "name_city": "b"}, {"phone": ""}]))
+    restore_silver(
+        lake,
+        snapshots(
+            spark, [{"id_brewery": "a", "address_line_1": "a", "address_line_2": "", "name_city": "b"}, {"phone": ""}]
+        ),
+    )
     with caplog.at_level(logging.WARNING):
         assert transform_day(spark, DAY, lake.silver.root, lake.gold.name) == TransformReport(DAY, 2, 2, 1)
     assert "without a brewery id" in caplog.text
     assert lake.gold.read().schema.simpleString() == GOLD.simpleString()
-    assert bag(lake.gold.read(), "full_address", "has_contact_info", "day") == {("a, , b", False, 10): 1, ("", True, 10): 1}
+    assert bag(lake.gold.read(), "full_address", "has_contact_info", "day") == {
+        ("a, , b", False, 10): 1,
+        ("", True, 10): 1,
+    }
 
 
 def test_no_job_creates_the_gold_table(spark, lake):
@@ -126,7 +160,9 @@ def test_reloading_a_day_with_more_fewer_and_no_rows_changes_only_that_day(spark
     for ids in (["a", "b"], ["a", "b"], ["b"], []):
         history.gold.replace_days(gold_rows(spark, DAY, *ids), [DAY])
         assert gold_ids(history) == [*[(DAY, key) for key in ids], (NEXT_DAY, "other")]
-    assert stored_files(f"{history.root}/gold") == {f"source_date={NEXT_DAY}/{name}": data for name, data in other_day.items()}
+    assert stored_files(f"{history.root}/gold") == {
+        f"source_date={NEXT_DAY}/{name}": data for name, data in other_day.items()
+    }
 
 
 @pytest.mark.parametrize("foreign_day", [NEXT_DAY, None])
@@ -147,7 +183,10 @@ def test_deleting_a_day_twice_or_one_that_is_absent_is_harmless(history):
 
 
 def test_gold_files_are_clustered_and_day_filters_prune(spark, lake):
-    listings = [{"id_brewery": str(key), "name_state": f"s{key * 7 % 5}", "type_brewery": f"t{key * 5 % 3}"} for key in range(60)]
+    listings = [
+        {"id_brewery": str(key), "name_state": f"s{key * 7 % 5}", "type_brewery": f"t{key * 5 % 3}"}
+        for key in range(60)
+    ]
     restore_gold(lake, snapshots(spark, listings).repartition(4))
     files = sorted(local_path(f"{lake.root}/gold/source_date={DAY}").glob("*.parquet"))
     stored = [row for path in files for row in rows(pq.ParquetFile(path).read(), "name_state", "type_brewery")]
@@ -184,10 +223,17 @@ def test_a_run_that_stopped_between_its_steps_doubles_nothing(spark, history, mo
 
 def test_a_backfill_that_is_started_again_skips_finished_days(spark, history):
     later = NEXT_DAY + timedelta(1)
-    records = landed(spark, [{"id": "a", "landed_at": at(1)}, {"id": "b", "source_date": NEXT_DAY}, {"id": "c", "source_date": later}])
+    records = landed(
+        spark,
+        [{"id": "a", "landed_at": at(1)}, {"id": "b", "source_date": NEXT_DAY}, {"id": "c", "source_date": later}],
+    )
     findings = daily.backfill(history, records, processed_at=at(2))
     assert dict(rows(findings, "source_date", "finding")) == {DAY: "stale", NEXT_DAY: "current", later: "missing"}
-    assert bag(history.gold.read(), "id_brewery", "processing_timestamp") == {("a", at(2)): 1, ("other", at(0)): 1, ("c", at(2)): 1}
+    assert bag(history.gold.read(), "id_brewery", "processing_timestamp") == {
+        ("a", at(2)): 1,
+        ("other", at(0)): 1,
+        ("c", at(2)): 1,
+    }
     before = stored_files(history.root)
     assert bag(daily.backfill(history, records), "finding") == {("current",): 3}
     assert stored_files(history.root) == before
@@ -195,8 +241,15 @@ def test_a_backfill_that_is_started_again_skips_finished_days(spark, history):
 
 def test_a_day_that_fails_the_score_leaves_gold_as_it_was(spark, history):
     sound = [{"id": str(key), "name": "n"} for key in range(9)]
-    records = [*sound, {"name": "n"}, *[row | {"source_date": NEXT_DAY} for row in [*sound, {"name": "n"}, {"name": "n"}]]]
-    assert dict(rows(daily.publish_sound_days(history, landed(spark, records)), "source_date", "published")) == {DAY: True, NEXT_DAY: False}
+    records = [
+        *sound,
+        {"name": "n"},
+        *[row | {"source_date": NEXT_DAY} for row in [*sound, {"name": "n"}, {"name": "n"}]],
+    ]
+    assert dict(rows(daily.publish_sound_days(history, landed(spark, records)), "source_date", "published")) == {
+        DAY: True,
+        NEXT_DAY: False,
+    }
     assert dict(rows(history.gold.row_counts())) == {DAY: 10, NEXT_DAY: 1}
 
 
@@ -204,7 +257,10 @@ def test_readers_always_see_one_whole_version_of_a_day_that_overlapping_runs_rel
     versions = [[f"{run}-{key}" for key in range(size)] for run, size in enumerate((3, 5, 7, 9))]
     seen = set()
     with ThreadPoolExecutor(len(versions)) as pool:
-        runs = [pool.submit(daily.reload_online, history, landed(spark, [{"id": key} for key in ids]), DAY) for ids in versions]
+        runs = [
+            pool.submit(daily.reload_online, history, landed(spark, [{"id": key} for key in ids]), DAY)
+            for ids in versions
+        ]
         while not all(run.done() for run in runs):
             seen.add(tuple(gold_ids(history)))
         for run in runs:

@@ -22,7 +22,12 @@ def random_events(seed: int, count: int) -> list[dict]:
     choose = random.Random(seed)
     ids = choose.sample([-(2**63), 2**63 - 1, *range(count - 2)], count)
     events = [
-        {"key": choose.choice([0, 0, 0, 1, seed]), "time": at(choose.randrange(-90, 90) / 2), "id": id, "value": choose.choice([-1, 1])}
+        {
+            "key": choose.choice([0, 0, 0, 1, seed]),
+            "time": at(choose.randrange(-90, 90) / 2),
+            "id": id,
+            "value": choose.choice([-1, 1]),
+        }
         for id in ids
     ]
     return sorted(events, key=lambda event: (event["time"], event["id"]))
@@ -39,7 +44,9 @@ def test_as_of_join_finds_the_nearest_row(spark, forward):
 
     def nearest(event):
         others = of_key(right, event["key"])
-        fitting = [other for other in others if other["time"] >= event["time"]] if forward else [other for other in others if other["time"] <= event["time"]][::-1]
+        fitting = [other for other in others if other["time"] >= event["time"]] if forward else [
+            other for other in others if other["time"] <= event["time"]
+        ][::-1]
         return fitting[0]["id"] if fitting else None
 
     assert bag(joined.selectExpr("id", "match.id AS found")) == {(event["id"], nearest(event)): 1 for event in left}
@@ -51,7 +58,9 @@ def test_with_previous_looks_across_slices(spark):
     for key in (0, 1, 2):
         ids = [event["id"] for event in of_key(events, key)]
         expected |= dict(zip(ids, [None, *ids]))
-    assert dict(rows(with_previous(frame(spark, EVENT, events), ["key"], ("time", "id"), "id"), "id", "previous")) == expected
+    assert dict(
+        rows(with_previous(frame(spark, EVENT, events), ["key"], ("time", "id"), "id"), "id", "previous")
+    ) == expected
 
 
 def test_first_peak_follows_the_running_sum(spark):
@@ -67,7 +76,9 @@ def test_first_peak_follows_the_running_sum(spark):
     ("log", "fired_at", "complete_now"),
     [
         pytest.param([(1, 1, FAILED), (2, 1, DONE), (3, 1, DONE), (40, 2, DONE)], 40, True, id="a repeat counts once"),
-        pytest.param([(1, 1, DONE), (2, 2, DONE), (3, 1, FAILED)], 2, False, id="a later failure does not undo a firing"),
+        pytest.param(
+            [(1, 1, DONE), (2, 2, DONE), (3, 1, FAILED)], 2, False, id="a later failure does not undo a firing"
+        ),
         pytest.param([(1, 1, DONE), (30, 1, FAILED), (30, 2, DONE)], None, False, id="pages must be complete together"),
         pytest.param([(1, 1, DONE), (2, 3, DONE), (3, 0, DONE)], None, False, id="a stray page stands in for none"),
         pytest.param([(-1, 1, DONE), (0, 2, DONE)], None, False, id="reports before the start are wiped"),
@@ -79,7 +90,9 @@ def test_the_gate(spark, log, fired_at, complete_now):
 
 
 def test_a_run_that_is_started_again_may_fire_again(spark):
-    counted = ledger.reports_of_all_runs(starts(spark, (1, 0, 1), (2, 50, 1), (3, 99, 0)), reports(spark, (1, 1, DONE), (50, 1, DONE), (99, 1, DONE)))
+    counted = ledger.reports_of_all_runs(
+        starts(spark, (1, 0, 1), (2, 50, 1), (3, 99, 0)), reports(spark, (1, 1, DONE), (50, 1, DONE), (99, 1, DONE))
+    )
     assert sorted(rows(ledger.firings(counted), "job_id", "fired_at")) == [(1, at(1)), (2, at(50))]
 
 

@@ -97,7 +97,9 @@ def hot_replies(spark):
         pytest.param(lambda spark: ledger.gate(*hot_ledger(spark)), id="gate"),
         pytest.param(lambda spark: ledger.progress(*hot_ledger(spark)), id="progress"),
         pytest.param(lambda spark: paging.reconcile(*hot_replies(spark)), id="reconcile"),
-        pytest.param(lambda spark: name_components(skewed(spark, component=F.col("feed_id")), "id", "a", "b"), id="components"),
+        pytest.param(
+            lambda spark: name_components(skewed(spark, component=F.col("feed_id")), "id", "a", "b"), id="components"
+        ),
     ],
 )
 def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, build):

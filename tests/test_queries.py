@@ -32,7 +32,11 @@ def dataset(request, spark):
     folder = request.getfixturevalue(request.param)
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
     with ThreadPoolExecutor(6) as pool:
-        yield folder, {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in QUERIES if name in selected}
+        yield folder, {
+            name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name])
+            for name in QUERIES
+            if name in selected
+        }
         pool.shutdown(cancel_futures=True)
 
 

@@ -52,7 +52,9 @@ def in_any_order(spark, odd_tables, tmp_path):
         shuffled = {name: random.Random(5).sample(odd_tables[name], len(odd_tables[name])) for name in names}
         for batch in range(BATCHES):
             for name in names:
-                frame(spark, TABLES[name], shuffled[name][batch::BATCHES]).write.parquet(f"{tmp_path}/{name}.parquet", mode="append")
+                frame(spark, TABLES[name], shuffled[name][batch::BATCHES]).write.parquet(
+                    f"{tmp_path}/{name}.parquet", mode="append"
+                )
             stream = combine(*[stream_table(spark, str(tmp_path), name) for name in names])
             drain_with_crash(job, stream) if batch == 1 else job.drain(stream)
         return job
@@ -70,7 +72,7 @@ def in_time_order(spark, odd_dir, tmp_path):
         for batch, (first, last) in enumerate(pairwise([0, 90, 150, 470, len(ordered)])):
             piece = spark.createDataFrame(ordered[first:last])
             if last == len(ordered):
-                piece = piece.unionByName(tick(spark), allowMissingColumns=True)
+                piece = piece.unionByName(tick(spark, at(0)), allowMissingColumns=True)
             piece.write.parquet(f"{tmp_path}/inbox", mode="append")
             stream = stream_entries(spark, f"{tmp_path}/inbox")
             drain_with_crash(job, stream) if batch == 1 else job.drain(stream)
@@ -105,8 +107,12 @@ def test_dispatched_requests_reach_the_extractor(spark, lake, root, tmp_path):
     totals = frame(spark, META_REPLY, [{"reply_body": '{"total": 1}'}], **answer)
     pages = frame(spark, PAGE_REPLY, [{"reply_body": '[{"id": "a"}]', "page_number": 1}], **answer)
     messages = [{"message_id": 1, "payload": encode({"type": "all"})}, {"message_id": 2, "payload": "%%%"}]
-    frame(spark, EXTRACT_REQUEST, messages, feed_id=1, published_at=at(0)).write.parquet(f"{tmp_path}/extract_requests.parquet")
-    RequestDispatcher(spark, root, Extractor(lake, RecordedApi(totals, pages))).drain(stream_table(spark, str(tmp_path), "extract_requests"))
+    frame(spark, EXTRACT_REQUEST, messages, feed_id=1, published_at=at(0)).write.parquet(
+        f"{tmp_path}/extract_requests.parquet"
+    )
+    RequestDispatcher(spark, root, Extractor(lake, RecordedApi(totals, pages))).drain(
+        stream_table(spark, str(tmp_path), "extract_requests")
+    )
     assert (rows(lake.bronze.records(), "id"), lake.ledger.ready.read().count()) == ([("a",)], 1)
 
 
@@ -122,7 +128,9 @@ def test_each_run_is_announced_once(spark, root, in_time_order, expect):
 def test_a_run_that_is_delivered_again_does_not_fire_again(spark, root, tmp_path):
     gate = CompletionGate(spark, root)
     for _ in range(3):
-        to_entries(starts(spark, (1, 0, 1)), reports(spark, (1, 1, "completed"))).write.parquet(f"{tmp_path}/inbox", mode="append")
+        to_entries(starts(spark, (1, 0, 1)), reports(spark, (1, 1, "completed"))).write.parquet(
+            f"{tmp_path}/inbox", mode="append"
+        )
         gate.drain(stream_entries(spark, f"{tmp_path}/inbox"))
     assert rows(gate.ready_messages(), "job_id", "fired_at") == [(1, at(1))]
 
@@ -147,7 +155,9 @@ def test_ready_messages_can_feed_the_launcher(spark, lake, root, tmp_path):
 def test_a_watermark_clears_old_state(spark, root, tmp_path, job):
     old = [(second, 1, "failed") for second in range(0, 6_000, 400)]
     reports(spark, *old, (100_000, 1, "failed")).write.parquet(f"{tmp_path}/page_events.parquet")
-    query = job(spark, root).start(stream_table(spark, str(tmp_path), "page_events").withWatermark("event_time", "1 hour"))
+    query = job(spark, root).start(
+        stream_table(spark, str(tmp_path), "page_events").withWatermark("event_time", "1 hour")
+    )
     query.awaitTermination()
     assert {operator.numRowsTotal for operator in query.lastProgress.stateOperators} == {1}
 
@@ -198,7 +208,9 @@ def test_a_late_failure_joins_two_bursts(spark, root, tmp_path):
     for late, expected in [(False, [(0, 1, 1), (600, 1, 1), (5_000, 1, 1)]), (True, [(0, 3, 2), (5_000, 1, 1)])]:
         failures.where((F.col("event_id") == 3) == late).write.parquet(f"{tmp_path}/page_events.parquet", mode="append")
         bursts = job.drain(stream_table(spark, str(tmp_path), "page_events")).bursts()
-        assert sorted(rows(bursts, "first_failure_at", "failures", "pages_hit")) == [(at(second), *rest) for second, *rest in expected]
+        assert sorted(rows(bursts, "first_failure_at", "failures", "pages_hit")) == [
+            (at(second), *rest) for second, *rest in expected
+        ]
 
 
 def test_requests_get_their_first_report_however_late_it_comes(spark, root, in_any_order, expect):

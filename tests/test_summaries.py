@@ -19,7 +19,11 @@ def test_a_refresh_needs_only_its_own_days_and_leaves_no_trace_of_the_old_rows(s
         summary.refresh(enrich(snapshots(spark, list(listings))), days)
         return bag(summary.read(), "type_brewery", "total_breweries", "cities_count", "latest_data_date")
 
-    kept, wrong = {"type_brewery": "a", "name_city": "x"}, {"type_brewery": "a", "name_city": "y", "source_date": NEXT_DAY}
+    kept, wrong = {"type_brewery": "a", "name_city": "x"}, {
+        "type_brewery": "a",
+        "name_city": "y",
+        "source_date": NEXT_DAY,
+    }
     assert refresh([DAY, NEXT_DAY], kept, wrong) == {("a", 2, 2, NEXT_DAY): 1}
     for _ in range(2):
         assert refresh([NEXT_DAY], wrong | {"type_brewery": "b"}) == {("a", 1, 1, DAY): 1, ("b", 1, 1, NEXT_DAY): 1}
@@ -54,7 +58,9 @@ def test_a_version_whose_write_fails_leaves_the_one_before_it(spark, tmp_path):
 )
 def test_estimated_distinct_counts_are_within_five_percent(spark, data_root, odd_dir, size, query, exact):
     folder = odd_dir if size == "odd" else str(data_root / "sf0.1")
-    estimated, expected = ({row[:3]: row[3:] for row in rows(result)} for result in (query(spark, folder), run_sql(exact, folder)))
+    estimated, expected = (
+        {row[:3]: row[3:] for row in rows(result)} for result in (query(spark, folder), run_sql(exact, folder))
+    )
     assert estimated.keys() == expected.keys()
     for key, counts in expected.items():
         for estimate, count in zip(estimated[key], counts):
