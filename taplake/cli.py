@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from taplake.jobs.extract import Extractor
 from taplake.jobs.load import load_days
 from taplake.jobs.transform import transform_days
 from taplake.lake import Lake
+from taplake.operators.pages import BrokenFiles
 from taplake.plans import named_queries
 from taplake.runtime import create_session, small_frame
 from taplake.schema import DATE, LONG, columns
@@ -39,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--feeds", nargs="+", type=int, default=[1])
     extract.add_argument("--connections", type=int, default=HttpApi.connections)
     extract.add_argument("--page", type=int, help="fetch only this page of the current runs again")
-    job("load", "bronze to silver")
+    job("load", "bronze to silver").add_argument("--broken-files", choices=get_args(BrokenFiles), default="keep")
     job("transform", "silver to gold")
     job("run", "load, then transform").add_argument("--gated", action="store_true", help="only runs that are complete")
     job("delete", "withdraw days from gold")
@@ -80,7 +82,7 @@ def _run_job(lake: Lake, arguments: argparse.Namespace) -> bool:
         case "extract":
             return _extract(lake, arguments)
         case "load":
-            load_days(spark, arguments.dates, lake.bronze.root, lake.silver.root)
+            load_days(spark, arguments.dates, lake.bronze.root, lake.silver.root, broken_files=arguments.broken_files)
         case "transform":
             transform_days(spark, arguments.dates, lake.silver.root, gold)
         case "run":

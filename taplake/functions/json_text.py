@@ -58,18 +58,23 @@ def page_records(text: Column, schema: StructType = BRONZE) -> Column:
     )
 
 
-def file_records(text: Column, schema: StructType = BRONZE) -> Column:
+def file_records(text: Column, if_broken: Column | None = None) -> Column:
     """The records that the load takes from a file, whatever state it is in.
 
     An array of objects gives its elements, a lone object itself and a blank file nothing. Any other
-    text gives one null record, so that the damage shows up in the day's missing ids.
+    text gives the array `if_broken`: by default one null record, so that the damage shows up in the
+    day's missing ids.
     """
-    return once(
-        _opening(text),
-        lambda opening: F.when(opening == "", F.array().cast(ArrayType(schema)))
-        .when(opening == "{", F.array(parse_json(text, schema)))
-        .otherwise(F.coalesce(page_records(text, schema), F.array(F.lit(None).cast(schema)))),
-    )
+
+    def sound(opening: Column) -> Column:
+        lone = F.filter(F.array(parse_json(text, BRONZE)), lambda record: record.isNotNull())
+        return (
+            F.when(opening == "", F.array())
+            .when(opening == "{", once(lone, lambda records: F.when(F.size(records) == 1, records)))
+            .otherwise(page_records(text))
+        )
+
+    return F.coalesce(once(_opening(text), sound), F.array(F.lit(None)) if if_broken is None else if_broken)
 
 
 def page_verdict(text: Column, length: Column) -> Column:

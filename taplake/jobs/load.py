@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from taplake.functions.dates import RunDate, parse_run_dates
 from taplake.operators.dedup import one_per_id
+from taplake.operators.pages import BrokenFiles
 from taplake.operators.records import on_days, standardize, with_lineage
 from taplake.sources.bronze import Bronze
 from taplake.sources.silver import silver_table
@@ -41,10 +42,11 @@ def load_days(
     bronze_dir: str,
     silver_dir: str,
     processed_at: datetime | None = None,
+    broken_files: BrokenFiles = "keep",
 ) -> list[LoadReport]:
     """`load_day` for several days in one pass. A day that has no bronze folder is an error."""
     days = parse_run_dates(run_dates)
-    return load_records(Bronze(spark, bronze_dir).records(days), days, silver_dir, processed_at)
+    return load_records(Bronze(spark, bronze_dir).records(days, broken_files), days, silver_dir, processed_at)
 
 
 def load_records(

@@ -1,5 +1,7 @@
 """Page files as rows: one `file_text` per feed, day and page number."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
@@ -14,10 +16,20 @@ from taplake.functions.json_text import (
 )
 from taplake.schema import BRONZE_FIELDS, COORDINATES, PAGE_KEY
 
+BrokenFiles = Literal["keep", "skip", "fail"]
+
+
+def to_records(pages: DataFrame, broken_files: BrokenFiles = "keep") -> DataFrame:
+    """The records in each file, with their `page_position` from 1.
 
-def to_records(pages: DataFrame) -> DataFrame:
-    """The records in each file, with their `page_position` from 1."""
-    elements = pages.select(*PAGE_KEY, F.posexplode(file_records(F.col("file_text"))).alias("at", "record"))
+    A file that is neither blank nor made of records is kept as one all-null record, is skipped, or
+    fails the job with its place in the message.
+    """
+    complaint = F.format_string(
+        "broken page file: feed %s, %s, page %s", *[F.col(name).cast("string") for name in PAGE_KEY]
+    )
+    if_broken = {"keep": None, "skip": F.array(), "fail": F.raise_error(complaint)}[broken_files]
+    elements = pages.select(*PAGE_KEY, F.posexplode(file_records(F.col("file_text"), if_broken)).alias("at", "record"))
     return elements.select(*PAGE_KEY, (F.col("at") + 1).alias("page_position"), "record.*")
 
 

@@ -10,12 +10,12 @@ from taplake.operators.calendar import days_of
 from taplake.operators.dedup import one_per_id
 from taplake.operators.records import enrich, standardize, with_presence_flags
 from taplake.runtime import new_workspace, unique_name
-from taplake.sources.datasets import read_table
+from taplake.sources.datasets import read_history, read_table
 from taplake.sources.gold import GoldTable
 
 
 def _gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich(read_table(spark, data_dir, "brewery_snapshots"))
+    return enrich(read_history(spark, data_dir))
 
 
 def history_as_gold(spark: SparkSession, data_dir: str) -> GoldTable:
@@ -44,7 +44,7 @@ def gold_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both views in the catalog over an empty gold table, load the history, and read them by name."""
     lake = Lake.scratch(spark, "views")
     lake.gold.create_views()
-    restore_gold(lake, read_table(spark, data_dir, "brewery_snapshots"))
+    restore_gold(lake, read_history(spark, data_dir))
     by_type, by_state = [
         spark.sql(f"SELECT '{view}' AS view_name, * FROM {lake.gold.view_name(view)}") for view in coverage.VIEWS
     ]

@@ -5,58 +5,54 @@ from pyspark.sql import DataFrame, SparkSession
 from taplake.functions.dates import RunDate
 from taplake.operators import inference, linkage, proximity, regions, similarity
 from taplake.operators.history import latest_listings
-from taplake.sources.datasets import read_table
-
-
-def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "brewery_snapshots")
+from taplake.sources.datasets import read_history
 
 
 def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breweries per quarter-degree map cell, with each cell's commonest type."""
-    return proximity.density_grid(proximity.located_listings(_snapshots(spark, data_dir), "type_brewery"))
+    return proximity.density_grid(proximity.located_listings(read_history(spark, data_dir), "type_brewery"))
 
 
 def nearest_brewery(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each located brewery, the nearest other one within two kilometres."""
-    return proximity.nearest_neighbors(proximity.located_listings(_snapshots(spark, data_dir)))
+    return proximity.nearest_neighbors(proximity.located_listings(read_history(spark, data_dir)))
 
 
 def brewery_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups in which each brewery is at most 500 metres from another."""
-    return proximity.districts(proximity.located_listings(_snapshots(spark, data_dir)))
+    return proximity.districts(proximity.located_listings(read_history(spark, data_dir)))
 
 
 def market_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty compact regions of breweries, regardless of state borders."""
-    return regions.market_regions(proximity.located_listings(_snapshots(spark, data_dir)))
+    return regions.market_regions(proximity.located_listings(read_history(spark, data_dir)))
 
 
 def duplicate_listing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that are one brewery, through chains of shared phones or websites."""
-    return linkage.contact_clusters(latest_listings(_snapshots(spark, data_dir), "phone", "url_website"))
+    return linkage.contact_clusters(latest_listings(read_history(spark, data_dir), "phone", "url_website"))
 
 
 def id_succession_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each id traced back to the one under which its brewery was first registered."""
-    return linkage.succession_chains(_snapshots(spark, data_dir))
+    return linkage.succession_chains(read_history(spark, data_dir))
 
 
 def similar_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of ids in one state whose names are nearly the same."""
-    return similarity.similar_names(latest_listings(_snapshots(spark, data_dir), "name_brewery", "name_state"))
+    return similarity.similar_names(latest_listings(read_history(spark, data_dir), "name_brewery", "name_state"))
 
 
 def type_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested type for listings that have none, and for held-out ones to check against."""
-    return inference.impute_types(_snapshots(spark, data_dir))
+    return inference.impute_types(read_history(spark, data_dir))
 
 
 def state_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested state for listings that have none, and for held-out ones to check against."""
-    return inference.impute_states(_snapshots(spark, data_dir))
+    return inference.impute_states(read_history(spark, data_dir))
 
 
 def closure_risk(spark: SparkSession, data_dir: str, cutoff: RunDate = "2025-12-19") -> DataFrame:
     """How likely each brewery that is open on the cutoff day is to close, and whether it then did."""
-    return inference.closure_risk(_snapshots(spark, data_dir), cutoff)
+    return inference.closure_risk(read_history(spark, data_dir), cutoff)

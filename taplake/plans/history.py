@@ -3,53 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from taplake.operators import history
-from taplake.sources.datasets import read_table
-
-
-def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "brewery_snapshots")
+from taplake.sources.datasets import read_history
 
 
 def new_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breweries that a snapshot has and the one before it lacked."""
-    return history.additions(_snapshots(spark, data_dir))
+    return history.additions(read_history(spark, data_dir))
 
 
 def removed_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breweries that drop out of a snapshot, and when they come back."""
-    return history.removals(_snapshots(spark, data_dir))
+    return history.removals(read_history(spark, data_dir))
 
 
 def type_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breweries whose type differs from the previous snapshot."""
-    return history.type_changes(_snapshots(spark, data_dir))
+    return history.type_changes(read_history(spark, data_dir))
 
 
 def type_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often breweries keep each type or move to another."""
-    return history.type_transitions(_snapshots(spark, data_dir))
+    return history.type_transitions(read_history(spark, data_dir))
 
 
 def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots as inserts, updates and deletes."""
-    return history.change_feed(_snapshots(spark, data_dir))
+    return history.change_feed(read_history(spark, data_dir))
 
 
 def brewery_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per version of each brewery, with the dates it was valid."""
-    return history.versions(_snapshots(spark, data_dir))
+    return history.versions(read_history(spark, data_dir))
 
 
 def brewery_lifespans(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each brewery was listed, how steadily, and whether it still is."""
-    return history.lifespans(_snapshots(spark, data_dir))
+    return history.lifespans(read_history(spark, data_dir))
 
 
 def state_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's change in size between snapshots, by additions, removals and moves."""
-    return history.state_churn(_snapshots(spark, data_dir))
+    return history.state_churn(read_history(spark, data_dir))
 
 
 def last_known_value_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with lost names, types and states carried forward from earlier days."""
-    return history.fill_from_earlier_days(_snapshots(spark, data_dir))
+    return history.fill_from_earlier_days(read_history(spark, data_dir))

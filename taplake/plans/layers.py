@@ -1,6 +1,6 @@
 """The jobs that move days through silver into gold, and keep gold right when days are loaded again."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +11,21 @@ from taplake.jobs import daily
 from taplake.jobs.load import load_days, load_records
 from taplake.jobs.restore import restore_bronze, restore_gold, restore_silver
 from taplake.jobs.summaries import CurrentDirectory
-from taplake.jobs.transform import transform_days
+from taplake.jobs.transform import TransformReport, transform_days
 from taplake.lake import Lake
 from taplake.operators.calendar import days_of
 from taplake.operators.quality import day_counts
 from taplake.operators.records import having_value, on_days
 from taplake.runtime import materialize, new_workspace, small_frame
 from taplake.schema import DATE, LONG, RECORD_FIELDS, columns
-from taplake.sources.datasets import read_table
+from taplake.sources.datasets import read_history, read_table
 
 _OVERLAPPING_RUNS = 4
 
 
 def _lake_with_history(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.scratch(spark, "history")
-    restore_gold(lake, read_table(spark, data_dir, "brewery_snapshots"))
+    restore_gold(lake, read_history(spark, data_dir))
     return lake
 
 
@@ -56,12 +56,12 @@ def silver_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the snapshots as silver, a folder per day, and read those folders."""
     lake = Lake.scratch(spark, "silver")
-    return lake.silver.read(restore_silver(lake, read_table(spark, data_dir, "brewery_snapshots")))
+    return lake.silver.read(restore_silver(lake, read_history(spark, data_dir)))
 
 
-def _transform_snapshots(spark: SparkSession, data_dir: str) -> tuple[Lake, list]:
+def _transform_snapshots(spark: SparkSession, data_dir: str) -> tuple[Lake, list[TransformReport]]:
     lake = Lake.scratch(spark, "transform")
-    days = restore_silver(lake, read_table(spark, data_dir, "brewery_snapshots"))
+    days = restore_silver(lake, read_history(spark, data_dir))
     return lake, transform_days(spark, days, lake.silver.root, lake.gold.name)
 
 
@@ -127,13 +127,24 @@ def gold_partition_delete(spark: SparkSession, data_dir: str, run_date: RunDate
 
 
 def concurrent_day_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the landed days in overlapping runs, while gold stays readable; count each day before and after."""
+    """Reload each landed day in two overlapping runs, as a repeated trigger would, and read gold meanwhile.
+
+    Returns each day's rows before and after, and the `torn_reads` that saw any other number of them.
+    """
     lake, records = _lake_with_history(spark, data_dir), read_table(spark, data_dir, "raw_listings")
-    before = _rows_before(lake)
+    before, days, reads = _rows_before(lake), days_of(records), []
     with ThreadPoolExecutor(_OVERLAPPING_RUNS) as pool:
-        for run in [pool.submit(daily.reload_online, lake, records, day) for day in days_of(records)]:
+        for run in as_completed(pool.submit(daily.reload_online, lake, records, day) for day in sorted(days * 2)):
             run.result()
-    return _before_and_after(before, lake)
+            seen = dict(lake.gold.row_counts(days).collect())
+            reads += [(day, seen.get(day, 0)) for day in days]
+    is_torn = ~F.col("rows_seen").isin(F.col("rows_before"), F.col("rows_after"))
+    return (
+        _before_and_after(before, lake)
+        .join(small_frame(spark, reads, columns(source_date=DATE, rows_seen=LONG)), "source_date", "left")
+        .groupBy("source_date", "rows_before", "rows_after")
+        .agg(F.count_if(is_torn).alias("torn_reads"))
+    )
 
 
 def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +164,7 @@ def quality_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a directory from the history, merge in each landed day, and return the newest record of every id."""
     directory = CurrentDirectory(spark, new_workspace(spark, "directory"))
-    directory.merge_snapshots(read_table(spark, data_dir, "brewery_snapshots"))
+    directory.merge_snapshots(read_history(spark, data_dir))
     records = read_table(spark, data_dir, "raw_listings")
     for day in days_of(records):
         directory.merge_landed(on_days(records, [day]))

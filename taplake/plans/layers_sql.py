@@ -64,7 +64,9 @@ GOLD_PARTITION_REPLACE = f"""
     FROM before b FULL JOIN after a ON a.source_date = b.source_date AND a.id = b.id GROUP BY 1
 """
 
-CONCURRENT_DAY_RELOAD = f"SELECT source_date, rows_before, rows_after FROM ({GOLD_PARTITION_REPLACE})"
+CONCURRENT_DAY_RELOAD = f"""
+    SELECT source_date, rows_before, rows_after, 0::BIGINT AS torn_reads FROM ({GOLD_PARTITION_REPLACE})
+"""
 
 GOLD_PARTITION_DELETE = f"""
     SELECT source_date, count(*) AS rows_before, {count_where("source_date <> DATE '2025-12-18'")} AS rows_after

@@ -7,11 +7,7 @@ from taplake.functions.dates import RunDate
 from taplake.jobs import checks
 from taplake.operators import quality
 from taplake.plans.coverage import history_as_gold
-from taplake.sources.datasets import read_table
-
-
-def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "brewery_snapshots")
+from taplake.sources.datasets import read_history
 
 
 def gold_acceptance_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,50 +22,50 @@ def gold_validation_report(spark: SparkSession, data_dir: str, run_date: RunDate
 
 def load_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every calendar day its rows and distinct ids; a day has `passed` when it has any row."""
-    days = quality.acceptance_by_day(_snapshots(spark, data_dir))
+    days = quality.acceptance_by_day(read_history(spark, data_dir))
     return days.select("source_date", "record_count", "unique_breweries", F.col("data_loaded").alias("passed"))
 
 
 def quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's score: one minus its missing ids and names per row."""
-    return quality.quality_scores(_snapshots(spark, data_dir))
+    return quality.quality_scores(read_history(spark, data_dir))
 
 
 def snapshot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct breweries, types and states of each snapshot."""
-    return quality.snapshot_stats(_snapshots(spark, data_dir))
+    return quality.snapshot_stats(read_history(spark, data_dir))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing ids, names, types and states of each snapshot, with a warning above ten percent."""
-    return quality.null_profile(_snapshots(spark, data_dir))
+    return quality.null_profile(read_history(spark, data_dir))
 
 
 def type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each type's rows and share of its snapshot."""
-    return quality.type_distribution(_snapshots(spark, data_dir))
+    return quality.type_distribution(read_history(spark, data_dir))
 
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten states with most breweries in each snapshot."""
-    return quality.top_states(_snapshots(spark, data_dir))
+    return quality.top_states(read_history(spark, data_dir))
 
 
 def daily_history(spark: SparkSession, data_dir: str, run_date: RunDate = "2026-01-03") -> DataFrame:
     """Rows and distinct breweries per day, from a week before the run date on."""
-    return quality.recent_history(_snapshots(spark, data_dir), run_date)
+    return quality.recent_history(read_history(spark, data_dir), run_date)
 
 
 def snapshot_calendar_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days without a snapshot, days loaded late, and jumps in size."""
-    return quality.calendar_check(_snapshots(spark, data_dir))
+    return quality.calendar_check(read_history(spark, data_dir))
 
 
 def coordinate_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many positions are usable, not merely present, per day and country."""
-    return quality.coordinate_validity(_snapshots(spark, data_dir))
+    return quality.coordinate_validity(read_history(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty values, distinct values and the longest value of each field in each snapshot."""
-    return quality.column_profile(_snapshots(spark, data_dir))
+    return quality.column_profile(read_history(spark, data_dir))

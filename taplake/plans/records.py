@@ -7,15 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from taplake.functions.dates import RunDate
 from taplake.operators import records
 from taplake.schema import PAGE_KEY
-from taplake.sources.datasets import read_table
+from taplake.sources.datasets import read_history, read_table
 
 _KEY = ["source_date", "id_brewery"]
 
 
-def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "brewery_snapshots")
-
-
 def standardize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed records under their silver names."""
     return records.standardize(read_table(spark, data_dir, "raw_listings"))
@@ -31,39 +27,39 @@ def lineage_columns(
 
 def full_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's address on one line."""
-    return records.with_full_address(_snapshots(spark, data_dir)).select(*_KEY, "full_address")
+    return records.with_full_address(read_history(spark, data_dir)).select(*_KEY, "full_address")
 
 
 def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's year, month and day."""
-    return records.with_date_parts(_snapshots(spark, data_dir)).select(*_KEY, "year", "month", "day")
+    return records.with_date_parts(read_history(spark, data_dir)).select(*_KEY, "year", "month", "day")
 
 
 def has_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listing gives both a latitude and a longitude."""
-    return records.with_presence_flags(_snapshots(spark, data_dir)).select(*_KEY, "has_coordinates")
+    return records.with_presence_flags(read_history(spark, data_dir)).select(*_KEY, "has_coordinates")
 
 
 def has_contact_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listing gives a phone or a website."""
-    return records.with_presence_flags(_snapshots(spark, data_dir)).select(*_KEY, "has_contact_info")
+    return records.with_presence_flags(read_history(spark, data_dir)).select(*_KEY, "has_contact_info")
 
 
 def day_filter(spark: SparkSession, data_dir: str, run_date: RunDate = "2025-12-29") -> DataFrame:
     """One day's snapshot."""
-    return records.on_days(_snapshots(spark, data_dir), [run_date])
+    return records.on_days(read_history(spark, data_dir), [run_date])
 
 
 def lookback_filter(spark: SparkSession, data_dir: str, run_date: RunDate = "2026-01-03") -> DataFrame:
     """The snapshots from a week before the run date on."""
-    return records.since_lookback(_snapshots(spark, data_dir), run_date)
+    return records.since_lookback(read_history(spark, data_dir), run_date)
 
 
 def null_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the history that have no id."""
-    return records.lacking_value(_snapshots(spark, data_dir), "id_brewery")
+    return records.lacking_value(read_history(spark, data_dir), "id_brewery")
 
 
 def blank_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the history whose name is null or empty."""
-    return records.lacking_text(_snapshots(spark, data_dir), "name_brewery")
+    return records.lacking_text(read_history(spark, data_dir), "name_brewery")

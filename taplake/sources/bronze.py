@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taplake.operators.calendar import fill_missing_days
-from taplake.operators.pages import to_records
+from taplake.operators.pages import BrokenFiles, to_records
 from taplake.runtime import empty_frame
 from taplake.schema import PAGE, TEXT, columns
 from taplake.sources import files
@@ -70,16 +70,15 @@ class Bronze:
         reader = self.spark.read.format("text").options(**_WHOLE_JSON_FILES)
         return _as_pages(reader.load([f"{self.root}/{day}" for day in days]))
 
-    def records(self, days: Iterable[date] | None = None) -> DataFrame:
+    def records(self, days: Iterable[date] | None = None, broken_files: BrokenFiles = "keep") -> DataFrame:
         """The files' records, read with the declared schema, each with its page and its position there."""
-        return to_records(self.pages(days))
+        return to_records(self.pages(days), broken_files)
 
     def stream_pages(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """`pages` as a stream, which takes each file once, when it first appears."""
         files.make_folder(self.spark, self.root)
         reader = self.spark.readStream.format("text").options(**_WHOLE_JSON_FILES, maxFilesPerTrigger=files_per_batch)
-        # Without a limit on age, a file that is copied in late with an old time stamp is still taken.
-        return _as_pages(reader.option("maxFileAge", "36500d").load(self.root))
+        return _as_pages(reader.option("maxFileAge", files.ANY_AGE).load(self.root))
 
     def inventory(self) -> DataFrame:
         """Files and bytes for each day from the first to the last. A day without files has not `passed`."""

@@ -2,29 +2,49 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taplake import schema
+from taplake.schema import (
+    EXTRACT_REQUEST,
+    LANDED_FILE,
+    LANDED_RECORD,
+    LOAD_TRIGGER,
+    META_REPLY,
+    PAGE_REPLY,
+    PAGE_REPORT,
+    RUN_START,
+    SNAPSHOT,
+)
+from taplake.sources import files
 
 TABLES = {
-    "brewery_snapshots": schema.SNAPSHOT,
-    "raw_listings": schema.LANDED_RECORD,
-    "bronze_files": schema.LANDED_FILE,
-    "meta_replies": schema.META_REPLY,
-    "page_replies": schema.PAGE_REPLY,
-    "extraction_jobs": schema.RUN_START,
-    "page_events": schema.PAGE_REPORT,
-    "extract_requests": schema.EXTRACT_REQUEST,
-    "load_triggers": schema.LOAD_TRIGGER,
+    "brewery_snapshots": SNAPSHOT,
+    "raw_listings": LANDED_RECORD,
+    "bronze_files": LANDED_FILE,
+    "meta_replies": META_REPLY,
+    "page_replies": PAGE_REPLY,
+    "extraction_jobs": RUN_START,
+    "page_events": PAGE_REPORT,
+    "extract_requests": EXTRACT_REQUEST,
+    "load_triggers": LOAD_TRIGGER,
 }
 
 BYTES_PER_BATCH = 64 << 30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    schema = TABLES[name]
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").select(schema.names)
+
+
+def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily snapshots, as silver has them."""
+    return read_table(spark, data_dir, "brewery_snapshots")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Follow a table's files as a stream, in no particular order."""
-    # A file stream wants a folder or a pattern. This pattern matches the one name, file or folder.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    schema, path = TABLES[name], f"{data_dir}/{name}.parquet"
+    if files.is_file(spark, path):
+        # A file stream takes a folder or a pattern, so a single file is named by a pattern that only it matches.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=files.ANY_AGE)
+    return reader.parquet(path).select(schema.names)

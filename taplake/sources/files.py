@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from taplake.runtime import small_frame
 from taplake.schema import BOOLEAN, LONG, TEXT, columns
 
+# A file stream skips files much older than its newest. With this limit, one that is copied in late still counts.
+ANY_AGE = "36500d"
+
 _ENTRY = columns(path=TEXT, is_folder=BOOLEAN, size=LONG)
 
 
@@ -37,6 +40,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
 
 
+def is_file(spark: SparkSession, uri: str) -> bool:
+    system, path = _hadoop(spark, uri)
+    return system.isFile(path)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, path = _hadoop(spark, folder)
     system.mkdirs(path)

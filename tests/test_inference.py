@@ -11,7 +11,7 @@ from taplake.operators import inference
 from taplake.operators.bayes import NaiveBayes
 from taplake.operators.history import latest_listings
 from taplake.sources.datasets import read_table
-from tests.support import DAY, bag, rows, snapshots
+from tests.support import DAY, NEXT_DAY, bag, rows, snapshots
 
 CUTOFF = date(2025, 12, 19)
 IS_HELD_OUT = "id_brewery RLIKE '[012]$'"
@@ -45,6 +45,48 @@ def test_posteriors_match_a_calculation_by_hand(spark):
     assert found[2] == (("a", 0.5),)
 
 
+def test_planted_patterns_are_learned_from_a_few_rows_among_odd_ones(spark):
+    kinds = [("micro", "Ales", "North", 50.0), ("brewpub", "Kitchen", "South", -30.0), ("", "酒場", "", 10.0)]
+    listings = [
+        {
+            "id_brewery": f"{number}-{number // 3 % 10}",
+            "name_brewery": f"Town{number} {word}",
+            "type_brewery": kind,
+            "name_state": state,
+            "latitude": latitude + number / 1_000,
+            "longitude": 7.0,
+        }
+        for number, (kind, word, state, latitude) in enumerate(kinds * 60)
+    ]
+    odd = [
+        {"id_brewery": "bare"},
+        {"id_brewery": "", "name_brewery": " ", "latitude": float("nan"), "longitude": 999.0},
+    ]
+    history = snapshots(spark, [*listings, *odd, {"name_brewery": "no id"}])
+    for predictions in (inference.impute_types(history), inference.impute_states(history)):
+        outcomes = Counter(
+            (split, predicted is not None, actual == predicted) for _, split, actual, predicted, *_ in rows(predictions)
+        )
+        assert outcomes == {("test", True, True): 54, ("unknown", True, False): 2}
+
+
+def test_the_kind_of_listing_that_closed_before_gets_the_higher_risk(spark):
+    def listing(number, day):
+        closed = number < 10 and day == NEXT_DAY
+        site = None if number < 20 else "w"
+        return {
+            "id_brewery": str(number),
+            "source_date": day,
+            "type_brewery": "closed" if closed else None,
+            "url_website": site,
+        }
+
+    history = snapshots(spark, [listing(number, day) for number in range(60) for day in (DAY, NEXT_DAY)])
+    risks = {int(key): risk for key, risk in rows(inference.closure_risk(history, NEXT_DAY), "id_brewery", "risk")}
+    assert sorted(risks) == list(range(10, 60))
+    assert min(risks[number] for number in range(10, 20)) > max(risks[number] for number in range(20, 60))
+
+
 def test_types_beat_always_guessing_the_commonest(history):
     latest = rows(latest_listings(history, "type_brewery").dropna().select(F.expr(IS_HELD_OUT), "type_brewery"))
     [(commonest, _)] = Counter(kind for held_out, kind in latest if not held_out).most_common(1)

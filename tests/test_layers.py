@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from taplake.jobs import daily
-from taplake.jobs.load import LoadReport, load_day
+from taplake.jobs.load import LoadReport, load_day, load_days
 from taplake.jobs.restore import restore_gold, restore_silver
 from taplake.jobs.transform import TransformReport, transform_day
 from taplake.operators import pages
@@ -111,6 +111,20 @@ def test_load_reports_its_counts_and_overwrites_only_its_day(spark, lake):
     assert (footer.schema.names, footer.row_group(0).column(0).compression) == (SILVER.names, "SNAPPY")
 
 
+def test_broken_files_can_be_skipped_or_stop_the_load(spark, lake):
+    lake.bronze.write(
+        page_files(spark, [page("a"), {"file_text": '[{"id":'}, {"file_text": '{"id":'}, {"file_text": ""}])
+    )
+
+    def load(broken_files):
+        return load_days(spark, [DAY], lake.bronze.root, lake.silver.root, broken_files=broken_files)
+
+    assert (load("keep"), load("skip")) == ([LoadReport(DAY, 3, 2)], [LoadReport(DAY, 1, 1)])
+    with pytest.raises(Exception, match=f"broken page file: feed 1, {DAY}, page [23]"):
+        load("fail")
+    assert rows(lake.silver.read(), "id_brewery") == [("a",)]
+
+
 def test_bad_dates_and_missing_input_stop_a_job_before_it_writes(spark, history):
     lake, before = history, stored_files(history.root)
     with pytest.raises(ValueError):

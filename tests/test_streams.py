@@ -226,6 +226,13 @@ def test_late_days_correct_the_type_changes(spark, root, in_any_order, expect):
     expect(in_any_order(TypeChanges(spark, root), "brewery_snapshots").changes(), streams_sql.TYPE_CHANGE_STREAM)
 
 
+def test_a_table_that_is_partitioned_by_day_can_be_streamed(spark, root, odd_dir, tmp_path, expect):
+    history = read_table(spark, odd_dir, "brewery_snapshots")
+    history.write.partitionBy("source_date").parquet(f"{tmp_path}/brewery_snapshots.parquet")
+    stream = stream_table(spark, str(tmp_path), "brewery_snapshots", bytes_per_batch=30_000)
+    expect(TypeChanges(spark, root).drain(stream).changes(), streams_sql.TYPE_CHANGE_STREAM)
+
+
 def test_files_that_land_one_after_another_give_one_whole_record_per_id(spark, lake, root, odd_dir, odd_tables):
     loader = SilverLoader(spark, root, lake.silver.root)
     for batch in range(BATCHES):
