@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job. The exit status is 1 when a check fails."""
+"""The command line: one subcommand per job. The exit status is 1 when a check fails or an input is missing."""
 
 import argparse
 import logging
@@ -18,6 +18,9 @@ from taplake.plans import named_queries
 from taplake.runtime import create_session, small_frame
 from taplake.schema import DATE, LONG, columns
 from taplake.sources.api import HttpApi
+from taplake.sources.gold import MissingTableError
+
+log = logging.getLogger(__name__)
 
 _SHOWN_ROWS = 100
 
@@ -108,7 +111,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("taplake").setLevel(logging.INFO)
     spark = spark or create_session(f"taplake {arguments.command}")
     if arguments.command != "query":
-        return 0 if _run_job(Lake(spark, arguments.lake, arguments.database).attach(), arguments) else 1
+        try:
+            return 0 if _run_job(Lake(spark, arguments.lake, arguments.database).attach(), arguments) else 1
+        except (FileNotFoundError, MissingTableError) as absent:
+            log.error("%s", absent)
+            return 1
     result = named_queries()[arguments.name](spark, arguments.data)
     if arguments.output:
         result.write.parquet(arguments.output)

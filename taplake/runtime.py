@@ -11,16 +11,18 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# No result depends on these settings. The jobs build many plans, and streams build the same ones for every batch.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 
 def create_session(name: str = "taplake") -> SparkSession:
-    """Return a UTC session. The master, its sizing and the catalog come from spark-submit."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    """Return a session with `SESSION_SETTINGS`. The master, its sizing and the catalog come from spark-submit."""
+    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def runs_locally(spark: SparkSession) -> bool:

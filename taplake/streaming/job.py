@@ -4,6 +4,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -33,6 +35,19 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def once_each(stream: DataFrame, id_column: str, time_column: str) -> DataFrame:
+    """Drop the repeated deliveries of a row, which share its integer id and its time.
+
+    A stream's `dropDuplicates` sends all copies of a row to one task, so each task first thins out its own.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column, time_column])
+
+
 class StreamJob:
     """A streaming query with a checkpoint below `root`. Starting it again resumes where it stopped.
 

@@ -10,46 +10,43 @@ from taplake.functions.ratios import percentage
 from taplake.operators import monitoring
 from taplake.operators.calendar import days_of
 from taplake.operators.joins import lookup
-from taplake.operators.ledger import REPORT_ORDER, is_completed
+from taplake.operators.ledger import is_completed
 from taplake.runtime import materialize
 from taplake.schema import DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, columns
 from taplake.sources.tables import BatchTable, DayLog
-from taplake.streaming.job import StreamJob
+from taplake.streaming.job import StreamJob, once_each
 
 
 class ReportRates(StreamJob):
-    """Page reports, failures and reporting feeds per five-minute window."""
+    """Page reports, failures and reporting feeds per five-minute window.
+
+    A stream has no exact distinct count, so the counts are kept per feed and added up when they are read.
+    """
 
     output_mode = "update"
-    RATE = columns(window_start=TIMESTAMP, reports=LONG, failed_reports=LONG, feeds=LONG, failure_percentage=DOUBLE)
+    FEED_COUNT = columns(window_start=TIMESTAMP, feed_id=LONG, reports=LONG, failed_reports=LONG)
 
     def __init__(self, spark: SparkSession, root: str, window: str = "5 minutes") -> None:
         super().__init__(spark, root)
         self._window = window
-        self._rates = BatchTable(spark, f"{root}/rates", self.RATE, keys=["window_start"])
+        self._counts = BatchTable(spark, f"{root}/counts", self.FEED_COUNT, keys=["window_start", "feed_id"])
 
     def rates(self) -> DataFrame:
-        return self._rates.read()
+        totals = [F.sum(name).alias(name) for name in ("reports", "failed_reports")]
+        windows = self._counts.read().groupBy("window_start").agg(*totals, F.count("*").alias("feeds"))
+        return windows.withColumn("failure_percentage", percentage("failed_reports", "reports"))
 
     def _transform(self, stream: DataFrame) -> DataFrame:
-        # A stream has no exact distinct count, so each feed's first appearance in a window is counted instead.
-        window = F.window("event_time", self._window).alias("window")
-        reports = stream.select(*REPORT_ORDER, "status").dropDuplicates(REPORT_ORDER).select(window, "status")
-        feeds = stream.select(window, "feed_id").dropDuplicates()
+        reports = stream.select("event_id", "event_time", "feed_id", (~is_completed()).alias("failed"))
         return (
-            reports.unionByName(feeds, allowMissingColumns=True)
-            .groupBy("window")
-            .agg(
-                F.count("status").alias("reports"),
-                F.count_if(~is_completed()).alias("failed_reports"),
-                F.count("feed_id").alias("feeds"),
-            )
+            once_each(reports, "event_id", "event_time")
+            .groupBy(F.window("event_time", self._window), "feed_id")
+            .agg(F.count("*").alias("reports"), F.count_if("failed").alias("failed_reports"))
             .withColumn("window_start", F.col("window.start"))
-            .withColumn("failure_percentage", percentage("failed_reports", "reports"))
         )
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        self._rates.write(batch, batch_id)
+        self._counts.write(batch, batch_id)
 
 
 class FailureBursts(StreamJob):
@@ -71,7 +68,7 @@ class FailureBursts(StreamJob):
         return self._bursts.read(before=before).where(F.isnotnull("failures"))
 
     def _transform(self, stream: DataFrame) -> DataFrame:
-        return monitoring.failure_spans(stream.where(~is_completed()).dropDuplicates(REPORT_ORDER))
+        return monitoring.failure_spans(once_each(stream.where(~is_completed()), "event_id", "event_time"))
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         self._spans.write(batch, batch_id)

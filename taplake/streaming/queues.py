@@ -12,9 +12,7 @@ from taplake.operators.monitoring import routed
 from taplake.schema import DATE, INT, LONG, TEXT, TIMESTAMP, columns
 from taplake.sources.landing import Landing
 from taplake.sources.tables import BatchTable
-from taplake.streaming.job import StreamJob
-
-_MESSAGE_KEY = ["message_id", "published_at"]
+from taplake.streaming.job import StreamJob, once_each
 
 
 class RequestDispatcher(StreamJob):
@@ -38,7 +36,7 @@ class RequestDispatcher(StreamJob):
         return refused.select("message_id", "feed_id", "published_at", F.col("action").alias("reason"))
 
     def _transform(self, stream: DataFrame) -> DataFrame:
-        return routed(stream).dropDuplicates(_MESSAGE_KEY)
+        return once_each(routed(stream), "message_id", "published_at")
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         self._routed.write(batch, batch_id)
@@ -69,7 +67,7 @@ class LoadLauncher(StreamJob):
 
     def _transform(self, stream: DataFrame) -> DataFrame:
         day = requested_day(F.col("payload")).alias("source_date")
-        return stream.select(*_MESSAGE_KEY, day).dropDuplicates(_MESSAGE_KEY)
+        return once_each(stream.select("message_id", "published_at", day), "message_id", "published_at")
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         day = F.col("source_date")

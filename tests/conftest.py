@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from taplake.lake import Lake
+from taplake.runtime import SESSION_SETTINGS
 from tests.odd_data import OddData, write_dataset
 
 
@@ -12,16 +13,13 @@ from tests.odd_data import OddData, write_dataset
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        # Tests compile many small plans and run each briefly; these three settings only save start-up time.
+        # Tests run many plans briefly, which the JVM's quick compiler suits better.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -20,6 +20,7 @@ def test_a_day_from_extraction_to_withdrawal(spark, tmp_path, capsys):
         return main([command, *arguments, "--lake", f"{tmp_path}/lake", "--database", run.database], spark)
 
     assert run("accept", str(DAY)) == 1
+    assert run("run", str(DAY)) == 1
     assert run("init") == 0
     assert run("extract", str(DAY), *urls) == 0
     assert run("run", str(DAY), "--gated") == 0

@@ -151,6 +151,17 @@ def test_ready_messages_can_feed_the_launcher(spark, lake, root, tmp_path):
     assert rows(launcher.outcomes()) == [(DAY, 1, "loaded", 1)]
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, root, tmp_path):
+    copies = reports(spark, (0, 1, "failed")).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50_000))))
+    copies.write.parquet(f"{tmp_path}/page_events.parquet")
+    job = ReportRates(spark, root)
+    query = job.start(stream_table(spark, str(tmp_path), "page_events"))
+    query.awaitTermination()
+    [dedupe] = [operator for operator in query.lastProgress.stateOperators if operator.operatorName == "dedupe"]
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 100
+    assert rows(job.rates(), "reports", "failed_reports", "feeds") == [(1, 1, 1)]
+
+
 @pytest.mark.parametrize("job", [ReportRates, FailureBursts])
 def test_a_watermark_clears_old_state(spark, root, tmp_path, job):
     old = [(second, 1, "failed") for second in range(0, 6_000, 400)]
