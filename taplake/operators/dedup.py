@@ -29,7 +29,8 @@ def one_per_id(records: DataFrame) -> DataFrame:
     their place in the feed decides alone, which keeps a reload repeatable.
     """
     order = [name for name in LANDING_ORDER if name in records.columns]
-    return latest_per_key(records, DAY_AND_ID, order, F.count("*").alias("copies"))
+    # The id goes first because the aggregation sorts by the key, and the day tells few rows apart.
+    return latest_per_key(records, ["id", "source_date"], order, F.count("*").alias("copies"))
 
 
 def load_audit(records: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from taplake.jobs.extract import Extractor, extract_subset
 from taplake.lake import Lake
 from taplake.operators import ledger, paging
 from taplake.runtime import new_workspace, small_frame
-from taplake.schema import DATE, LONG, PAGE_KEY, columns
+from taplake.schema import DATE, LONG, columns
 from taplake.sources.api import RecordedApi
 from taplake.sources.datasets import read_table
 
@@ -31,9 +31,12 @@ def page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paged_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The API as a table: each page with its payload, or with the way it failed."""
-    api = _recorded_api(spark, data_dir)
-    return paging.last_answers(api.pages(api.page_replies.select(PAGE_KEY).distinct()))
+    """The API as a table: each page with its payload, or with the way it failed.
+
+    Every recorded page is asked for, so the replies need no selecting. For a live endpoint they come
+    from `HttpApi.pages`.
+    """
+    return paging.last_answers(read_table(spark, data_dir, "page_replies"))
 
 
 def extract_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,11 @@ PAGES_PER_FOLDER = 10_000
 FILES_PER_BATCH = 100_000
 
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_WHOLE_JSON_FILES = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
+
+# Files are read whole and parsed like API replies. Spark's JSON reader ignores whatever follows a
+# file's first value, and so would take a damaged file for a sound one.
+_JSON_FILES = {"format": "binaryFile", "recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def page_path() -> Column:
@@ -42,8 +46,8 @@ def _page_of(path: Column) -> list[Column]:
     ]
 
 
-def _as_pages(texts: DataFrame) -> DataFrame:
-    return texts.select(*_page_of(F.col("_metadata.file_path")), F.col("value").alias("file_text"))
+def _as_pages(contents: DataFrame) -> DataFrame:
+    return contents.select(*_page_of(F.col("path")), F.col("content").cast("string").alias("file_text"))
 
 
 @dataclass(frozen=True)
@@ -67,8 +71,7 @@ class Bronze:
             raise FileNotFoundError(f"no bronze folder in {self.root} for {', '.join(map(str, absent))}")
         if not days:
             return empty_frame(self.spark, columns(PAGE, file_text=TEXT))
-        reader = self.spark.read.format("text").options(**_WHOLE_JSON_FILES)
-        return _as_pages(reader.load([f"{self.root}/{day}" for day in days]))
+        return _as_pages(self.spark.read.load([f"{self.root}/{day}" for day in days], **_JSON_FILES))
 
     def records(self, days: Iterable[date] | None = None, broken_files: BrokenFiles = "keep") -> DataFrame:
         """The files' records, read with the declared schema, each with its page and its position there."""
@@ -77,8 +80,8 @@ class Bronze:
     def stream_pages(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """`pages` as a stream, which takes each file once, when it first appears."""
         files.make_folder(self.spark, self.root)
-        reader = self.spark.readStream.format("text").options(**_WHOLE_JSON_FILES, maxFilesPerTrigger=files_per_batch)
-        return _as_pages(reader.option("maxFileAge", files.ANY_AGE).load(self.root))
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=files.ANY_AGE)
+        return _as_pages(reader.load(self.root, schema=_BINARY_FILE, **_JSON_FILES))
 
     def inventory(self) -> DataFrame:
         """Files and bytes for each day from the first to the last. A day without files has not `passed`."""
