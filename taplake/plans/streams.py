@@ -44,9 +44,9 @@ def completion_gate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gated_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each day's ready feeds into gold as their runs fire, and count the days."""
+    """Load everything that has landed for each day's ready feeds into gold as their runs fire, and count the days."""
     lake = Lake.scratch(spark, "gated")
-    loader = GatedLoader(lake, _landing(spark, data_dir), f"{lake.root}/gate")
+    loader = GatedLoader(lake, _landing(spark, data_dir), f"{lake.root}/gate", all_pages=True)
     replay(to_entries(*ledger_tables(spark, data_dir)), loader)
     return loader.loaded_days()
 

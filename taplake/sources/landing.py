@@ -16,7 +16,7 @@ class Landing(Protocol):
         """The days for which something has landed."""
 
     def records(self, days: Iterable[date]) -> DataFrame:
-        """Those days' records, with their feed_id and source_date."""
+        """Those days' records, each with its feed_id, source_date and page_number."""
 
 
 @dataclass(frozen=True)

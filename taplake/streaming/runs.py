@@ -16,7 +16,9 @@ from taplake.operators import ledger
 from taplake.operators.calendar import days_of
 from taplake.operators.dedup import latest_per_key
 from taplake.operators.joins import lookup
+from taplake.operators.paging import is_planned_page
 from taplake.operators.quality import day_counts
+from taplake.operators.records import on_days
 from taplake.runtime import materialize
 from taplake.schema import DATE, INT, LONG, READY_MESSAGE, TEXT, TIMESTAMP, columns
 from taplake.sources.landing import Landing
@@ -24,6 +26,7 @@ from taplake.sources.tables import BatchTable, DayLog, VersionedTable
 from taplake.streaming.entries import ENTRY, reports_in, starts_in, to_entries
 from taplake.streaming.job import StreamJob
 
+# The kind of entry by which the gate remembers that it has announced a run.
 _FIRED = "fired"
 
 
@@ -57,22 +60,24 @@ class CompletionGate(StreamJob):
         done = announced.unionByName(self._ready.batch(batch_id).select("job_id"))
         waiting = ledger.reports_of(runs.join(done, "job_id", "left_anti"), reports)
         statuses = latest_per_key(waiting, ["job_id", "page_number"], ledger.REPORT_ORDER)
-        marks = runs.join(done, "job_id", "left_semi").select(
-            F.lit(_FIRED).alias("kind"), F.col("job_id").alias("entry_id")
-        )
+        marks = runs.join(done, "job_id", "left_semi").select(F.lit(_FIRED), "job_id").toDF("kind", "entry_id")
         self._open.write(to_entries(runs, statuses).unionByName(marks, allowMissingColumns=True), batch_id)
 
 
 class GatedLoader(CompletionGate):
     """Reloads a day from all its ready feeds whenever one of its runs fires.
 
-    The load is part of the batch that fired, so a stop between the two repeats both.
+    The load is part of the batch that fired, so a stop between the two repeats both. Pages beyond the
+    end of a feed's last fired run are left by an earlier run, and are passed over unless `all_pages`.
     """
 
-    def __init__(self, lake: Lake, landing: Landing, root: str, keep_days: int | None = None) -> None:
+    def __init__(
+        self, lake: Lake, landing: Landing, root: str, keep_days: int | None = None, all_pages: bool = False
+    ) -> None:
         super().__init__(lake.spark, root, keep_days)
         self._lake = lake
         self._landing = landing
+        self._all_pages = all_pages
 
     def loaded_days(self) -> DataFrame:
         """Each day that has a ready feed, with what gold holds of it."""
@@ -84,13 +89,16 @@ class GatedLoader(CompletionGate):
         )
 
     def _ready_feeds(self) -> DataFrame:
-        return self.ready_messages().select("feed_id", F.col("job_date").alias("source_date")).distinct()
+        """Each ready feed-day, with the `total_pages` of its last run that fired."""
+        last_fired = latest_per_key(self.ready_messages(), ledger.FEED_DAY, ["fired_at", "job_id"])
+        return last_fired.select("feed_id", F.col("job_date").alias("source_date"), "total_pages")
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         super()._process(batch, batch_id)
         days = days_of(self._ready.batch(batch_id), "job_date")
         landed = self._landing.records(set(days).intersection(self._landing.days()))
-        refine(self._lake, lookup(landed, self._ready_feeds(), ["feed_id", "source_date"], "left_semi"), days)
+        ready = lookup(landed, on_days(self._ready_feeds(), days), ["feed_id", "source_date"])
+        refine(self._lake, ready if self._all_pages else ready.where(is_planned_page()), days)
 
 
 class StallAlerts(StreamJob):

@@ -174,10 +174,18 @@ def test_a_watermark_clears_old_state(spark, root, tmp_path, job):
 
 
 def test_days_are_loaded_from_their_ready_feeds(spark, lake, root, odd_dir, in_time_order, expect):
-    loader = GatedLoader(lake, LandedTable(read_table(spark, odd_dir, "raw_listings")), root)
+    loader = GatedLoader(lake, LandedTable(read_table(spark, odd_dir, "raw_listings")), root, all_pages=True)
     expect(in_time_order(loader).loaded_days(), streams_sql.GATED_LOAD_STREAM)
 
 
+def test_the_gated_load_passes_over_pages_of_an_earlier_longer_run(spark, lake, root, tmp_path):
+    lake.bronze.write(page_files(spark, [{"file_text": '[{"id": "current"}]'}, {"file_text": '[{"id": "stale"}]'}]))
+    log = reports(spark, (1, 1, "completed"), (2, 2, "completed"), (51, 1, "completed"))
+    to_entries(starts(spark, (1, 0, 2), (2, 50, 1)), log).write.parquet(f"{tmp_path}/inbox")
+    GatedLoader(lake, lake.bronze, root).drain(stream_entries(spark, f"{tmp_path}/inbox"))
+    assert rows(lake.gold.read(), "id_brewery") == [("current",)]
+
+
 def test_a_stop_between_firing_and_loading_loses_no_load(spark, lake, root, tmp_path, monkeypatch):
     loader = GatedLoader(lake, LandedTable(landed(spark, [{"id": "ready"}, {"id": "not ready", "feed_id": 2}])), root)
     to_entries(starts(spark, (1, 0, 1)), reports(spark, (1, 1, "completed"))).write.parquet(f"{tmp_path}/inbox")
