@@ -51,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     job("accept", "fail unless each day has rows and a quality score of at least 0.9")
     job("validate", "profile each day; fail if one has no rows")
 
+    commands.add_parser("queries", help="list the named queries and what they return")
     query = commands.add_parser("query", help="run a named query on a dataset folder")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
     query.add_argument("--data", required=True, help="the folder that holds the dataset's tables")
@@ -107,6 +108,9 @@ def _run_job(lake: Lake, arguments: argparse.Namespace) -> bool:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     arguments = _parser().parse_args(argv)
+    if arguments.command == "queries":
+        print("\n".join(f"{name:<30}{query.__doc__.splitlines()[0]}" for name, query in named_queries().items()))
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("taplake").setLevel(logging.INFO)
     spark = spark or create_session(f"taplake {arguments.command}")

@@ -5,6 +5,7 @@ from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from taplake.functions.dates import RunDate
 from taplake.jobs import daily
@@ -133,8 +134,9 @@ def concurrent_day_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake, records = _lake_with_history(spark, data_dir), read_table(spark, data_dir, "raw_listings")
     before, days, reads = _rows_before(lake), days_of(records), []
+    reload = inheritable_thread_target(spark)(daily.reload_online)
     with ThreadPoolExecutor(_OVERLAPPING_RUNS) as pool:
-        for run in as_completed(pool.submit(daily.reload_online, lake, records, day) for day in sorted(days * 2)):
+        for run in as_completed(pool.submit(reload, lake, records, day) for day in sorted(days * 2)):
             run.result()
             seen = dict(lake.gold.row_counts(days).collect())
             reads += [(day, seen.get(day, 0)) for day in days]

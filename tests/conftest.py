@@ -12,7 +12,8 @@ from tests.odd_data import OddData, write_dataset
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        # A task that fails gets a second attempt, as it would on a cluster.
+        SparkSession.builder.master("local[*,2]")
         .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

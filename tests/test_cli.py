@@ -5,6 +5,7 @@ import json
 import pytest
 
 from taplake.cli import main
+from taplake.plans import named_queries
 from taplake.runtime import unique_name
 from tests.support import DAY, rows
 
@@ -40,6 +41,12 @@ def test_an_invalid_date_is_a_usage_error(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_every_query_is_listed_with_its_purpose(capsys):
+    assert main(["queries"]) == 0
+    purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert purposes.keys() == named_queries().keys()
+
+
 def test_a_named_query_is_written_whole(spark, odd_dir, tmp_path):
     assert main(["query", "snapshot_stats", "--data", odd_dir, "--output", f"{tmp_path}/out"], spark) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 11
