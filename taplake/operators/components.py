@@ -8,6 +8,7 @@ speed this up by first merging whatever their own share of the edges connects.
 
 from collections.abc import Iterator
 from itertools import count
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -71,9 +72,12 @@ def connected_components(
     passes = []
     edges = _proper(edges)
     for seed in count():
-        if edges.isEmpty():
+        left = edges.count()
+        if left:
+            # The fuller the tasks, the more each of them connects.
+            passes.append(materialize(_leaders(edges.coalesce(ceil(left / edges_per_merge)), seed, edges_per_merge)))
+        if left <= edges_per_merge:
             break
-        passes.append(materialize(_leaders(edges, seed, edges_per_merge)))
         edges = _proper(_follow(_follow(edges, "a", passes[-1]), "b", passes[-1]))
 
     labelled = rows.withColumn("component", F.col(node))
