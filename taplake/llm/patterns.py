@@ -119,10 +119,10 @@ def best_fit(histogram: np.ndarray) -> Plan:
 def plan_packing(histogram: np.ndarray) -> Plan:
     """Patterns that hold exactly `histogram[n]` pieces of each length n, in sequences of len(histogram) - 1.
 
-    The fitted repeats are rounded and held to the pieces there are, and the rest is packed by best fit.
+    The fitted repeats are rounded down and held to the pieces there are; the rest is packed by best fit.
     """
     patterns, left, plan = full_patterns(histogram), histogram.copy(), []
-    repeats = np.rint(fit_repeats(patterns, histogram)).astype(np.int64)
+    repeats = np.floor(fit_repeats(patterns, histogram) + 1e-6).astype(np.int64)
     for index in np.flatnonzero(repeats):
         pattern = tuple(Counter(filter(None, patterns[index].tolist())).items())
         count = int(min(repeats[index], *(left[length] // each for length, each in pattern)))
