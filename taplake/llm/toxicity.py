@@ -3,8 +3,9 @@
 Toxic documents are mostly ordinary words, so two dictionaries trained naively differ by more noise
 than signal. Here both start from the same background, which zstandard trains on the sample, and each
 then gets the wording that is typical of its own class. Every window of a text is compressed with
-both. Each difference in length has a calibrated weight of evidence, and the sum over the windows is
-mapped to a probability, both fitted on documents that the dictionaries at hand had not seen.
+both. Each difference in length has a calibrated weight of evidence, and the evidence of the whole
+text and of its worst stretch is mapped to a probability. Both calibrations are fitted on documents
+that the dictionaries at hand had not seen.
 """
 
 from collections import Counter
@@ -23,13 +24,16 @@ from taplake.llm.tables import known_labels, utf8_texts_of
 SAMPLE_DOCS = 4000
 SAMPLE_BYTES = 8 << 20
 WINDOW_BYTES = 96
-BACKGROUND_BYTES = 64 << 10
+BACKGROUND_BYTES = 192 << 10
 WORDING_BYTES = 8 << 10
 FOLDS = 4
 MAX_GAIN = 8
+STEM_BYTES = 7
+MIN_ODDS_RATIO = 10
+MIN_SURPRISE = 8
 
 _PUNCTUATION_TO_SPACE = bytes(byte if byte >= 0x80 or bytes([byte]).isalnum() else 0x20 for byte in range(256))
-_PARAMETERS = dict(min_match=5, write_content_size=False, write_dict_id=False, write_checksum=False)
+_PARAMETERS = dict(min_match=6, search_log=5, write_content_size=False, write_dict_id=False, write_checksum=False)
 
 
 def normalize(content: bytes) -> bytes:
@@ -58,10 +62,10 @@ class Compressors:
             self._compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters))
 
     def gains(self, text: bytes) -> np.ndarray:
-        """How many windows the toxic dictionary makes 0 or fewer, 1, ... MAX_GAIN or more bytes shorter."""
+        """By how many bytes, from 0 to MAX_GAIN, the toxic dictionary makes each window shorter."""
         parts = list(windows(text))
         ordinary, toxic = (np.fromiter(map(len, map(one.compress, parts)), int) for one in self._compressors)
-        return np.bincount((ordinary - toxic).clip(0, MAX_GAIN), minlength=MAX_GAIN + 1)
+        return (ordinary - toxic).clip(0, MAX_GAIN)
 
 
 def _background(texts: Sequence[bytes]) -> bytes:
@@ -71,18 +75,24 @@ def _background(texts: Sequence[bytes]) -> bytes:
     return zstandard.train_dictionary(BACKGROUND_BYTES, samples, k=64, d=6, dict_id=1, level=5).as_bytes()
 
 
+def _wording(text: bytes) -> set[bytes]:
+    """A normalized text's words, and the stems of the long ones, with the spaces that bound them."""
+    words = {b" %s " % word for word in set(text.split())}
+    return words | {word[: 1 + STEM_BYTES] for word in words}
+
+
 def _typical_wording(own: Counter, other: Counter) -> bytes:
-    """The words that significantly more documents of one class have, by a likelihood-ratio test."""
+    """The wording that significantly more documents of one class have, by a likelihood-ratio test."""
     share = (own.total() + 1) / (own.total() + other.total() + 2)
 
     def surprise(word: bytes) -> float:
         here, there = own[word], other[word]
-        if here < 3 * share * (here + there) / (1 + 2 * share):
+        if here * (1 - share) < MIN_ODDS_RATIO * there * share:
             return 0.0
         return sum(n * log(n / (here + there) / p) for n, p in ((here, share), (there, 1 - share)) if n)
 
     ranked = sorted(((surprise(word), word) for word, count in own.items() if count >= 3), reverse=True)
-    return b"".join(b" %s \0" % word for strength, word in ranked if strength >= 7)[:WORDING_BYTES]
+    return b"\0".join(word for strength, word in ranked if strength >= MIN_SURPRISE)[:WORDING_BYTES]
 
 
 def _dictionaries(background: bytes, ordinary: Counter, toxic: Counter) -> tuple[bytes, bytes]:
@@ -92,65 +102,73 @@ def _dictionaries(background: bytes, ordinary: Counter, toxic: Counter) -> tuple
     return tuple(background + wording.rjust(size, b"\0") for wording in wordings)
 
 
-def _fit_sigmoid(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Platt scaling: the slope and intercept of a weighted logistic regression."""
-    inputs, fitted = np.column_stack([values, np.ones(len(values))]), np.zeros(2)
+def _summary(evidence: np.ndarray) -> np.ndarray:
+    """A text's evidence in all and in its worst stretch, softened as windows are not independent, and its length."""
+    running = np.append(0, np.cumsum(evidence))
+    worst = (running - np.minimum.accumulate(running)).max()
+    return np.array([np.arcsinh(np.logaddexp(running[-1], 0)), np.arcsinh(worst / 4), np.log1p(len(evidence)) / 4, 1])
+
+
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(margins / 2)
+
+
+def _calibrate(summaries: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Platt scaling: a weighted logistic regression, by Newton's method."""
+    fitted, ridge = np.zeros(summaries.shape[1]), 0.3
     for _ in range(25):
-        chances = 0.5 + 0.5 * np.tanh(inputs @ fitted / 2)
-        hessian = (inputs.T * (weights * chances * (1 - chances))) @ inputs + 0.1 * np.eye(2)
-        fitted -= np.linalg.solve(hessian, (weights * (chances - labels)) @ inputs + 0.1 * fitted)
+        chances = _sigmoid(summaries @ fitted)
+        hessian = (summaries.T * (weights * chances * (1 - chances))) @ summaries + ridge * np.eye(len(fitted))
+        fitted -= np.linalg.solve(hessian, (weights * (chances - labels)) @ summaries + ridge * fitted)
     return fitted
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two dictionaries, the weight of evidence of each gain, and the sigmoid that makes their sum a chance."""
+    """The two dictionaries, the weight of evidence of each gain, and the calibration of a text's summary."""
 
     dictionaries: tuple[bytes, bytes]
     evidence: np.ndarray
-    sigmoid: np.ndarray
+    calibration: np.ndarray
 
-    def chance(self, gains: np.ndarray) -> np.ndarray:
-        slope, intercept = self.sigmoid
-        return 0.5 + 0.5 * np.tanh((slope * _softened(gains @ self.evidence) + intercept) / 2)
+    def chance(self, gains: np.ndarray) -> float:
+        return float(_sigmoid(_summary(self.evidence[gains]) @ self.calibration))
 
     def score(self, contents: DataFrame) -> DataFrame:
-        """`doc_id` and `score` of (doc_id, content). The model is of fixed size and travels with the tasks."""
+        """`doc_id` and `score` of (doc_id, content). The model is of bounded size and travels with the tasks."""
 
         def score_rows(rows: Rows) -> Rows:
             compressors = Compressors(self.dictionaries)
-            return ((doc_id, float(self.chance(compressors.gains(normalize(content))))) for doc_id, content in rows)
+            return ((doc_id, self.chance(compressors.gains(normalize(content)))) for doc_id, content in rows)
 
         return map_rows(contents, score_rows, "doc_id long, score double")
 
 
-def _softened(evidence: np.ndarray) -> np.ndarray:
-    """Windows of one text are not independent, and the lack of toxic ones proves little after the first few."""
-    return np.arcsinh(np.logaddexp(evidence, 0))
+def _weights_of_evidence(gains: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """The log odds ratio of each gain, never falling as the gain rises. No text counts for over twenty windows."""
+    shares = np.array([np.bincount(one, minlength=MAX_GAIN + 1) / max(len(one) / 20, 1) for one in gains])
+    ordinary, toxic = (shares[labels == label].sum(axis=0) + 0.5 for label in (0, 1))
+    return np.maximum.accumulate(np.log(toxic / toxic.sum() / (ordinary / ordinary.sum())))
 
 
 def train_model(texts: Sequence[bytes], labels: np.ndarray, weights: np.ndarray) -> ToxicityModel:
-    """Train on a sample in which each text stands for `weights` labelled documents."""
-    texts, folds = [normalize(text) for text in texts], np.arange(len(texts)) % FOLDS
+    """Train on a sample whose `weights` restore the shares of the classes."""
+    texts = [normalize(text) for text in texts]
     background = _background([text for text, label in zip(texts, labels) if not label])
-    counts = [[Counter() for _ in range(FOLDS)] for _ in range(2)]
-    for text, label, fold in zip(texts, labels, folds):
-        counts[label][fold].update(set(text.split()))
-    totals = [sum(by_fold, Counter()) for by_fold in counts]
-
-    gains = np.zeros((len(texts), MAX_GAIN + 1))
-    for fold in range(FOLDS):
-        unseen = [total - by_fold[fold] for total, by_fold in zip(totals, counts)]
-        compressors = Compressors(_dictionaries(background, *unseen))
-        for index in np.flatnonzero(folds == fold):
-            gains[index] = compressors.gains(texts[index])
-
-    # Long documents count for no more than twenty windows, so that a few of them do not set the weights.
-    shares = gains / np.maximum(gains.sum(axis=1, keepdims=True) / 20, 1)
-    ordinary, toxic = (shares[labels == label].sum(axis=0) + 0.5 for label in (0, 1))
-    evidence = np.maximum.accumulate(np.log(toxic / toxic.sum() / (ordinary / ordinary.sum())))
-    sigmoid = _fit_sigmoid(_softened(gains @ evidence), labels, weights)
-    return ToxicityModel(_dictionaries(background, *totals), evidence, sigmoid)
+
+    def count_wording(part: slice) -> list[Counter]:
+        counts = [Counter(), Counter()]
+        for text, label in zip(texts[part], labels[part]):
+            counts[label].update(_wording(text))
+        return counts
+
+    totals, gains = count_wording(slice(None)), [None] * len(texts)
+    for fold in (slice(first, None, FOLDS) for first in range(FOLDS)):
+        unseen = [total - seen for total, seen in zip(totals, count_wording(fold))]
+        gains[fold] = map(Compressors(_dictionaries(background, *unseen)).gains, texts[fold])
+    evidence = _weights_of_evidence(gains, labels)
+    calibration = _calibrate(np.array([_summary(evidence[one]) for one in gains]), labels, weights)
+    return ToxicityModel(_dictionaries(background, *totals), evidence, calibration)
 
 
 def _sample(contents: DataFrame, labels: DataFrame, docs: int, size: int) -> tuple[list, np.ndarray, np.ndarray]:
