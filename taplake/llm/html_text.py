@@ -24,7 +24,8 @@ _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PASSAGES = _HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption address caption summary".split())
 _CONTAINERS = set("article main section div table tr td th tbody thead tfoot details center fieldset hgroup".split())
 _BLOCKS = _PASSAGES | _CONTAINERS | set("nav header footer aside form menu dialog hr br".split())
-_CLOSED_BY_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
+_CLOSED_BY_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
+_CLOSED_IN_TABLE = {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 
 # Elements, roles and words in class names or ids that mark what is not article text.
 _UNSEEN = set("title script style noscript template svg iframe object canvas select textarea button".split())
@@ -45,6 +46,8 @@ class Node:
     def __init__(self, tag: str, parent: "Node | None", index: int):
         self.tag, self.parent, self.index, self.end = tag, parent, index, index + 1
         self.block = self if tag in _BLOCKS or parent is None else parent.block
+        self.table_part = self if tag in ("table", *_CLOSED_IN_TABLE) or parent is None else parent.table_part
+        self.in_article = tag == "article" or (parent is not None and parent.in_article)
         self.in_link = tag == "a" or (parent is not None and parent.in_link)
         self.dropped = self.suspect = False
         self.chars = self.link_chars = self.tags = self.links = 0
@@ -81,6 +84,8 @@ class Page(HTMLParser):
             ended = self._open[-1].block.tag
             if tag != "br" and (ended == "p" or ended in _CLOSED_BY_SIBLING.get(tag, ())):
                 self.handle_endtag(ended)
+            while self._open[-1].table_part.tag in _CLOSED_IN_TABLE.get(tag, ()):
+                self.handle_endtag(self._open[-1].table_part.tag)
         elif tag == "a":
             self.handle_endtag("a")
         if tag not in _VOID:
@@ -103,7 +108,7 @@ class Page(HTMLParser):
 
     def _judge(self, node: Node, attrs: dict[str, str]) -> None:
         hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style", "")))
-        page_header = node.tag == "header" and not self._open_tags["article"]
+        page_header = node.tag == "header" and not node.in_article
         furniture = node.tag in _FURNITURE or attrs.get("role") in _FURNITURE_ROLES
         node.dropped = node.tag in _UNSEEN or hidden or page_header or furniture
         names = _NAME_WORD.findall(f"{attrs.get('class', '')} {attrs.get('id', '')}")
@@ -111,11 +116,12 @@ class Page(HTMLParser):
 
 
 def _set_furniture_aside(nodes: list[Node]) -> None:
-    """Class names and forms are weak evidence: they do not count against what wraps the page's main element."""
+    """Class names and forms are weak evidence: they do not count against what wraps the headline or main element."""
     for node in nodes[1:]:
         node.dropped |= node.parent.dropped
-    landmarks = (node for tag in ("main", "h1", "article") for node in nodes if node.tag == tag and not node.dropped)
-    wrappers = set(next(landmarks, nodes[0]).ancestry())
+    landmarks = [node for node in nodes if node.tag in ("main", "h1", "article") and not node.dropped]
+    surest = max(landmarks, key=lambda node: (node.tag != "article", node.in_article), default=nodes[0])
+    wrappers = set(surest.ancestry())
     for node in nodes[1:]:
         node.dropped |= node.parent.dropped or (node.suspect and node not in wrappers)
 
