@@ -39,13 +39,11 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     changed = drop_frequent_lines(docs).where(F.col("n_dropped") > 0).select("doc_id", F.col("text").alias("cleaned"))
     rows = one_per_id(docs).select("doc_id", F.struct("*").alias("row"))
     joined = rows.join(store(changed, "cleaned_texts"), "doc_id", "left")
-    cleaned = F.col("cleaned")
-    updates = {
-        "text": F.coalesce(cleaned, "row.text"),
-        "n_chars": F.coalesce(F.length(cleaned).cast("long"), F.col("row")["n_chars"]),
-    }
+    cleaned, row = F.col("cleaned"), F.col("row")
+    updates = {"text": cleaned, "n_chars": F.length(cleaned).cast("long")}
+    columns = {name: F.coalesce(updates[name], row[name]) if name in updates else row[name] for name in docs.columns}
     staying = joined.where(cleaned.isNull() | cleaned.rlike(r"\S"))
-    return staying.select([updates.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
+    return staying.select([column.alias(name) for name, column in columns.items()])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
