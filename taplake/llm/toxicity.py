@@ -4,7 +4,7 @@ Toxic documents are mostly ordinary words, so two dictionaries trained naively d
 than signal. Here both start from the same background, which zstandard trains on the sample, and each
 then gets the wording that is typical of its own class. Every window of a text is compressed with
 both. Each difference in length has a calibrated weight of evidence, and the evidence of the whole
-text and of its worst stretch is mapped to a probability. Both calibrations are fitted on documents
+text or of its worst stretch is mapped to a probability. Both calibrations are fitted on documents
 that the dictionaries at hand had not seen.
 """
 
@@ -103,10 +103,14 @@ def _dictionaries(background: bytes, ordinary: Counter, toxic: Counter) -> tuple
 
 
 def _summary(evidence: np.ndarray) -> np.ndarray:
-    """A text's evidence in all and in its worst stretch, softened as windows are not independent, and its length."""
-    running = np.append(0, np.cumsum(evidence))
+    """The evidence that a text is toxic throughout or in a stretch, its length, and a constant.
+
+    The worst stretch is discounted for the number of stretches there are to choose from, and the
+    result is softened, as the windows of one text are not independent.
+    """
+    running, length = np.append(0, np.cumsum(evidence)), np.log1p(len(evidence))
     worst = (running - np.minimum.accumulate(running)).max()
-    return np.array([np.arcsinh(np.logaddexp(running[-1], 0)), np.arcsinh(worst / 4), np.log1p(len(evidence)) / 4, 1])
+    return np.array([np.arcsinh(np.logaddexp.reduce([0, running[-1], worst - 2 * length])), length / 4, 1])
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
