@@ -1,8 +1,10 @@
 """Load and transform as one run, and the ways of choosing which days get one."""
 
 from collections.abc import Iterable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date, datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +15,15 @@ from taplake.jobs.transform import TransformReport, transform_days
 from taplake.lake import Lake
 from taplake.operators import ledger
 from taplake.operators.calendar import days_of
-from taplake.operators.dedup import one_per_id
 from taplake.operators.joins import lookup
 from taplake.operators.pages import to_records
 from taplake.operators.paging import is_planned_page
 from taplake.operators.quality import quality_scores
-from taplake.operators.records import enrich, on_days, standardize, with_lineage
+from taplake.operators.records import on_days, standardize
 from taplake.runtime import materialize
 
+_SILVER_DAYS: dict[tuple[str, date], Lock] = {}
+
 
 @dataclass(frozen=True)
 class DayReport:
@@ -34,12 +37,16 @@ def refine(
     """Take the given days of landed `records` through silver into gold.
 
     Gold is written only after the load has succeeded. Both steps replace whole days, so a run that
-    stopped anywhere is simply started again.
+    stopped anywhere is simply started again. Readers of gold are not disturbed. Runs of this process
+    that overlap in a day take turns, since the day has one silver folder.
     """
     days = parse_run_dates(run_dates)
     lake.gold.require()
-    loads = load_records(records, days, lake.silver.root, processed_at)
-    transforms = transform_days(lake.spark, days, lake.silver.root, lake.gold.name)
+    with ExitStack() as turn:
+        for day in sorted(days):
+            turn.enter_context(_SILVER_DAYS.setdefault((lake.silver.root, day), Lock()))
+        loads = load_records(records, days, lake.silver.root, processed_at)
+        transforms = transform_days(lake.spark, days, lake.silver.root, lake.gold.name)
     return [DayReport(*pair) for pair in zip(loads, transforms)]
 
 
@@ -66,15 +73,6 @@ def run_ready_days(lake: Lake, run_dates: Iterable[RunDate], processed_at: datet
     return refine(lake, to_records(pages), days, processed_at)
 
 
-def reload_online(lake: Lake, records: DataFrame, run_date: RunDate, processed_at: datetime | None = None) -> None:
-    """Reload one day of gold from landed `records` while it is queried, or reloaded by another run.
-
-    Silver is left alone, because overlapping runs would overwrite each other's folder.
-    """
-    rows = enrich(with_lineage(standardize(one_per_id(on_days(records, [run_date]))), processed_at))
-    lake.gold.swap_day(materialize(rows), run_date)
-
-
 def backfill(lake: Lake, records: DataFrame, processed_at: datetime | None = None) -> DataFrame:
     """`refine` the landed days that gold lacks, or loaded before their last records landed.
 

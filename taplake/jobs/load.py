@@ -1,7 +1,7 @@
 """The load job: bronze to silver."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -49,29 +49,34 @@ def load_days(
     return load_records(Bronze(spark, bronze_dir).records(days, broken_files), days, silver_dir, processed_at)
 
 
+def _write_counting(survivors: DataFrame, days: list[date], write: Callable[[DataFrame], None]) -> dict[date, tuple]:
+    """Write the survivors, and return the records read and kept per day. The records are read only once."""
+    figures = [F.coalesce(F.sum("copies"), F.lit(0)).alias("read"), F.count("*").alias("kept")]
+    if len(days) == 1:
+        counts = Observation()
+        write(survivors.observe(counts, *figures))
+        return {days[0]: (counts.get["read"], counts.get["kept"])}
+    # An observation cannot be grouped. Without the hint every task would write a small file into every day.
+    survivors = survivors.persist()
+    try:
+        write(survivors.hint("rebalance", "source_date"))
+        return {day: (read, kept) for day, read, kept in survivors.groupBy("source_date").agg(*figures).collect()}
+    finally:
+        survivors.unpersist()
+
+
 def load_records(
     records: DataFrame, run_dates: Iterable[RunDate], silver_dir: str, processed_at: datetime | None = None
 ) -> list[LoadReport]:
-    """Overwrite the days' silver folders with those days of the landed `records`.
-
-    The records are read once: the counts are observed in the stage that writes.
-    """
+    """Overwrite the days' silver folders with those days of the landed `records`."""
     days = parse_run_dates(run_dates)
     if not days:
         return []
-    survivors = one_per_id(on_days(records, days))
-    if len(days) > 1:
-        # Otherwise every task would write a small file into every day.
-        survivors = survivors.hint("rebalance", "source_date")
-
-    counts = Observation()
-    read = [F.expr(f"coalesce(sum(IF(source_date = DATE '{day}', copies, 0)), 0) AS `read {day}`") for day in days]
-    kept = [F.expr(f"count_if(source_date = DATE '{day}') AS `kept {day}`") for day in days]
     silver = silver_table(records.sparkSession, silver_dir)
-    silver.write(with_lineage(standardize(survivors.observe(counts, *read, *kept)), processed_at))
-
-    observed = counts.get
-    reports = [LoadReport(day, observed[f"read {day}"], observed[f"kept {day}"]) for day in days]
+    counts = _write_counting(
+        one_per_id(on_days(records, days)), days, lambda rows: silver.write(with_lineage(standardize(rows), processed_at))
+    )
+    reports = [LoadReport(day, *counts.get(day, (0, 0))) for day in days]
     silver.empty(report.source_date for report in reports if not report.records_kept)
     for report in reports:
         log.info("%s, %d duplicates removed", report, report.duplicates_removed)

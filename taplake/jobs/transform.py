@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from taplake.functions.dates import RunDate, parse_run_dates
 from taplake.operators.records import enrich
@@ -38,18 +37,9 @@ def transform_days(
     gold.require()
     if not days:
         return []
-    rows = enrich(silver_table(spark, silver_dir).read(days))
-    gold.replace_days(rows, days)
-
-    read = rows.groupBy("source_date").agg(
-        F.count("*").alias("rows_in"), F.count_if(F.isnull("id_brewery")).alias("null_ids")
-    )
-    audit = read.join(gold.row_counts(days), "source_date", "full").fillna(0)
-    counted = {
-        row[0]: TransformReport(*row)
-        for row in audit.select("source_date", "rows_in", "gold_rows", "null_ids").collect()
-    }
-    reports = [counted.get(day, TransformReport(day, 0, 0, 0)) for day in days]
+    audits = gold.replace_days(enrich(silver_table(spark, silver_dir).read(days)), days)
+    stored = dict(gold.row_counts(days).collect())
+    reports = [TransformReport(day, audit.rows, stored.get(day, 0), audit.null_ids) for day, audit in audits.items()]
     for report in reports:
         log.info("%s", report)
     if lacking := [str(report.source_date) for report in reports if report.null_ids]:

@@ -1,11 +1,10 @@
 """The jobs that move days through silver into gold, and keep gold right when days are loaded again."""
 
-from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import astuple
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from taplake.functions.dates import RunDate
 from taplake.jobs import daily
@@ -13,6 +12,7 @@ from taplake.jobs.load import load_days, load_records
 from taplake.jobs.restore import restore_bronze, restore_gold, restore_silver
 from taplake.jobs.summaries import CurrentDirectory
 from taplake.jobs.transform import TransformReport, transform_days
+from taplake.jobs.watch import torn_reads
 from taplake.lake import Lake
 from taplake.operators.calendar import days_of
 from taplake.operators.quality import day_counts
@@ -21,8 +21,6 @@ from taplake.runtime import materialize, new_workspace, small_frame
 from taplake.schema import DATE, LONG, RECORD_FIELDS, columns
 from taplake.sources.datasets import read_history, read_table
 
-_OVERLAPPING_RUNS = 4
-
 
 def _lake_with_history(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.scratch(spark, "history")
@@ -130,23 +128,13 @@ def gold_partition_delete(spark: SparkSession, data_dir: str, run_date: RunDate
 def concurrent_day_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload each landed day in two overlapping runs, as a repeated trigger would, and read gold meanwhile.
 
-    Returns each day's rows before and after, and the `torn_reads` that saw any other number of them.
+    Returns each day's rows before and after, and the `torn_reads` that saw any other set of ids.
     """
     lake, records = _lake_with_history(spark, data_dir), read_table(spark, data_dir, "raw_listings")
-    before, days, reads = _rows_before(lake), days_of(records), []
-    reload = inheritable_thread_target(spark)(daily.reload_online)
-    with ThreadPoolExecutor(_OVERLAPPING_RUNS) as pool:
-        for run in as_completed(pool.submit(reload, lake, records, day) for day in sorted(days * 2)):
-            run.result()
-            seen = dict(lake.gold.row_counts(days).collect())
-            reads += [(day, seen.get(day, 0)) for day in days]
-    is_torn = ~F.col("rows_seen").isin(F.col("rows_before"), F.col("rows_after"))
-    return (
-        _before_and_after(before, lake)
-        .join(small_frame(spark, reads, columns(source_date=DATE, rows_seen=LONG)), "source_date", "left")
-        .groupBy("source_date", "rows_before", "rows_after")
-        .agg(F.count_if(is_torn).alias("torn_reads"))
-    )
+    before, days = _rows_before(lake), days_of(records)
+    torn = torn_reads(lake.gold, days, [partial(daily.refine, lake, records, [day]) for day in days * 2])
+    counts = small_frame(spark, torn.items(), columns(source_date=DATE, torn_reads=LONG))
+    return _before_and_after(before, lake).join(counts, "source_date", "left").fillna(0)
 
 
 def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,10 +152,8 @@ def quality_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start a directory from the history, merge in each landed day, and return the newest record of every id."""
+    """Start a directory from the history, merge in the landed days, and return the newest record of every id."""
     directory = CurrentDirectory(spark, new_workspace(spark, "directory"))
     directory.merge_snapshots(read_history(spark, data_dir))
-    records = read_table(spark, data_dir, "raw_listings")
-    for day in days_of(records):
-        directory.merge_landed(on_days(records, [day]))
+    directory.merge_landed(read_table(spark, data_dir, "raw_listings"))
     return directory.read()

@@ -1,37 +1,56 @@
-"""Gold: the enriched history, a catalog table partitioned by day, and the SQL views over it."""
+"""Gold: the enriched history, a catalog table partitioned by day, and the SQL views over it.
+
+A day is never changed in place. Each load writes to `_versions/<load>/source_date=<day>`, notes itself
+as the day's newest in `_published/<day>`, and then points the catalog's partition there. So a query
+sees one whole version of a day, and a session with a catalog of its own finds the same one.
+"""
 
 import json
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taplake.functions.dates import RunDate, parse_run_date, parse_run_dates
+from taplake.functions.dates import RunDate, parse_run_dates
 from taplake.operators.coverage import VIEWS, coverage_sql
-from taplake.runtime import empty_frame, unique_name
+from taplake.runtime import unique_name
 from taplake.schema import GOLD
 from taplake.sources import files
 
 TABLE_NAME = "breweries_all_data"
 CLUSTERING = ("name_state", "type_brewery")
+ROWS_PER_FILE = 1_000_000
+
+_WITHDRAWN = "withdrawn"
 
-_STORED = [name for name in GOLD.names if name != "source_date"]
+
+class DayAudit(NamedTuple):
+    rows: int = 0
+    null_ids: int = 0
 
 
 class MissingTableError(LookupError):
     """Gold is declared ahead of time; no job creates it on the side."""
 
 
-def _clustered(rows: DataFrame) -> DataFrame:
-    """Order rows so that each file covers a narrow range of states and types, which lets scans skip files.
+def _clustered(rows: DataFrame, audits: dict[date, DayAudit]) -> DataFrame:
+    """Keep each state's rows together and sorted by type, which lets scans skip files and row groups.
 
-    The id lets the range of one large state be split over many files.
+    A day's states are dealt into as many groups as it needs files. Spark splits a group that is still too large.
     """
-    order = ["source_date", *CLUSTERING]
-    return rows.repartitionByRange(*order, "id_brewery").sortWithinPartitions(*order)
+    sizes = json.dumps({str(day): ceil(audit.rows / ROWS_PER_FILE) for day, audit in audits.items()})
+    groups = F.from_json(F.lit(sizes), "map<string,int>")[F.col("source_date").cast("string")]
+    dealt = rows.withColumn("_group", F.pmod(F.hash(CLUSTERING[0]), groups)).hint("rebalance", "source_date", "_group")
+    return dealt.select(GOLD.names).sortWithinPartitions("source_date", *CLUSTERING)
+
+
+def _version(location: str, load: str, day: date) -> str:
+    return f"{location}/_versions/{load}/source_date={day}"
 
 
 @dataclass(frozen=True)
@@ -55,8 +74,14 @@ class GoldTable:
             )
             if files.child_names(self.spark, location):
                 self.spark.catalog.recoverPartitions(self.name)
+                self.refresh()
         return self
 
+    def refresh(self) -> None:
+        """Take up what other sessions have published, where they do not share this one's catalog."""
+        location = self._location()
+        self._follow(location, self._published_days(location))
+
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
@@ -75,53 +100,76 @@ class GoldTable:
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return sorted(date.fromisoformat(name.removeprefix("source_date=")) for (name,) in partitions)
 
-    def _days_in(self, rows: DataFrame, allowed: list[date]) -> set[date]:
-        """The days that `rows` have, which must all be `allowed`."""
-        self.require()
-        found = {day for (day,) in rows.select("source_date").distinct().collect()}
-        if foreign := found - set(allowed):
-            raise ValueError(f"refusing rows of other dates: {', '.join(sorted(map(str, foreign)))}")
-        return found
-
-    def replace_days(self, rows: DataFrame, run_dates: Iterable[RunDate]) -> None:
-        """Make `rows` all there is of these days, in one write. A day without rows ends up empty.
+    def replace_days(self, rows: DataFrame, run_dates: Iterable[RunDate]) -> dict[date, DayAudit]:
+        """Make `rows` all there is of these days, also while they are queried or reloaded by another run.
 
-        Other days are not touched, and nothing is written if a row belongs to one of them.
+        A day without rows ends up empty, and of overlapping runs the last to finish wins. Other days
+        are not touched, and nothing is written if a row belongs to one of them. The rows are read
+        twice: two columns for the audit, which is returned, and all for the write.
         """
-        days = parse_run_dates(run_dates)
-        filled = self._days_in(rows, days)
-        if filled:
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode = 'dynamic') SELECT * FROM {{rows}}",
-                rows=_clustered(rows.select(*_STORED, "source_date")),
-            )
-        self.delete_days(set(days) - filled)
+        days, location, load = parse_run_dates(run_dates), self._location(), unique_name("load")
+        counts = rows.groupBy("source_date").agg(F.count("*"), F.count_if(F.isnull("id_brewery")))
+        audits = {day: DayAudit(*figures) for day, *figures in counts.collect()}
+        if foreign := audits.keys() - set(days):
+            raise ValueError(f"refusing rows of other dates: {', '.join(sorted(map(str, foreign)))}")
+        if audits:
+            writer = _clustered(rows, audits).write.partitionBy("source_date")
+            writer.parquet(f"{location}/_versions/{load}", compression="snappy")
+        self._publish(location, {day: load if day in audits else _WITHDRAWN for day in days})
+        return {day: audits.get(day, DayAudit()) for day in days}
 
     def delete_days(self, run_dates: Iterable[RunDate]) -> None:
-        """Withdraw days from the table and from its storage. Days that it lacks are passed over."""
-        days = set(parse_run_dates(run_dates))
-        for day in sorted(days.intersection(self.days())):
-            partition = f"PARTITION (source_date = DATE '{day}')"
-            nothing = empty_frame(self.spark, GOLD).select(_STORED)
-            self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT * FROM {{rows}}", rows=nothing)
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
-
-    def swap_day(self, rows: DataFrame, run_date: RunDate) -> None:
-        """Replace a day while it is being queried, or reloaded by another run.
-
-        The rows go to a folder of their own, and one catalog update then points the day at it. A
-        query sees one whole version of the day, and of overlapping runs the last to finish wins.
-        Earlier versions stay in storage for queries that are still reading them. Only the catalog
-        knows which version is current, so other sessions need to share it through a metastore.
+        """Withdraw days from the table. Days that it lacks are passed over."""
+        self._publish(self._location(), dict.fromkeys(parse_run_dates(run_dates), _WITHDRAWN))
+
+    def retired_folders(self) -> list[str]:
+        """The versions of days that have been replaced or withdrawn.
+
+        They stay for queries that are still reading them, and may be left to an expiry rule.
         """
-        day = parse_run_date(run_date)
-        self._days_in(rows, [day])
-        location = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])["location"]
-        folder = f"{location}/_versions/{day}/{unique_name('load')}"
-        _clustered(rows).select(_STORED).write.option("compression", "snappy").parquet(folder)
-        partition = f"PARTITION (source_date = DATE '{day}')"
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partition} LOCATION :folder", {"folder": folder})
-        self.spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION :folder", {"folder": folder})
+        location, retired = self._location(), []
+        for day in self._published_days(location):
+            *earlier, _ = self._loads(location, day)
+            retired += [_version(location, load, day) for _, load in earlier if load != _WITHDRAWN]
+        return retired
+
+    def _location(self) -> str:
+        self.require()
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])["location"]
+
+    def _published_days(self, location: str) -> list[date]:
+        days = map(date.fromisoformat, files.child_names(self.spark, f"{location}/_published"))
+        return [day for day in days if self._loads(location, day)]
+
+    def _loads(self, location: str, day: date) -> list[tuple[int, str]]:
+        """The day's publications as number and load, the current one last."""
+        marks = (name.split("-", 1) for name in files.child_names(self.spark, f"{location}/_published/{day}"))
+        return sorted((int(number), load) for number, load in marks)
+
+    def _publish(self, location: str, loads: dict[date, str]) -> None:
+        for day, load in loads.items():
+            number, _ = max(self._loads(location, day), default=(0, None))
+            files.make_folder(self.spark, f"{location}/_published/{day}/{number + 1}-{load}")
+        self._follow(location, list(loads))
+
+    def _follow(self, location: str, days: list[date]) -> None:
+        """Point the catalog at the days' current loads, and again if another run has published meanwhile."""
+        shown = {}
+        while (current := {day: self._loads(location, day)[-1][1] for day in days}) != shown:
+            changed, listed = dict(current.items() - shown.items()), set(self.days())
+            folders = {f"at{day:%Y%m%d}": _version(location, load, day) for day, load in changed.items()}
+            added = []
+            for day, load in changed.items():
+                partition, place = f"PARTITION (source_date = DATE '{day}')", f"LOCATION :at{day:%Y%m%d}"
+                if load == _WITHDRAWN:
+                    self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+                elif day in listed:
+                    self.spark.sql(f"ALTER TABLE {self.name} {partition} SET {place}", folders)
+                else:
+                    added.append(f"{partition} {place}")
+            if added:
+                self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(added)}", folders)
+            shown = current
 
     def view_name(self, view: str) -> str:
         """The full name of one of the coverage views, which live beside the table."""

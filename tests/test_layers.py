@@ -4,16 +4,18 @@ import json
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from threading import Event
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from taplake.jobs import daily
+from taplake.jobs import daily, transform, watch
 from taplake.jobs.load import LoadReport, load_day, load_days
 from taplake.jobs.restore import restore_gold, restore_silver
 from taplake.jobs.transform import TransformReport, transform_day
 from taplake.operators import pages
-from taplake.operators.records import enrich
+from taplake.operators.records import enrich, on_days
 from taplake.plans import layers, layers_sql
 from taplake.schema import GOLD, RECORD_FIELDS, SILVER
 from taplake.sources.gold import GoldTable, MissingTableError
@@ -170,13 +172,53 @@ def test_no_job_creates_the_gold_table(spark, lake):
 
 
 def test_reloading_a_day_with_more_fewer_and_no_rows_changes_only_that_day(spark, history):
-    other_day = stored_files(f"{history.root}/gold/source_date={NEXT_DAY}")
+    def files_in_use():
+        retired = tuple(local_path(folder) for folder in history.gold.retired_folders())
+        root = local_path(f"{history.root}/gold")
+        return {name: data for name, data in stored_files(str(root)).items() if (root / name).parent not in retired}
+
+    other_day = {name: data for name, data in files_in_use().items() if f"source_date={NEXT_DAY}" in name}
     for ids in (["a", "b"], ["a", "b"], ["b"], []):
         history.gold.replace_days(gold_rows(spark, DAY, *ids), [DAY])
         assert gold_ids(history) == [*[(DAY, key) for key in ids], (NEXT_DAY, "other")]
-    assert stored_files(f"{history.root}/gold") == {
-        f"source_date={NEXT_DAY}/{name}": data for name, data in other_day.items()
-    }
+    assert other_day and files_in_use() == other_day
+
+
+def test_a_new_session_reads_the_last_write_whatever_came_before(spark, history):
+    def declared(name):
+        return GoldTable(spark, f"{history.database}.{name}").declare(f"{history.root}/gold")
+
+    watcher = declared("watcher")
+    for step, ids in enumerate((["a", "b"], None, ["c"], ["d"], [], None, ["e"])):
+        writer = declared(f"writer{step}") if step % 2 else history.gold
+        writer.delete_days([DAY]) if ids is None else writer.replace_days(gold_rows(spark, DAY, *ids), [DAY])
+        watcher.refresh()
+        for reader in (declared(f"reader{step}"), watcher):
+            assert bag(reader.read(), "id_brewery") == {(key,): 1 for key in [*(ids or []), "other"]}
+
+
+def test_plain_day_folders_are_taken_over_and_can_be_replaced(spark, lake, tmp_path):
+    gold_rows(spark, DAY, "a").union(gold_rows(spark, NEXT_DAY, "b")).write.partitionBy("source_date").parquet(
+        f"{tmp_path}/gold"
+    )
+    first, second = (GoldTable(spark, f"{lake.database}.{name}") for name in ("first", "second"))
+    first.declare(f"{tmp_path}/gold").replace_days(gold_rows(spark, DAY, "new"), [DAY])
+    assert bag(second.declare(f"{tmp_path}/gold").read(), "id_brewery") == {("new",): 1, ("b",): 1}
+
+
+def test_the_transform_reads_silver_once_to_audit_and_once_to_write(spark, lake, monkeypatch):
+    restore_silver(lake, snapshots(spark, [{"id_brewery": str(key)} for key in range(50)]))
+    rows_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: rows_read.add(1) or True, "boolean", useArrow=False).asNondeterministic()
+    monkeypatch.setattr(transform, "enrich", lambda rows: enrich(rows.where(counted())))
+    assert transform_day(spark, DAY, lake.silver.root, lake.gold.name) == TransformReport(DAY, 50, 50, 0)
+    assert rows_read.value == 2 * 50
+
+
+def test_a_load_of_several_days_counts_each_of_them(spark, lake):
+    lake.bronze.write(page_files(spark, [page("a", "a", "b"), page() | {"source_date": NEXT_DAY}]))
+    reports = load_days(spark, [DAY, NEXT_DAY], lake.bronze.root, lake.silver.root)
+    assert reports == [LoadReport(DAY, 3, 2), LoadReport(NEXT_DAY, 0, 0)]
 
 
 @pytest.mark.parametrize("foreign_day", [NEXT_DAY, None])
@@ -185,8 +227,6 @@ def test_rows_of_another_date_are_refused(spark, history, foreign_day):
     mixed = gold_rows(spark, DAY, "a").union(gold_rows(spark, foreign_day, "b"))
     with pytest.raises(ValueError, match="other dates"):
         history.gold.replace_days(mixed, [DAY])
-    with pytest.raises(ValueError, match="other dates"):
-        history.gold.swap_day(mixed, DAY)
     assert stored_files(history.root) == before
 
 
@@ -202,7 +242,7 @@ def test_gold_files_are_clustered_and_day_filters_prune(spark, lake):
         for key in range(60)
     ]
     restore_gold(lake, snapshots(spark, listings).repartition(4))
-    files = sorted(local_path(f"{lake.root}/gold/source_date={DAY}").glob("*.parquet"))
+    files = sorted(local_path(f"{lake.root}/gold").rglob(f"source_date={DAY}/*.parquet"))
     stored = [row for path in files for row in rows(pq.ParquetFile(path).read(), "name_state", "type_brewery")]
     assert len(stored) == 60 and stored == sorted(stored)
     assert "PartitionFilters: [isnotnull(source_date" in physical_plan(lake.gold.row_counts([DAY]))
@@ -267,14 +307,17 @@ def test_a_day_that_fails_the_score_leaves_gold_as_it_was(spark, history):
     assert dict(rows(history.gold.row_counts())) == {DAY: 10, NEXT_DAY: 1}
 
 
-def test_readers_always_see_one_whole_version_of_a_day_that_overlapping_runs_reload(spark, history):
+@pytest.mark.parametrize("through_silver", [True, False])
+def test_readers_always_see_one_whole_version_of_a_day_that_overlapping_runs_reload(spark, history, through_silver):
+    def reload(ids):
+        if through_silver:
+            return daily.refine(history, landed(spark, [{"id": key} for key in ids]), [DAY])
+        return history.gold.replace_days(gold_rows(spark, DAY, *ids), [DAY])
+
     versions = [[f"{run}-{key}" for key in range(size)] for run, size in enumerate((3, 5, 7, 9))]
     seen = set()
     with ThreadPoolExecutor(len(versions)) as pool:
-        runs = [
-            pool.submit(daily.reload_online, history, landed(spark, [{"id": key} for key in ids]), DAY)
-            for ids in versions
-        ]
+        runs = [pool.submit(reload, ids) for ids in versions]
         while not all(run.done() for run in runs):
             seen.add(tuple(gold_ids(history)))
         for run in runs:
@@ -282,6 +325,29 @@ def test_readers_always_see_one_whole_version_of_a_day_that_overlapping_runs_rel
     whole = [(*[(DAY, key) for key in ids], (NEXT_DAY, "other")) for ids in [["old"], *versions]]
     assert seen and seen <= set(whole)
     assert tuple(gold_ids(history)) in whole[1:]
+    again = GoldTable(spark, f"{history.database}.again").declare(f"{history.root}/gold")
+    assert bag(again.read()) == bag(history.gold.read())
+    if through_silver:
+        assert bag(history.silver.read([DAY]), "id_brewery") == bag(on_days(again.read(), [DAY]), "id_brewery")
 
     history.gold.replace_days(gold_rows(spark, DAY, "plain"), [DAY])
     assert gold_ids(history) == [(DAY, "plain"), (NEXT_DAY, "other")]
+
+
+def test_a_writer_that_deletes_and_then_appends_is_caught_by_the_reader(spark, history, monkeypatch):
+    gap_seen, read = Event(), watch.day_digests
+
+    def noting_gaps(gold, days):
+        digests = read(gold, days)
+        if digests[DAY] is None:
+            gap_seen.set()
+        return digests
+
+    def delete_then_append():
+        history.gold.delete_days([DAY])
+        gap_seen.wait(60)
+        history.gold.replace_days(gold_rows(spark, DAY, "new"), [DAY])
+
+    monkeypatch.setattr(watch, "day_digests", noting_gaps)
+    torn = watch.torn_reads(history.gold, [DAY, NEXT_DAY], [delete_then_append])
+    assert torn[DAY] > 0 and torn[NEXT_DAY] == 0
