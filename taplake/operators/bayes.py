@@ -1,8 +1,8 @@
 """Naive Bayes over sparse text features, as joins and counts.
 
-The model is a table with a row per feature and label seen together, so neither the vocabulary nor
-the number of labels has to fit on one machine. Weights are integers: their sums, and with them the
-predictions, do not depend on how the rows are partitioned.
+The model is a table with one sparse vector of weights per feature, so the vocabulary need not fit on
+one machine, and scoring moves a row per feature however many labels there are. Weights are integers:
+their sums, and with them the predictions, do not depend on how the rows are partitioned.
 """
 
 from dataclasses import dataclass
@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taplake.operators.joins import lookup
 from taplake.runtime import materialize
 
 _WEIGHT_UNITS = 1_000_000
@@ -29,7 +30,7 @@ def _one_row_per_feature(rows: DataFrame, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """`weights` holds per feature and label the label's `prior` and the feature's evidence for it."""
+    """`weights` holds per feature a `vector`: a map from label and prior to the feature's evidence for that label."""
 
     weights: DataFrame
 
@@ -51,7 +52,8 @@ class NaiveBayes:
         )
         commonest = priors.orderBy(F.desc("prior"), "label").limit(1)
         fallback = commonest.withColumns({"feature": F.lit(_FALLBACK), "weight": F.lit(0).cast("long")})
-        return cls(learned.drop("count").unionByName(fallback))
+        vector = F.map_from_entries(F.collect_list(F.struct(F.struct("label", "prior"), "weight")))
+        return cls(learned.drop("count").unionByName(fallback).groupBy("feature").agg(vector.alias("vector")))
 
     def posteriors(self, rows: DataFrame, key: str) -> DataFrame:
         """Add `labels` to rows that have `features` and a unique `key`; null if nothing was learned.
@@ -59,15 +61,19 @@ class NaiveBayes:
         It is an array of label and probability, likeliest first. Labels that were never seen with
         any of the row's features cannot be the likeliest, and are not listed.
         """
-        surprise = -F.log("prior") - F.sum("weight") / _WEIGHT_UNITS
-        ranked = (
-            _one_row_per_feature(rows, key)
-            .join(self.weights, "feature")
-            .groupBy(key, "label", "prior")
-            .agg(surprise.alias("surprise"))
-            .groupBy(key)
-            .agg(F.sort_array(F.collect_list(F.struct("surprise", "label", "prior"))).alias("ranked"))
-        )
+
+        def add(total: Column, vector: Column) -> Column:
+            return F.map_zip_with(total, vector, lambda _, one, other: F.zeroifnull(one) + F.zeroifnull(other))
+
+        def with_surprise(entry: Column) -> Column:
+            label, prior = entry["key"]["label"], entry["key"]["prior"]
+            surprise = -F.log(prior) - entry["value"] / _WEIGHT_UNITS
+            return F.struct(surprise.alias("surprise"), label.alias("label"), prior.alias("prior"))
+
+        matched = lookup(_one_row_per_feature(rows, key), self.weights, ["feature"])
+        vectors = matched.groupBy(key).agg(F.collect_list("vector").alias("vectors"))
+        summed = F.aggregate("vectors", F.create_map().cast(self.weights.schema["vector"].dataType.simpleString()), add)
+        ranked = vectors.select(key, F.sort_array(F.transform(F.map_entries(summed), with_surprise)).alias("ranked"))
         least = F.col("ranked")[0]["surprise"]
 
         def odds(entry: Column) -> Column:
