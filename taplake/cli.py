@@ -16,9 +16,11 @@ from taplake.lake import Lake
 from taplake.operators.pages import BrokenFiles
 from taplake.plans import named_queries
 from taplake.runtime import create_session, small_frame
-from taplake.schema import DATE, LONG, columns
+from taplake.schema import DATE, EXTRACT_REQUEST, LONG, columns
+from taplake.sources import files
 from taplake.sources.api import HttpApi
 from taplake.sources.gold import MissingTableError
+from taplake.streaming.service import QueueService
 
 log = logging.getLogger(__name__)
 
@@ -39,10 +41,14 @@ def _parser() -> argparse.ArgumentParser:
 
     job("init", "declare the gold table and its views", dated=False)
     extract = job("extract", "pull feeds from the API into bronze")
-    extract.add_argument("--meta-url", required=True, help="may use {feed_id} and {source_date}")
-    extract.add_argument("--page-url", required=True, help="may also use {page_number} and {per_page}")
+    serve = job("serve", "carry out the request queue, from the API all the way to gold", dated=False)
+    for command in (extract, serve):
+        command.add_argument("--meta-url", required=True, help="may use {feed_id} and {source_date}")
+        command.add_argument("--page-url", required=True, help="may also use {page_number} and {per_page}")
+        command.add_argument("--connections", type=int, default=HttpApi.connections)
+    serve.add_argument("--queue", required=True, help="the folder in which requests arrive as Parquet files")
+    serve.add_argument("--every", help="keep running at this interval, such as '1 minute'; else stop when done")
     extract.add_argument("--feeds", nargs="+", type=int, default=[1])
-    extract.add_argument("--connections", type=int, default=HttpApi.connections)
     extract.add_argument("--page", type=int, help="fetch only this page of the current runs again")
     job("load", "bronze to silver").add_argument("--broken-files", choices=get_args(BrokenFiles), default="keep")
     job("transform", "silver to gold")
@@ -63,8 +69,24 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
 
+def _api(arguments: argparse.Namespace) -> HttpApi:
+    return HttpApi(arguments.meta_url, arguments.page_url, arguments.connections)
+
+
+def _serve(lake: Lake, arguments: argparse.Namespace) -> None:
+    service = QueueService(lake, _api(arguments))
+    reader = lake.spark.readStream.schema(EXTRACT_REQUEST).option("maxFileAge", files.ANY_AGE)
+    if arguments.every:
+        service.start(reader.parquet(arguments.queue), arguments.every)
+        lake.spark.streams.awaitAnyTermination()
+    else:
+        extractor = service.drain(reader.parquet(arguments.queue)).extractor
+        for report in (extractor.rejected(), extractor.failed_requests(), extractor.run_summary()):
+            _show(report)
+
+
 def _extract(lake: Lake, arguments: argparse.Namespace) -> bool:
-    extractor = Extractor(lake, HttpApi(arguments.meta_url, arguments.page_url, arguments.connections))
+    extractor = Extractor(lake, _api(arguments))
     wanted = [(feed, day) for feed in arguments.feeds for day in arguments.dates]
     feed_days = small_frame(lake.spark, wanted, columns(feed_id=LONG, source_date=DATE))
     if arguments.page is None:
@@ -85,6 +107,8 @@ def _run_job(lake: Lake, arguments: argparse.Namespace) -> bool:
             lake.declare().gold.create_views()
         case "extract":
             return _extract(lake, arguments)
+        case "serve":
+            _serve(lake, arguments)
         case "load":
             load_days(spark, arguments.dates, lake.bronze.root, lake.silver.root, broken_files=arguments.broken_files)
         case "transform":

@@ -3,11 +3,12 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taplake.functions.dates import RunDate, parse_run_date, utc_date
+from taplake.functions.dates import RunDate, parse_run_date
 from taplake.functions.json_text import array_length
 from taplake.lake import Lake
 from taplake.operators import ledger, paging
@@ -58,38 +59,36 @@ class Extractor:
         self._fetch(lookup(wanted, runs, paging.FEED_DAY).where(paging.is_planned_page()))
         self._announce(days)
 
-    def serve(self, requests: DataFrame) -> None:
-        """Carry out the 'plan' and 'fetch' messages among routed `requests`, each for the day it was sent."""
-        dated = requests.withColumn("source_date", utc_date("published_at"))
-        self.extract(dated.where(F.col("action") == "plan").select(paging.FEED_DAY).distinct())
-        self.extract_pages(dated.where(F.col("action") == "fetch"))
-
     def outstanding_pages(self, days: list[date]) -> DataFrame:
         """The pages of these days' current runs that have failed or never reported."""
         return self._planned_pages(days).where(~F.col("status").eqNullSafe(COMPLETED))
 
-    def extract_until_settled(self, feed_days: DataFrame, passes: int = 3) -> list[date]:
-        """`extract` from a directory that fails and changes while it is read.
+    def extract_until_settled(self, feed_days: DataFrame, patience: int = 2) -> DataFrame:
+        """`extract` from a directory that fails and changes while it is read. Returns the feed-days left unsettled.
 
-        Each further pass reads the totals again. A feed whose total has moved gets a new run, since
-        its records have shifted between pages; the others fetch only what they still lack. Runs are
-        announced at the end, and what is unfinished by then stays visible in the ledger.
+        Each pass reads the totals again. A feed whose total has moved gets a new run, since its
+        records have shifted between pages; the others fetch only what they still lack. The passes go
+        on until nothing is lacking, or more than `patience` in a row have made no headway. Each
+        unsettled feed-day comes with its `pages_lacking`, which is null if it never gave a total.
         """
         feed_days = materialize(feed_days.select(paging.FEED_DAY).distinct())
-        days = days_of(feed_days)
-        known = self._totals(feed_days)
-        self._fetch(paging.with_page_numbers(self._start(known)))
-        for _ in range(passes - 1):
-            totals = self._totals(feed_days)
-            self._start(totals.join(known, [*paging.FEED_DAY, "total"], "left_anti"))
-            known = latest_per_key(known.unionByName(totals), paging.FEED_DAY, paging.REPLY_ORDER)
+        days, known = days_of(feed_days), self._totals(feed_days)
+        self._start(known)
+        fewest, idle = inf, 0
+        while True:
             lacking = materialize(lookup(self.outstanding_pages(days), feed_days, paging.FEED_DAY, "left_semi"))
-            if not lacking.isEmpty():
-                self._fetch(lacking)
-            elif feed_days.join(known, paging.FEED_DAY, "left_anti").isEmpty():
+            silent = feed_days.join(known, paging.FEED_DAY, "left_anti")
+            left = lacking.count() + silent.count()
+            fewest, idle = (left, 0) if left < fewest else (fewest, idle + 1)
+            if not left or idle > patience:
                 break
+            self._fetch(lacking)
+            totals = self._totals(feed_days)
+            self._start(totals.join(known, [*paging.FEED_DAY, "total"], "left_anti"))
+            known = materialize(latest_per_key(known.unionByName(totals), paging.FEED_DAY, paging.REPLY_ORDER))
         self._announce(days)
-        return days
+        counts = lacking.groupBy(*paging.FEED_DAY).agg(F.count("*").alias("pages_lacking"))
+        return counts.unionByName(silent, allowMissingColumns=True)
 
     def page_report(self, days: list[date]) -> DataFrame:
         """Each planned page of these days: its status, the reply in its file, and whether its run is ready."""
@@ -116,7 +115,7 @@ class Extractor:
         return _by_source_date(ledger.planned_pages(self._current_runs(days), self.lake.ledger.reports.read(days)))
 
     def _totals(self, feed_days: DataFrame) -> DataFrame:
-        return materialize(paging.latest_totals(self.api.totals(feed_days)))
+        return materialize(paging.latest_totals(self.api.totals(feed_days.select(paging.FEED_DAY))))
 
     def _start(self, totals: DataFrame) -> DataFrame:
         """Note a run for each total, which wipes what its feed-day had before, and return the runs."""

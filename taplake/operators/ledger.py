@@ -144,7 +144,7 @@ def pages_to_retry(starts: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def completion(run_reports: DataFrame) -> DataFrame:
-    """Per run that ever completed a page: `pages_completed` in the end, and `fired_at`.
+    """Per run that ever completed a page: `pages_completed` in the end, `fired_at`, and the report it was `fired_by`.
 
     A run fires at the first report after which all its pages are complete together. The number of
     complete pages moves by one with each change of status, so that is where it first peaks at the total.
@@ -156,9 +156,11 @@ def completion(run_reports: DataFrame) -> DataFrame:
         .withColumn("step", F.col("done") - F.coalesce("previous", F.lit(0)))
         .where(F.col("step") != 0)
     )
+    fired = F.col("peak") == F.col("total_pages")
     return first_peak(steps, run, REPORT_ORDER, "step").select(
         *run,
-        F.when(F.col("peak") == F.col("total_pages"), F.col("peak_at")).alias("fired_at"),
+        F.when(fired, F.col("peak_at")).alias("fired_at"),
+        F.when(fired, F.col("peak_by")).alias("fired_by"),
         F.col("final").alias("pages_completed"),
     )
 

@@ -16,15 +16,26 @@ HTTP_OK = 200
 _PAGES_PER_BLOCK = 10_000
 
 
+def with_total(meta_replies: DataFrame) -> DataFrame:
+    """Add each reply's record `total` and the `total_pages` it takes; both are null if the reply is not usable.
+
+    A total with more pages than a page number can count stops the job, as no plan can be made for it.
+    """
+
+    def plan(total: Column) -> Column:
+        complaint = F.format_string("feed %s announces too many records to page through: %s", "feed_id", total)
+        pages = F.coalesce(F.ceil(total / PAGE_SIZE).try_cast("int"), F.raise_error(complaint))
+        usable = (F.col("http_status") == HTTP_OK) & (total >= 0)
+        return F.when(usable, F.struct(total.alias("total"), pages.alias("total_pages")))
+
+    total = parse_json(F.col("reply_body"), columns(total=LONG))["total"]
+    return meta_replies.select("*", F.inline(F.transform(F.array(total), plan)))
+
+
 def announced_totals(meta_replies: DataFrame) -> DataFrame:
     """The metadata replies that give a usable record `total`, with the `total_pages` it takes."""
-    total = parse_json(F.col("reply_body"), columns(total=LONG))["total"]
-    return (
-        meta_replies.where(F.col("http_status") == HTTP_OK)
-        .select("reply_id", *FEED_DAY, "replied_at", total.alias("total"))
-        .withColumn("total_pages", F.ceil(F.col("total") / PAGE_SIZE).try_cast("int"))
-        .where((F.col("total") >= 0) & F.col("total_pages").isNotNull())
-    )
+    usable = with_total(meta_replies).where(F.col("total").isNotNull())
+    return usable.select("reply_id", *FEED_DAY, "replied_at", "total", "total_pages")
 
 
 def latest_totals(meta_replies: DataFrame) -> DataFrame:

@@ -26,15 +26,11 @@ def with_lineage(records: DataFrame, processed_at: datetime | None = None) -> Da
 
     The time is fixed before the job starts, so retried tasks stamp the same one.
     """
-    return stamp(records, F.lit(processed_at or datetime.now(timezone.utc)))
-
-
-def stamp(records: DataFrame, processed_at: Column) -> DataFrame:
-    """`with_lineage` for a time that is given as a column."""
+    stamp = F.lit(processed_at or datetime.now(timezone.utc))
     return records.withColumns(
         {
-            "processing_date": utc_date(processed_at),
-            "processing_timestamp": processed_at,
+            "processing_date": utc_date(stamp),
+            "processing_timestamp": stamp,
             "source_date": F.col("source_date").cast("string"),
         }
     )

@@ -15,6 +15,7 @@ from taplake.functions.dates import time_slice
 
 SLICE_SECONDS = 10
 
+_LAST_TURN = 2**63 - 1
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
 
@@ -26,12 +27,14 @@ def as_of_join(
     left_time: str,
     right_order: tuple[str, str],
     forward: bool = False,
+    left_tie_break: str | None = None,
 ) -> DataFrame:
     """Add to each left row, as the struct `match`, the right row of its key that is nearest in time.
 
     `right_order` names the right side's time and an integer tie-break. The match is the last right
     row at or before `left_time`, or with `forward` the first at or after it; null if there is none.
-    Both sides are sorted together, so no pairs are formed.
+    With `left_tie_break`, right rows of the same instant count only up to that value, or with
+    `forward` from it on. Both sides are sorted together, so no pairs are formed.
     """
 
     def directed(value: Column) -> Column:
@@ -49,8 +52,9 @@ def as_of_join(
         directed(F.col(tie_break)).alias("tie_break"),
         F.struct(*[name for name in right.columns if name not in keys]).alias("row"),
     )
-    probes = left.select("*", *place(left_time), F.lit(True).alias("_probe"))
-    marks = right.select(*keys, *place(right_time), mark.alias("_mark"))
+    turn = directed(F.col(left_tie_break)) if left_tie_break else F.lit(_LAST_TURN)
+    probes = left.select("*", *place(left_time), turn.alias("_turn"), F.lit(True).alias("_probe"))
+    marks = right.select(*keys, *place(right_time), directed(F.col(tie_break)).alias("_turn"), mark.alias("_mark"))
     events = probes.unionByName(marks, allowMissingColumns=True)
 
     # What earlier slices leave in force opens each slice: having no time, it sorts first.
@@ -62,7 +66,7 @@ def as_of_join(
         .where(F.col("_probed") & F.col("_mark").isNotNull())
         .select(*keys, "_slice", "_mark")
     )
-    this_slice = Window.partitionBy(*keys, "_slice").orderBy("_at", "_probe").rowsBetween(*_SO_FAR)
+    this_slice = Window.partitionBy(*keys, "_slice").orderBy("_at", "_turn", "_probe").rowsBetween(*_SO_FAR)
     return (
         events.unionByName(openings, allowMissingColumns=True)
         .withColumn("_mark", F.max("_mark").over(this_slice))
@@ -89,22 +93,28 @@ def with_previous(events: DataFrame, keys: Sequence[str], order: tuple[str, str]
 def first_peak(events: DataFrame, keys: Sequence[str], order: tuple[str, str], step: str) -> DataFrame:
     """Follow the running sum of `step` through each key's events.
 
-    Returns per key the greatest value it reaches (`peak`), when it first does (`peak_at`) and where
-    it ends (`final`).
+    Returns per key the greatest value it reaches (`peak`), the time and tie-break of the event at
+    which it first does (`peak_at`, `peak_by`), and where it ends (`final`).
     """
-    time = order[0]
+    time, tie_break = order
     sliced = events.withColumn("_slice", time_slice(time, SLICE_SECONDS))
     this_slice = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(*_SO_FAR)
     slices = (
         sliced.withColumn("_depth", -F.sum(step).over(this_slice))
         .groupBy(*keys, "_slice")
-        .agg(F.sum(step).alias("_net"), F.min(F.struct("_depth", time)).alias("_top"))
+        .agg(F.sum(step).alias("_net"), F.min(F.struct("_depth", *order)).alias("_top"))
     )
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*_BEFORE)
     opening = F.coalesce(F.sum("_net").over(earlier_slices), F.lit(0))
     return (
         slices.withColumn("_depth", F.col("_top._depth") - opening)
         .groupBy(*keys)
-        .agg(F.min(F.struct("_depth", F.col("_top")[time].alias("at"))).alias("_top"), F.sum("_net").alias("final"))
-        .select(*keys, (-F.col("_top._depth")).alias("peak"), F.col("_top.at").alias("peak_at"), "final")
+        .agg(F.min(F.struct("_depth", F.col("_top").alias("event"))).alias("_top"), F.sum("_net").alias("final"))
+        .select(
+            *keys,
+            (-F.col("_top._depth")).alias("peak"),
+            F.col("_top.event")[time].alias("peak_at"),
+            F.col("_top.event")[tie_break].alias("peak_by"),
+            "final",
+        )
     )

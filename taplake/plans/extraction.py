@@ -9,9 +9,10 @@ from taplake.jobs.daily import ready_runs, run_ready_days
 from taplake.jobs.extract import Extractor, extract_subset
 from taplake.lake import Lake
 from taplake.operators import ledger, paging
+from taplake.operators.calendar import days_of
 from taplake.runtime import new_workspace, small_frame
-from taplake.schema import DATE, LONG, columns
-from taplake.sources.api import RecordedApi
+from taplake.schema import DATE, LONG, PAGE_KEY, columns
+from taplake.sources.api import RecordedApi, RetriedApi
 from taplake.sources.datasets import read_table
 
 
@@ -31,12 +32,17 @@ def page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paged_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The API as a table: each page with its payload, or with the way it failed.
+    """The API as a table: each page that it has ever answered for, with its payload or with the way it failed."""
+    api = _recorded_api(spark, data_dir)
+    return paging.last_answers(api.pages(api.page_replies.select(PAGE_KEY).distinct()))
+
 
-    Every recorded page is asked for, so the replies need no selecting. For a live endpoint they come
-    from `HttpApi.pages`.
-    """
-    return paging.last_answers(read_table(spark, data_dir, "page_replies"))
+def live_api_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pull every feed-day through refusals and changing totals until it settles; one row per page of its last run."""
+    recorded = _recorded_api(spark, data_dir)
+    extractor = Extractor(Lake.scratch(spark, "live"), RetriedApi(recorded.meta_replies, recorded.page_replies))
+    extractor.extract_until_settled(recorded.meta_replies)
+    return extractor.page_report(days_of(recorded.meta_replies)).drop("stored_reply_id")
 
 
 def extract_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,15 @@ from taplake.plans.bronze import landed_bronze
 from taplake.plans.ledger import ledger_tables
 from taplake.runtime import new_workspace
 from taplake.schema import RECORD_FIELDS
+from taplake.sources.api import ArchivedApi
 from taplake.sources.datasets import read_table, stream_table
 from taplake.sources.landing import LandedTable
-from taplake.streaming.entries import replay, to_entries
+from taplake.streaming.entries import periods, replay, to_entries
 from taplake.streaming.listings import LiveCoverage, SilverLoader, TypeChanges
 from taplake.streaming.monitors import FailureBursts, ReportRates, RequestMatcher, requests_and_reports
 from taplake.streaming.queues import LoadLauncher, RequestDispatcher
 from taplake.streaming.runs import CompletionGate, GatedLoader, LedgerDocuments, StallAlerts
+from taplake.streaming.service import QueueService
 
 
 def _landing(spark: SparkSession, data_dir: str) -> LandedTable:
@@ -36,6 +38,17 @@ def triggered_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return launcher.drain(stream_table(spark, data_dir, "load_triggers")).outcomes()
 
 
+def queue_to_gold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run unattended from the request queue to gold, and tell per feed and day which runs fired and what was loaded."""
+    lake = Lake.scratch(spark, "service")
+    service = QueueService(lake, ArchivedApi(read_table(spark, data_dir, "api_answers")))
+    for period in periods(read_table(spark, data_dir, "extract_requests"), "published_at", 2):
+        period.write.parquet(f"{lake.root}/extract_requests.parquet", mode="append")
+        service.drain(stream_table(spark, lake.root, "extract_requests"))
+    runs, days = service.extractor.run_summary(), lake.gold.row_counts().withColumnRenamed("gold_rows", "day_gold_rows")
+    return runs.join(days, "source_date", "left").select(*runs.columns, "day_gold_rows").fillna(0, ["day_gold_rows"])
+
+
 def completion_gate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One day-ready message for each run whose pages all became complete."""
     gate = CompletionGate(spark, new_workspace(spark, "gate"))

@@ -1,6 +1,6 @@
 """What the streaming jobs have stored once their input is in, in DuckDB SQL."""
 
-from taplake.plans.common_sql import LOCATED, NEWEST_LANDED, count_where, decoded, percent
+from taplake.plans.common_sql import LOCATED, NEWEST_LANDED, count_where, decoded, json_or_null, percent, records_in
 from taplake.plans.ledger_sql import LEDGER
 
 _REQUESTS = f"""(
@@ -29,6 +29,53 @@ TRIGGERED_LOAD_STREAM = f"""
         USING (source_date)
 """
 
+QUEUE_TO_GOLD_STREAM = f"""
+    WITH requests AS (
+        SELECT *, published_at::DATE AS source_date, row_number() OVER (ORDER BY published_at, message_id) AS turn
+        FROM {_REQUESTS}
+    ), answers AS (
+        SELECT *, {json_or_null("reply_body")} AS body FROM api_answers
+        QUALIFY answer_id = max(answer_id) OVER (PARTITION BY feed_id, page_number, valid_from)
+    ), runs AS (
+        SELECT turn AS run, r.feed_id, source_date, published_at, ((body ->> 'total')::BIGINT + 199) // 200 AS pages
+        FROM (FROM requests WHERE action = 'plan') r
+        ASOF JOIN (FROM answers WHERE page_number = 0) a ON r.feed_id = a.feed_id AND published_at >= valid_from
+        WHERE http_status = 200 AND json_type(body, '$.total') = 'UBIGINT'
+    ), asked AS (
+        SELECT run, feed_id, source_date, pages, run AS turn, published_at, unnest(range(1, pages + 1)) AS page_number
+        FROM runs
+        UNION ALL
+        SELECT run, r.feed_id, r.source_date, pages, turn, r.published_at, page_number
+        FROM (FROM requests WHERE action = 'fetch') r
+        ASOF JOIN runs ON r.feed_id = runs.feed_id AND r.source_date = runs.source_date AND turn >= run
+        WHERE page_number <= pages
+    ), fetches AS (
+        SELECT asked.*, reply_body, coalesce(http_status = 200 AND body IS NOT NULL, false) AS completed
+        FROM asked ASOF LEFT JOIN answers a
+            ON asked.feed_id = a.feed_id AND asked.page_number = a.page_number AND published_at >= valid_from
+    ), states AS (
+        SELECT moment.turn AS moment, moment.published_at AS moment_at, f.*
+        FROM (SELECT DISTINCT run, turn, published_at FROM fetches) moment
+        JOIN fetches f ON f.run = moment.run AND f.turn <= moment.turn
+        QUALIFY f.turn = max(f.turn) OVER (PARTITION BY moment.turn, page_number)
+    ), fired AS (
+        SELECT run, feed_id, source_date, moment, moment_at FROM states
+        GROUP BY run, feed_id, source_date, moment, moment_at HAVING bool_and(completed)
+        QUALIFY moment = min(moment) OVER (PARTITION BY run)
+    ), firings AS (
+        SELECT feed_id, source_date, count(*) AS fired_runs, max(moment) AS moment, max(moment_at) AS last_fired_at
+        FROM fired GROUP BY ALL
+    ), records AS (
+        FROM {records_in("(FROM states WHERE moment IN (SELECT moment FROM firings))", "reply_body")}
+    )
+    SELECT feed_id, source_date, runs, coalesce(fired_runs, 0) AS fired_runs, last_fired_at,
+           CASE WHEN fired_runs > 0 THEN coalesce(records, 0) END AS records_loaded, coalesce(ids, 0) AS day_gold_rows
+    FROM (SELECT feed_id, source_date, count(*) AS runs FROM runs GROUP BY ALL)
+    LEFT JOIN firings USING (feed_id, source_date)
+    LEFT JOIN (SELECT feed_id, source_date, count(*) AS records FROM records GROUP BY ALL) USING (feed_id, source_date)
+    LEFT JOIN (SELECT source_date, count(DISTINCT [id]) AS ids FROM records GROUP BY ALL) USING (source_date)
+"""
+
 COMPLETION_GATE_STREAM = f"WITH {LEDGER} SELECT * FROM fired"
 
 GATED_LOAD_STREAM = f"""

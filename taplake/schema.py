@@ -68,6 +68,9 @@ LANDED_FILE = columns(PAGE, landed_at=TIMESTAMP, file_text=TEXT)
 _ANSWER = columns(replied_at=TIMESTAMP, http_status=INT, reply_body=TEXT)
 META_REPLY = columns(columns(reply_id=LONG, feed_id=LONG, source_date=DATE), _ANSWER)
 PAGE_REPLY = columns(columns(reply_id=LONG), PAGE, _ANSWER)
+API_ANSWER = columns(
+    answer_id=LONG, feed_id=LONG, page_number=INT, valid_from=TIMESTAMP, http_status=INT, reply_body=TEXT
+)
 
 RUN_START = columns(job_id=LONG, feed_id=LONG, job_date=DATE, total_pages=INT, created_at=TIMESTAMP)
 PAGE_REPORT = columns(event_id=LONG, feed_id=LONG, job_date=DATE, page_number=INT, status=TEXT, event_time=TIMESTAMP)

@@ -1,7 +1,7 @@
 """A paged API as two tables of replies: one for a feed's record total, one for its pages.
 
-`HttpApi` asks a live endpoint from the executors. `RecordedApi` answers from stored replies, to
-replay or audit an extraction. The jobs work the same with either.
+`HttpApi` asks a live endpoint from the executors. The others answer from stored replies, by joins, to
+replay or audit an extraction. The jobs work the same with any of them.
 """
 
 import time
@@ -11,26 +11,32 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from http.client import HTTPException
+from itertools import count
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taplake.operators.dedup import latest_per_key
 from taplake.operators.joins import lookup
-from taplake.operators.paging import FEED_DAY
+from taplake.operators.paging import FEED_DAY, REPLY_ORDER
+from taplake.operators.timeline import as_of_join
 from taplake.runtime import materialize
 from taplake.schema import INT, PAGE_KEY, PAGE_SIZE, TEXT, TIMESTAMP, columns
 
 # Replies that are worth asking again: a request timeout, a refusal for load, and server faults.
 RETRY_STATUSES = (408, 429, 500, 502, 503, 504)
 
+# The page number under which an archive holds the metadata endpoint.
+META_PAGE = 0
+
 Transport = Callable[[str, float], tuple[int, str]]
 
 
 class Api(Protocol):
     def totals(self, feed_days: DataFrame) -> DataFrame:
-        """Metadata replies for the distinct rows of feed_id and source_date."""
+        """Metadata replies to requests that name a feed_id and source_date."""
 
     def pages(self, requests: DataFrame) -> DataFrame:
         """Replies to one request per feed_id, source_date and page_number, with the request's other columns."""
@@ -51,6 +57,49 @@ class RecordedApi:
         return lookup(self.page_replies, requests.hint("merge"), PAGE_KEY)
 
 
+class RetriedApi:
+    """Answers the n-th round of requests with each endpoint's n-th recorded reply, or its last.
+
+    An extraction that keeps trying thus meets the recorded refusals and changes in their order.
+    """
+
+    def __init__(self, meta_replies: DataFrame, page_replies: DataFrame) -> None:
+        self._meta_replies, self._page_replies = meta_replies, page_replies
+        self._meta_rounds, self._page_rounds = count(1), count(1)
+
+    def totals(self, feed_days: DataFrame) -> DataFrame:
+        return self._answer(feed_days, self._meta_replies, FEED_DAY, next(self._meta_rounds))
+
+    def pages(self, requests: DataFrame) -> DataFrame:
+        return self._answer(requests, self._page_replies, PAGE_KEY, next(self._page_rounds))
+
+    @staticmethod
+    def _answer(requests: DataFrame, recorded: DataFrame, endpoint: list[str], turn: int) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*endpoint).orderBy(*REPLY_ORDER))
+        due = latest_per_key(recorded.withColumn("place", place).where(F.col("place") <= turn), endpoint, ["place"])
+        replies = lookup(requests, due.select(*endpoint, "http_status", "reply_body"), endpoint, "left")
+        stamps = {"replied_at": F.lit(datetime.now(timezone.utc)), "reply_id": F.xxhash64(*endpoint, F.lit(turn))}
+        return replies.withColumns(stamps)
+
+
+@dataclass(frozen=True)
+class ArchivedApi:
+    """Answers a request as the API would have when it was `published_at`, from a table of answers over time."""
+
+    answers: DataFrame
+
+    def totals(self, feed_days: DataFrame) -> DataFrame:
+        return self.pages(feed_days.withColumn("page_number", F.lit(META_PAGE))).drop("page_number")
+
+    def pages(self, requests: DataFrame) -> DataFrame:
+        endpoint, order = ["feed_id", "page_number"], ("valid_from", "answer_id")
+        # The answer is found by its keys alone, so that its body is shuffled only once.
+        found = as_of_join(requests, self.answers.select(*endpoint, *order), endpoint, "published_at", order)
+        asked = found.select(*requests.columns, "match.answer_id")
+        replies = lookup(asked, self.answers.select("answer_id", "http_status", "reply_body"), ["answer_id"], "left")
+        return replies.withColumnRenamed("answer_id", "reply_id").withColumn("replied_at", F.col("published_at"))
+
+
 def http_get(url: str, timeout: float) -> tuple[int, str]:
     """The status and the body of a GET request."""
     try:
@@ -78,7 +127,7 @@ class HttpApi:
     transport: Transport = http_get
 
     def totals(self, feed_days: DataFrame) -> DataFrame:
-        return self._ask(feed_days.select(FEED_DAY), self.meta_url)
+        return self._ask(feed_days, self.meta_url)
 
     def pages(self, requests: DataFrame) -> DataFrame:
         return self._ask(requests, self.page_url)

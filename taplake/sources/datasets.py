@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from taplake.schema import (
+    API_ANSWER,
     EXTRACT_REQUEST,
     LANDED_FILE,
     LANDED_RECORD,
@@ -25,6 +26,7 @@ TABLES = {
     "page_events": PAGE_REPORT,
     "extract_requests": EXTRACT_REQUEST,
     "load_triggers": LOAD_TRIGGER,
+    "api_answers": API_ANSWER,
 }
 
 BYTES_PER_BATCH = 64 << 30

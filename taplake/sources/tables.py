@@ -108,8 +108,9 @@ class BatchTable(_Table):
     """A stream's output, one folder per micro-batch. A replayed batch overwrites only its own rows.
 
     With `keys`, writing is an upsert: a row replaces those of earlier batches that have its key. Every
-    `compact_every` batches the whole table is also stored as one, so a read never opens more folders
-    than that. Older batch folders are then no longer read, and may be left to expire.
+    `compact_every` batches such a table is also stored as one, so a read never opens more folders
+    than that. Older batch folders are then no longer read, and may be left to expire. A table
+    without keys has nothing to merge, and is never rewritten.
     """
 
     keys: Sequence[str] = ()
@@ -123,7 +124,7 @@ class BatchTable(_Table):
     def write(self, rows: DataFrame, batch_id: int) -> None:
         self._save(rows.select(self.schema.names).write, f"{self.root}/batch={batch_id}")
         version, rest = divmod(batch_id + 1, self.compact_every)
-        if not rest:
+        if self.keys and not rest:
             self._compacted.write(self._merged(version - 1, before=batch_id + 1), version)
 
     def batch(self, batch_id: int) -> DataFrame:
@@ -173,3 +174,7 @@ class DayLog(_Table):
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         return self.with_batches(days).drop("batch")
+
+    def earlier(self, days: Iterable[date] | None, batch_id: int) -> DataFrame:
+        """What the batches before `batch_id` added to these days, or to all, with their `batch`."""
+        return self.with_batches(days).where(F.col("batch") < batch_id)

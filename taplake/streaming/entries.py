@@ -1,11 +1,13 @@
 """Run starts and page reports as one stream of ledger entries."""
 
-from datetime import datetime, timezone
+from collections.abc import Iterator
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taplake.functions.dates import plus_seconds
 from taplake.runtime import small_frame
 from taplake.schema import DATE, INT, LONG, PAGE_REPORT, RUN_START, TEXT, TIMESTAMP, columns
 from taplake.streaming.job import StreamJob
@@ -51,23 +53,24 @@ def stream_entries(spark: SparkSession, inbox: str) -> DataFrame:
     return spark.readStream.schema(ENTRY).parquet(inbox)
 
 
+def periods(rows: DataFrame, time: str, parts: int) -> Iterator[DataFrame]:
+    """Cut `rows` into consecutive periods of similar size; none if there are no rows."""
+    micros = F.unix_micros(time)
+    (quantiles,) = rows.agg(F.percentile_approx(micros, [part / parts for part in range(parts)], 100)).first()
+    for since, until in pairwise([None, *sorted(set(quantiles[1:])), None] if quantiles else []):
+        period = rows if since is None else rows.where(micros >= since)
+        yield period if until is None else period.where(micros < until)
+
+
 def replay(entries: DataFrame, job: StreamJob, deliveries: int = 2, then_wait_seconds: int = 0) -> None:
-    """Feed a stored ledger to a job that needs it in time order, as consecutive periods of similar size.
+    """Feed a stored ledger to a job in time order, starting it anew from its checkpoint for each delivery.
 
-    The job is started anew from its checkpoint for each period. After the last entry, the clock moves
-    on by `then_wait_seconds`.
+    After the last entry, the clock moves on by `then_wait_seconds`.
     """
-    micros = F.unix_micros("at")
-    shares = [part / deliveries for part in range(deliveries)]
-    quantiles, last = entries.agg(F.percentile_approx(micros, shares, 100), F.max(micros)).first()
-    if last is None:
-        return
     if then_wait_seconds:
-        end = datetime.fromtimestamp(last // 1_000_000 + 1 + then_wait_seconds, timezone.utc)
-        entries = entries.unionByName(tick(job.spark, end), allowMissingColumns=True)
+        end = entries.agg(plus_seconds(F.max("at"), then_wait_seconds + 1).alias("at")).dropna()
+        entries = entries.unionByName(end.withColumn("kind", F.lit(TICK)), allowMissingColumns=True)
     inbox = f"{job.root}/inbox"
-    for since, until in pairwise([None, *sorted(set(quantiles[1:])), None]):
-        period = entries if since is None else entries.where(micros >= since)
-        period = period if until is None else period.where(micros < until)
+    for period in periods(entries, "at", deliveries):
         period.select(ENTRY.names).write.parquet(inbox, mode="append")
         job.drain(stream_entries(job.spark, inbox))

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from taplake.runtime import runs_locally
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_WATERMARK = "spark.watermarkDelayMs"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @contextmanager
@@ -24,7 +25,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     if runs_locally(spark):
         defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     else:
-        defaults = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+        defaults = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)
@@ -36,8 +37,9 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 
 
 def once_each(stream: DataFrame, id_column: str, time_column: str) -> DataFrame:
-    """Drop the repeated deliveries of a row, which share its integer id and its time.
+    """Keep one delivery of each integer id, whatever time the others bear.
 
+    With a watermark on `time_column`, an id is forgotten once that has passed it.
     A stream's `dropDuplicates` sends all copies of a row to one task, so each task first thins out its own.
     """
 
@@ -45,7 +47,10 @@ def once_each(stream: DataFrame, id_column: str, time_column: str) -> DataFrame:
         for batch in batches:
             yield batch.take(np.unique(batch[id_column], return_index=True)[1])
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column, time_column])
+    thinned = stream.mapInArrow(thin_out, stream.schema)
+    if _WATERMARK in stream.schema[time_column].metadata:
+        return thinned.dropDuplicatesWithinWatermark([id_column])
+    return thinned.dropDuplicates([id_column])
 
 
 class StreamJob:
@@ -54,8 +59,8 @@ class StreamJob:
     Subclasses shape the stream in `_transform` and store each micro-batch in `_process`. A batch that
     was cut short is handed over again with the same number, so `_process` must be safe to repeat.
 
-    Rows count however late they come. The jobs that remember message or report ids keep them with
-    their time, so passing a stream `withWatermark` trades that promise for state that stops growing.
+    Rows count however late they come. For the jobs that remember message or report ids, passing
+    a stream `withWatermark` trades that promise for state that stops growing.
     """
 
     output_mode = "append"

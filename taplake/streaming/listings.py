@@ -1,19 +1,16 @@
 """Streams of listings: into silver, into running totals, and into a record of type changes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import ArrayType
 
-from taplake.functions.json_text import file_records, once
 from taplake.operators.calendar import days_of
 from taplake.operators.coverage import PRESENCE_COUNTS, summed_presence_counts
-from taplake.operators.dedup import latest_per_key
+from taplake.operators.dedup import latest_per_key, one_per_id
 from taplake.operators.joins import lookup
-from taplake.operators.records import having_value, stamp, standardize, with_presence_flags
+from taplake.operators.pages import to_records
+from taplake.operators.records import having_value, standardize, with_lineage, with_presence_flags
 from taplake.runtime import materialize
 from taplake.schema import BOOLEAN, DATE, INT, LANDING_ORDER, LONG, SILVER, TEXT, TIMESTAMP, columns
-from taplake.sources.silver import silver_table
 from taplake.sources.tables import BatchTable, DayLog, VersionedTable
 from taplake.streaming.job import StreamJob
 
@@ -21,33 +18,24 @@ from taplake.streaming.job import StreamJob
 class SilverLoader(StreamJob):
     """Loads page files into silver as they land, keeping the first record of each day and id.
 
-    The folder gets the layout of the batch load's, but belongs to this job alone: Spark's file sink
-    keeps a log there that makes each batch appear exactly once.
+    The folder belongs to this job alone. It has the batch load's layout, with a subfolder per batch
+    in each day. Silver itself tells which ids are known, so there is no state that could grow.
     """
 
+    _KEY = ["source_date", "id_brewery"]
+
     def __init__(self, spark: SparkSession, root: str, silver_dir: str) -> None:
         super().__init__(spark, root)
-        self._silver = silver_table(spark, silver_dir)
+        self._silver = DayLog(spark, silver_dir, columns(SILVER, date=DATE), "date")
 
     def silver(self) -> DataFrame:
-        if not self._silver.days():
-            return self._silver.read()
-        return self.spark.read.schema(SILVER).parquet(self._silver.root).select(SILVER.names)
-
-    def _transform(self, stream: DataFrame) -> DataFrame:
-        # Repeats within a page go before the shuffle, so a flood of one id, or of none, is thinned out first.
-        def first_of_each_id(records: Column) -> Column:
-            ids = F.transform(records, lambda record: F.concat_ws("=", F.lit("id"), record["id"]))
-            return once(ids, lambda ids: F.filter(records, lambda _, at: F.array_position(ids, ids[at]) == at + 1))
-
-        records = once(file_records(F.col("file_text")), first_of_each_id)
-        distinct = stream.select("source_date", F.inline(records)).dropDuplicates(["source_date", "id"])
-        return stamp(standardize(distinct), F.current_timestamp()).select(
-            *SILVER.names, F.col("source_date").alias("date")
-        )
+        return self._silver.read().drop("date")
 
-    def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.format("parquet").partitionBy("date").options(path=self._silver.root, compression="snappy")
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        landed = with_lineage(standardize(one_per_id(to_records(batch))))
+        records = materialize(landed.withColumn("date", F.col("source_date").cast("date")))
+        known = self._silver.earlier(days_of(records, "date"), batch_id).select(self._KEY)
+        self._silver.write(lookup(records, known, self._KEY, "left_anti"), batch_id)
 
 
 class LiveCoverage(StreamJob):
@@ -84,7 +72,7 @@ class LiveCoverage(StreamJob):
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch.select(self._KEY).distinct())
-        earlier = self._counted.with_batches(days_of(arrived)).where(F.col("batch") < batch_id)
+        earlier = self._counted.earlier(days_of(arrived), batch_id)
         contenders = lookup(earlier, arrived, self._KEY, "left_semi").unionByName(batch, allowMissingColumns=True)
 
         # New rows have no `batch` yet, so a stored record wins against its own repeat.
@@ -109,43 +97,44 @@ class LiveCoverage(StreamJob):
 class TypeChanges(StreamJob):
     """Changes of type, as snapshots arrive in any order.
 
-    The state holds each brewery's type per day, which the calendar bounds. A day that comes late can
-    add, move or withdraw a change, so a brewery's changes are always stored together, as one row.
+    A snapshot that comes in time is compared with each brewery's latest sighting, and reads no
+    history. Only for rows that come late are the sightings of other days looked up, since such a row
+    can add, move or withdraw the change of the day after it.
     """
 
-    output_mode = "update"
-    CHANGES = columns(
-        id_brewery=TEXT, changes=ArrayType(columns(source_date=DATE, previous_date=DATE, old_type=TEXT, new_type=TEXT))
-    )
+    _KEY = ["id_brewery", "source_date"]
+    SIGHTING = columns(id_brewery=TEXT, source_date=DATE, type_brewery=TEXT)
+    CHANGE = columns(id_brewery=TEXT, source_date=DATE, previous_date=DATE, old_type=TEXT, new_type=TEXT)
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._changes = BatchTable(spark, f"{root}/changes", self.CHANGES, keys=["id_brewery"])
+        self._sightings = DayLog(spark, f"{root}/sightings", self.SIGHTING, "source_date")
+        self._latest = VersionedTable(spark, f"{root}/latest", self.SIGHTING)
+        self._changes = BatchTable(spark, f"{root}/changes", self.CHANGE, keys=self._KEY)
 
     def changes(self) -> DataFrame:
-        return self._changes.read().select("id_brewery", F.inline("changes"))
+        # A change is withdrawn by a row without a previous date.
+        return self._changes.read().where(F.isnotnull("previous_date"))
 
     def _transform(self, stream: DataFrame) -> DataFrame:
-        def step(now: Column, at: Column) -> Column:
-            before = F.get("days", at - 1)
-            return F.struct(
-                now["source_date"].alias("source_date"),
-                before["source_date"].alias("previous_date"),
-                before["type_brewery"].alias("old_type"),
-                now["type_brewery"].alias("new_type"),
-            )
-
-        def is_change(step: Column) -> Column:
-            return step["previous_date"].isNotNull() & ~step["old_type"].eqNullSafe(step["new_type"])
-
-        # A brewery that once had two types always has a change, so one without any has none to withdraw.
-        return (
-            having_value(stream, "id_brewery")
-            .groupBy("id_brewery")
-            .agg(F.sort_array(F.collect_set(F.struct("source_date", "type_brewery"))).alias("days"))
-            .select("id_brewery", F.filter(F.transform("days", step), is_change).alias("changes"))
-            .where(F.size("changes") > 0)
-        )
+        return having_value(stream, "id_brewery").select(self.SIGHTING.names)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        self._changes.write(batch, batch_id)
+        self._sightings.write(batch, batch_id)
+        known = latest = self._latest.read(before=batch_id)
+        late = batch.join(latest.toDF("id_brewery", "last_seen", "last_type"), "id_brewery")
+        late = late.where(F.col("source_date") <= F.col("last_seen"))
+        if not late.isEmpty():
+            history = self._sightings.earlier(None, batch_id).join(late, "id_brewery", "left_semi")
+            known = latest.unionByName(history.drop("batch"))
+
+        both = known.withColumn("new", F.lit(False)).unionByName(batch.withColumn("new", F.lit(True)))
+        by_day = Window.partitionBy("id_brewery").orderBy("source_date")
+        steps = latest_per_key(both, self._KEY, ["new"]).withColumn("before", F.lag(F.struct("*")).over(by_day))
+        is_change = F.isnotnull("before") & ~F.col("type_brewery").eqNullSafe(F.col("before.type_brewery"))
+        affected = steps.where(F.when(F.col("new"), is_change).otherwise(F.col("before.new")))
+        verdicts = affected.select(
+            *self._KEY, F.when(is_change, F.col("before.source_date")), "before.type_brewery", "type_brewery"
+        )
+        self._changes.write(verdicts.toDF(*self.CHANGE.names), batch_id)
+        self._latest.write(latest_per_key(latest.unionByName(batch), ["id_brewery"], ["source_date"]), batch_id)

@@ -9,6 +9,7 @@ from taplake.functions.dates import plus_seconds, time_slice, utc_date
 from taplake.functions.ratios import percentage
 from taplake.operators import monitoring
 from taplake.operators.calendar import days_of
+from taplake.operators.dedup import latest_per_key
 from taplake.operators.joins import lookup
 from taplake.operators.ledger import is_completed
 from taplake.runtime import materialize
@@ -50,37 +51,54 @@ class ReportRates(StreamJob):
 
 
 class FailureBursts(StreamJob):
-    """Each feed's failed fetches, grouped into outages. A late failure can join two outages into one."""
+    """Each feed's failed fetches, grouped into outages. A late failure can join two outages into one.
+
+    Spans are filed by day, and a burst under every day that it lasts. A batch reads the days around
+    its failures, and the days into which the bursts of those reach.
+    """
 
     output_mode = "update"
     _EXTENT = columns(first_failure_at=TIMESTAMP, last_failure_at=TIMESTAMP, failures=LONG)
-    SPAN = columns(columns(feed_id=LONG, slice=TIMESTAMP, job_date=DATE, page_number=INT), _EXTENT)
-    BURST = columns(columns(feed_id=LONG), _EXTENT, pages_hit=LONG)
+    SPAN = columns(columns(feed_id=LONG, slice=TIMESTAMP, job_date=DATE, page_number=INT), _EXTENT, day=DATE)
+    BURST = columns(columns(feed_id=LONG), _EXTENT, pages_hit=LONG, day=DATE)
     _BURST_KEY = ["feed_id", "first_failure_at"]
+    _FEED_DAY = ["feed_id", "day"]
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._spans = BatchTable(spark, f"{root}/spans", self.SPAN, keys=monitoring.FAILURE_SPAN_KEY)
-        self._bursts = BatchTable(spark, f"{root}/bursts", self.BURST, keys=self._BURST_KEY)
+        self._spans = DayLog(spark, f"{root}/spans", self.SPAN, "day")
+        self._bursts = DayLog(spark, f"{root}/bursts", self.BURST, "day")
+
+    def bursts(self) -> DataFrame:
+        return self._current(self._bursts.with_batches())
 
-    def bursts(self, before: int | None = None) -> DataFrame:
-        # A burst that was absorbed by another is withdrawn by a row that has only its key.
-        return self._bursts.read(before=before).where(F.isnotnull("failures"))
+    def _current(self, versions: DataFrame) -> DataFrame:
+        # A burst that was absorbed by another is withdrawn by a version without `failures`.
+        latest = latest_per_key(versions.drop("day"), self._BURST_KEY, ["batch"])
+        return latest.where(F.isnotnull("failures")).drop("batch")
+
+    @staticmethod
+    def _by_day(rows: DataFrame, margin_seconds: int = 0) -> DataFrame:
+        first, last = plus_seconds("first_failure_at", -margin_seconds), plus_seconds("last_failure_at", margin_seconds)
+        return rows.withColumn("day", F.explode(F.sequence(utc_date(first), utc_date(last))))
 
     def _transform(self, stream: DataFrame) -> DataFrame:
         return monitoring.failure_spans(once_each(stream.where(~is_completed()), "event_id", "event_time"))
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        self._spans.write(batch, batch_id)
-        changed = self._spans.batch(batch_id).groupBy("feed_id").agg(F.min("first_failure_at").alias("earliest"))
-
-        # Only the bursts that end near or after a feed's earliest change can be affected.
-        within_reach = plus_seconds("last_failure_at", monitoring.BURST_GAP_SECONDS) >= F.col("earliest")
-        stored = lookup(self.bursts(before=batch_id), changed, ["feed_id"])
-        reopened = materialize(stored.where(within_reach).select(self._BURST_KEY))
-        since = reopened.union(changed).groupBy("feed_id").agg(F.min("first_failure_at").alias("since"))
-        spans = lookup(self._spans.read(), since, ["feed_id"]).where(F.col("first_failure_at") >= F.col("since"))
-        self._bursts.write(monitoring.failure_bursts(spans).join(reopened, self._BURST_KEY, "full"), batch_id)
+        changed = materialize(batch)
+        self._spans.write(self._by_day(changed), batch_id)
+        touched = materialize(self._by_day(changed, monitoring.BURST_GAP_SECONDS).select(self._FEED_DAY).distinct())
+        stored = self._bursts.earlier(days_of(touched, "day"), batch_id).join(touched, self._FEED_DAY, "left_semi")
+        reopened = materialize(self._current(stored).select(*self._BURST_KEY, "last_failure_at"))
+
+        needed = materialize(touched.union(self._by_day(reopened).select(self._FEED_DAY)).distinct())
+        versions = lookup(self._spans.with_batches(days_of(needed, "day")), needed, self._FEED_DAY, "left_semi")
+        found = materialize(monitoring.failure_bursts(latest_per_key(versions, monitoring.FAILURE_SPAN_KEY, ["batch"])))
+        # A burst that does not reach a touched day is unchanged, and may have been read only in part.
+        whole = found.join(self._by_day(found).join(touched, self._FEED_DAY), self._BURST_KEY, "left_semi")
+        withdrawn = reopened.join(whole, self._BURST_KEY, "left_anti")
+        self._bursts.write(self._by_day(whole.unionByName(withdrawn, allowMissingColumns=True)), batch_id)
 
 
 def requests_and_reports(messages: DataFrame, reports: DataFrame) -> DataFrame:

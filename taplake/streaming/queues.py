@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from taplake.functions.messages import REJECTED_ACTIONS, requested_day
 from taplake.jobs.daily import refine
-from taplake.jobs.extract import Extractor
 from taplake.lake import Lake
 from taplake.operators.calendar import days_of
 from taplake.operators.monitoring import routed
@@ -16,15 +15,14 @@ from taplake.streaming.job import StreamJob, once_each
 
 
 class RequestDispatcher(StreamJob):
-    """Decodes each request once, notes the action it stands for, and hands it to the extractor if there is one."""
+    """Decodes each request once, and notes the action that it stands for."""
 
     ROUTED = columns(
         message_id=LONG, feed_id=LONG, published_at=TIMESTAMP, action=TEXT, page_number=INT, filter_value=TEXT
     )
 
-    def __init__(self, spark: SparkSession, root: str, extractor: Extractor | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._extractor = extractor
         self._routed = BatchTable(spark, f"{root}/routed", self.ROUTED)
 
     def actions(self) -> DataFrame:
@@ -40,8 +38,6 @@ class RequestDispatcher(StreamJob):
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         self._routed.write(batch, batch_id)
-        if self._extractor:
-            self._extractor.serve(self._routed.batch(batch_id))
 
 
 class LoadLauncher(StreamJob):

@@ -1,11 +1,13 @@
 """Following extraction runs as their starts and reports arrive.
 
-These jobs apply the batch operators of `taplake.operators.ledger` to each micro-batch and to what
-earlier batches left open. So the stream and the stored ledger share one set of rules, and a feed
-with a huge run is spread over many tasks, where state keyed by feed would give it to one.
+These jobs file their entries by day, and apply the batch operators of `taplake.operators.ledger` to
+the feed-days that a micro-batch touches. So the stream and the stored ledger share one set of rules,
+a batch does not pay for the days before it, and a feed with a huge run is spread over many tasks.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -18,50 +20,66 @@ from taplake.operators.dedup import latest_per_key
 from taplake.operators.joins import lookup
 from taplake.operators.paging import is_planned_page
 from taplake.operators.quality import day_counts
-from taplake.operators.records import on_days
 from taplake.runtime import materialize
 from taplake.schema import DATE, INT, LONG, READY_MESSAGE, TEXT, TIMESTAMP, columns
 from taplake.sources.landing import Landing
 from taplake.sources.tables import BatchTable, DayLog, VersionedTable
-from taplake.streaming.entries import ENTRY, reports_in, starts_in, to_entries
+from taplake.streaming.entries import ENTRY, START, TICK, reports_in, starts_in
 from taplake.streaming.job import StreamJob
 
-# The kind of entry by which the gate remembers that it has announced a run.
-_FIRED = "fired"
 
+class _LedgerJob(StreamJob):
+    """Keeps every entry that it is given, however late."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self._entries = DayLog(spark, f"{root}/entries", ENTRY, "job_date")
+
+    def late_entries(self) -> DataFrame:
+        """The entries that first came after a later one of their feed-day. Repeated deliveries are not late."""
+        logged = self._entries.with_batches()
+        earlier_batches = Window.partitionBy(*ledger.FEED_DAY).orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+        reached = logged.groupBy(*ledger.FEED_DAY, "batch").agg(F.max("at").alias("newest"))
+        reached = reached.select(*ledger.FEED_DAY, "batch", F.max("newest").over(earlier_batches).alias("reached"))
+        firsts = logged.groupBy(*ENTRY.names).agg(F.min("batch").alias("batch"))
+        compared = lookup(firsts, reached, [*ledger.FEED_DAY, "batch"])
+        return compared.where(F.col("at") < F.col("reached")).select(ENTRY.names)
+
+    def _file(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's starts and reports, and return them."""
+        dated = batch.where(F.isnotnull("job_date"))
+        self._entries.write(dated, batch_id)
+        return dated
+
+    def _history(self, rows: DataFrame, days: list[date]) -> DataFrame:
+        """All entries so far of the feed-days in `rows`, which lie on `days`."""
+        return lookup(self._entries.read(days), rows.select(ledger.FEED_DAY).distinct(), ledger.FEED_DAY, "left_semi")
 
-class CompletionGate(StreamJob):
-    """Announces each run once, when all its pages are first complete. Entries must come in time order.
 
-    Between batches it keeps the current run of each feed-day and, until that fires, the last report
-    of each of its pages. With `keep_days`, runs that are older than that are forgotten.
+class CompletionGate(_LedgerJob):
+    """Announces each run once, when all its pages are first complete, however long that takes.
+
+    A late entry counts at its own time, so it can still complete a run. It cannot take back an
+    announcement that was made without it; `late_entries` lists those to look into.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keep_days: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._keep_days = keep_days
-        self._open = VersionedTable(spark, f"{root}/open", ENTRY)
-        self._ready = BatchTable(spark, f"{root}/ready", READY_MESSAGE)
+        self._ready = DayLog(spark, f"{root}/ready", READY_MESSAGE, "job_date")
 
     def ready_messages(self) -> DataFrame:
         return self._ready.read()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        entries = self._open.read(before=batch_id).unionByName(batch)
-        starts, reports = starts_in(entries), reports_in(entries)
-        announced = entries.where(F.col("kind") == _FIRED).select(F.col("entry_id").alias("job_id"))
-        fired = ledger.firings(ledger.reports_of_all_runs(starts, reports))
-        self._ready.write(fired.join(announced, "job_id", "left_anti"), batch_id)
-
-        runs = ledger.current_runs(starts)
-        if self._keep_days is not None:
-            now = entries.agg(F.max("at")).scalar()
-            runs = runs.where(plus_seconds("created_at", self._keep_days * 86_400) >= now)
-        done = announced.unionByName(self._ready.batch(batch_id).select("job_id"))
-        waiting = ledger.reports_of(runs.join(done, "job_id", "left_anti"), reports)
-        statuses = latest_per_key(waiting, ["job_id", "page_number"], ledger.REPORT_ORDER)
-        marks = runs.join(done, "job_id", "left_semi").select(F.lit(_FIRED), "job_id").toDF("kind", "entry_id")
-        self._open.write(to_entries(runs, statuses).unionByName(marks, allowMissingColumns=True), batch_id)
+        self._announce(batch, batch_id)
+
+    def _announce(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        arrived = self._file(batch, batch_id)
+        days = days_of(arrived, "job_date")
+        entries = materialize(self._history(arrived, days))
+        fired = ledger.firings(ledger.reports_of_all_runs(starts_in(entries), reports_in(entries)))
+        self._ready.write(fired.join(self._ready.earlier(days, batch_id), "job_id", "left_anti"), batch_id)
+        return self._ready.with_batches(days).where(F.col("batch") == batch_id)
 
 
 class GatedLoader(CompletionGate):
@@ -71,10 +89,8 @@ class GatedLoader(CompletionGate):
     end of a feed's last fired run are left by an earlier run, and are passed over unless `all_pages`.
     """
 
-    def __init__(
-        self, lake: Lake, landing: Landing, root: str, keep_days: int | None = None, all_pages: bool = False
-    ) -> None:
-        super().__init__(lake.spark, root, keep_days)
+    def __init__(self, lake: Lake, landing: Landing, root: str, all_pages: bool = False) -> None:
+        super().__init__(lake.spark, root)
         self._lake = lake
         self._landing = landing
         self._all_pages = all_pages
@@ -88,24 +104,24 @@ class GatedLoader(CompletionGate):
             .fillna(0)
         )
 
-    def _ready_feeds(self) -> DataFrame:
+    def _ready_feeds(self, days: list[date] | None = None) -> DataFrame:
         """Each ready feed-day, with the `total_pages` of its last run that fired."""
-        last_fired = latest_per_key(self.ready_messages(), ledger.FEED_DAY, ["fired_at", "job_id"])
+        last_fired = latest_per_key(self._ready.read(days), ledger.FEED_DAY, ["fired_at", "job_id"])
         return last_fired.select("feed_id", F.col("job_date").alias("source_date"), "total_pages")
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        super()._process(batch, batch_id)
-        days = days_of(self._ready.batch(batch_id), "job_date")
+        days = days_of(self._announce(batch, batch_id), "job_date")
         landed = self._landing.records(set(days).intersection(self._landing.days()))
-        ready = lookup(landed, on_days(self._ready_feeds(), days), ["feed_id", "source_date"])
+        ready = lookup(landed, self._ready_feeds(days), ["feed_id", "source_date"])
         refine(self._lake, ready if self._all_pages else ready.where(is_planned_page()), days)
 
 
-class StallAlerts(StreamJob):
-    """Raises one alert for each run that is not complete by its deadline. Entries must come in time order.
+class StallAlerts(_LedgerJob):
+    """Raises one alert for each run that is not complete by its deadline.
 
-    The clock is the newest entry of any feed, ticks included. Only the entries of the last `seconds`
-    are kept between batches, as every run with a deadline still to come started among them.
+    The clock is the newest entry of any feed, ticks included. A run is judged once, as soon as both
+    its start has arrived and the clock has passed its deadline. Reports that come after that do not
+    take an alert back; `late_entries` lists those that were out of order.
     """
 
     ALERT = columns(job_id=LONG, feed_id=LONG, job_date=DATE, deadline=TIMESTAMP, total_pages=INT, pages_completed=LONG)
@@ -113,31 +129,31 @@ class StallAlerts(StreamJob):
     def __init__(self, spark: SparkSession, root: str, seconds: int = ledger.DEADLINE_SECONDS) -> None:
         super().__init__(spark, root)
         self._seconds = seconds
-        self._recent = VersionedTable(spark, f"{root}/recent", ENTRY)
+        self._pending = VersionedTable(spark, f"{root}/pending", ENTRY)
         self._alerts = BatchTable(spark, f"{root}/alerts", self.ALERT)
 
     def alerts(self) -> DataFrame:
         return self._alerts.read()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        recent = self._recent.read(before=batch_id)
-        entries = recent.withColumn("kept", F.lit(True)).unionByName(batch, allowMissingColumns=True)
-        horizon = F.unix_micros("at") - self._seconds * 1_000_000
-        judged_until, due_until = entries.agg(F.max(F.when(F.col("kept"), horizon)), F.max(horizon)).first()
-
-        # A start that is delivered again after its deadline has been judged already.
-        entries = entries if judged_until is None else entries.where(F.unix_micros("at") >= judged_until)
+        arrived = self._file(batch, batch_id)
+        starts = arrived.where(F.col("kind") == START).distinct()
+        known = self._entries.earlier(days_of(starts, "job_date"), batch_id).where(F.col("kind") == START)
+        pending = self._pending.read(before=batch_id)
+        clock = pending.unionByName(batch).agg(F.max("at").alias("at"))
+        waiting = pending.where(F.col("kind") == START).unionByName(starts.join(known, "entry_id", "left_anti"))
+        waiting = materialize(waiting.withColumn("due", plus_seconds("at", self._seconds) < clock.scalar()))
+
+        due = waiting.where("due")
+        entries = materialize(self._history(due, days_of(due, "job_date")))
         stalled = ledger.stalled_runs(starts_in(entries), reports_in(entries), self._seconds)
-        self._alerts.write(stalled.where(F.unix_micros("deadline") - self._seconds * 1_000_000 < due_until), batch_id)
-        self._recent.write(entries.where(F.unix_micros("at") >= due_until), batch_id)
+        self._alerts.write(stalled.join(starts_in(due), "job_id", "left_semi"), batch_id)
+        now = clock.withColumn("kind", F.lit(TICK))
+        self._pending.write(waiting.where("NOT due").unionByName(now, allowMissingColumns=True), batch_id)
 
 
-class LedgerDocuments(StreamJob):
-    """Keeps one document per feed-day up to date. Entries may come in any order, and more than once.
-
-    A late start or report can change the meaning of all others, so entries are filed by day, and the
-    feed-days that a batch touches are worked out again from theirs.
-    """
+class LedgerDocuments(_LedgerJob):
+    """Keeps one document per feed-day up to date. Entries may come in any order, and more than once."""
 
     DOCUMENT = columns(
         feed_id=LONG,
@@ -151,15 +167,12 @@ class LedgerDocuments(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._entries = DayLog(spark, f"{root}/entries", ENTRY, "job_date")
         self._documents = BatchTable(spark, f"{root}/documents", self.DOCUMENT, keys=ledger.FEED_DAY)
 
     def documents(self) -> DataFrame:
         return self._documents.read()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.where(F.isnotnull("job_date"))
-        self._entries.write(batch, batch_id)
-        touched = materialize(batch.select(ledger.FEED_DAY).distinct())
-        entries = lookup(self._entries.read(days_of(touched, "job_date")), touched, ledger.FEED_DAY, "left_semi")
+        arrived = self._file(batch, batch_id)
+        entries = materialize(self._history(arrived, days_of(arrived, "job_date")))
         self._documents.write(ledger.documents(starts_in(entries), reports_in(entries)), batch_id)

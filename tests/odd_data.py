@@ -232,6 +232,7 @@ class OddData:
 
     def extract_requests(self) -> list[dict]:
         payloads = [encode({"type": "all", "extract_page": page}) for page in range(1, 7)] * 25
+        payloads += [encode({"type": "all"})] * 45
         payloads += [*map(encode, REQUESTS), *UNDECODABLE, " \n".join(encode({"type": "all", "extract_page": 3}))]
         return self._repeated([self._message(payload) | {"feed_id": self.random.choice(FEEDS)} for payload in payloads])
 
@@ -239,6 +240,21 @@ class OddData:
         payloads = [encode({"steps": None, "date": day}) for day in DATES] + [encode({}), encode([1]), *UNDECODABLE]
         return self._repeated([self._message(payload) for payload in payloads * 2])
 
+    def api_answers(self) -> list[dict]:
+        totals = [json.dumps({"total": total}) for total in (0, 1, 200, 201, 400, 401)] * 6 + ODD_TOTALS
+        return [
+            {
+                "answer_id": self._id(),
+                "feed_id": feed,
+                "page_number": page,
+                "valid_from": self._time(day),
+                "http_status": self.random.choice([200] * 8 + [None, 500]),
+                "reply_body": self._file() if page else self.random.choice(totals),
+            }
+            for feed, day, page in product(FEEDS, LANDED_DAYS, range(4))
+            for _ in range(self.random.randrange(1, 7))
+        ]
+
     def _message(self, payload: str | None) -> dict:
         return {
             "message_id": self._id(),

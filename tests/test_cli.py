@@ -7,7 +7,9 @@ import pytest
 from taplake.cli import main
 from taplake.plans import named_queries
 from taplake.runtime import unique_name
-from tests.support import DAY, rows
+from taplake.schema import EXTRACT_REQUEST
+from tests.odd_data import encode
+from tests.support import DAY, at, frame, rows
 
 
 def test_a_day_from_extraction_to_withdrawal(spark, tmp_path, capsys):
@@ -35,6 +37,20 @@ def test_a_day_from_extraction_to_withdrawal(spark, tmp_path, capsys):
     assert run("accept", str(DAY)) == 0
 
 
+def test_a_request_in_the_queue_reaches_gold(spark, tmp_path, capsys):
+    (tmp_path / "meta").write_text('{"total": 2}')
+    (tmp_path / "1").write_text('[{"id": "a"}, {"id": "b"}]')
+    messages = [{"message_id": 1, "payload": encode({"type": "all"})}, {"message_id": 2, "payload": "%%%"}]
+    frame(spark, EXTRACT_REQUEST, messages, feed_id=1, published_at=at(0)).write.parquet(f"{tmp_path}/queue")
+    lake = ["--lake", f"{tmp_path}/lake", "--database", database := unique_name("cli")]
+    urls = ["--meta-url", f"{tmp_path.as_uri()}/meta", "--page-url", f"{tmp_path.as_uri()}/{{page_number}}"]
+    serve = ["serve", "--queue", f"{tmp_path}/queue", *urls, *lake]
+    assert [main(command, spark) for command in (serve, ["init", *lake], serve)] == [1, 0, 0]
+    gold = spark.table(f"{database}.breweries_all_data")
+    assert sorted(rows(gold, "source_date", "id_brewery")) == [(DAY, "a"), (DAY, "b")]
+    assert "undecodable" in capsys.readouterr().out
+
+
 def test_an_invalid_date_is_a_usage_error(spark, tmp_path):
     with pytest.raises(SystemExit):
         main(["load", "2026-02-30", "--lake", str(tmp_path)], spark)

@@ -8,9 +8,11 @@ import pytest
 from taplake.jobs.daily import run_ready_days
 from taplake.jobs.extract import Extractor, extract_subset
 from taplake.operators import paging
+from taplake.plans.extraction import live_api_extract
 from taplake.schema import DATE, LONG, META_REPLY, PAGE, PAGE_REPLY, columns
-from taplake.sources.api import HttpApi, RecordedApi, http_get
+from taplake.sources.api import HttpApi, RecordedApi, RetriedApi, http_get
 from taplake.sources.datasets import read_table
+from tests.odd_data import write_dataset
 from tests.support import DAY, at, bag, frame, rows, stored_files
 
 
@@ -57,6 +59,12 @@ def test_totals_become_pages(spark):
     }
 
 
+def test_a_total_too_large_to_plan_is_an_error_and_never_gives_way_to_an_older_one(spark):
+    replies = [{"reply_id": key, "reply_body": json.dumps({"total": total})} for key, total in enumerate((5, 10**12))]
+    with pytest.raises(Exception, match="feed 1 announces too many records"):
+        paging.latest_totals(frame(spark, META_REPLY, replies, feed_id=1, http_status=200)).collect()
+
+
 def test_timeouts_and_refusals_are_retried_and_never_fail_the_scan(spark):
     answers = {
         "1": [TimeoutError(), (429, ""), (200, "[]")],
@@ -131,11 +139,42 @@ def test_extraction_settles_on_a_directory_that_changes_while_it_is_read(spark,
         return reply
 
     extractor = Extractor(lake, site.api(transport=transport))
-    extractor.extract_until_settled(feed_days(spark, 1))
+    assert extractor.extract_until_settled(feed_days(spark, 1)).isEmpty()
     assert bag(extractor.page_report([DAY]), "record_count", "run_ready") == {(200, True): 1, (1, True): 1}
     assert lake.ledger.starts.read().count() == 2
 
 
+def recorded(*answers):
+    names = ("feed_id", "page_number", "http_status", "reply_body")
+    return [
+        dict(zip(names, answer), reply_id=turn, source_date=DAY, replied_at=at(turn))
+        for turn, answer in enumerate(answers)
+    ]
+
+
+def test_passes_go_on_while_they_make_headway_and_what_is_left_is_returned(spark, lake):
+    totals = recorded((1, None, 200, '{"total": 801}'), (2, None, 500, ""))
+    pages = recorded(*[(1, page, status, "[]") for page in range(1, 5) for status in [*[503] * (page - 1), 200]])
+    api = RetriedApi(frame(spark, META_REPLY, totals), frame(spark, PAGE_REPLY, pages))
+    unsettled = Extractor(lake, api).extract_until_settled(feed_days(spark, 1, 2), patience=0)
+    assert bag(unsettled) == {(1, DAY, 1): 1, (2, DAY, None): 1}
+
+
+def test_refusals_timeouts_and_a_growing_total_are_survived(spark, tmp_path):
+    full = json.dumps([{"id": str(key)} for key in range(200)])
+    totals = recorded(
+        (1, None, 503, ""), (1, None, 200, '{"total": 200}'), (1, None, 200, '{"total": 201}'),
+        (2, None, 200, '{"total": 1}'), (3, None, None, None),
+    )
+    pages = recorded((1, 1, None, None), (1, 1, 429, "{}"), (1, 1, 200, full), (1, 2, 200, "[{"), (1, 2, 200, "[{}]"))
+    result = live_api_extract(spark, write_dataset(tmp_path, {"meta_replies": totals, "page_replies": pages}))
+    assert bag(result, "feed_id", "page_number", "status", "record_count", "run_ready") == {
+        (1, 1, "completed", 200, True): 1,
+        (1, 2, "completed", 1, True): 1,
+        (2, 1, "failed", None, False): 1,
+    }
+
+
 @pytest.mark.parametrize(("kind", "value"), [("by_type", None), ("by_state", ""), ("by_city", "Olm")])
 def test_a_subset_needs_its_value(spark, tmp_path, kind, value):
     with pytest.raises(ValueError):

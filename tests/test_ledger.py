@@ -69,7 +69,10 @@ def test_first_peak_follows_the_running_sum(spark):
     for key in (0, 1, 2):
         sums = list(accumulate(event["value"] for event in of_key(events, key)))
         expected.append((key, max(sums), of_key(events, key)[sums.index(max(sums))]["time"], sums[-1]))
-    assert sorted(rows(first_peak(frame(spark, EVENT, events), ["key"], ("time", "id"), "value"))) == expected
+    peaks = first_peak(frame(spark, EVENT, events), ["key"], ("time", "id"), "value")
+    assert sorted(rows(peaks, "key", "peak", "peak_at", "final")) == expected
+    times = {event["id"]: event["time"] for event in events}
+    assert all(times[event] == time for event, time in rows(peaks, "peak_by", "peak_at"))
 
 
 @pytest.mark.parametrize(

@@ -17,6 +17,7 @@ WITHOUT_SQL = {
     "bronze_file_stream",
     "bronze_to_silver",
     "closure_risk",
+    "live_api_extract",
     "market_regions",
     "nearest_brewery",
     "page_latency_quantiles",

@@ -5,27 +5,30 @@ replayed in full. The result must still be what the SQL states for the whole tab
 """
 
 import random
+from datetime import timedelta
 from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from taplake.jobs.extract import Extractor
 from taplake.operators.ledger import as_load_triggers
 from taplake.plans import bronze_sql, streams_sql
-from taplake.schema import EXTRACT_REQUEST, LANDED_FILE, META_REPLY, PAGE_REPLY, READY_MESSAGE, RECORD_FIELDS
-from taplake.sources.api import RecordedApi
+from taplake.schema import EXTRACT_REQUEST, LANDED_FILE, PAGE_REPORT, READY_MESSAGE, RECORD_FIELDS
+from taplake.sources.api import ArchivedApi
 from taplake.sources.datasets import TABLES, read_table, stream_table
 from taplake.sources.landing import LandedTable
+from taplake.sources.tables import DayLog
 from taplake.streaming import runs
 from taplake.streaming.entries import stream_entries, tick, to_entries
+from taplake.streaming.job import ROCKSDB
 from taplake.streaming.listings import LiveCoverage, SilverLoader, TypeChanges
 from taplake.streaming.monitors import FailureBursts, ReportRates, RequestMatcher, requests_and_reports
 from taplake.streaming.queues import LoadLauncher, RequestDispatcher
 from taplake.streaming.runs import CompletionGate, GatedLoader, LedgerDocuments, StallAlerts
+from taplake.streaming.service import QueueService
 from tests.odd_data import encode
-from tests.support import DAY, at, bag, frame, landed, page_files, reports, rows, run_sql, starts
+from tests.support import DAY, at, bag, frame, landed, page_files, reports, rows, run_sql, snapshots, starts
 
 BATCHES = 3
 
@@ -102,18 +105,37 @@ def test_requests_are_dispatched_once(spark, root, in_any_order, expect):
     assert set(bag(dispatcher.rejected(), "reason")) == {("no_message",), ("undecodable",), ("invalid_type",)}
 
 
-def test_dispatched_requests_reach_the_extractor(spark, lake, root, tmp_path):
-    answer = {"reply_id": 1, "feed_id": 1, "source_date": DAY, "http_status": 200, "replied_at": at(1)}
-    totals = frame(spark, META_REPLY, [{"reply_body": '{"total": 1}'}], **answer)
-    pages = frame(spark, PAGE_REPLY, [{"reply_body": '[{"id": "a"}]', "page_number": 1}], **answer)
-    messages = [{"message_id": 1, "payload": encode({"type": "all"})}, {"message_id": 2, "payload": "%%%"}]
-    frame(spark, EXTRACT_REQUEST, messages, feed_id=1, published_at=at(0)).write.parquet(
-        f"{tmp_path}/extract_requests.parquet"
-    )
-    RequestDispatcher(spark, root, Extractor(lake, RecordedApi(totals, pages))).drain(
-        stream_table(spark, str(tmp_path), "extract_requests")
-    )
-    assert (rows(lake.bronze.records(), "id"), lake.ledger.ready.read().count()) == ([("a",)], 1)
+def test_the_queue_reaches_gold_the_same_across_batches_and_crashes(spark, lake, odd_dir, tmp_path, expect):
+    service = QueueService(lake, ArchivedApi(read_table(spark, odd_dir, "api_answers")))
+    ordered = read_table(spark, odd_dir, "extract_requests").orderBy("published_at", "message_id").toArrow()
+    for batch, (first, last) in enumerate(pairwise([0, 100, 170, len(ordered)])):
+        spark.createDataFrame(ordered[first:last]).write.parquet(f"{tmp_path}/extract_requests.parquet", mode="append")
+        requests = stream_table(spark, str(tmp_path), "extract_requests")
+        if batch == 1:
+            drain_with_crash(service.extractor, requests)
+            drain_with_crash(service.launcher, service.extractor.triggers())
+        service.drain(requests)
+    summary = service.extractor.run_summary()
+    gold_rows = lake.gold.row_counts().withColumnRenamed("gold_rows", "day_gold_rows")
+    expect(summary.join(gold_rows, "source_date", "left").fillna(0, ["day_gold_rows"]), streams_sql.QUEUE_TO_GOLD_STREAM)
+    fired = sum(count for (count,) in rows(summary, "fired_runs"))
+    assert fired and sum(count for (count,) in rows(service.launcher.outcomes(), "messages")) == fired
+    assert lake.ledger.ready.read().distinct().count() == fired and not lake.bronze.pages().isEmpty()
+    assert {("no_total",), ("http_error",), ("bad_json",)} <= set(bag(service.extractor.failed_requests(), "error"))
+
+
+@pytest.mark.parametrize("provider", [None, ROCKSDB])
+def test_a_message_that_comes_again_with_a_new_time_counts_once(spark, root, tmp_path, provider):
+    session = spark.newSession()
+    if provider:
+        session.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
+    dispatcher = RequestDispatcher(session, root)
+    for seconds in ([0, 1], [2]):
+        copies = [{"published_at": at(second)} for second in seconds]
+        frame(spark, EXTRACT_REQUEST, copies, message_id=1, payload=encode({"type": "all"})).write.parquet(
+            f"{tmp_path}/extract_requests.parquet", mode="append"
+        )
+        assert dispatcher.drain(stream_table(session, str(tmp_path), "extract_requests")).actions().count() == 1
 
 
 def test_triggers_load_their_days_once(spark, lake, root, odd_dir, in_any_order, expect):
@@ -135,12 +157,56 @@ def test_a_run_that_is_delivered_again_does_not_fire_again(spark, root, tmp_path
     assert rows(gate.ready_messages(), "job_id", "fired_at") == [(1, at(1))]
 
 
-def test_a_run_that_is_forgotten_no_longer_fires(spark, root, tmp_path):
-    gate, later = CompletionGate(spark, root, keep_days=1), 2 * 86_400
-    for run, log in [(starts(spark, (1, 0, 2)), (later, 1, "completed")), (starts(spark), (later, 2, "completed"))]:
-        to_entries(run, reports(spark, log)).write.parquet(f"{tmp_path}/inbox", mode="append")
-        gate.drain(stream_entries(spark, f"{tmp_path}/inbox"))
-    assert gate.ready_messages().isEmpty()
+def deliver(job, inbox, entries):
+    entries.write.parquet(f"{inbox}/inbox", mode="append")
+    return job.drain(stream_entries(job.spark, f"{inbox}/inbox"))
+
+
+def test_a_run_is_never_forgotten_however_long_it_takes(spark, root, tmp_path):
+    gate, later = CompletionGate(spark, root), 400 * 86_400
+    deliver(gate, tmp_path, to_entries(starts(spark, (1, 0, 2)), reports(spark, (1, 1, "completed"))))
+    deliver(gate, tmp_path, to_entries(starts(spark), reports(spark, (1, 1, "completed"), (later, 2, "completed"))))
+    assert rows(gate.ready_messages(), "fired_at") == [(at(later),)] and gate.late_entries().isEmpty()
+
+
+def test_a_start_that_comes_after_its_reports_fires_and_is_listed_as_late(spark, root, tmp_path):
+    gate = CompletionGate(spark, root)
+    deliver(gate, tmp_path, to_entries(starts(spark), reports(spark, (5, 1, "completed"))))
+    deliver(gate, tmp_path, to_entries(starts(spark, (7, 0, 1)), reports(spark, (5, 1, "completed"))))
+    assert rows(gate.ready_messages(), "job_id", "fired_at") == [(7, at(5))]
+    assert rows(gate.late_entries(), "kind", "entry_id") == [("start", 7)]
+
+
+def test_a_start_that_comes_after_its_deadline_is_still_alerted_once(spark, root, tmp_path):
+    watch = deliver(StallAlerts(spark, root), tmp_path, tick(spark, at(5_000)))
+    for _ in range(2):
+        deliver(watch, tmp_path, to_entries(starts(spark, (1, 0, 2)), reports(spark, (1, 1, "completed"))))
+        assert rows(watch.alerts(), "job_id", "pages_completed") == [(1, 1)]
+
+
+@pytest.mark.parametrize("kind", ["gate", "bursts", "types", "silver"])
+def test_a_small_batch_on_a_long_history_reads_only_its_own_days(spark, lake, root, tmp_path, monkeypatch, kind):
+    def feed(days):
+        events = [{"event_id": day, "job_date": DAY + timedelta(day), "event_time": at(day * 86_400 + 900)} for day in days]
+        failures = frame(spark, PAGE_REPORT, events, feed_id=1, page_number=1, status="failed")
+        dated = [{"source_date": DAY + timedelta(day), "type_brewery": str(day)} for day in days]
+        if kind == "gate":
+            return deliver(CompletionGate(spark, root), tmp_path, to_entries(starts(spark), failures))
+        if kind == "silver":
+            lake.bronze.write(page_files(spark, [row | {"file_text": "[{}]"} for row in dated]))
+            return SilverLoader(spark, root, lake.silver.root).drain(lake.bronze.stream_pages())
+        job, name = (FailureBursts, "page_events") if kind == "bursts" else (TypeChanges, "brewery_snapshots")
+        table = failures if kind == "bursts" else snapshots(spark, [row | {"id_brewery": "a"} for row in dated])
+        table.write.parquet(f"{tmp_path}/{name}.parquet", mode="append")
+        return job(spark, root).drain(stream_table(spark, str(tmp_path), name))
+
+    feed(range(20))
+    opened, read = [], DayLog._read
+    monkeypatch.setattr(
+        DayLog, "_read", lambda log, folders, *rest, **more: opened.extend(folders) or read(log, folders, *rest, **more)
+    )
+    feed([20])
+    assert {folder.rpartition("=")[2] for folder in opened} <= {str(DAY + timedelta(20))}
 
 
 def test_ready_messages_can_feed_the_launcher(spark, lake, root, tmp_path):
@@ -232,6 +298,16 @@ def test_a_late_failure_joins_two_bursts(spark, root, tmp_path):
         ]
 
 
+def test_a_late_failure_extends_a_burst_that_lasts_for_days(spark, root, tmp_path):
+    job, end = FailureBursts(spark, root), 2 * 86_400 + 3_000
+    others = [(second, 1, "failed") for second in (-86_500, -86_300, -5_000)]
+    failures = reports(spark, (end + 100, 1, "failed"), *others, *[(at, 1, "failed") for at in range(-300, end + 1, 300)])
+    for late in (False, True):
+        failures.where((F.col("event_id") == 0) == late).write.parquet(f"{tmp_path}/page_events.parquet", mode="append")
+        job.drain(stream_table(spark, str(tmp_path), "page_events"))
+    assert sorted(rows(job.bursts(), "first_failure_at", "failures")) == [(at(-86_500), 2), (at(-5_000), 1), (at(-300), 589)]
+
+
 def test_requests_get_their_first_report_however_late_it_comes(spark, root, in_any_order, expect):
     job = in_any_order(RequestMatcher(spark, root), "extract_requests", "page_events", combine=requests_and_reports)
     expect(job.answers(), streams_sql.REQUEST_REPORT_JOIN_STREAM)
