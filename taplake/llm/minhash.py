@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, chain
 from math import comb
 
 import numpy as np
@@ -144,12 +144,14 @@ def _star_tiles(crowded: DataFrame) -> DataFrame:
 
 
 def _list_chunks(candidates: DataFrame, docs_per_chunk: int) -> DataFrame:
-    """The postings, repeated for each pair of chunks of their list that has to be merged.
+    """The postings with their document's `rarer` tokens, for each pair of chunks of their list that has to be merged.
 
     A list within one component needs no merge. A long list is dealt into chunks by block, with its
     largest component in chunks of their own, which are not paired with each other.
     """
-    postings = candidates.select(F.explode("tokens").alias("token"), "doc_id", "block", "component", "sketch")
+    postings = candidates.select("*", F.posexplode("tokens").alias("place", "token")).select(
+        "token", "doc_id", "block", "component", "sketch", F.slice("tokens", 1, F.col("place")).alias("rarer")
+    )
     sizes = postings.groupBy("token", "component").count()
     lists = sizes.groupBy("token").agg(
         F.sum("count").alias("members"), F.max(F.struct("count", "component")).alias("largest")
@@ -167,20 +169,32 @@ def _list_chunks(candidates: DataFrame, docs_per_chunk: int) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(in_core, others).otherwise(others + F.col("core_chunks")) - 1)
     dealt = lookup(postings, lists, ["token"]).withColumn("chunk", chunk).withColumn("partner", F.explode(partners))
     pair = [F.least("chunk", "partner").alias("low"), F.greatest("chunk", "partner").alias("high")]
-    return dealt.select("token", *pair, "chunk", "doc_id", "block", "component", "sketch")
+    return dealt.select("token", *pair, "chunk", "doc_id", "block", "component", "sketch", "rarer")
+
+
+def _incidence(token_lists: tuple[list[int], ...]) -> np.ndarray:
+    """A matrix of zeros and ones that says which of the lists has which of their tokens."""
+    distinct, columns = np.unique(np.fromiter(chain.from_iterable(token_lists), np.int64), return_inverse=True)
+    matrix = np.zeros((len(token_lists), len(distinct)), np.float32)
+    matrix[np.repeat(np.arange(len(token_lists)), list(map(len, token_lists))), columns] = 1
+    return matrix
 
 
 def _merged_tiles(candidates: DataFrame, minhash: MinHash, docs_per_block: int) -> DataFrame:
-    """Count collisions within the lists, and say for each pair of blocks which documents have a candidate there."""
+    """Count collisions within the lists, and say for each pair of blocks which documents have a candidate there.
+
+    Two documents that meet in several lists are reported only by the rarest of them.
+    """
 
     def merge(key: tuple, members: list[tuple]) -> Rows:
-        (_, low, high), (*numbers, sketches) = key, zip(*members)
-        chunks, doc_ids, blocks, components = np.array(numbers)
-        matrix, needed = _sketch_matrix(sketches), set()
+        (_, low, high), (*numbers, sketches, rarer) = key, zip(*members)
+        chunks, _, blocks, components = np.array(numbers)
+        matrix, in_rarer_lists, needed = _sketch_matrix(sketches), _incidence(rarer), set()
         ones, twos = np.flatnonzero(chunks == low), np.flatnonzero(chunks == high)
         for first in range(0, len(ones), 64):
             rows = ones[first : first + 64]
-            close = minhash.colliding(matrix[rows, None], matrix[twos]) & (components[rows, None] != components[twos])
+            unmet = (components[rows, None] != components[twos]) & (in_rarer_lists[rows] @ in_rarer_lists[twos].T == 0)
+            close = unmet & minhash.colliding(matrix[rows, None], matrix[twos])
             left, right = np.nonzero(close)
             own, other = np.append(rows[left], twos[right]), np.append(twos[right], rows[left])
             if len(own) > 256:
@@ -189,7 +203,7 @@ def _merged_tiles(candidates: DataFrame, minhash: MinHash, docs_per_block: int)
                 own, other = own[once], other[once]
             needed.update(zip(own.tolist(), blocks[other].tolist()))
         for member, other_block in needed:
-            _, doc_id, block, component, _ = members[member]
+            _, doc_id, block, component, *_ = members[member]
             yield min(block, other_block), max(block, other_block), doc_id, component
 
     chunks = _list_chunks(candidates, 4 * docs_per_block)
