@@ -7,7 +7,6 @@ compacted into one of the next, so a growing corpus keeps a logarithmic number o
 """
 
 import re
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,8 +97,7 @@ class LineIndex:
     def _merged(self, runs: list[Run]) -> DataFrame:
         if not runs:
             return self.spark.sql("SELECT X'' AS line_hash, 0L AS docs WHERE false")
-        stacked = reduce(DataFrame.union, map(self._read, runs))
-        return stacked.groupBy("line_hash").agg(F.sum("docs").alias("docs"))
+        return self._read(runs).groupBy("line_hash").agg(F.sum("docs").alias("docs"))
 
     # Spark knows bucketing only of tables in the catalog. A run is entered there just long enough to be used.
 
@@ -110,11 +108,13 @@ class LineIndex:
             writer.sortBy("line_hash").saveAsTable(table, "parquet", "overwrite", path=f"{self.folder}/{run.name}")
         self.spark.sql(f"DROP TABLE {table}")
 
-    def _read(self, run: Run) -> DataFrame:
-        table, location = unique_name("line_run"), f"{self.folder}/{run.name}".replace("'", r"\'")
+    def _read(self, runs: list[Run]) -> DataFrame:
+        """The runs as one scan. Spark 4.1 takes a union of bucketed scans for bucketed too, but does not merge it."""
+        table, names = unique_name("line_run"), ",".join(run.name for run in runs)
         self.spark.sql(
             f"CREATE TABLE {table} ({_RUN_COLUMNS}) USING parquet "
-            f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {run.buckets} BUCKETS LOCATION '{location}'"
+            f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {runs[0].buckets} BUCKETS LOCATION :runs",
+            {"runs": f"{self.folder}/{{{names}}}"},
         )
         rows = self.spark.table(table)
         self.spark.sql(f"DROP TABLE {table}")
