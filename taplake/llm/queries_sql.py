@@ -3,16 +3,28 @@
 _LOWER = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _WORDS = rf"regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
+
+def _phrases(relation: str, key: str, width: int) -> str:
+    """Each word's `place` in its list of `words`, with the list of up to `width` words from there as `phrase`."""
+    return f"""(
+        SELECT {key}, n_words, place, list(word) OVER (
+            PARTITION BY {key} ORDER BY place ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING) AS phrase
+        FROM (
+            SELECT {key}, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+            FROM {relation})
+    )"""
+
+
 NEAR_DUPLICATE_GROUPS = rf"""
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all({_LOWER}, '[^\x20\x09-\x0D]+') AS words FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, array_to_string(phrase, ' ') AS shingle
+    FROM {_phrases("split", "doc_id", 3)} WHERE len(phrase) = least(n_words, 3)
 ), sets AS (
-    SELECT doc_id, list_distinct(list_transform(
-        range(CASE WHEN len(words) = 0 THEN 0 ELSE greatest(len(words) - 2, 1) END),
-        lambda i: array_to_string(words[i + 1 : i + 3], ' '))) AS shingles
-    FROM split
+    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), postings AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+    FROM shingles JOIN sets USING (doc_id)
 ), links AS (
     SELECT a.doc_id AS one, b.doc_id AS other
     FROM postings a JOIN postings b USING (shingle)
@@ -23,7 +35,7 @@ WITH RECURSIVE split AS (
     UNION
     SELECT doc_id, other FROM reached JOIN links ON node = one
 )
-SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(node) AS component_id, doc_id = min(node) AS kept
+SELECT doc_id, any_value(size) AS n_shingles, min(node) AS component_id, doc_id = min(node) AS kept
 FROM sets JOIN reached USING (doc_id)
 GROUP BY doc_id
 """
@@ -64,22 +76,20 @@ BENCHMARK_OVERLAP = f"""
 WITH texts AS (
     SELECT doc_id, {_WORDS} AS words FROM documents
 ), items AS (
-    SELECT item_id, {_WORDS} AS words FROM benchmark WHERE item_id IS NOT NULL
+    SELECT item_id, row_number() OVER (ORDER BY item_id, text) AS item_row, {_WORDS} AS words
+    FROM benchmark WHERE item_id IS NOT NULL
 ), windows AS (
-    SELECT item_id, least(len(words), 10) AS size, unnest(list_transform(
-        range(greatest(len(words) - 9, 1)), lambda i: array_to_string(words[i + 1 : i + 10], ' '))) AS phrase
-    FROM items
-    WHERE len(words) > 0
+    SELECT item_id, len(phrase) AS size, phrase
+    FROM {_phrases("items", "item_id, item_row", 10)} WHERE len(phrase) = least(n_words, 10)
 ), places AS (
-    SELECT doc_id, size, unnest(range(len(words))) AS start, unnest(list_transform(
-        range(len(words)), lambda i: array_to_string(words[i + 1 : i + size], ' '))) AS phrase
-    FROM texts, (SELECT DISTINCT size FROM windows)
+    SELECT doc_id, place, size, phrase[1 : size] AS phrase
+    FROM {_phrases("texts", "doc_id", 10)}, (SELECT DISTINCT size FROM windows)
 ), hits AS (
-    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + size)) AS word
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + size)) AS word
     FROM places JOIN windows USING (size, phrase)
 )
-SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+SELECT doc_id, any_value(n_words) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
-FROM texts LEFT JOIN hits USING (doc_id)
+FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id
 """
