@@ -104,7 +104,9 @@ class Block:
         return zip(ids.tolist(), scores.tolist())
 
 
-def search_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def search_top_k(
+    vectors: DataFrame, queries: DataFrame, k: int = 10, rows_per_block: int = ROWS_PER_BLOCK
+) -> DataFrame:
     """The `k` rows of `vectors` with the highest inner product, for each of `queries`; both as `quantize` gives them.
 
     Returns query_id, rank (from 1), vec_id and score. A query never finds the row with its own id,

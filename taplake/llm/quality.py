@@ -172,7 +172,7 @@ class QualityModel:
 
 
 def fit_quality_model(described: DataFrame, positives: DataFrame, prior: float | None = None) -> QualityModel:
-    """Fit to all of `described`, of which the `doc_id` in `positives` are trusted. The prior is estimated if not given."""
+    """Fit to all of `described`, of which the `doc_id` in `positives` are trusted. A missing prior is estimated."""
     trusted = positives.select("doc_id", F.lit(True).alias("trusted")).distinct()
     rows = store(described.join(trusted, "doc_id", "left").fillna({"trusted": False}).drop("doc_id"), "quality_rows")
     n_all, n_trusted = rows.agg(F.count("*"), F.count_if("trusted")).first()

@@ -203,4 +203,5 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, segments_per_bucket: i
             yield doc_id, len(content), list(map(tuple, spans)), kept
 
     judged = contents.join(shared, "doc_id", "left").join(unique, "doc_id", "left")
-    return map_rows(judged, remove, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
+    columns = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
+    return map_rows(judged, remove, columns)

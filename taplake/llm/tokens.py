@@ -23,7 +23,7 @@ _ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 def _check_splits_at_spaces(definition: dict) -> None:
     splitter = definition.get("pre_tokenizer") or {}
     byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    odd_tokens = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in definition["added_tokens"])
+    odd_tokens = any(one["lstrip"] or one["rstrip"] or " " in one["content"] for one in definition["added_tokens"])
     if not byte_level or splitter.get("add_prefix_space") or definition.get("normalizer") or odd_tokens:
         raise ValueError("a byte-level BPE tokenizer without normalizer and prefix space is needed")
 

@@ -23,7 +23,9 @@ TABLES = {
 # Names that the operators use for columns of their own.
 CLASHING = "words position token score count start content line rank row id part component offset label size".split()
 
-ODD_TEXTS = [None, "", " ", "\n", " \t\r\n\x0b\x0c ", "a", "A  b", "ÄÖÜ äöü İ ß", "🍺 \x00 \x7f\x85\xa0  x", "x\r\ny\n"]
+ODD_TEXTS = [
+    None, "", " ", "\n", " \t\r\n\x0b\x0c ", "a", "A  b", "ÄÖÜ äöü İ ß", "🍺 \x00 \x7f\x85\xa0\u2028 x", "x\r\ny\n",
+]
 
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu vä wé xi yo zu".split()
 

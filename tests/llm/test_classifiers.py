@@ -16,8 +16,8 @@ INSULTS = ["nitwit", "blockhead", "numbskull", "dimwit"]
 
 
 def insulting(seed, words):
-    draw = random.Random(seed)
-    return " ".join(draw.choice(INSULTS) if at % 30 == 5 else word for at, word in enumerate(prose(seed, words).split()))
+    draw, plain = random.Random(seed), prose(seed, words).split()
+    return " ".join(draw.choice(INSULTS) if at % 30 == 5 else word for at, word in enumerate(plain))
 
 
 def scores_of(result):
@@ -25,7 +25,8 @@ def scores_of(result):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "value", "least"), [(quality_predictions, "quality", 0, 0.95), (toxicity_predictions, "toxic", 1, 0.8)]
+    ("query", "label", "value", "least"),
+    [(quality_predictions, "quality", 0, 0.95), (toxicity_predictions, "toxic", 1, 0.8)],
 )
 def test_the_rarer_class_is_found_among_held_out_documents(spark, data_root, query, label, value, least):
     folder = str(data_root / "sf0.1")
@@ -50,7 +51,8 @@ def test_junk_and_its_share_are_learnt_without_a_single_negative(spark):
     good = [prose(seed, 40 + seed % 90) + "." for seed in range(700)]
     junk = [[text.upper(), text.replace(" ", " | "), "buy " * 80][at % 3] for at, text in enumerate(good[:300])]
     described = describe_texts(documents(spark, good + junk)).cache()
-    model = fit_quality_model(described, table(spark, "labels", [(key,) for key in [*range(0, 700, 3), 0, None, 10**6]]))
+    positives = table(spark, "labels", [(key,) for key in [*range(0, 700, 3), 0, None, 10**6]])
+    model = fit_quality_model(described, positives)
     scores = scores_of(model.score(described))
     assert model.prior == pytest.approx(0.7, abs=0.06)
     assert min(scores[:700]) > 0.3 > max(scores[700:])

@@ -12,7 +12,8 @@ LINKS = "".join(f'<li><a href="/{key}">Section {key}</a>' for key in range(12))
 
 PAGES = {
     "unnamed boxes": (
-        f"<div><ul>{LINKS}</ul></div><div><h1>Title</h1><p>{ONE}<p>Short.<p>{TWO}</div><div><a>Terms</a> <a>Help</a></div>",
+        f"<div><ul>{LINKS}</ul></div><div><h1>Title</h1><p>{ONE}<p>Short.<p>{TWO}</div>"
+        "<div><a>Terms</a> <a>Help</a></div>",
         f"Title\n{ONE}\nShort.\n{TWO}",
     ),
     "table layout": (f"<table><tr><td>{LINKS}<td>{ONE}<br>{TWO}<tr><td><a>Up</a></table>", f"{ONE}\n{TWO}"),
@@ -37,7 +38,8 @@ PAGES = {
         "Fish & chips <b> éé here\n&amp;",
     ),
     "lists and quotes": (
-        f"<main><h2>Part</h2><ul><li>One<li>Two <a>link</a></ul><blockquote><p>{ONE}</blockquote><ul>{LINKS}</ul></main>",
+        f"<main><h2>Part</h2><ul><li>One<li>Two <a>link</a></ul><blockquote><p>{ONE}</blockquote>"
+        f"<ul>{LINKS}</ul></main>",
         f"Part\nOne\nTwo link\n{ONE}",
     ),
     "plain text": ("just  words", "just words"),

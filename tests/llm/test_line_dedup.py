@@ -24,7 +24,8 @@ def brute_force(texts, min_docs):
 @pytest.mark.parametrize("batches", [1, 5])
 def test_frequent_lines_go_from_every_document_in_any_number_of_batches(spark, batches):
     draw = random.Random(3)
-    pool = [f"{pad}{word}{key}{pad}" for key in range(25) for word in ("line", "LINE", "É", "é") for pad in ("", " \r")]
+    words = [f"{word}{key}" for key in range(25) for word in ("line", "LINE", "É", "é")]
+    pool = [f"{pad}{word}{pad}" for word in words for pad in ("", " \r")]
     texts = [*ODD_TEXTS * 4, *["\n".join(draw.choices([*pool, ""], k=draw.randrange(9))) for _ in range(60)]]
     texts += ["only here\n" * 20, "\n".join(["line1", "x"] * 20_000)]
     assert by_id(drop_frequent_lines(documents(spark, texts), 4, batches=batches)) == brute_force(texts, 4)

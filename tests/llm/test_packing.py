@@ -36,7 +36,7 @@ def sequences_of(pieces, capacity):
     return sequences
 
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", " ", "\x85", "\x1c", "a", "the", "'s", "'", "7", "é", "🍺", ".", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\xa0\u2003\x85\x1ca'7é🍺.", "  ", "the", "'s", "<|endoftext|>"]
 
 
 @settings(deadline=None, max_examples=300)
@@ -80,7 +80,8 @@ def test_patterns_find_a_perfect_packing_that_best_fit_misses():
 def test_packed_sequences_give_every_document_back(spark, encode):
     texts = [*ODD_TEXTS * 9, *[" a" * count for count in (30, 31, 32, 63, 64)], prose(1, 9_000)]
     pieces = tokenize_into_pieces(documents(spark, texts), default_tokenizer(), capacity=32)
-    packed = pack_pieces(pieces.withColumns(dict.fromkeys(set(CLASHING) - {"start"}, pieces.piece)), capacity=32).cache()
+    extras = dict.fromkeys(set(CLASHING) - {"start"}, pieces.piece)
+    packed = pack_pieces(pieces.withColumns(extras), capacity=32).cache()
     rows, restored = packed.toArrow().to_pylist(), defaultdict(list)
     for piece in sorted(rows, key=lambda piece: piece["piece"]):
         assert piece["start"] == len(restored[piece["doc_id"]]) and piece["rank"] == piece["piece"]

@@ -26,7 +26,8 @@ def test_the_result_is_that_of_scoring_all_rows_with_ties_by_id(spark, rows_per_
 
 
 def test_unusable_vectors_take_no_part_and_huge_scores_saturate(spark):
-    embeddings = [(0, [2.0**40]), (1, [2.0**40]), (2, [-1e38]), (3, [2.0**-10, 5]), (4, []), (10, [float("nan")]), (20, None)]
+    embeddings = [(0, [2.0**40]), (1, [2.0**40]), (2, [-1e38]), (3, [2.0**-10, 5]), (4, [])]
+    embeddings += [(10, [float("nan")]), (20, None)]
     assert searched(spark, embeddings) == [(0, 1, 1, 2**63 - 1), (0, 2, 3, 2**50), (0, 3, 4, 0), (0, 4, 2, -(2**63))]
 
 

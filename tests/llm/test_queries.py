@@ -21,7 +21,8 @@ WITHOUT_SQL = {
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_returns_what_its_sql_states(request, spark, name, dataset):
     folder = request.getfixturevalue(dataset)
-    result, expected = getattr(queries, name)(spark, folder).toArrow(), run_sql(getattr(queries_sql, name.upper()), folder)
+    result = getattr(queries, name)(spark, folder).toArrow()
+    expected = run_sql(getattr(queries_sql, name.upper()), folder)
     assert (result.schema.names, result.schema.types) == (expected.schema.names, expected.schema.types)
     assert bag(result) == bag(expected)
 
