@@ -1,7 +1,7 @@
 """The load job: bronze to silver."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -14,6 +14,7 @@ from taplake.operators.pages import BrokenFiles
 from taplake.operators.records import on_days, standardize, with_lineage
 from taplake.sources.bronze import Bronze
 from taplake.sources.silver import silver_table
+from taplake.sources.tables import DayTable
 
 log = logging.getLogger(__name__)
 
@@ -49,18 +50,19 @@ def load_days(
     return load_records(Bronze(spark, bronze_dir).records(days, broken_files), days, silver_dir, processed_at)
 
 
-def _write_counting(survivors: DataFrame, days: list[date], write: Callable[[DataFrame], None]) -> dict[date, tuple]:
+def _write_counting(survivors: DataFrame, days: list[date], silver: DayTable) -> dict[date, tuple]:
     """Write the survivors, and return the records read and kept per day. The records are read only once."""
     figures = [F.coalesce(F.sum("copies"), F.lit(0)).alias("read"), F.count("*").alias("kept")]
     if len(days) == 1:
         counts = Observation()
-        write(survivors.observe(counts, *figures))
+        silver.write(survivors.observe(counts, *figures))
         return {days[0]: (counts.get["read"], counts.get["kept"])}
     # An observation cannot be grouped. Without the hint every task would write a small file into every day.
     survivors = survivors.persist()
     try:
-        write(survivors.hint("rebalance", "source_date"))
-        return {day: (read, kept) for day, read, kept in survivors.groupBy("source_date").agg(*figures).collect()}
+        silver.write(survivors.hint("rebalance", "source_date"))
+        by_day = survivors.groupBy(F.col("source_date").cast("date")).agg(*figures)
+        return {day: (read, kept) for day, read, kept in by_day.collect()}
     finally:
         survivors.unpersist()
 
@@ -73,9 +75,8 @@ def load_records(
     if not days:
         return []
     silver = silver_table(records.sparkSession, silver_dir)
-    counts = _write_counting(
-        one_per_id(on_days(records, days)), days, lambda rows: silver.write(with_lineage(standardize(rows), processed_at))
-    )
+    survivors = with_lineage(standardize(one_per_id(on_days(records, days))), processed_at)
+    counts = _write_counting(survivors, days, silver)
     reports = [LoadReport(day, *counts.get(day, (0, 0))) for day in days]
     silver.empty(report.source_date for report in reports if not report.records_kept)
     for report in reports:

@@ -38,9 +38,9 @@ class _LedgerJob(StreamJob):
     def late_entries(self) -> DataFrame:
         """The entries that first came after a later one of their feed-day. Repeated deliveries are not late."""
         logged = self._entries.with_batches()
-        earlier_batches = Window.partitionBy(*ledger.FEED_DAY).orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = Window.partitionBy(*ledger.FEED_DAY).orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
         reached = logged.groupBy(*ledger.FEED_DAY, "batch").agg(F.max("at").alias("newest"))
-        reached = reached.select(*ledger.FEED_DAY, "batch", F.max("newest").over(earlier_batches).alias("reached"))
+        reached = reached.select(*ledger.FEED_DAY, "batch", F.max("newest").over(earlier).alias("reached"))
         firsts = logged.groupBy(*ENTRY.names).agg(F.min("batch").alias("batch"))
         compared = lookup(firsts, reached, [*ledger.FEED_DAY, "batch"])
         return compared.where(F.col("at") < F.col("reached")).select(ENTRY.names)

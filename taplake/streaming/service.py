@@ -54,9 +54,9 @@ class QueueExtractor(RequestDispatcher):
 
     def failed_requests(self) -> DataFrame:
         """The requests to the API that failed, with their `error`. Those for a total have no page number."""
-        plans = self._plans.read().where(F.isnull("total_pages")).select(*_REQUEST.names, F.lit("no_total").alias("error"))
+        plans = self._plans.read().where(F.isnull("total_pages")).drop("total_pages")
         pages = self._fetches.read().where(F.isnotnull("error")).select(*_REQUEST.names, "page_number", "error")
-        return pages.unionByName(plans, allowMissingColumns=True)
+        return pages.unionByName(plans.withColumn("error", F.lit("no_total")), allowMissingColumns=True)
 
     def days(self) -> list[date]:
         """The days on which a run has fired."""
@@ -80,12 +80,13 @@ class QueueExtractor(RequestDispatcher):
         return runs.join(loaded, paging.FEED_DAY, "left").fillna(0, ["fired_runs"])
 
     def _runs(self, days: list[date] | None = None) -> DataFrame:
-        return self._plans.with_batches(days).where(F.isnotnull("total_pages")).withColumn("job_id", F.col("message_id"))
+        started = self._plans.with_batches(days).where(F.isnotnull("total_pages"))
+        return started.withColumn("job_id", F.col("message_id"))
 
     @staticmethod
     def _newest_pages(fetches: DataFrame) -> DataFrame:
-        good = fetches.where(F.col("status") == COMPLETED).select(*PAGE_KEY, *_TURN, F.col("payload").alias("file_text"))
-        return latest_per_key(good, PAGE_KEY, _TURN)
+        good = fetches.where(F.col("status") == COMPLETED).select(*PAGE_KEY, *_TURN, "payload")
+        return latest_per_key(good, PAGE_KEY, _TURN).withColumnRenamed("payload", "file_text")
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         super()._process(batch, batch_id)

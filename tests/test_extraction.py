@@ -25,7 +25,8 @@ class Site:
     def publish(self, feed: int, total: int, prefix: str = "id", leave_out: tuple[int, ...] = ()) -> None:
         (self.folder / f"{feed}-meta").write_text(json.dumps({"total": total}))
         for page, first in enumerate(range(0, total, 200), 1):
-            records = [{"id": f"{prefix}-{feed}-{key}", "name": "Ölm"} for key in range(first, min(first + 200, total))]
+            keys = range(first, min(first + 200, total))
+            records = [{"id": f"{prefix}-{feed}-{key}", "name": "Ölm"} for key in keys]
             text = '[{"id": "cut' if page in leave_out else json.dumps(records, ensure_ascii=False)
             (self.folder / f"{feed}-{page}-200").write_text(text, encoding="utf-8")
 

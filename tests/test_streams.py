@@ -117,7 +117,8 @@ def test_the_queue_reaches_gold_the_same_across_batches_and_crashes(spark, lake,
         service.drain(requests)
     summary = service.extractor.run_summary()
     gold_rows = lake.gold.row_counts().withColumnRenamed("gold_rows", "day_gold_rows")
-    expect(summary.join(gold_rows, "source_date", "left").fillna(0, ["day_gold_rows"]), streams_sql.QUEUE_TO_GOLD_STREAM)
+    result = summary.join(gold_rows, "source_date", "left").fillna(0, ["day_gold_rows"])
+    expect(result, streams_sql.QUEUE_TO_GOLD_STREAM)
     fired = sum(count for (count,) in rows(summary, "fired_runs"))
     assert fired and sum(count for (count,) in rows(service.launcher.outcomes(), "messages")) == fired
     assert lake.ledger.ready.read().distinct().count() == fired and not lake.bronze.pages().isEmpty()
@@ -187,7 +188,7 @@ def test_a_start_that_comes_after_its_deadline_is_still_alerted_once(spark, root
 @pytest.mark.parametrize("kind", ["gate", "bursts", "types", "silver"])
 def test_a_small_batch_on_a_long_history_reads_only_its_own_days(spark, lake, root, tmp_path, monkeypatch, kind):
     def feed(days):
-        events = [{"event_id": day, "job_date": DAY + timedelta(day), "event_time": at(day * 86_400 + 900)} for day in days]
+        events = [{"event_id": n, "job_date": DAY + timedelta(n), "event_time": at(n * 86_400 + 900)} for n in days]
         failures = frame(spark, PAGE_REPORT, events, feed_id=1, page_number=1, status="failed")
         dated = [{"source_date": DAY + timedelta(day), "type_brewery": str(day)} for day in days]
         if kind == "gate":
@@ -300,12 +301,13 @@ def test_a_late_failure_joins_two_bursts(spark, root, tmp_path):
 
 def test_a_late_failure_extends_a_burst_that_lasts_for_days(spark, root, tmp_path):
     job, end = FailureBursts(spark, root), 2 * 86_400 + 3_000
-    others = [(second, 1, "failed") for second in (-86_500, -86_300, -5_000)]
-    failures = reports(spark, (end + 100, 1, "failed"), *others, *[(at, 1, "failed") for at in range(-300, end + 1, 300)])
+    seconds = [end + 100, -86_500, -86_300, -5_000, *range(-300, end + 1, 300)]
+    failures = reports(spark, *[(second, 1, "failed") for second in seconds])
     for late in (False, True):
         failures.where((F.col("event_id") == 0) == late).write.parquet(f"{tmp_path}/page_events.parquet", mode="append")
         job.drain(stream_table(spark, str(tmp_path), "page_events"))
-    assert sorted(rows(job.bursts(), "first_failure_at", "failures")) == [(at(-86_500), 2), (at(-5_000), 1), (at(-300), 589)]
+    bursts = sorted(rows(job.bursts(), "first_failure_at", "failures"))
+    assert bursts == [(at(-86_500), 2), (at(-5_000), 1), (at(-300), 589)]
 
 
 def test_requests_get_their_first_report_however_late_it_comes(spark, root, in_any_order, expect):
