@@ -12,6 +12,7 @@ reports just enough links to connect it. A huge group of copies is first linked
 by block to its first block; after that the merge skips the pairs that are connected already.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -31,6 +32,7 @@ from taplake.operators.joins import lookup
 
 DOCS_PER_BLOCK = 256
 SHINGLES_PER_DOC = 1000
+_SHARE_FOR_WHOLE_BLOCK = 1 / 16
 _SHINGLES_PER_PASS = 4096
 _TILE = ["low_block", "high_block"]
 
@@ -183,7 +185,8 @@ def _incidence(token_lists: tuple[list[int], ...]) -> np.ndarray:
 def _merged_tiles(candidates: DataFrame, minhash: MinHash, docs_per_block: int) -> DataFrame:
     """Count collisions within the lists, and say for each pair of blocks which documents have a candidate there.
 
-    Two documents that meet in several lists are reported only by the rarest of them.
+    Two documents that meet in several lists are reported only by the rarest of them, and a list
+    that needs many documents of one block asks for the whole block in one row.
     """
 
     def merge(key: tuple, members: list[tuple]) -> Rows:
@@ -202,13 +205,19 @@ def _merged_tiles(candidates: DataFrame, minhash: MinHash, docs_per_block: int)
                 once = np.unique(own * len(members) + block_codes[other], return_index=True)[1]
                 own, other = own[once], other[once]
             needed.update(zip(own.tolist(), blocks[other].tolist()))
+        by_side = defaultdict(list)
         for member, other_block in needed:
-            _, doc_id, block, component, *_ = members[member]
-            yield min(block, other_block), max(block, other_block), doc_id, component
+            _, doc_id, block, *_ = members[member]
+            by_side[block, other_block].append(doc_id)
+        for (block, other_block), doc_ids in by_side.items():
+            whole = len(doc_ids) > docs_per_block * _SHARE_FOR_WHOLE_BLOCK
+            yield from ((*sorted((block, other_block)), whole, wanted) for wanted in ([block] if whole else doc_ids))
 
     chunks = _list_chunks(candidates, 4 * docs_per_block)
-    columns = "low_block long, high_block long, doc_id long, component long"
-    return map_groups(chunks, ["token", "low", "high"], merge, columns).distinct()
+    columns = "low_block long, high_block long, whole boolean, wanted long"
+    requests = map_groups(chunks, ["token", "low", "high"], merge, columns).distinct()
+    offers = candidates.selectExpr("doc_id", "component", "stack(2, false, doc_id, true, block) AS (whole, wanted)")
+    return requests.join(offers, ["whole", "wanted"]).select(*_TILE, "doc_id", "component").distinct()
 
 
 def _spanning_links(members: list[tuple], minhash: MinHash) -> Iterator[tuple[int, int]]:
