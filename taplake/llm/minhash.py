@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from taplake.llm.batches import Rows, map_groups, map_rows
-from taplake.llm.tables import store, utf8_texts_of
+from taplake.llm.tables import broadcast_if_few, store, utf8_texts_of
 from taplake.operators.components import connected_components
 from taplake.operators.joins import lookup
 
@@ -257,11 +257,14 @@ def _shingle_sets(contents: DataFrame, candidates: DataFrame, minhash: MinHash)
     def cut(rows: Rows) -> Rows:
         return ((doc_id, sketch, minhash.shingles(content).tobytes()) for doc_id, sketch, content in rows)
 
-    wanted = candidates.select("doc_id", "sketch").join(contents, "doc_id")
+    texts = contents.join(broadcast_if_few(candidates.select("doc_id")), "doc_id", "left_semi")
+    wanted = candidates.select("doc_id", "sketch").join(texts, "doc_id")
     return map_rows(wanted, cut, "doc_id long, sketch binary, shingles binary")
 
 
-def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), docs_per_block: int = DOCS_PER_BLOCK) -> DataFrame:
+def find_near_duplicates(
+    docs: DataFrame, minhash: MinHash = MinHash(), docs_per_block: int = DOCS_PER_BLOCK
+) -> DataFrame:
     """Group `docs` (doc_id, text) that are linked, directly or through others, by similar sets of shingles.
 
     Words are split at ASCII white space, with A to Z lower-cased. Returns per document `n_shingles`,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from taplake.runtime import new_workspace
 
+BROADCAST_IDS = 2_000_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -54,6 +55,11 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
     return usable.groupBy("doc_id").agg(F.max(F.col(column).cast("int")).alias("label"))
 
 
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Mark a stored table of ids for broadcast if it has BROADCAST_IDS rows at most. More are joined by a shuffle."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Free the shuffle files of the enclosed writes as each ends, not when the garbage collector gets to them."""

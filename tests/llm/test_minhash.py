@@ -2,7 +2,7 @@ from itertools import combinations
 
 import pytest
 
-from taplake.llm import minhash
+from taplake.llm import minhash, tables
 from taplake.llm.minhash import MinHash, find_near_duplicates
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
 
@@ -29,8 +29,9 @@ def families():
     return [*ODD_TEXTS, *ODD_TEXTS, "a\tB", *texts, prose(9, 20_000), edited(prose(9, 20_000), 20, 1)]
 
 
-@pytest.mark.parametrize(("width", "percent", "docs_per_block"), [(5, 80, 256), (3, 85, 2)])
-def test_groups_are_those_of_comparing_all_pairs(spark, width, percent, docs_per_block):
+@pytest.mark.parametrize(("width", "percent", "docs_per_block", "broadcast_ids"), [(5, 80, 256, 10**6), (3, 85, 2, 0)])
+def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, width, percent, docs_per_block, broadcast_ids):
+    monkeypatch.setattr(tables, "BROADCAST_IDS", broadcast_ids)
     texts = families()
     found = find_near_duplicates(documents(spark, texts), MinHash(width, percent / 100), docs_per_block)
     assert by_id(found) == brute_force(texts, width, percent)
