@@ -14,14 +14,14 @@ from taplake.llm.line_dedup import drop_frequent_lines
 from taplake.llm.minhash import find_near_duplicates
 from taplake.llm.packing import pack_pieces
 from taplake.llm.queries import TOXICITY_THRESHOLD, default_tokenizer, training_labels
-from taplake.llm.tables import one_per_id, read_corpus_table, store
+from taplake.llm.tables import broadcast_if_few, one_per_id, read_corpus_table, store
 from taplake.llm.tokens import tokenize_into_pieces
 from taplake.llm.toxicity import score_toxicity
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The ids are stored first, so that Spark knows how few they are when it plans the join."""
-    ids = store(rejected.select("doc_id"), "rejected")
+    """The ids are stored and counted first: if they are few, the texts need no shuffle."""
+    ids = broadcast_if_few(store(rejected.select("doc_id"), "rejected"))
     return one_per_id(docs).join(ids, "doc_id", "left_anti").select(docs.columns)
 
 
