@@ -104,6 +104,11 @@ def _signatures(contents: DataFrame, minhash: MinHash) -> DataFrame:
     return map_rows(contents, sign, "doc_id long, n_shingles long, digest binary, tokens array<long>, sketch binary")
 
 
+def _among(rows: DataFrame, docs: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Select wide `rows` by the ids of a stored table, before they meet any shuffle if those are few."""
+    return rows.join(broadcast_if_few(docs.select("doc_id")), "doc_id", how)
+
+
 def _classes(signed: DataFrame) -> DataFrame:
     """Each document with `class_id`, the smallest id that has the same set. An empty set is like no other."""
     firsts = signed.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("doc_id").alias("class_id"))
@@ -257,8 +262,7 @@ def _shingle_sets(contents: DataFrame, candidates: DataFrame, minhash: MinHash)
     def cut(rows: Rows) -> Rows:
         return ((doc_id, sketch, minhash.shingles(content).tobytes()) for doc_id, sketch, content in rows)
 
-    texts = contents.join(broadcast_if_few(candidates.select("doc_id")), "doc_id", "left_semi")
-    wanted = candidates.select("doc_id", "sketch").join(texts, "doc_id")
+    wanted = candidates.select("doc_id", "sketch").join(_among(contents, candidates), "doc_id")
     return map_rows(wanted, cut, "doc_id long, sketch binary, shingles binary")
 
 
@@ -274,15 +278,15 @@ def find_near_duplicates(
     contents = utf8_texts_of(docs)
     signed = store(_signatures(contents, minhash), "signatures")
     classes = store(_classes(signed), "classes")
-    distinct = signed.join(classes.where("doc_id = class_id").select("doc_id"), "doc_id")
+    distinct = _among(signed, classes.where("doc_id <> class_id"), "left_anti")
     prefixes = store(_prefixes(distinct, minhash), "prefixes")
-    described = _with_homes(prefixes).join(signed.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    described = _with_homes(prefixes).join(_among(signed, prefixes).select("doc_id", "n_shingles", "sketch"), "doc_id")
     candidates = store(_with_blocks(described, docs_per_block).withColumn("component", F.col("doc_id")), "candidates")
     sets = store(_shingle_sets(contents, candidates, minhash), "shingle_sets")
 
     crowded = candidates.where("parts > 1")
     if not crowded.isEmpty():
-        candidates = store(_link(candidates, _star_tiles(crowded), sets, minhash), "candidates")
+        candidates = store(_link(candidates, _star_tiles(crowded), _among(sets, crowded), minhash), "candidates")
     linked = _link(candidates, _merged_tiles(candidates, minhash, docs_per_block), sets, minhash)
 
     members = store(linked.select(F.col("doc_id").alias("class_id"), "component"), "components")
