@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taplake.llm.batches import Rows, map_rows
-from taplake.llm.tables import known_labels, utf8_texts_of
+from taplake.llm.tables import known_labels, store, utf8_texts_of
 
 SAMPLE_DOCS = 4000
 SAMPLE_BYTES = 8 << 20
@@ -178,13 +178,19 @@ def train_model(texts: Sequence[bytes], labels: np.ndarray, weights: np.ndarray)
 def _sample(contents: DataFrame, labels: DataFrame, docs: int, size: int) -> tuple[list, np.ndarray, np.ndarray]:
     """Whole labelled texts in the order of a hash, up to `docs` and `size` bytes per class, with labels and weights."""
     sized = contents.select("doc_id", F.length("content").alias("bytes")).join(labels, "doc_id")
+    sized = store(sized.where(F.col("bytes") <= size), "labelled_sizes")
+    counts = dict(sized.groupBy("label").count().collect())
+    labelled = [counts.get(label, 0) for label in (0, 1)]
+
+    # Each class is first thinned to about twice `docs`, so that the window over it stays small.
+    drawn = sized.where(F.pmod(F.xxhash64("doc_id"), F.lit(labelled)[F.col("label")]) < 2 * docs)
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    first = sized.where(F.col("bytes") <= size).withColumn("place", F.row_number().over(order))
-    fitting = first.where(F.col("place") <= docs).withColumn("filled", F.sum("bytes").over(order))
-    chosen = F.broadcast(fitting.where(F.col("filled") <= size).select("doc_id", "label", "place"))
-    sample = contents.join(chosen, "doc_id").toArrow().sort_by([("label", "ascending"), ("place", "ascending")])
-    classes, labelled = sample["label"].to_numpy(), dict(labels.groupBy("label").count().collect())
-    weights = np.array([labelled.get(label, 0) for label in (0, 1)]) / np.maximum(np.bincount(classes, minlength=2), 1)
+    placed = drawn.withColumns({"place": F.row_number().over(order), "filled": F.sum("bytes").over(order)})
+    chosen = placed.where((F.col("place") <= docs) & (F.col("filled") <= size)).select("doc_id", "label", "place")
+    sample = contents.join(F.broadcast(chosen), "doc_id").toArrow()
+    sample = sample.sort_by([("label", "ascending"), ("place", "ascending")])
+    classes = sample["label"].to_numpy()
+    weights = np.array(labelled) / np.maximum(np.bincount(classes, minlength=2), 1)
     return sample["content"].to_pylist(), classes, weights[classes] / max(weights.max(), 1)
 
 
