@@ -1,11 +1,12 @@
 """Toxicity by compression distance: does a text compress better with a toxic or with an ordinary dictionary?
 
 Toxic documents are mostly ordinary words, so two dictionaries trained naively differ by more noise
-than signal. Here both start from the same background, which zstandard trains on the sample, and each
-then gets the wording that is typical of its own class. Every window of a text is compressed with
-both. Each difference in length has a calibrated weight of evidence, and the evidence of the whole
-text or of its worst stretch is mapped to a probability. Both calibrations are fitted on documents
-that the dictionaries at hand had not seen.
+than signal. Here each holds the wording that is typical of its own class, followed by a common
+background: segments that zstandard trains on the sample, and the harmless words that resemble toxic
+ones. Every window of a text is compressed with both. Each difference in length has a calibrated weight
+of evidence, and the evidence of the whole text or of its worst stretch is mapped to a probability.
+Both calibrations are fitted on documents that the dictionaries at hand had not seen. Copies in the
+sample count once, or every word of a much-copied toxic text would pass for toxic.
 """
 
 from collections import Counter
@@ -19,21 +20,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taplake.llm.batches import Rows, map_rows
+from taplake.llm.minhash import MinHash
 from taplake.llm.tables import known_labels, store, utf8_texts_of
 
 SAMPLE_DOCS = 4000
 SAMPLE_BYTES = 8 << 20
 WINDOW_BYTES = 96
-BACKGROUND_BYTES = 192 << 10
+BACKGROUND_BYTES = 32 << 10
+LOOKALIKE_BYTES = 16 << 10
 WORDING_BYTES = 8 << 10
 FOLDS = 4
 MAX_GAIN = 8
-STEM_BYTES = 7
+STRETCH_LENGTHS = 8
+MIN_MATCH = 6
+STEM_BYTES = (5, 6, 7)
 MIN_ODDS_RATIO = 10
-MIN_SURPRISE = 8
+MIN_SURPRISE = 10
 
 _PUNCTUATION_TO_SPACE = bytes(byte if byte >= 0x80 or bytes([byte]).isalnum() else 0x20 for byte in range(256))
-_PARAMETERS = dict(min_match=6, search_log=5, write_content_size=False, write_dict_id=False, write_checksum=False)
+_BARE_FRAMES = dict(write_content_size=False, write_dict_id=False, write_checksum=False)
 
 
 def normalize(content: bytes) -> bytes:
@@ -54,10 +59,12 @@ class Compressors:
     """Compresses windows with an ordinary and a toxic dictionary."""
 
     def __init__(self, dictionaries: Sequence[bytes]):
-        parameters = zstandard.ZstdCompressionParameters.from_level(5, dict_size=BACKGROUND_BYTES, **_PARAMETERS)
+        parameters = zstandard.ZstdCompressionParameters.from_level(
+            5, dict_size=4 * BACKGROUND_BYTES, min_match=MIN_MATCH, search_log=5, **_BARE_FRAMES
+        )
         self._compressors = []
         for content in dictionaries:
-            dictionary = zstandard.ZstdCompressionDict(content)
+            dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
             dictionary.precompute_compress(compression_params=parameters)
             self._compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters))
 
@@ -75,14 +82,22 @@ def _background(texts: Sequence[bytes]) -> bytes:
     return zstandard.train_dictionary(BACKGROUND_BYTES, samples, k=64, d=6, dict_id=1, level=5).as_bytes()
 
 
-def _wording(text: bytes) -> set[bytes]:
-    """A normalized text's words, and the stems of the long ones, with the spaces that bound them."""
-    words = {b" %s " % word for word in set(text.split())}
-    return words | {word[: 1 + STEM_BYTES] for word in words}
+def _originals(texts: Sequence[bytes], labels: np.ndarray) -> np.ndarray:
+    """The indices of the texts that share at most half of their shingles with earlier texts of their class."""
+    shingles = [MinHash().shingles(text) + np.uint64(label) for text, label in zip(texts, labels)]
+    sizes = np.array(list(map(len, shingles)))
+    owners = np.repeat(np.arange(len(texts)), sizes)[np.unique(np.concatenate(shingles), return_index=True)[1]]
+    return np.flatnonzero(2 * np.bincount(owners, minlength=len(texts)) >= sizes)
 
 
-def _typical_wording(own: Counter, other: Counter) -> bytes:
-    """The wording that significantly more documents of one class have, by a likelihood-ratio test."""
+def _wording(text: bytes) -> list[bytes]:
+    """A normalized text's distinct words and the stems of each, with the spaces that bound them."""
+    words = [b" %s " % word for word in set(text.split())]
+    return words + [word[: 1 + size] for size in STEM_BYTES for word in words if len(word) > 1 + size]
+
+
+def _typical_wording(own: Counter, other: Counter) -> list[bytes]:
+    """The wording that one class has significantly more often, by a likelihood-ratio test; the surest first."""
     share = (own.total() + 1) / (own.total() + other.total() + 2)
 
     def surprise(word: bytes) -> float:
@@ -92,25 +107,50 @@ def _typical_wording(own: Counter, other: Counter) -> bytes:
         return sum(n * log(n / (here + there) / p) for n, p in ((here, share), (there, 1 - share)) if n)
 
     ranked = sorted(((surprise(word), word) for word, count in own.items() if count >= 3), reverse=True)
-    return b"\0".join(word for strength, word in ranked if strength >= MIN_SURPRISE)[:WORDING_BYTES]
+    return _fitting([word for strength, word in ranked if strength >= MIN_SURPRISE], WORDING_BYTES)
+
+
+def _fitting(words: list[bytes], size: int) -> list[bytes]:
+    """The leading words that fit into `size` bytes with a separator after each."""
+    return words[: np.searchsorted(np.cumsum([len(word) + 1 for word in words]), size, side="right")]
+
+
+def _fragments(word: bytes) -> Iterable[bytes]:
+    """The shortest parts of a word that the compressor can match."""
+    return (word[first : first + MIN_MATCH] for first in range(len(word) - MIN_MATCH + 1))
+
+
+def _lookalikes(wording: list[bytes], ordinary: Counter) -> list[bytes]:
+    """The ordinary words that `wording` would match in part, the commonest first."""
+    fragments, stems = {fragment for word in wording for fragment in _fragments(word)}, tuple(wording)
+    recurring = (word for word, count in ordinary.items() if count > 1 and word.endswith(b" "))
+    alike = [word for word in recurring if not fragments.isdisjoint(_fragments(word)) and not word.startswith(stems)]
+    return _fitting(sorted(alike, key=lambda word: (-ordinary[word], word)), LOOKALIKE_BYTES)
 
 
 def _dictionaries(background: bytes, ordinary: Counter, toxic: Counter) -> tuple[bytes, bytes]:
-    """Both are equally long, so a match in the background costs the same with either."""
+    """The ordinary and the toxic dictionary, which gains only where it has a longer match than the background.
+
+    Near matches are cheaper than far ones, so the wording comes first. It is cut out of the background,
+    which may have it from an ordinary text that quotes it.
+    """
     wordings = _typical_wording(ordinary, toxic), _typical_wording(toxic, ordinary)
-    size = max(*map(len, wordings), 8)
-    return tuple(background + wording.rjust(size, b"\0") for wording in wordings)
+    shared = b"\0".join([background, *_lookalikes(wordings[1], ordinary)])
+    for word in map(bytes.strip, wordings[1]):
+        if len(word) >= MIN_MATCH:
+            shared = shared.replace(word, b"\0")
+    return tuple(b"\0".join(wording).rjust(WORDING_BYTES, b"\0") + shared for wording in wordings)
 
 
 def _summary(evidence: np.ndarray) -> np.ndarray:
-    """The evidence that a text is toxic throughout or in a stretch, its length, and a constant.
+    """The evidence that a text is toxic throughout or in a stretch, and a constant.
 
-    The worst stretch is discounted for the number of stretches there are to choose from, and the
-    result is softened, as the windows of one text are not independent.
+    The worst stretch is discounted for the places where it could start and for the lengths it could
+    have, and the result is softened, as the windows of one text are not independent.
     """
-    running, length = np.append(0, np.cumsum(evidence)), np.log1p(len(evidence))
-    worst = (running - np.minimum.accumulate(running)).max()
-    return np.array([np.arcsinh(np.logaddexp.reduce([0, running[-1], worst - 2 * length])), length / 4, 1])
+    running = np.append(0, np.cumsum(evidence))
+    worst = (running - np.minimum.accumulate(running)).max() - log(len(running) * STRETCH_LENGTHS)
+    return np.array([np.arcsinh(np.logaddexp.reduce([0, running[-1], worst])), 1])
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -158,6 +198,8 @@ def _weights_of_evidence(gains: Sequence[np.ndarray], labels: np.ndarray) -> np.
 def train_model(texts: Sequence[bytes], labels: np.ndarray, weights: np.ndarray) -> ToxicityModel:
     """Train on a sample whose `weights` restore the shares of the classes."""
     texts = [normalize(text) for text in texts]
+    originals = _originals(texts, labels)
+    texts, labels, weights = [texts[index] for index in originals], labels[originals], weights[originals]
     background = _background([text for text, label in zip(texts, labels) if not label])
 
     def count_wording(part: slice) -> list[Counter]:
@@ -201,7 +243,8 @@ def score_toxicity(
 
     The model is fitted on at most `sample_docs` documents and `sample_bytes` of text per class. Only the
     text enters a score, so equal texts tie, and a null text is scored as an empty one. Null labels are
-    ignored, and a document with both labels is toxic. Unless both classes have examples, all scores are 0.
+    ignored, a document with both labels is toxic, and labelled copies of a text count as one example.
+    Unless both classes have examples, all scores are 0.
     """
     contents = utf8_texts_of(docs)
     texts, classes, weights = _sample(contents, known_labels(labels, "toxic"), sample_docs, sample_bytes)

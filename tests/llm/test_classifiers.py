@@ -10,7 +10,7 @@ from taplake.llm.quality import describe_texts, fit_quality_model, score_quality
 from taplake.llm.queries import quality_predictions, toxicity_predictions
 from taplake.llm.tables import is_held_out, read_corpus_table
 from taplake.llm.toxicity import score_toxicity
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, read_rows, table
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, read_rows, table
 
 INSULTS = ["nitwit", "blockhead", "numbskull", "dimwit"]
 
@@ -26,7 +26,7 @@ def scores_of(result):
 
 @pytest.mark.parametrize(
     ("query", "label", "value", "least"),
-    [(quality_predictions, "quality", 0, 0.95), (toxicity_predictions, "toxic", 1, 0.8)],
+    [(quality_predictions, "quality", 0, 0.95), (toxicity_predictions, "toxic", 1, 0.88)],
 )
 def test_the_rarer_class_is_found_among_held_out_documents(spark, data_root, query, label, value, least):
     folder = str(data_root / "sf0.1")
@@ -74,6 +74,18 @@ def test_insults_are_found_also_at_the_end_of_a_long_text(spark):
     assert max(scores[:-2]) < 0.5 < min(scores[-2:]) and scores[0] == scores[1]
 
 
+def test_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(spark):
+    copied = insulting(1000, 600)
+    known = [insulting(seed, 100) if seed % 5 == 0 else prose(seed, 100) for seed in range(300)]
+    known += [edited(copied, seed % 3, seed) for seed in range(150)]
+    labels = [(key, None, int(key % 5 == 0 or key >= 300)) for key in range(len(known))]
+    harmless = [word for word in copied.split() if word not in INSULTS]
+    clean = [" ".join(harmless[first::4]) for first in range(4)]
+    rude = [insulting(seed, 100) for seed in range(500, 520)]
+    scores = scores_of(score_toxicity(documents(spark, known + clean + rude), table(spark, "labels", labels)))
+    assert max(scores[450:454]) < 0.5 < min(scores[454:])
+
+
 def test_toxicity_is_zero_unless_both_classes_have_examples(spark):
     docs = documents(spark, ["nitwit", None])
     for labels in ([], [(0, None, 1), (5, None, 0)]):
