@@ -8,8 +8,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taplake.llm.collocations import mine_collocations
 from taplake.llm.decontamination import find_benchmark_overlap
 from taplake.llm.html_text import extract_main_text
+from taplake.llm.jaccard_join import join_similar
 from taplake.llm.licenses import scan_licenses
 from taplake.llm.line_dedup import drop_frequent_lines
 from taplake.llm.minhash import MinHash, find_near_duplicates
@@ -130,3 +132,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(_listed(F.col("item_ids")), 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 most tightly bound phrases, among those of two or three words that occur ten times."""
+    return mine_collocations(_documents(spark, data_dir))
+
+
+def similar_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under an exact Jaccard join, at a similarity of 0.85 on four-word shingles."""
+    return join_similar(_documents(spark, data_dir), shingle_words=4, similarity=0.85)

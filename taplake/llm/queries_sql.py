@@ -15,12 +15,14 @@ def _phrases(relation: str, key: str, width: int) -> str:
     )"""
 
 
-NEAR_DUPLICATE_GROUPS = rf"""
+def _components(width: int) -> str:
+    """Each document with the smallest id that it reaches, at a similarity of 0.85 on shingles of `width` words."""
+    return rf"""
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all({_LOWER}, '[^\x20\x09-\x0D]+') AS words FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, array_to_string(phrase, ' ') AS shingle
-    FROM {_phrases("split", "doc_id", 3)} WHERE len(phrase) = least(n_words, 3)
+    FROM {_phrases("split", "doc_id", width)} WHERE len(phrase) = least(n_words, {width})
 ), sets AS (
     SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), postings AS (
@@ -35,11 +37,47 @@ WITH RECURSIVE split AS (
     UNION
     SELECT doc_id, other FROM reached JOIN links ON node = one
 )
-SELECT doc_id, any_value(size) AS n_shingles, min(node) AS component_id, doc_id = min(node) AS kept
+SELECT doc_id, any_value(size) AS n_shingles, min(node) AS component_id
 FROM sets JOIN reached USING (doc_id)
 GROUP BY doc_id
 """
 
+
+NEAR_DUPLICATE_GROUPS = f"SELECT *, doc_id = component_id AS kept FROM ({_components(3)})"
+
+SIMILAR_TEXT_GROUPS = _components(4)
+
+TOP_COLLOCATIONS = rf"""
+WITH pieces AS MATERIALIZED (
+    SELECT lang, row_number() OVER () AS piece, regexp_extract_all(text, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array({_LOWER}, '[.,;:!?\x0A-\x0D]')) AS text
+        FROM documents)
+), counts AS (
+    SELECT lang, phrase[1 : size] AS words, count(*) AS f
+    FROM {_phrases("pieces", "lang, piece", 3)}, range(1, 4) sizes (size)
+    WHERE size <= len(phrase)
+    GROUP BY ALL
+), candidates AS (
+    FROM counts WHERE len(words) > 1 AND f >= 10
+), contained AS (
+    SELECT lang, unnest([words[1 : 2], words[2 : 3]]) AS words, f FROM candidates WHERE len(words) = 3
+), cuts AS (
+    SELECT *, words[1 : k] AS head, words[k + 1 :] AS tail FROM candidates, range(1, 3) ks (k) WHERE k < len(words)
+), scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, heads.f AS l, tails.f AS r,
+        (1000000 * a::HUGEINT * a // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts c
+    JOIN counts heads ON heads.lang = c.lang AND heads.words = head
+    JOIN counts tails ON tails.lang = c.lang AND tails.words = tail
+    ANTI JOIN contained ON contained.lang = c.lang AND contained.words = c.words AND 100 * contained.f >= 50 * c.f
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+
 TOP_INNER_PRODUCTS = """
 WITH vectors AS (
     SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)::BIGINT) AS vector

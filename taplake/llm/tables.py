@@ -1,7 +1,7 @@
 """Reading the corpus, and keeping intermediate results where every executor finds them."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,15 +60,24 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
+def among(rows: DataFrame, docs: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Select wide `rows` by the ids of a stored table, before they meet any shuffle if those are few."""
+    return rows.join(broadcast_if_few(docs.select("doc_id")), "doc_id", how)
+
+
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Free the shuffle files of the enclosed writes as each ends, not when the garbage collector gets to them."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def with_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(key, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Free the shuffle files of the enclosed writes as each ends, not when the garbage collector gets to them."""
+    return with_setting(spark, _SHUFFLE_CLEANUP, "true")
 
 
 def store(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:

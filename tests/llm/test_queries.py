@@ -6,7 +6,14 @@ from taplake.llm import queries, queries_sql
 from tests.llm.corpus import read_rows, run_sql
 from tests.support import bag, physical_plan
 
-WITH_SQL = ["near_duplicate_groups", "top_inner_products", "frequent_line_removal", "benchmark_overlap"]
+WITH_SQL = [
+    "near_duplicate_groups",
+    "top_inner_products",
+    "frequent_line_removal",
+    "benchmark_overlap",
+    "top_collocations",
+    "similar_text_groups",
+]
 WITHOUT_SQL = {
     "license_mentions": "documents",
     "quality_predictions": "documents",
