@@ -6,11 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from taplake.schema import BRONZE, TEXT
+from taplake.schema import BOOLEAN, BRONZE, DOUBLE, LONG, TEXT
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WHITE_SPACE = " \t\n\r\f\v"
 
+# The types that a field can be adopted with, and the variant types of the JSON values that each accepts.
+_VARIANT_TYPES = {BOOLEAN: "BOOLEAN", TEXT: "STRING", LONG: "BIGINT", DOUBLE: "BIGINT|DECIMAL|DOUBLE"}
+
 QUARANTINE_VERDICTS = ("blank", "malformed", "not_array")
 
 
@@ -58,7 +61,7 @@ def page_records(text: Column, schema: StructType = BRONZE) -> Column:
     )
 
 
-def file_records(text: Column, if_broken: Column | None = None) -> Column:
+def file_records(text: Column, if_broken: Column | None = None, schema: StructType = BRONZE) -> Column:
     """The records that the load takes from a file, whatever state it is in.
 
     An array of objects gives its elements, a lone object itself and a blank file nothing. Any other
@@ -67,11 +70,11 @@ def file_records(text: Column, if_broken: Column | None = None) -> Column:
     """
 
     def sound(opening: Column) -> Column:
-        lone = F.filter(F.array(parse_json(text, BRONZE)), lambda record: record.isNotNull())
+        lone = F.filter(F.array(parse_json(text, schema)), lambda record: record.isNotNull())
         return (
             F.when(opening == "", F.array())
             .when(opening == "{", once(lone, lambda records: F.when(F.size(records) == 1, records)))
-            .otherwise(page_records(text))
+            .otherwise(page_records(text, schema))
         )
 
     return F.coalesce(once(_opening(text), sound), F.array(F.lit(None)) if if_broken is None else if_broken)
@@ -99,3 +102,18 @@ def json_type(value: Column) -> Column:
         .when((opening == '"') & (F.schema_of_variant(value) == "STRING"), "string")
         .otherwise("number"),
     )
+
+
+def has_json_form(kind: DataType) -> bool:
+    return has_json_form(kind.elementType) if isinstance(kind, ArrayType) else kind in _VARIANT_TYPES
+
+
+def _is_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, ArrayType):
+        return F.forall(value.try_cast("array<variant>"), lambda element: _is_of(element, kind.elementType))
+    return F.schema_of_variant(value).rlike(f"^({_VARIANT_TYPES[kind]})")
+
+
+def strictly(value: Column, kind: DataType) -> Column:
+    """A variant value as `kind` if it was written as that, and so was each of its elements; else null."""
+    return F.when(_is_of(value, kind), value.try_cast(kind))

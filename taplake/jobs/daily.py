@@ -1,10 +1,8 @@
 """Load and transform as one run, and the ways of choosing which days get one."""
 
 from collections.abc import Iterable
-from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date, datetime
-from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +20,6 @@ from taplake.operators.quality import quality_scores
 from taplake.operators.records import on_days, standardize
 from taplake.runtime import materialize
 
-_SILVER_DAYS: dict[tuple[str, date], Lock] = {}
-
 
 @dataclass(frozen=True)
 class DayReport:
@@ -37,23 +33,21 @@ def refine(
     """Take the given days of landed `records` through silver into gold.
 
     Gold is written only after the load has succeeded. Both steps replace whole days, so a run that
-    stopped anywhere is simply started again. Readers of gold are not disturbed. Runs of this process
-    that overlap in a day take turns, since the day has one silver folder.
+    stopped anywhere is simply started again. Runs may overlap in a day, also from different processes:
+    each writes folders of its own, readers always see one whole version, and gold ends on silver's last.
     """
     days = parse_run_dates(run_dates)
     lake.gold.require()
-    with ExitStack() as turn:
-        for day in sorted(days):
-            turn.enter_context(_SILVER_DAYS.setdefault((lake.silver.root, day), Lock()))
-        loads = load_records(records, days, lake.silver.root, processed_at)
-        transforms = transform_days(lake.spark, days, lake.silver.root, lake.gold.name)
+    silver = lake.silver
+    loads = load_records(records, days, silver.root, processed_at, silver.added)
+    transforms = transform_days(lake.spark, days, silver.root, lake.gold.name)
     return [DayReport(*pair) for pair in zip(loads, transforms)]
 
 
 def run_days(lake: Lake, run_dates: Iterable[RunDate], processed_at: datetime | None = None) -> list[DayReport]:
     """The daily run: `refine` all page files that have landed for these days."""
     days = parse_run_dates(run_dates)
-    return refine(lake, lake.bronze.records(days), days, processed_at)
+    return refine(lake, lake.bronze.records(days, added=lake.added_fields()), days, processed_at)
 
 
 def ready_runs(lake: Lake, days: Iterable[date] | None = None) -> DataFrame:
@@ -70,7 +64,7 @@ def run_ready_days(lake: Lake, run_dates: Iterable[RunDate], processed_at: datet
     runs = materialize(ready_runs(lake, parse_run_dates(run_dates)).withColumnRenamed("job_date", "source_date"))
     days = days_of(runs)
     pages = lookup(lake.bronze.pages(days), runs, ["feed_id", "source_date"]).where(is_planned_page())
-    return refine(lake, to_records(pages), days, processed_at)
+    return refine(lake, to_records(pages, added=lake.added_fields()), days, processed_at)
 
 
 def backfill(lake: Lake, records: DataFrame, processed_at: datetime | None = None) -> DataFrame:

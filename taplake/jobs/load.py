@@ -7,14 +7,15 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from taplake.functions.dates import RunDate, parse_run_dates
 from taplake.operators.dedup import one_per_id
 from taplake.operators.pages import BrokenFiles
 from taplake.operators.records import on_days, standardize, with_lineage
+from taplake.schema import NO_FIELDS
 from taplake.sources.bronze import Bronze
-from taplake.sources.silver import silver_table
-from taplake.sources.tables import DayTable
+from taplake.sources.silver import Silver
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +34,7 @@ class LoadReport:
 def load_day(
     spark: SparkSession, run_date: RunDate, bronze_dir: str, silver_dir: str, processed_at: datetime | None = None
 ) -> LoadReport:
-    """Overwrite a day's silver folder with its page files: renamed, stamped, and one record per id."""
+    """Replace a day's silver folder by its page files: renamed, stamped, and one record per id."""
     return load_days(spark, [run_date], bronze_dir, silver_dir, processed_at)[0]
 
 
@@ -44,23 +45,25 @@ def load_days(
     silver_dir: str,
     processed_at: datetime | None = None,
     broken_files: BrokenFiles = "keep",
+    added: StructType = NO_FIELDS,
 ) -> list[LoadReport]:
-    """`load_day` for several days in one pass. A day that has no bronze folder is an error."""
+    """`load_day` for several days in one pass, with any `added` fields. A day without a bronze folder is an error."""
     days = parse_run_dates(run_dates)
-    return load_records(Bronze(spark, bronze_dir).records(days, broken_files), days, silver_dir, processed_at)
+    records = Bronze(spark, bronze_dir).records(days, broken_files, added)
+    return load_records(records, days, silver_dir, processed_at, added)
 
 
-def _write_counting(survivors: DataFrame, days: list[date], silver: DayTable) -> dict[date, tuple]:
+def _write_counting(survivors: DataFrame, days: list[date], silver: Silver) -> dict[date, tuple]:
     """Write the survivors, and return the records read and kept per day. The records are read only once."""
     figures = [F.coalesce(F.sum("copies"), F.lit(0)).alias("read"), F.count("*").alias("kept")]
     if len(days) == 1:
         counts = Observation()
-        silver.write(survivors.observe(counts, *figures))
+        silver.replace_days(survivors.observe(counts, *figures), days)
         return {days[0]: (counts.get["read"], counts.get["kept"])}
     # An observation cannot be grouped. Without the hint every task would write a small file into every day.
     survivors = survivors.persist()
     try:
-        silver.write(survivors.hint("rebalance", "source_date"))
+        silver.replace_days(survivors.hint("rebalance", "source_date"), days)
         by_day = survivors.groupBy(F.col("source_date").cast("date")).agg(*figures)
         return {day: (read, kept) for day, read, kept in by_day.collect()}
     finally:
@@ -68,17 +71,20 @@ def _write_counting(survivors: DataFrame, days: list[date], silver: DayTable) ->
 
 
 def load_records(
-    records: DataFrame, run_dates: Iterable[RunDate], silver_dir: str, processed_at: datetime | None = None
+    records: DataFrame,
+    run_dates: Iterable[RunDate],
+    silver_dir: str,
+    processed_at: datetime | None = None,
+    added: StructType = NO_FIELDS,
 ) -> list[LoadReport]:
-    """Overwrite the days' silver folders with those days of the landed `records`."""
+    """Replace the days' silver folders by those days of the landed `records`."""
     days = parse_run_dates(run_dates)
     if not days:
         return []
-    silver = silver_table(records.sparkSession, silver_dir)
+    silver = Silver(records.sparkSession, silver_dir, added)
     survivors = with_lineage(standardize(one_per_id(on_days(records, days))), processed_at)
     counts = _write_counting(survivors, days, silver)
     reports = [LoadReport(day, *counts.get(day, (0, 0))) for day in days]
-    silver.empty(report.source_date for report in reports if not report.records_kept)
     for report in reports:
         log.info("%s, %d duplicates removed", report, report.duplicates_removed)
     return reports

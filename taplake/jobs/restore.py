@@ -18,7 +18,7 @@ def restore_bronze(lake: Lake, files: DataFrame) -> list[date]:
 
 def restore_silver(lake: Lake, snapshots: DataFrame) -> list[date]:
     """Put each snapshot back as its silver folder. Returns the days that silver then has."""
-    lake.silver.write(
+    lake.silver.replace_days(
         snapshots.hint("rebalance", "source_date").withColumn("source_date", F.col("source_date").cast("string"))
     )
     return lake.silver.days()

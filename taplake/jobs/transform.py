@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from taplake.functions.dates import RunDate, parse_run_dates
 from taplake.operators.records import enrich
 from taplake.sources.gold import GoldTable
-from taplake.sources.silver import silver_table
+from taplake.sources.silver import Silver
 
 log = logging.getLogger(__name__)
 
@@ -31,14 +31,19 @@ def transform_day(spark: SparkSession, run_date: RunDate, silver_dir: str, gold_
 def transform_days(
     spark: SparkSession, run_dates: Iterable[RunDate], silver_dir: str, gold_table: str
 ) -> list[TransformReport]:
-    """`transform_day` for several days in one write. A day that was never loaded is an error."""
+    """`transform_day` for several days in one write. A day that was never loaded is an error.
+
+    The turn in gold is claimed before silver is opened. So of overlapping transforms, in whichever
+    order they finish, gold keeps one that read the newest silver.
+    """
     days = parse_run_dates(run_dates)
     gold = GoldTable(spark, gold_table)
     gold.require()
     if not days:
         return []
-    audits = gold.replace_days(enrich(silver_table(spark, silver_dir).read(days)), days)
-    stored = dict(gold.row_counts(days).collect())
+    load, added = gold.claim(days), gold.added_fields()
+    audits = gold.replace_days(enrich(Silver(spark, silver_dir, added).read(days)), days, load)
+    stored = gold.rows_written(load)
     reports = [TransformReport(day, audit.rows, stored.get(day, 0), audit.null_ids) for day, audit in audits.items()]
     for report in reports:
         log.info("%s", report)

@@ -3,14 +3,15 @@
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from taplake.runtime import new_workspace, unique_name
 from taplake.sources import files
 from taplake.sources.bronze import Bronze
+from taplake.sources.fields import stored_fields
 from taplake.sources.gold import TABLE_NAME, GoldTable
 from taplake.sources.ledger import Ledger
-from taplake.sources.silver import silver_table
-from taplake.sources.tables import DayTable
+from taplake.sources.silver import Silver
 
 
 @dataclass(frozen=True)
@@ -41,13 +42,17 @@ class Lake:
             self.declare().gold.create_views()
         return self
 
+    def added_fields(self) -> StructType:
+        """The fields that the lake has adopted beyond the sixteen it began with."""
+        return stored_fields(self.spark, f"{self.root}/gold")
+
     @property
     def bronze(self) -> Bronze:
         return Bronze(self.spark, f"{self.root}/bronze")
 
     @property
-    def silver(self) -> DayTable:
-        return silver_table(self.spark, f"{self.root}/silver")
+    def silver(self) -> Silver:
+        return Silver(self.spark, f"{self.root}/silver", self.added_fields())
 
     @property
     def gold(self) -> GoldTable:

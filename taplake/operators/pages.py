@@ -4,7 +4,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
 from taplake.functions.json_text import (
     QUARANTINE_VERDICTS,
@@ -13,24 +13,28 @@ from taplake.functions.json_text import (
     json_type,
     page_verdict,
     parse_json,
+    strictly,
 )
-from taplake.schema import BRONZE_FIELDS, COORDINATES, PAGE_KEY
+from taplake.schema import BRONZE, BRONZE_FIELDS, COORDINATES, NO_FIELDS, PAGE_KEY, columns
 
 BrokenFiles = Literal["keep", "skip", "fail"]
 
 
-def to_records(pages: DataFrame, broken_files: BrokenFiles = "keep") -> DataFrame:
-    """The records in each file, with their `page_position` from 1.
+def to_records(pages: DataFrame, broken_files: BrokenFiles = "keep", added: StructType = NO_FIELDS) -> DataFrame:
+    """The records in each file, with their `page_position` from 1 and the file's `landed_at` if it has one.
 
     A file that is neither blank nor made of records is kept as one all-null record, is skipped, or
-    fails the job with its place in the message.
+    fails the job with its place in the message. An `added` field is null unless it has just its type.
     """
     complaint = F.format_string(
         "broken page file: feed %s, %s, page %s", *[F.col(name).cast("string") for name in PAGE_KEY]
     )
     if_broken = {"keep": None, "skip": F.array(), "fail": F.raise_error(complaint)}[broken_files]
-    elements = pages.select(*PAGE_KEY, F.posexplode(file_records(F.col("file_text"), if_broken)).alias("at", "record"))
-    return elements.select(*PAGE_KEY, (F.col("at") + 1).alias("page_position"), "record.*")
+    page = [*PAGE_KEY, *{"landed_at"}.intersection(pages.columns)]
+    records = file_records(F.col("file_text"), if_broken, columns(BRONZE, **dict.fromkeys(added.names, VariantType())))
+    elements = pages.select(*page, F.posexplode(records).alias("at", "record"))
+    flat = elements.select(*page, (F.col("at") + 1).alias("page_position"), "record.*")
+    return flat.withColumns({field.name: strictly(F.col(field.name), field.dataType) for field in added})
 
 
 def from_records(records: DataFrame) -> DataFrame:

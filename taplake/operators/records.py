@@ -58,12 +58,12 @@ def with_presence_flags(records: DataFrame) -> DataFrame:
 
 
 def enrich(silver: DataFrame) -> DataFrame:
-    """Silver rows as gold holds them. No row is dropped and no value cleaned."""
+    """Silver rows as gold holds them, with any further columns last. No row is dropped and no value cleaned."""
     return (
         silver.transform(with_full_address)
         .transform(with_date_parts)
         .transform(with_presence_flags)
-        .select(GOLD.names)
+        .select(*dict.fromkeys([*GOLD.names, *silver.columns]))
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from taplake.functions.dates import RunDate
 from taplake.jobs import daily
 from taplake.jobs.load import load_days, load_records
+from taplake.jobs.migrate import adopt_fields
 from taplake.jobs.restore import restore_bronze, restore_gold, restore_silver
 from taplake.jobs.summaries import CurrentDirectory
 from taplake.jobs.transform import TransformReport, transform_days
@@ -46,7 +47,7 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite each landed day's silver folder with its de-duplicated records, and read them back."""
+    """Replace each landed day's silver folder by its de-duplicated records, and read them back."""
     lake, records = Lake.scratch(spark, "load"), read_table(spark, data_dir, "raw_listings")
     load_records(records, days_of(records), lake.silver.root)
     return lake.silver.read().select("source_date", *RECORD_FIELDS)
@@ -132,11 +133,21 @@ def concurrent_day_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake, records = _lake_with_history(spark, data_dir), read_table(spark, data_dir, "raw_listings")
     before, days = _rows_before(lake), days_of(records)
-    torn = torn_reads(lake.gold, days, [partial(daily.refine, lake, records, [day]) for day in days * 2])
+    torn = torn_reads(lake.gold, days, [partial(daily.refine, lake, records, [day]) for day in sorted(days * 2)])
     counts = small_frame(spark, torn.items(), columns(source_date=DATE, torn_reads=LONG))
     return _before_and_after(before, lake).join(counts, "source_date", "left").fillna(0)
 
 
+def gold_schema_migration(
+    spark: SparkSession, data_dir: str, fields: str = "verified boolean, tags array<string>"
+) -> DataFrame:
+    """Adopt new fields of the API, recover them for the days that have page files, and return them for all of gold."""
+    lake, pages = _lake_with_history(spark, data_dir), read_table(spark, data_dir, "bronze_files")
+    lake.gold.create_views()
+    adopt_fields(lake, fields, days_of(pages), pages)
+    return lake.gold.read().select("source_date", "id_brewery", "name_brewery", *lake.added_fields().names)
+
+
 def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the landed days that gold lacks or holds in an outdated form."""
     lake = _lake_with_history(spark, data_dir)

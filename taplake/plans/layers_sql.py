@@ -8,6 +8,7 @@ from taplake.plans.common_sql import (
     REACHABLE,
     RECORD_COLUMNS,
     count_where,
+    file_elements,
 )
 
 SILVER_PARQUET_SINK = f"SELECT source_date::VARCHAR AS source_date, {AS_SILVER} FROM {NEWEST_LANDED}"
@@ -104,3 +105,21 @@ CURRENT_DIRECTORY_UPSERT = f"""
     WINDOW whole AS (PARTITION BY id_brewery)
     QUALIFY row_number() OVER (PARTITION BY id_brewery ORDER BY source_date DESC, landed DESC) = 1
 """
+
+GOLD_SCHEMA_MIGRATION = f"""
+    WITH records AS (
+        SELECT *, unnest(elements) AS element, generate_subscripts(elements, 1) AS place
+        FROM (SELECT * EXCLUDE (file_text), {file_elements("file_text")} AS elements FROM bronze_files)
+    )
+    SELECT source_date, element ->> 'id' AS id_brewery, element ->> 'name' AS name_brewery,
+           CASE WHEN json_type(element, 'verified') = 'BOOLEAN' THEN (element ->> 'verified') = 'true' END AS verified,
+           CASE WHEN json_type(element, 'tags') = 'ARRAY'
+                    AND len(list_filter(json_type(element, '$.tags[*]'), lambda kind: kind <> 'VARCHAR')) = 0
+                THEN json_extract_string(element, '$.tags[*]') END AS tags
+    FROM records
+    QUALIFY row_number() OVER (
+        PARTITION BY source_date, id_brewery ORDER BY landed_at DESC, feed_id DESC, page_number DESC, place DESC) = 1
+    UNION ALL
+    SELECT source_date, id_brewery, name_brewery, NULL, NULL
+    FROM brewery_snapshots ANTI JOIN bronze_files USING (source_date)
+"""

@@ -52,6 +52,8 @@ GOLD = columns(
     SNAPSHOT, full_address=TEXT, year=INT, month=INT, day=INT, has_coordinates=BOOLEAN, has_contact_info=BOOLEAN
 )
 
+NO_FIELDS = columns()
+
 BRONZE_FIELDS = BRONZE.names
 RECORD_FIELDS = RECORD.names
 ATTRIBUTES = [name for name in RECORD_FIELDS if name != "id_brewery"]

@@ -12,11 +12,12 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from taplake.operators.calendar import fill_missing_days
 from taplake.operators.pages import BrokenFiles, to_records
 from taplake.runtime import empty_frame
-from taplake.schema import PAGE, TEXT, columns
+from taplake.schema import NO_FIELDS, PAGE, TEXT, columns
 from taplake.sources import files
 
 PAGES_PER_FOLDER = 10_000
@@ -73,9 +74,11 @@ class Bronze:
             return empty_frame(self.spark, columns(PAGE, file_text=TEXT))
         return _as_pages(self.spark.read.load([f"{self.root}/{day}" for day in days], **_JSON_FILES))
 
-    def records(self, days: Iterable[date] | None = None, broken_files: BrokenFiles = "keep") -> DataFrame:
-        """The files' records, read with the declared schema, each with its page and its position there."""
-        return to_records(self.pages(days), broken_files)
+    def records(
+        self, days: Iterable[date] | None = None, broken_files: BrokenFiles = "keep", added: StructType = NO_FIELDS
+    ) -> DataFrame:
+        """The files' records, read with the declared schema and any `added` fields, each with its page and position."""
+        return to_records(self.pages(days), broken_files, added)
 
     def stream_pages(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """`pages` as a stream, which takes each file once, when it first appears."""

@@ -5,6 +5,7 @@ files, is written and listed by tasks.
 """
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote
@@ -23,8 +24,12 @@ ANY_AGE = "36500d"
 _ENTRY = columns(path=TEXT, is_folder=BOOLEAN, size=LONG)
 
 
+def _hadoop_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+
+
 def _hadoop(spark: SparkSession, uri: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    path = _hadoop_class(spark, "fs.Path")(uri)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
@@ -40,6 +45,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths that a glob `pattern` matches below `folder`."""
+    system, path = _hadoop(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + f"/{pattern}")
+    found = _hadoop_class(spark, "fs.FileUtil").stat2Paths(system.globStatus(path))
+    return [path.toString() for path in found or ()]
+
+
 def is_file(spark: SparkSession, uri: str) -> bool:
     system, path = _hadoop(spark, uri)
     return system.isFile(path)
@@ -50,6 +62,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(path)
 
 
+def make_folders(spark: SparkSession, root: str, names: Iterable[str]) -> None:
+    (system, parent), below = _hadoop(spark, root), _hadoop_class(spark, "fs.Path")
+    for name in names:
+        if not system.mkdirs(below(parent, name)):
+            raise OSError(f"cannot make the folder {root}/{name}")
+
+
 def _arrow(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """Open a qualified path from inside a task."""
     scheme, rest = uri.split(":", 1)

@@ -1,8 +1,8 @@
 """Gold: the enriched history, a catalog table partitioned by day, and the SQL views over it.
 
-A day is never changed in place. Each load writes to `_versions/<load>/source_date=<day>`, notes itself
-as the day's newest in `_published/<day>`, and then points the catalog's partition there. So a query
-sees one whole version of a day, and a session with a catalog of its own finds the same one.
+A day is never changed in place. A load publishes a new version of it (`taplake.sources.versions`) and
+then points the catalog's partition there. So a query sees one whole version of a day, and a session
+with a catalog of its own finds the same one.
 """
 
 import json
@@ -13,21 +13,22 @@ from datetime import date
 from math import ceil
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from taplake.functions.dates import RunDate, parse_run_dates
 from taplake.operators.coverage import VIEWS, coverage_sql
-from taplake.runtime import unique_name
 from taplake.schema import GOLD
 from taplake.sources import files
+from taplake.sources.fields import note_fields, stored_fields
+from taplake.sources.versions import DayVersions, Load
 
 TABLE_NAME = "breweries_all_data"
 CLUSTERING = ("name_state", "type_brewery")
 ROWS_PER_FILE = 1_000_000
 
-_WITHDRAWN = "withdrawn"
-
 
 class DayAudit(NamedTuple):
     rows: int = 0
@@ -46,11 +47,11 @@ def _clustered(rows: DataFrame, audits: dict[date, DayAudit]) -> DataFrame:
     sizes = json.dumps({str(day): ceil(audit.rows / ROWS_PER_FILE) for day, audit in audits.items()})
     groups = F.from_json(F.lit(sizes), "map<string,int>")[F.col("source_date").cast("string")]
     dealt = rows.withColumn("_group", F.pmod(F.hash(CLUSTERING[0]), groups)).hint("rebalance", "source_date", "_group")
-    return dealt.select(GOLD.names).sortWithinPartitions("source_date", *CLUSTERING)
+    return dealt.drop("_group").sortWithinPartitions("source_date", *CLUSTERING)
 
 
-def _version(location: str, load: str, day: date) -> str:
-    return f"{location}/_versions/{load}/source_date={day}"
+def _layout(fields: Iterable[StructField]) -> str:
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in fields)
 
 
 @dataclass(frozen=True)
@@ -66,9 +67,8 @@ class GoldTable:
         """Create the table unless it exists. Days that are already stored at `location` become part of it."""
         if not self.exists():
             location = files.qualified(self.spark, location)
-            layout = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in GOLD)
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name} ({layout}) USING parquet "
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({_layout(GOLD)}) USING parquet "
                 f"OPTIONS (compression 'snappy') PARTITIONED BY (source_date) LOCATION :location",
                 {"location": location},
             )
@@ -79,8 +79,19 @@ class GoldTable:
 
     def refresh(self) -> None:
         """Take up what other sessions have published, where they do not share this one's catalog."""
-        location = self._location()
-        self._follow(location, self._published_days(location))
+        versions = self._versions()
+        self._widen(versions.root)
+        self._follow(versions)
+
+    def add_fields(self, fields: StructType | str) -> None:
+        """Add nullable columns after the others, without touching a file. Those that the table has are passed over."""
+        location = self._versions().root
+        note_fields(self.spark, location, StructType.fromDDL(fields) if isinstance(fields, str) else fields)
+        self._widen(location)
+
+    def added_fields(self) -> StructType:
+        """The columns that this or any other session has added."""
+        return self._widen(self._versions().root)
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -92,7 +103,8 @@ class GoldTable:
     def read(self) -> DataFrame:
         """The table with its columns in their declared order."""
         self.require()
-        return self.spark.table(self.name).select(GOLD.names)
+        table = self.spark.table(self.name)
+        return table.select(*dict.fromkeys([*GOLD.names, *table.columns]))
 
     def days(self) -> list[date]:
         """The days that the catalog has a partition for."""
@@ -100,68 +112,87 @@ class GoldTable:
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return sorted(date.fromisoformat(name.removeprefix("source_date=")) for (name,) in partitions)
 
-    def replace_days(self, rows: DataFrame, run_dates: Iterable[RunDate]) -> dict[date, DayAudit]:
+    def claim(self, run_dates: Iterable[RunDate]) -> Load:
+        """Begin a load of these days before its input is read, so that it cannot displace one with newer input."""
+        return self._versions().begin(parse_run_dates(run_dates))
+
+    def replace_days(
+        self, rows: DataFrame, run_dates: Iterable[RunDate], load: Load | None = None
+    ) -> dict[date, DayAudit]:
         """Make `rows` all there is of these days, also while they are queried or reloaded by another run.
 
-        A day without rows ends up empty, and of overlapping runs the last to finish wins. Other days
-        are not touched, and nothing is written if a row belongs to one of them. The rows are read
-        twice: two columns for the audit, which is returned, and all for the write.
+        A day without rows ends up empty. Of overlapping runs the last to `claim` its `load` wins, and a
+        run without one claims when it finishes. Other days are not touched, and nothing is written if a
+        row belongs to one of them. The rows are read twice: two columns for the audit, which is
+        returned, and all for the write.
         """
-        days, location, load = parse_run_dates(run_dates), self._location(), unique_name("load")
+        days, versions = parse_run_dates(run_dates), self._versions()
+        load, added = load or versions.begin(), self._widen(versions.root)
         counts = rows.groupBy("source_date").agg(F.count("*"), F.count_if(F.isnull("id_brewery")))
         audits = {day: DayAudit(*figures) for day, *figures in counts.collect()}
         if foreign := audits.keys() - set(days):
             raise ValueError(f"refusing rows of other dates: {', '.join(sorted(map(str, foreign)))}")
         if audits:
-            writer = _clustered(rows, audits).write.partitionBy("source_date")
-            writer.parquet(f"{location}/_versions/{load}", compression="snappy")
-        self._publish(location, {day: load if day in audits else _WITHDRAWN for day in days})
+            given = [F.col(field.name).cast(field.dataType) for field in added if field.name in rows.columns]
+            writer = _clustered(rows.select(*GOLD.names, *given), audits).write.partitionBy("source_date")
+            writer.parquet(versions.folder(load), compression="snappy")
+        versions.publish(load, days)
+        self._follow(versions, days)
         return {day: audits.get(day, DayAudit()) for day in days}
 
+    def rows_written(self, load: Load) -> dict[date, int]:
+        """The rows per day in a load's own files, whether or not another load has replaced them since."""
+        versions = self._versions()
+        if not versions.days_in(versions.folder(load)):
+            return {}
+        written = self.spark.read.schema(GOLD).parquet(versions.folder(load))
+        return dict(written.groupBy("source_date").count().collect())
+
     def delete_days(self, run_dates: Iterable[RunDate]) -> None:
         """Withdraw days from the table. Days that it lacks are passed over."""
-        self._publish(self._location(), dict.fromkeys(parse_run_dates(run_dates), _WITHDRAWN))
+        days, versions = parse_run_dates(run_dates), self._versions()
+        versions.publish(versions.begin(), days)
+        self._follow(versions, days)
 
     def retired_folders(self) -> list[str]:
         """The versions of days that have been replaced or withdrawn.
 
         They stay for queries that are still reading them, and may be left to an expiry rule.
         """
-        location, retired = self._location(), []
-        for day in self._published_days(location):
-            *earlier, _ = self._loads(location, day)
-            retired += [_version(location, load, day) for _, load in earlier if load != _WITHDRAWN]
-        return retired
+        return self._versions().retired()
 
-    def _location(self) -> str:
+    def _versions(self) -> DayVersions:
         self.require()
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])["location"]
-
-    def _published_days(self, location: str) -> list[date]:
-        days = map(date.fromisoformat, files.child_names(self.spark, f"{location}/_published"))
-        return [day for day in days if self._loads(location, day)]
-
-    def _loads(self, location: str, day: date) -> list[tuple[int, str]]:
-        """The day's publications as number and load, the current one last."""
-        marks = (name.split("-", 1) for name in files.child_names(self.spark, f"{location}/_published/{day}"))
-        return sorted((int(number), load) for number, load in marks)
-
-    def _publish(self, location: str, loads: dict[date, str]) -> None:
-        for day, load in loads.items():
-            number, _ = max(self._loads(location, day), default=(0, None))
-            files.make_folder(self.spark, f"{location}/_published/{day}/{number + 1}-{load}")
-        self._follow(location, list(loads))
-
-    def _follow(self, location: str, days: list[date]) -> None:
-        """Point the catalog at the days' current loads, and again if another run has published meanwhile."""
+        location = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()[0][0])["location"]
+        return DayVersions(self.spark, location, "source_date")
+
+    def _widen(self, location: str) -> StructType:
+        """Give the catalog's table the added fields that it lacks, and return all that were added."""
+        added = stored_fields(self.spark, location)
+
+        def lacking() -> list[StructField]:
+            return [field for field in added if field.name not in self.spark.table(self.name).columns]
+
+        if missing := lacking():
+            try:
+                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_layout(missing)})")
+            except AnalysisException:
+                # A run that shares the catalog may have been quicker.
+                self.spark.catalog.refreshTable(self.name)
+                if lacking():
+                    raise
+        return added
+
+    def _follow(self, versions: DayVersions, days: list[date] | None = None) -> None:
+        """Point the catalog at the days' current folders, and again if another run has published meanwhile."""
         shown = {}
-        while (current := {day: self._loads(location, day)[-1][1] for day in days}) != shown:
+        while (current := versions.current(days)) != shown:
             changed, listed = dict(current.items() - shown.items()), set(self.days())
-            folders = {f"at{day:%Y%m%d}": _version(location, load, day) for day, load in changed.items()}
+            folders = {f"at{day:%Y%m%d}": folder for day, folder in changed.items() if folder}
             added = []
-            for day, load in changed.items():
+            for day, folder in changed.items():
                 partition, place = f"PARTITION (source_date = DATE '{day}')", f"LOCATION :at{day:%Y%m%d}"
-                if load == _WITHDRAWN:
+                if folder is None:
                     self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
                 elif day in listed:
                     self.spark.sql(f"ALTER TABLE {self.name} {partition} SET {place}", folders)

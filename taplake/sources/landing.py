@@ -6,17 +6,19 @@ from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from taplake.operators.calendar import days_of
 from taplake.operators.records import on_days
+from taplake.schema import NO_FIELDS
 
 
 class Landing(Protocol):
     def days(self) -> list[date]:
         """The days for which something has landed."""
 
-    def records(self, days: Iterable[date]) -> DataFrame:
-        """Those days' records, each with its feed_id, source_date and page_number."""
+    def records(self, days: Iterable[date], *, added: StructType = NO_FIELDS) -> DataFrame:
+        """Those days' records, each with its feed_id, source_date and page_number, and the `added` fields it has."""
 
 
 @dataclass(frozen=True)
@@ -26,5 +28,5 @@ class LandedTable:
     def days(self) -> list[date]:
         return days_of(self.rows)
 
-    def records(self, days: Iterable[date]) -> DataFrame:
+    def records(self, days: Iterable[date], *, added: StructType = NO_FIELDS) -> DataFrame:
         return on_days(self.rows, days)

@@ -1,11 +1,63 @@
-"""Silver: typed and de-duplicated records as Snappy Parquet, one folder per day."""
+"""Silver: typed and de-duplicated records as Snappy Parquet, one folder per day and load."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterable
+from dataclasses import dataclass, field
+from datetime import date
 
-from taplake.schema import SILVER
-from taplake.sources.tables import DayTable
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from taplake.runtime import empty_frame
+from taplake.schema import SILVER, columns
+from taplake.sources.versions import DayVersions
 
-def silver_table(spark: SparkSession, root: str) -> DayTable:
-    """The silver layer at `root`. Its files hold `source_date` as text."""
-    return DayTable(spark, root, SILVER)
+
+@dataclass(frozen=True)
+class Silver:
+    """The silver layer at `root`. Its files hold `source_date` as text.
+
+    Any number of processes may load and read a day at once: a reader keeps the version that was
+    current when it called `read`. A plain folder `date=<day>` counts until its day is first replaced.
+    The `added` fields are null in folders that were written without them.
+    """
+
+    spark: SparkSession
+    root: str
+    added: StructType = field(default_factory=StructType)
+
+    @property
+    def _versions(self) -> DayVersions:
+        return DayVersions(self.spark, self.root, "date")
+
+    def folders(self, days: Iterable[date] | None = None) -> dict[date, str | None]:
+        """The current folder of the given days, or of all. An empty day has none; one never written is an error."""
+        days = None if days is None else sorted(days)
+        plain = {day: f"{self.root}/date={day}" for day in self._versions.days_in(self.root)}
+        stored = plain | self._versions.current(days)
+        if absent := [str(day) for day in days or () if day not in stored]:
+            raise FileNotFoundError(f"no folder in {self.root} for {', '.join(absent)}")
+        return {day: stored[day] for day in (sorted(stored) if days is None else days)}
+
+    def folder(self, day: date) -> str | None:
+        return self.folders([day])[day]
+
+    def days(self) -> list[date]:
+        return list(self.folders())
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        schema, folders = columns(SILVER, self.added), list(filter(None, self.folders(days).values()))
+        if not folders:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup="true")
+
+    def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
+        """Make `rows` all there is of their days. Those of `days` that have no rows become empty."""
+        versions, load = self._versions, self._versions.begin()
+        added = [F.col(one.name).cast(one.dataType) for one in self.added if one.name in rows.columns]
+        writer = rows.select(*SILVER.names, *added, F.col("source_date").alias("date")).write.partitionBy("date")
+        writer.parquet(versions.folder(load), compression="snappy")
+        versions.publish(load, [*days, *versions.days_in(versions.folder(load))])
+
+    def retired_folders(self) -> list[str]:
+        return self._versions.retired()

@@ -1,5 +1,6 @@
 """Ways to keep a table in files so that a write can be repeated after a stop without harm."""
 
+import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -152,18 +153,25 @@ class DayLog(_Table):
     """Rows that only accumulate, filed by the date in column `day`, so that a job lists just the days it needs."""
 
     day: str
+    sorted_by: Sequence[str] = ()
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows that do no harm if a rerun adds them again."""
-        self._save(self._writer(rows, 0), self.root, mode="append")
+        """Add rows that do no harm if a rerun adds them again. Each append is a batch, so several may overlap."""
+        self.write(rows, secrets.randbits(63))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch's rows, in place of those of an earlier attempt at it."""
         self._save(self._writer(rows, batch_id), self.root, partitionOverwriteMode="dynamic")
 
     def _writer(self, rows: DataFrame, batch_id: int) -> DataFrameWriter:
-        numbered = rows.select(*self.schema.names, F.lit(batch_id).alias("batch"))
-        return numbered.hint("rebalance", self.day).write.partitionBy(self.day, "batch")
+        numbered = rows.select(*self.schema.names, F.lit(batch_id).alias("batch")).hint("rebalance", self.day)
+        return numbered.sortWithinPartitions(self.day, "batch", *self.sorted_by).write.partitionBy(self.day, "batch")
+
+    def batch(self, days: Iterable[date], batch_id: int) -> DataFrame:
+        """What one batch added to these days."""
+        names = ",".join(map(str, days))
+        folders = files.matching(self.spark, self.root, f"{self.day}={{{names}}}/batch={batch_id}") if names else []
+        return self._read(folders, basePath=self.root)
 
     def with_batches(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of the given days, or of all, each with the `batch` that added it."""
