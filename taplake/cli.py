@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taplake.functions.dates import parse_run_date
 from taplake.jobs import checks, daily
-from taplake.jobs.extract import Extractor
+from taplake.jobs.extract import ATTEMPTS, Extractor
 from taplake.jobs.load import load_days
 from taplake.jobs.transform import transform_days
 from taplake.lake import Lake
 from taplake.operators.pages import BrokenFiles
+from taplake.operators.paging import MAX_PAGES
 from taplake.plans import named_queries
 from taplake.runtime import create_session, small_frame
 from taplake.schema import DATE, EXTRACT_REQUEST, LONG, columns
@@ -46,13 +47,19 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--meta-url", required=True, help="may use {feed_id} and {source_date}")
         command.add_argument("--page-url", required=True, help="may also use {page_number} and {per_page}")
         command.add_argument("--connections", type=int, default=HttpApi.connections)
+        command.add_argument("--max-pages", type=int, default=MAX_PAGES, help="a feed that announces more fails")
     serve.add_argument("--queue", required=True, help="the folder in which requests arrive as Parquet files")
     serve.add_argument("--every", help="keep running at this interval, such as '1 minute'; else stop when done")
     extract.add_argument("--feeds", nargs="+", type=int, default=[1])
+    extract.add_argument("--attempts", type=int, default=ATTEMPTS, help="how often a page or a total is tried")
     extract.add_argument("--page", type=int, help="fetch only this page of the current runs again")
     job("load", "bronze to silver").add_argument("--broken-files", choices=get_args(BrokenFiles), default="keep")
     job("transform", "silver to gold")
-    job("run", "load, then transform").add_argument("--gated", action="store_true", help="only runs that are complete")
+    run = job("run", "load, then transform")
+    migrate = job("migrate", "adopt new fields of the API, and run the given days again to recover their values")
+    migrate.add_argument("--add", required=True, help="such as 'verified boolean, tags array<string>'")
+    for command in (run, migrate):
+        command.add_argument("--gated", action="store_true", help="only runs that are complete")
     job("delete", "withdraw days from gold")
     job("accept", "fail unless each day has rows and a quality score of at least 0.9")
     job("validate", "profile each day; fail if one has no rows")
@@ -74,7 +81,7 @@ def _api(arguments: argparse.Namespace) -> HttpApi:
 
 
 def _serve(lake: Lake, arguments: argparse.Namespace) -> None:
-    service = QueueService(lake, _api(arguments))
+    service = QueueService(lake, _api(arguments), arguments.max_pages)
     reader = lake.spark.readStream.schema(EXTRACT_REQUEST).option("maxFileAge", files.ANY_AGE)
     if arguments.every:
         service.start(reader.parquet(arguments.queue), arguments.every)
@@ -86,18 +93,22 @@ def _serve(lake: Lake, arguments: argparse.Namespace) -> None:
 
 
 def _extract(lake: Lake, arguments: argparse.Namespace) -> bool:
-    extractor = Extractor(lake, _api(arguments))
+    extractor = Extractor(lake, _api(arguments), arguments.max_pages)
     wanted = [(feed, day) for feed in arguments.feeds for day in arguments.dates]
     feed_days = small_frame(lake.spark, wanted, columns(feed_id=LONG, source_date=DATE))
+    unsettled = []
     if arguments.page is None:
-        extractor.extract_until_settled(feed_days)
+        outcomes = extractor.extract_until_settled(feed_days, arguments.attempts)
+        unsettled = outcomes.where("outcome <> 'settled'").collect()
     else:
         extractor.extract_pages(feed_days.selectExpr("*", f"{arguments.page} AS page_number"))
     ready = daily.ready_runs(lake, arguments.dates).withColumnRenamed("job_date", "source_date")
     unready = feed_days.join(ready, feed_days.columns, "left_anti").collect()
+    for feed, day, outcome, *_ in unsettled:
+        print(f"feed {feed} did not settle for {day}: {outcome}")
     for feed, day in unready:
         print(f"feed {feed} is not complete for {day}")
-    return not unready
+    return not unready and not unsettled
 
 
 def _run_job(lake: Lake, arguments: argparse.Namespace) -> bool:
@@ -110,10 +121,13 @@ def _run_job(lake: Lake, arguments: argparse.Namespace) -> bool:
         case "serve":
             _serve(lake, arguments)
         case "load":
-            load_days(spark, arguments.dates, lake.bronze.root, lake.silver.root, broken_files=arguments.broken_files)
+            options = {"broken_files": arguments.broken_files, "added": lake.added_fields()}
+            load_days(spark, arguments.dates, lake.bronze.root, lake.silver.root, **options)
         case "transform":
             transform_days(spark, arguments.dates, lake.silver.root, gold)
-        case "run":
+        case "run" | "migrate":
+            if arguments.command == "migrate":
+                lake.gold.add_fields(arguments.add)
             (daily.run_ready_days if arguments.gated else daily.run_days)(lake, arguments.dates)
         case "delete":
             lake.gold.delete_days(arguments.dates)

@@ -3,7 +3,8 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
-from math import inf
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,10 @@ from taplake.sources.api import Api
 from taplake.sources.tables import DayTable
 
 EXTRACT = columns(PAGE, columns(page_position=INT), BRONZE)
+ATTEMPTS = 5
+MAX_RUNS = 5
+
+_AS_REPORT = {"reply_id": "event_id", "source_date": "job_date", "replied_at": "event_time"}
 _FILTER_FIELDS = {"by_type": "brewery_type", "by_state": "state"}
 
 
@@ -29,19 +34,36 @@ def _by_source_date(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("job_date", "source_date")
 
 
+def _with_outcome(feed_days: DataFrame, lacking: DataFrame, attempts: int) -> DataFrame:
+    """Count each feed-day's `lacking` pages, and add its `outcome`, which is null while there is something to try."""
+    counts = {"pages_lacking": F.count("*"), "pages_due": F.count_if("due")}
+    per_feed_day = lacking.groupBy(*paging.FEED_DAY).agg(*[value.alias(name) for name, value in counts.items()])
+    outcome = (
+        F.when(F.col("outrun"), "total_keeps_changing")
+        .when((F.col("pages_due") > 0) | F.col("misses").between(1, attempts - 1), None)
+        .when(F.col("runs") == 0, paging.NO_TOTAL)
+        .when(F.col("error") == paging.TOO_MANY_PAGES, paging.TOO_MANY_PAGES)
+        .when(F.col("pages_lacking") > 0, "pages_lacking")
+        .when(F.col("misses") > 0, "total_unconfirmed")
+        .otherwise("settled")
+    )
+    return feed_days.join(per_feed_day, paging.FEED_DAY, "left").fillna(0, list(counts)).withColumn("outcome", outcome)
+
+
 @dataclass(frozen=True)
 class Extractor:
-    """Pulls feeds from `api` into `lake`. Every method can be called again after a stop."""
+    """Pulls feeds from `api` into `lake`. Every method can be called again after a stop.
+
+    A feed that announces more than `max_pages` fails, like one that gives no total, without holding up the others.
+    """
 
     lake: Lake
     api: Api
+    max_pages: int = paging.MAX_PAGES
 
     def extract(self, feed_days: DataFrame) -> list[date]:
-        """Start a run for each feed_id and source_date, and fetch all its pages. Returns the days started.
-
-        A feed whose total cannot be read gets no run, and does not hold up the others.
-        """
-        totals = self._totals(feed_days)
+        """Start a run for each feed_id and source_date, and fetch all its pages once. Returns the days started."""
+        totals = self._totals(feed_days.select(paging.FEED_DAY)).where(F.isnotnull("total_pages"))
         days = days_of(totals)
         self._fetch(paging.with_page_numbers(self._start(totals)))
         self._announce(days)
@@ -63,32 +85,47 @@ class Extractor:
         """The pages of these days' current runs that have failed or never reported."""
         return self._planned_pages(days).where(~F.col("status").eqNullSafe(COMPLETED))
 
-    def extract_until_settled(self, feed_days: DataFrame, patience: int = 2) -> DataFrame:
-        """`extract` from a directory that fails and changes while it is read. Returns the feed-days left unsettled.
+    def extract_until_settled(
+        self, feed_days: DataFrame, attempts: int = ATTEMPTS, max_runs: int = MAX_RUNS
+    ) -> DataFrame:
+        """`extract` from a directory that fails and changes while it is read. Returns how each feed-day ended.
+
+        Each pass reads the totals of the feed-days that are still open. One whose total has moved gets a
+        new run, since its records have shifted between pages; the others fetch only what they lack. Each
+        page of a run gets its own `attempts`, and so does each reading of a total.
 
-        Each pass reads the totals again. A feed whose total has moved gets a new run, since its
-        records have shifted between pages; the others fetch only what they still lack. The passes go
-        on until nothing is lacking, or more than `patience` in a row have made no headway. Each
-        unsettled feed-day comes with its `pages_lacking`, which is null if it never gave a total.
+        A feed-day's `outcome` is 'settled' if all its pages arrived and the total was the same afterwards.
+        Otherwise it is 'no_total', 'too_many_pages', 'pages_lacking', 'total_unconfirmed', or
+        'total_keeps_changing' after `max_runs`. It comes with its `runs` and its `pages_lacking`.
         """
-        feed_days = materialize(feed_days.select(paging.FEED_DAY).distinct())
-        days, known = days_of(feed_days), self._totals(feed_days)
-        self._start(known)
-        fewest, idle = inf, 0
-        while True:
-            lacking = materialize(lookup(self.outstanding_pages(days), feed_days, paging.FEED_DAY, "left_semi"))
-            silent = feed_days.join(known, paging.FEED_DAY, "left_anti")
-            left = lacking.count() + silent.count()
-            fewest, idle = (left, 0) if left < fewest else (fewest, idle + 1)
-            if not left or idle > patience:
+        unknown = {"known_total": F.lit(None).cast("long"), "runs": F.lit(0), "misses": F.lit(0)}
+        still_open = materialize(feed_days.select(paging.FEED_DAY).distinct()).withColumns(unknown)
+        days, ended = days_of(still_open), []
+        for attempt in count(1):
+            standing = self._follow_totals(still_open.withColumn("attempt", F.lit(attempt)), max_runs)
+            lacking = self._lacking_pages(standing.where("runs > 0 AND NOT outrun"), days, attempts)
+            judged = materialize(_with_outcome(standing, lacking, attempts))
+            ended.append(judged.where(F.isnotnull("outcome")))
+            still_open = judged.where(F.isnull("outcome")).select(still_open.columns)
+            left, due = judged.agg(F.count_if(F.isnull("outcome")), F.sum("pages_due")).first()
+            if not left:
                 break
-            self._fetch(lacking)
-            totals = self._totals(feed_days)
-            self._start(totals.join(known, [*paging.FEED_DAY, "total"], "left_anti"))
-            known = materialize(latest_per_key(known.unionByName(totals), paging.FEED_DAY, paging.REPLY_ORDER))
+            if due:
+                self._fetch(lacking.where("due"))
         self._announce(days)
-        counts = lacking.groupBy(*paging.FEED_DAY).agg(F.count("*").alias("pages_lacking"))
-        return counts.unionByName(silent, allowMissingColumns=True)
+        return reduce(DataFrame.unionByName, ended).select(*paging.FEED_DAY, "outcome", "runs", "pages_lacking")
+
+    def failed_requests(self, days: Iterable[date] | None = None) -> DataFrame:
+        """Every request that failed, with when and with its `error`. Those for a total have no page number."""
+        pages = self.lake.ledger.reports.read(days).where(F.isnotnull("error")).drop("status")
+        pages = pages.withColumnsRenamed({report: reply for reply, report in _AS_REPORT.items()})
+        totals = _by_source_date(self.lake.ledger.failed_totals.read(days))
+        return pages.unionByName(totals, allowMissingColumns=True).distinct()
+
+    def attempts_made(self, days: Iterable[date]) -> DataFrame:
+        """Each page that was asked for, with its `attempts` in all runs of its feed-day."""
+        reports = _by_source_date(self.lake.ledger.reports.read(days))
+        return reports.groupBy(*PAGE_KEY).agg(F.count_distinct("event_id").cast("int").alias("attempts"))
 
     def page_report(self, days: list[date]) -> DataFrame:
         """Each planned page of these days: its status, the reply in its file, and whether its run is ready."""
@@ -114,8 +151,39 @@ class Extractor:
     def _planned_pages(self, days: list[date]) -> DataFrame:
         return _by_source_date(ledger.planned_pages(self._current_runs(days), self.lake.ledger.reports.read(days)))
 
-    def _totals(self, feed_days: DataFrame) -> DataFrame:
-        return materialize(paging.latest_totals(self.api.totals(feed_days.select(paging.FEED_DAY))))
+    def _totals(self, requests: DataFrame) -> DataFrame:
+        """Ask for totals and note the failures. Returns each feed-day's last reply with a total, or else its last."""
+        replies = paging.with_total(self.api.totals(requests), self.max_pages)
+        replies = materialize(replies.select(*paging.FEED_DAY, *paging.REPLY_ORDER, "total", "total_pages", "error"))
+        failed = replies.where(F.isnotnull("error")).withColumnRenamed("source_date", "job_date")
+        self.lake.ledger.failed_totals.append(failed)
+        ranked = replies.withColumn("announced", F.isnotnull("total_pages"))
+        return latest_per_key(ranked, paging.FEED_DAY, ["announced", *paging.REPLY_ORDER])
+
+    def _follow_totals(self, feed_days: DataFrame, max_runs: int) -> DataFrame:
+        """Read the totals, and start a run for each that is new, unless its feed-day has `outrun` its runs."""
+        totals = self._totals(feed_days.select(*paging.FEED_DAY, "attempt"))
+        moved = F.isnotnull("total_pages") & ((F.col("runs") == 0) | ~F.col("total").eqNullSafe(F.col("known_total")))
+        starts = moved & (F.col("runs") < max_runs)
+        replied = feed_days.join(totals, paging.FEED_DAY, "left")
+        self._start(replied.where(starts))
+        return replied.withColumns(
+            {
+                "known_total": F.when(starts, F.col("total")).otherwise(F.col("known_total")),
+                "runs": F.col("runs") + starts.cast("int"),
+                "misses": F.when(F.col("announced") & F.isnull("error"), 0).otherwise(F.col("misses") + 1),
+                "outrun": moved & ~starts,
+            }
+        )
+
+    def _lacking_pages(self, feed_days: DataFrame, days: list[date], attempts: int) -> DataFrame:
+        """The pages that these feed-days' runs lack, with their next `attempt` and whether that is `due`."""
+        wanted = feed_days.select(paging.FEED_DAY).toDF(*ledger.FEED_DAY)
+        runs = self._current_runs(days).join(wanted, ledger.FEED_DAY, "left_semi")
+        planned = _by_source_date(ledger.planned_pages(materialize(runs), self.lake.ledger.reports.read(days)))
+        lacking = planned.where(~F.col("status").eqNullSafe(COMPLETED)).join(self.attempts_made(days), PAGE_KEY, "left")
+        lacking = lacking.fillna(0, ["attempts", "failures"])
+        return materialize(lacking.withColumns({"attempt": F.col("attempts") + 1, "due": F.col("failures") < attempts}))
 
     def _start(self, totals: DataFrame) -> DataFrame:
         """Note a run for each total, which wipes what its feed-day had before, and return the runs."""
@@ -125,14 +193,13 @@ class Extractor:
 
     def _fetch(self, pages: DataFrame) -> None:
         """Fetch pages, given with their run. Files are stored first, so a report is never ahead of its file."""
-        replies = self.api.pages(pages.select(*PAGE_KEY, "created_at"))
+        replies = self.api.pages(pages.select(*PAGE_KEY, "created_at", *{"attempt"}.intersection(pages.columns)))
         outcomes = paging.with_outcome(replies.where(F.col("replied_at") >= F.col("created_at")))
-        outcomes = materialize(outcomes.select(*PAGE_KEY, *paging.REPLY_ORDER, "status", "payload"))
+        outcomes = materialize(outcomes.select(*PAGE_KEY, *paging.REPLY_ORDER, "status", "error", "payload"))
 
         good = latest_per_key(outcomes.where(F.col("status") == COMPLETED), PAGE_KEY, paging.REPLY_ORDER)
         self.lake.bronze.write(good.withColumnRenamed("payload", "file_text"))
-        names = {"reply_id": "event_id", "source_date": "job_date", "replied_at": "event_time"}
-        self.lake.ledger.reports.append(outcomes.withColumnsRenamed(names))
+        self.lake.ledger.reports.append(outcomes.withColumnsRenamed(_AS_REPORT))
 
     def _announce(self, days: list[date]) -> None:
         """Add a day-ready message for each current run that has fired and has none yet."""

@@ -7,34 +7,45 @@ from pyspark.sql.types import StructType
 from taplake.functions.json_text import is_well_formed, page_records, parse_json
 from taplake.operators.dedup import latest_per_key
 from taplake.operators.joins import lookup
-from taplake.schema import BRONZE, COMPLETED, FAILED, LONG, PAGE_KEY, PAGE_SIZE, TEXT, columns
+from taplake.schema import BRONZE, COMPLETED, DOUBLE, FAILED, PAGE_KEY, PAGE_SIZE, TEXT, columns
 
 FEED_DAY = ["feed_id", "source_date"]
 REPLY_ORDER = ["replied_at", "reply_id"]
 HTTP_OK = 200
 
+# The most pages that a page number can count.
+MAX_PAGES = 2**31 - 1
+NO_TOTAL, TOO_MANY_PAGES = "no_total", "too_many_pages"
+
 _PAGES_PER_BLOCK = 10_000
 
 
-def with_total(meta_replies: DataFrame) -> DataFrame:
-    """Add each reply's record `total` and the `total_pages` it takes; both are null if the reply is not usable.
+def with_total(meta_replies: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Add each reply's record `total`, the `total_pages` it takes, and its `error` if it has one.
 
-    A total with more pages than a page number can count stops the job, as no plan can be made for it.
+    A reply without a usable total has neither figure. A total of more than `max_pages` takes no pages:
+    its run fetches nothing and never fires, but it still replaces the run before, whose total is out of date.
     """
+    if not 0 <= max_pages <= MAX_PAGES:
+        raise ValueError(f"max_pages must lie between 0 and {MAX_PAGES}")
 
-    def plan(total: Column) -> Column:
-        complaint = F.format_string("feed %s announces too many records to page through: %s", "feed_id", total)
-        pages = F.coalesce(F.ceil(total / PAGE_SIZE).try_cast("int"), F.raise_error(complaint))
-        usable = (F.col("http_status") == HTTP_OK) & (total >= 0)
-        return F.when(usable, F.struct(total.alias("total"), pages.alias("total_pages")))
+    def plan(digits: Column) -> Column:
+        total = digits.try_cast("long")
+        fits = F.coalesce(total <= max_pages * PAGE_SIZE, F.lit(False))
+        pages = F.when(fits, F.ceil(total / PAGE_SIZE).cast("int")).when(digits.isNotNull(), 0)
+        error = F.when(digits.isNull(), NO_TOTAL).when(~fits, TOO_MANY_PAGES)
+        return F.struct(total.alias("total"), pages.alias("total_pages"), error.alias("error"))
 
-    total = parse_json(F.col("reply_body"), columns(total=LONG))["total"]
-    return meta_replies.select("*", F.inline(F.transform(F.array(total), plan)))
+    # Read as text, a total of any length is kept whole. Read as a number, a quoted one is told apart.
+    written, number = (parse_json(F.col("reply_body"), columns(total=kind))["total"] for kind in (TEXT, DOUBLE))
+    digits = F.regexp_substr(written, F.lit("^(-0|[0-9]+)$"))
+    usable = F.when((F.col("http_status") == HTTP_OK) & number.isNotNull(), digits)
+    return meta_replies.select("*", F.inline(F.transform(F.array(usable), plan)))
 
 
 def announced_totals(meta_replies: DataFrame) -> DataFrame:
-    """The metadata replies that give a usable record `total`, with the `total_pages` it takes."""
-    usable = with_total(meta_replies).where(F.col("total").isNotNull())
+    """The metadata replies that give a record `total`, with the `total_pages` it takes."""
+    usable = with_total(meta_replies).where(F.col("total_pages").isNotNull())
     return usable.select("reply_id", *FEED_DAY, "replied_at", "total", "total_pages")
 
 
@@ -87,12 +98,6 @@ def with_outcome(replies: DataFrame) -> DataFrame:
     )
 
 
-def last_answers(replies: DataFrame) -> DataFrame:
-    """Each page with the outcome of its latest reply."""
-    latest = latest_per_key(replies, PAGE_KEY, REPLY_ORDER)
-    return with_outcome(latest).select(*PAGE_KEY, "status", "error", "payload")
-
-
 def _latest_sound(replies: DataFrame, records: Column) -> DataFrame:
     """For each page, `records` of its latest reply for which that is not null."""
     # Exploding an optional value drops the nulls; a filter would parse every body a second time.

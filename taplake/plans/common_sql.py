@@ -44,6 +44,17 @@ def json_or_null(text: str) -> str:
     return f"(CASE WHEN json_valid({text}) THEN {text} END)::JSON"
 
 
+def announces_total(body: str) -> str:
+    """Whether a JSON value has an unquoted integer total of 0 or more. One beyond 64 bits reads as a double."""
+    kind, total = f"json_type({body}, 'total')", f"try_cast({body} ->> 'total' AS DOUBLE)"
+    return f"({kind} IN ('BIGINT', 'UBIGINT') AND {total} >= 0 OR {kind} = 'DOUBLE' AND {total} >= 2 ** 64)"
+
+
+def pages_for_total(body: str) -> str:
+    """The pages that an announced total takes; none if there are too many to number."""
+    return f"coalesce(try_cast((try_cast({body} ->> 'total' AS HUGEINT) + 199) // 200 AS INT), 0)"
+
+
 def is_array_of_objects(text: str) -> str:
     value = json_or_null(text)
     others = f"list_filter(json_type({value}, '$[*]'), lambda kind: kind <> 'OBJECT')"

@@ -12,16 +12,16 @@ from taplake.operators import ledger, paging
 from taplake.operators.calendar import days_of
 from taplake.runtime import new_workspace, small_frame
 from taplake.schema import DATE, LONG, PAGE_KEY, columns
-from taplake.sources.api import RecordedApi, RetriedApi
+from taplake.sources.api import RecordedApi, ReplayedApi, scan_pages
 from taplake.sources.datasets import read_table
 
 
-def _recorded_api(spark: SparkSession, data_dir: str) -> RecordedApi:
-    return RecordedApi(read_table(spark, data_dir, "meta_replies"), read_table(spark, data_dir, "page_replies"))
+def _replies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "meta_replies"), read_table(spark, data_dir, "page_replies")
 
 
 def _extract_everything(spark: SparkSession, data_dir: str) -> tuple[Extractor, list[date]]:
-    api = _recorded_api(spark, data_dir)
+    api = RecordedApi(*_replies(spark, data_dir))
     extractor = Extractor(Lake.scratch(spark, "extraction"), api)
     return extractor, extractor.extract(api.meta_replies.select(paging.FEED_DAY).distinct())
 
@@ -33,16 +33,27 @@ def page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paged_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API as a table: each page that it has ever answered for, with its payload or with the way it failed."""
-    api = _recorded_api(spark, data_dir)
-    return paging.last_answers(api.pages(api.page_replies.select(PAGE_KEY).distinct()))
+    api = ReplayedApi(*_replies(spark, data_dir))
+    return scan_pages(api, api.page_replies.select(PAGE_KEY).distinct())
 
 
 def live_api_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pull every feed-day through refusals and changing totals until it settles; one row per page of its last run."""
-    recorded = _recorded_api(spark, data_dir)
-    extractor = Extractor(Lake.scratch(spark, "live"), RetriedApi(recorded.meta_replies, recorded.page_replies))
-    extractor.extract_until_settled(recorded.meta_replies)
-    return extractor.page_report(days_of(recorded.meta_replies)).drop("stored_reply_id")
+    """Pull every feed-day through refusals and changing totals, and tell how it and each page of its last run ended.
+
+    A feed-day that has no pages, such as one that never gave a total, has one row without a page number.
+    """
+    api = ReplayedApi(*_replies(spark, data_dir))
+    extractor, days = Extractor(Lake.scratch(spark, "live"), api), days_of(api.meta_replies)
+    outcomes = extractor.extract_until_settled(api.meta_replies)
+    pages = extractor.page_report(days).drop("stored_reply_id").join(extractor.attempts_made(days), PAGE_KEY, "left")
+    without_pages = outcomes.join(pages, paging.FEED_DAY, "left_anti")
+    return lookup(pages, outcomes, paging.FEED_DAY).unionByName(without_pages, allowMissingColumns=True)
+
+
+def failed_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every feed-day, and list from the ledger each request for a total or a page that failed, and why."""
+    extractor, _ = _extract_everything(spark, data_dir)
+    return extractor.failed_requests()
 
 
 def extract_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +76,7 @@ def extract_by_state(spark: SparkSession, data_dir: str, state: str | None = "Ca
 
 def extraction_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total that each feed announced, against what its pages delivered."""
-    api = _recorded_api(spark, data_dir)
-    return paging.reconcile(api.meta_replies, api.page_replies)
+    return paging.reconcile(*_replies(spark, data_dir))
 
 
 def api_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:

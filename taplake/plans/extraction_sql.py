@@ -1,17 +1,24 @@
 """What the extraction queries return, in DuckDB SQL."""
 
-from taplake.plans.common_sql import count_where, is_array_of_objects, json_or_null, records_in
+from taplake.plans.common_sql import (
+    announces_total,
+    count_where,
+    is_array_of_objects,
+    json_or_null,
+    pages_for_total,
+    records_in,
+)
 
 _TOTALS = f"""(
-    SELECT reply_id, feed_id, source_date, replied_at, total, ((total + 199) // 200)::INT AS total_pages
-    FROM (
-        SELECT *, CASE WHEN json_type(body, 'total') IN ('BIGINT', 'UBIGINT')
-                   THEN (body ->> 'total')::BIGINT END AS total
-        FROM (SELECT *, {json_or_null("reply_body")} AS body FROM meta_replies WHERE http_status = 200)
-    )
-    WHERE total >= 0
+    SELECT reply_id, feed_id, source_date, replied_at, try_cast(body ->> 'total' AS BIGINT) AS total,
+           {pages_for_total("body")} AS total_pages
+    FROM (SELECT *, {json_or_null("reply_body")} AS body FROM meta_replies WHERE http_status = 200)
+    WHERE {announces_total("body")}
 )"""
 
+_PAGE_ERROR = """CASE WHEN http_status IS NULL THEN 'no_answer' WHEN http_status <> 200 THEN 'http_error'
+    WHEN json_valid(reply_body) IS NOT TRUE THEN 'bad_json' END"""
+
 _LATEST_FIRST = "ORDER BY replied_at DESC, reply_id DESC"
 _OF_PAGE = "PARTITION BY feed_id, source_date, page_number"
 
@@ -48,12 +55,21 @@ PAGED_API_SCAN = f"""
            error,
            CASE WHEN error IS NULL THEN reply_body END AS payload
     FROM (
-        SELECT *, CASE WHEN http_status IS NULL THEN 'no_answer' WHEN http_status <> 200 THEN 'http_error'
-                       WHEN json_valid(reply_body) IS NOT TRUE THEN 'bad_json' END AS error
+        SELECT *, {_PAGE_ERROR} AS error
         FROM page_replies QUALIFY row_number() OVER ({_OF_PAGE} {_LATEST_FIRST}) = 1
     )
 """
 
+FAILED_API_REQUESTS = f"""
+    WITH {_RUNS}
+    SELECT reply_id, feed_id, source_date, page_number, replied_at, {_PAGE_ERROR} AS error FROM counted WHERE NOT good
+    UNION ALL
+    SELECT reply_id, m.feed_id, m.source_date, NULL, m.replied_at,
+           CASE WHEN total_pages IS NULL THEN 'no_total' ELSE 'too_many_pages' END
+    FROM meta_replies m LEFT JOIN {_TOTALS} USING (reply_id)
+    WHERE coalesce(total_pages, 0) = 0 AND total IS DISTINCT FROM 0
+"""
+
 EXTRACT_TO_BRONZE = f"""
     WITH {_RUNS},
     planned AS (SELECT feed_id, source_date, unnest(generate_series(1, total_pages))::INT AS page_number FROM runs),

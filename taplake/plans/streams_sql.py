@@ -1,6 +1,16 @@
 """What the streaming jobs have stored once their input is in, in DuckDB SQL."""
 
-from taplake.plans.common_sql import LOCATED, NEWEST_LANDED, count_where, decoded, json_or_null, percent, records_in
+from taplake.plans.common_sql import (
+    LOCATED,
+    NEWEST_LANDED,
+    announces_total,
+    count_where,
+    decoded,
+    json_or_null,
+    pages_for_total,
+    percent,
+    records_in,
+)
 from taplake.plans.ledger_sql import LEDGER
 
 _REQUESTS = f"""(
@@ -37,10 +47,10 @@ QUEUE_TO_GOLD_STREAM = f"""
         SELECT *, {json_or_null("reply_body")} AS body FROM api_answers
         QUALIFY answer_id = max(answer_id) OVER (PARTITION BY feed_id, page_number, valid_from)
     ), runs AS (
-        SELECT turn AS run, r.feed_id, source_date, published_at, ((body ->> 'total')::BIGINT + 199) // 200 AS pages
+        SELECT turn AS run, r.feed_id, source_date, published_at, {pages_for_total("body")} AS pages
         FROM (FROM requests WHERE action = 'plan') r
         ASOF JOIN (FROM answers WHERE page_number = 0) a ON r.feed_id = a.feed_id AND published_at >= valid_from
-        WHERE http_status = 200 AND json_type(body, '$.total') = 'UBIGINT'
+        WHERE http_status = 200 AND {announces_total("body")}
     ), asked AS (
         SELECT run, feed_id, source_date, pages, run AS turn, published_at, unnest(range(1, pages + 1)) AS page_number
         FROM runs

@@ -11,7 +11,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from http.client import HTTPException
-from itertools import count
 from typing import Protocol
 
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from taplake.operators.dedup import latest_per_key
 from taplake.operators.joins import lookup
-from taplake.operators.paging import FEED_DAY, REPLY_ORDER
+from taplake.operators.paging import FEED_DAY, REPLY_ORDER, with_outcome
 from taplake.operators.timeline import as_of_join
 from taplake.runtime import materialize
 from taplake.schema import INT, PAGE_KEY, PAGE_SIZE, TEXT, TIMESTAMP, columns
@@ -42,6 +41,11 @@ class Api(Protocol):
         """Replies to one request per feed_id, source_date and page_number, with the request's other columns."""
 
 
+def scan_pages(api: Api, requests: DataFrame) -> DataFrame:
+    """An API that gives one reply to a request, as a table: each requested page with its payload or its error."""
+    return with_outcome(api.pages(requests)).select(*PAGE_KEY, "status", "error", "payload")
+
+
 @dataclass(frozen=True)
 class RecordedApi:
     """Answers a request with every reply that was recorded for it."""
@@ -57,29 +61,35 @@ class RecordedApi:
         return lookup(self.page_replies, requests.hint("merge"), PAGE_KEY)
 
 
-class RetriedApi:
-    """Answers the n-th round of requests with each endpoint's n-th recorded reply, or its last.
+@dataclass(frozen=True)
+class ReplayedApi:
+    """Answers a request's `attempt` n with the n-th reply recorded for its endpoint, and otherwise with the last.
 
     An extraction that keeps trying thus meets the recorded refusals and changes in their order.
     """
 
-    def __init__(self, meta_replies: DataFrame, page_replies: DataFrame) -> None:
-        self._meta_replies, self._page_replies = meta_replies, page_replies
-        self._meta_rounds, self._page_rounds = count(1), count(1)
+    meta_replies: DataFrame
+    page_replies: DataFrame
 
     def totals(self, feed_days: DataFrame) -> DataFrame:
-        return self._answer(feed_days, self._meta_replies, FEED_DAY, next(self._meta_rounds))
+        return self._answer(feed_days, self.meta_replies, FEED_DAY)
 
     def pages(self, requests: DataFrame) -> DataFrame:
-        return self._answer(requests, self._page_replies, PAGE_KEY, next(self._page_rounds))
+        return self._answer(requests, self.page_replies, PAGE_KEY)
 
     @staticmethod
-    def _answer(requests: DataFrame, recorded: DataFrame, endpoint: list[str], turn: int) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*endpoint).orderBy(*REPLY_ORDER))
-        due = latest_per_key(recorded.withColumn("place", place).where(F.col("place") <= turn), endpoint, ["place"])
-        replies = lookup(requests, due.select(*endpoint, "http_status", "reply_body"), endpoint, "left")
-        stamps = {"replied_at": F.lit(datetime.now(timezone.utc)), "reply_id": F.xxhash64(*endpoint, F.lit(turn))}
-        return replies.withColumns(stamps)
+    def _answer(requests: DataFrame, recorded: DataFrame, endpoint: list[str]) -> DataFrame:
+        # The reply is chosen by its keys alone, so that its body is shuffled only once.
+        keys = recorded.select(*endpoint, *REPLY_ORDER)
+        chosen = requests.join(latest_per_key(keys, endpoint, REPLY_ORDER).drop("replied_at"), endpoint, "left")
+        if "attempt" in requests.columns:
+            attempt = F.row_number().over(Window.partitionBy(*endpoint).orderBy(*REPLY_ORDER))
+            in_turn = keys.select(*endpoint, attempt.alias("attempt"), F.col("reply_id").alias("due"))
+            chosen = chosen.join(in_turn, [*endpoint, "attempt"], "left")
+            chosen = chosen.withColumn("reply_id", F.coalesce("due", "reply_id")).drop("due")
+        replies = lookup(chosen, recorded.select("reply_id", "http_status", "reply_body"), ["reply_id"], "left")
+        now = F.lit(datetime.now(timezone.utc))
+        return replies.withColumns({"replied_at": now, "reply_id": F.xxhash64(*endpoint, now)})
 
 
 @dataclass(frozen=True)

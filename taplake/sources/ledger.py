@@ -1,18 +1,21 @@
-"""The stored extraction ledger: three append-only tables from which all state is derived."""
+"""The stored extraction ledger: append-only tables from which all state is derived."""
 
 from pyspark.sql import SparkSession
 
-from taplake.schema import PAGE_REPORT, READY_MESSAGE, RUN_START
+from taplake.schema import DATE, LONG, PAGE_REPORT, READY_MESSAGE, RUN_START, TEXT, TIMESTAMP, columns
 from taplake.sources.tables import DayLog
 
+_FAILED_TOTAL = columns(reply_id=LONG, feed_id=LONG, job_date=DATE, replied_at=TIMESTAMP, error=TEXT)
+
 
 class Ledger:
-    """Run `starts`, page `reports`, and the `ready` messages of the runs that fired.
+    """Run `starts`, page `reports` with any error, `failed_totals`, and the `ready` messages of the runs that fired.
 
     A start or report that is appended twice counts once, so a job that stopped can simply append again.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.starts = DayLog(spark, f"{root}/starts", RUN_START, "job_date")
-        self.reports = DayLog(spark, f"{root}/reports", PAGE_REPORT, "job_date")
+        self.reports = DayLog(spark, f"{root}/reports", columns(PAGE_REPORT, error=TEXT), "job_date")
+        self.failed_totals = DayLog(spark, f"{root}/failed_totals", _FAILED_TOTAL, "job_date")
         self.ready = DayLog(spark, f"{root}/ready", READY_MESSAGE, "job_date")

@@ -70,4 +70,4 @@ class LoadLauncher(StreamJob):
         outcome = F.when(day.isNull(), "rejected").when(day.isin(self._landing.days()), "loaded").otherwise("no_input")
         self._handled.write(batch.withColumn("outcome", outcome), batch_id)
         days = days_of(self._handled.batch(batch_id).where(F.col("outcome") == "loaded"))
-        refine(self._lake, self._landing.records(days), days)
+        refine(self._lake, self._landing.records(days, added=self._lake.added_fields()), days)

@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from taplake.functions.dates import utc_date
 from taplake.lake import Lake
@@ -17,7 +18,19 @@ from taplake.operators.joins import lookup
 from taplake.operators.pages import to_records
 from taplake.operators.timeline import as_of_join
 from taplake.runtime import materialize
-from taplake.schema import COMPLETED, DATE, INT, LOAD_TRIGGER, LONG, PAGE_KEY, READY_MESSAGE, TEXT, TIMESTAMP, columns
+from taplake.schema import (
+    COMPLETED,
+    DATE,
+    INT,
+    LOAD_TRIGGER,
+    LONG,
+    NO_FIELDS,
+    PAGE_KEY,
+    READY_MESSAGE,
+    TEXT,
+    TIMESTAMP,
+    columns,
+)
 from taplake.sources import files
 from taplake.sources.api import Api
 from taplake.sources.tables import DayLog
@@ -35,14 +48,17 @@ class QueueExtractor(RequestDispatcher):
     A plan whose total can be read starts a run and fetches all its pages; a fetch gets one page of
     the run in force. Each run that completes sends one trigger. Every reply is logged with its
     message, so the pages that a run had when it fired can be loaded even after bronze has newer ones.
+
+    No reply stops the stream. A total of more than `max_pages` starts a run that fetches nothing and
+    never fires, and is listed in `failed_requests`.
     """
 
-    PLAN = columns(_REQUEST, total_pages=INT)
+    PLAN = columns(_REQUEST, total_pages=INT, error=TEXT)
     FETCH = columns(_REQUEST, job_id=LONG, total_pages=INT, page_number=INT, status=TEXT, error=TEXT, payload=TEXT)
 
-    def __init__(self, lake: Lake, api: Api, root: str) -> None:
+    def __init__(self, lake: Lake, api: Api, root: str, max_pages: int = paging.MAX_PAGES) -> None:
         super().__init__(lake.spark, root)
-        self._lake, self._api, self._triggers = lake, api, f"{root}/triggers"
+        self._lake, self._api, self._max_pages, self._triggers = lake, api, max_pages, f"{root}/triggers"
         self._plans = DayLog(lake.spark, f"{root}/plans", self.PLAN, "source_date")
         self._fetches = DayLog(lake.spark, f"{root}/fetches", self.FETCH, "source_date")
         self._fired = DayLog(lake.spark, f"{root}/fired", columns(READY_MESSAGE, fired_by=LONG), "job_date")
@@ -54,21 +70,21 @@ class QueueExtractor(RequestDispatcher):
 
     def failed_requests(self) -> DataFrame:
         """The requests to the API that failed, with their `error`. Those for a total have no page number."""
-        plans = self._plans.read().where(F.isnull("total_pages")).drop("total_pages")
+        plans = self._plans.read().where(F.isnotnull("error")).drop("total_pages")
         pages = self._fetches.read().where(F.isnotnull("error")).select(*_REQUEST.names, "page_number", "error")
-        return pages.unionByName(plans.withColumn("error", F.lit("no_total")), allowMissingColumns=True)
+        return pages.unionByName(plans, allowMissingColumns=True)
 
     def days(self) -> list[date]:
         """The days on which a run has fired."""
         return days_of(self._fired.read(), "job_date")
 
-    def records(self, days: Iterable[date]) -> DataFrame:
+    def records(self, days: Iterable[date], *, added: StructType = NO_FIELDS) -> DataFrame:
         """The records that each feed's last fired run had when it fired."""
         days = list(days)
         firings = latest_per_key(self._fired.read(days), ledger.FEED_DAY, ["fired_at", "fired_by"])
         fetched = lookup(self._fetches.read(days), firings.select("job_id", "fired_at", "fired_by"), ["job_id"])
         by_then = F.struct(*_TURN) <= F.struct(F.col("fired_at").alias(_TURN[0]), F.col("fired_by").alias(_TURN[1]))
-        return to_records(self._newest_pages(fetched.where(by_then)))
+        return to_records(self._newest_pages(fetched.where(by_then)), added=added)
 
     def run_summary(self) -> DataFrame:
         """Per feed-day with a run: its runs, those that fired, the last firing and the records that it loaded."""
@@ -81,7 +97,7 @@ class QueueExtractor(RequestDispatcher):
 
     def _runs(self, days: list[date] | None = None) -> DataFrame:
         started = self._plans.with_batches(days).where(F.isnotnull("total_pages"))
-        return started.withColumn("job_id", F.col("message_id"))
+        return started.withColumn("job_id", F.col("message_id")).drop("error")
 
     @staticmethod
     def _newest_pages(fetches: DataFrame) -> DataFrame:
@@ -92,7 +108,7 @@ class QueueExtractor(RequestDispatcher):
         super()._process(batch, batch_id)
         requests = self._routed.batch(batch_id).withColumn("source_date", utc_date("published_at"))
         plans = requests.where(F.col("action") == "plan").select(_REQUEST.names)
-        self._plans.write(paging.with_total(self._api.totals(plans)), batch_id)
+        self._plans.write(paging.with_total(self._api.totals(plans), self._max_pages), batch_id)
 
         runs = self._runs(days_of(requests))
         if days := days_of(runs):
@@ -109,7 +125,7 @@ class QueueExtractor(RequestDispatcher):
 
     def _fetch(self, pages: DataFrame, days: list[date], batch_id: int) -> DataFrame:
         self._fetches.write(paging.with_outcome(self._api.pages(materialize(pages))), batch_id)
-        fetched = self._fetches.with_batches(days).where(F.col("batch") == batch_id)
+        fetched = self._fetches.batch(days, batch_id)
         self._lake.bronze.write(self._newest_pages(fetched))
         reports = fetched.withColumn("message_id", F.xxhash64("message_id", "page_number"))
         self._lake.ledger.reports.append(reports.withColumnsRenamed(_AS_REPORT))
@@ -127,9 +143,9 @@ class QueueExtractor(RequestDispatcher):
 class QueueService:
     """The extractor and the launcher behind it, which together take a stream of requests to gold."""
 
-    def __init__(self, lake: Lake, api: Api) -> None:
+    def __init__(self, lake: Lake, api: Api, max_pages: int = paging.MAX_PAGES) -> None:
         lake.gold.require()
-        self.extractor = QueueExtractor(lake, api, f"{lake.root}/streams/extractor")
+        self.extractor = QueueExtractor(lake, api, f"{lake.root}/streams/extractor", max_pages)
         self.launcher = LoadLauncher(lake, self.extractor, f"{lake.root}/streams/launcher")
 
     def start(self, requests: DataFrame, every: str) -> list[StreamingQuery]:

@@ -63,6 +63,12 @@ ODD_TOTALS = [
     '{"total": "3"}', '{"total": -1}', '{"total": 2.5}', '{"total": null}', '{"total":', '[{"total": 3}]',
     '{"total": 1} x', "{}", "", None, '{"meta": {"total": 4}}', '{"total": true}',
 ]
+OVERSIZED_TOTALS = [{"http_status": 200, "reply_body": f'{{"total": {total}}}'} for total in (10**15 - 1, 10**30)]
+NEW_FIELDS = [
+    {"verified": True, "tags": []}, {"verified": False, "tags": ["b", "", "b", "🍺"]}, {"verified": "true", "tags": "a"},
+    {"verified": 1, "tags": ["a", 1]}, {"verified": None, "tags": ["a", None]}, {"verified": [True], "tags": [["a"]]},
+    {"Verified": True, "TAGS": ["a"]}, {"hours": {"verified": True}, "tags": {"a": "b"}}, {"tags": '["a"]'},
+]
 
 ODD_PAGES = [None, 0, -1, 1.5, True, "2", "002", " 2", "2\n", "٢", "", [1], 2**31 - 1, 2**31]
 REQUESTS = [
@@ -170,9 +176,13 @@ class OddData:
         files += [(1, LANDED_DAYS[1], page, text) for page, text in enumerate(ODD_FILES)]
         # Days whose files give no record: one that the history has, and one that it lacks.
         files += [(0, SNAPSHOT_DAYS[2], 1, ""), (0, SNAPSHOT_DAYS[2], 2, "[]"), (0, date(2026, 1, 8), 1, "")]
+        widened = json.dumps([fields | {"id": f"new{key}"} for key, fields in enumerate(NEW_FIELDS)])
         return [
             {"feed_id": feed, "source_date": day, "page_number": page, "landed_at": self._time(day), "file_text": text}
             for feed, day, page, text in files
+        ] + [
+            {"feed_id": 2, "source_date": day, "page_number": 1, "landed_at": midnight(day), "file_text": widened}
+            for day in LANDED_DAYS[2:]
         ]
 
     def _reply(self, feed: int, day: date, at: datetime, body: str | None) -> dict:
@@ -192,6 +202,9 @@ class OddData:
             self._reply(feed, day, midnight(day) - timedelta(seconds=self.random.choice([15, 19, 20])), body)
             for feed, day in product(range(-1, 6), LANDED_DAYS)
             for body in self.random.choices(totals * 3 + ODD_TOTALS, k=3)
+        ] + [
+            {"reply_id": 10**9 + feed, "feed_id": feed, "source_date": day, "replied_at": midnight(day)} | answer
+            for feed, day, answer in zip(FEEDS, LANDED_DAYS, OVERSIZED_TOTALS)
         ]
 
     def page_replies(self) -> list[dict]:
@@ -253,6 +266,9 @@ class OddData:
             }
             for feed, day, page in product(FEEDS, LANDED_DAYS, range(4))
             for _ in range(self.random.randrange(1, 7))
+        ] + [
+            {"answer_id": 10**9 + feed, "feed_id": feed, "page_number": 0, "valid_from": midnight(day)} | answer
+            for feed, day, answer in zip(FEEDS, LANDED_DAYS, OVERSIZED_TOTALS)
         ]
 
     def _message(self, payload: str | None) -> dict:

@@ -14,7 +14,8 @@ from tests.support import DAY, at, frame, rows
 
 def test_a_day_from_extraction_to_withdrawal(spark, tmp_path, capsys):
     (tmp_path / "meta").write_text('{"total": 2}')
-    (tmp_path / "1").write_text(json.dumps([{"id": key, "name": "Olm", "brewery_type": "micro"} for key in "ab"]))
+    listing = {"name": "Olm", "brewery_type": "micro", "verified": True}
+    (tmp_path / "1").write_text(json.dumps([listing | {"id": key} for key in "ab"]))
     urls = ["--meta-url", f"{tmp_path.as_uri()}/meta", "--page-url", f"{tmp_path.as_uri()}/{{page_number}}"]
 
     # Every command gets a catalog that knows nothing of the lake, as separate processes without a metastore do.
@@ -35,6 +36,11 @@ def test_a_day_from_extraction_to_withdrawal(spark, tmp_path, capsys):
     assert run("validate", str(DAY)) == 1
     assert run("transform", str(DAY)) == 0
     assert run("accept", str(DAY)) == 0
+    assert run("migrate", str(DAY), "--add", "verified boolean") == 0
+    assert [run(command, str(DAY)) for command in ("load", "transform")] == [0, 0]
+    assert rows(spark.table(f"{run.database}.breweries_all_data"), "verified") == [(True,), (True,)]
+    assert run("extract", str(DAY), *urls, "--max-pages", "0", "--attempts", "1") == 1
+    assert "too_many_pages" in capsys.readouterr().out
 
 
 def test_a_request_in_the_queue_reaches_gold(spark, tmp_path, capsys):

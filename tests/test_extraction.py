@@ -1,6 +1,7 @@
 """The extraction job, against a made-up directory that is served from files instead of a network."""
 
 import json
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
@@ -8,9 +9,9 @@ import pytest
 from taplake.jobs.daily import run_ready_days
 from taplake.jobs.extract import Extractor, extract_subset
 from taplake.operators import paging
-from taplake.plans.extraction import live_api_extract
+from taplake.plans.extraction import live_api_extract, paged_api_scan
 from taplake.schema import DATE, LONG, META_REPLY, PAGE, PAGE_REPLY, columns
-from taplake.sources.api import HttpApi, RecordedApi, RetriedApi, http_get
+from taplake.sources.api import HttpApi, RecordedApi, ReplayedApi, http_get, scan_pages
 from taplake.sources.datasets import read_table
 from tests.odd_data import write_dataset
 from tests.support import DAY, at, bag, frame, rows, stored_files
@@ -60,10 +61,24 @@ def test_totals_become_pages(spark):
     }
 
 
-def test_a_total_too_large_to_plan_is_an_error_and_never_gives_way_to_an_older_one(spark):
-    replies = [{"reply_id": key, "reply_body": json.dumps({"total": total})} for key, total in enumerate((5, 10**12))]
-    with pytest.raises(Exception, match="feed 1 announces too many records"):
-        paging.latest_totals(frame(spark, META_REPLY, replies, feed_id=1, http_status=200)).collect()
+def test_a_total_too_large_to_plan_fails_alone_and_never_gives_way_to_an_older_one(spark, lake):
+    announced = [(1, 5), (1, 10**15 - 1), (2, 5), (2, 10**30), (3, 401), (4, 400)]
+    totals = recorded(*[(feed, None, 200, json.dumps({"total": total})) for feed, total in announced])
+    pages = recorded(*[(feed, page, 200, f'[{{"id": "{feed}-{page}"}}]') for feed in range(1, 5) for page in (1, 2, 3)])
+    api = ReplayedApi(frame(spark, META_REPLY, totals), frame(spark, PAGE_REPLY, pages))
+    extractor = Extractor(lake, api, max_pages=2)
+    run_ready_days(lake, extractor.extract(feed_days(spark, 1, 2, 3, 4, 5)))
+    assert bag(lake.gold.read(), "id_brewery") == {("4-1",): 1, ("4-2",): 1}
+    failed = dict(rows(extractor.failed_requests(), "feed_id", "error"))
+    assert failed == {1: "too_many_pages", 2: "too_many_pages", 3: "too_many_pages", 5: "no_total"}
+    assert dict(rows(paging.latest_totals(api.meta_replies), "feed_id", "total_pages")) == {1: 0, 2: 0, 3: 3, 4: 2}
+
+
+def test_the_largest_total_that_page_numbers_can_count_is_planned(spark):
+    most = paging.MAX_PAGES * 200
+    replies = [{"reply_body": json.dumps({"total": total})} for total in (most, most + 1)]
+    planned = paging.with_total(frame(spark, META_REPLY, replies, http_status=200))
+    assert rows(planned, "total_pages", "error") == [(paging.MAX_PAGES, None), (0, "too_many_pages")]
 
 
 def test_timeouts_and_refusals_are_retried_and_never_fail_the_scan(spark):
@@ -82,7 +97,7 @@ def test_timeouts_and_refusals_are_retried_and_never_fail_the_scan(spark):
 
     api = HttpApi("", "{page_number}", attempts=3, pause_seconds=0, transport=transport)
     requests = frame(spark, PAGE, [{"page_number": page} for page in range(1, 5)], feed_id=1, source_date=DAY)
-    outcomes = paging.last_answers(api.pages(requests))
+    outcomes = scan_pages(api, requests)
     assert dict(rows(outcomes, "page_number", "error")) == {1: None, 2: "http_error", 3: "http_error", 4: "no_answer"}
 
 
@@ -140,7 +155,7 @@ def test_extraction_settles_on_a_directory_that_changes_while_it_is_read(spark,
         return reply
 
     extractor = Extractor(lake, site.api(transport=transport))
-    assert extractor.extract_until_settled(feed_days(spark, 1)).isEmpty()
+    assert rows(extractor.extract_until_settled(feed_days(spark, 1))) == [(1, DAY, "settled", 2, 0)]
     assert bag(extractor.page_report([DAY]), "record_count", "run_ready") == {(200, True): 1, (1, True): 1}
     assert lake.ledger.starts.read().count() == 2
 
@@ -153,12 +168,36 @@ def recorded(*answers):
     ]
 
 
-def test_passes_go_on_while_they_make_headway_and_what_is_left_is_returned(spark, lake):
-    totals = recorded((1, None, 200, '{"total": 801}'), (2, None, 500, ""))
-    pages = recorded(*[(1, page, status, "[]") for page in range(1, 5) for status in [*[503] * (page - 1), 200]])
-    api = RetriedApi(frame(spark, META_REPLY, totals), frame(spark, PAGE_REPLY, pages))
-    unsettled = Extractor(lake, api).extract_until_settled(feed_days(spark, 1, 2), patience=0)
-    assert bag(unsettled) == {(1, DAY, 1): 1, (2, DAY, None): 1}
+def test_every_page_gets_its_own_attempts_and_every_feed_day_tells_how_it_ended(spark, lake):
+    announced = dict(enumerate([[801], [None], [1, 2, 3], [1, None], [10**15], [10**15, 1], [None, None, 1], [0]], 1))
+    totals = recorded(*[(feed, None, 200, json.dumps({"total": one})) for feed in announced for one in announced[feed]])
+    refusals = {(1, 1): 0, (1, 2): 1, (1, 3): 2, (1, 4): 3, (3, 1): 0, (4, 1): 0, (6, 1): 0, (7, 1): 1}
+    pages = recorded(*[(*page, status, "[]") for page, times in refusals.items() for status in [503] * times + [200]])
+    extractor = Extractor(lake, ReplayedApi(frame(spark, META_REPLY, totals), frame(spark, PAGE_REPLY, pages)))
+    outcomes = extractor.extract_until_settled(feed_days(spark, *announced), attempts=3, max_runs=2)
+    assert sorted(rows(outcomes, "feed_id", "outcome", "runs", "pages_lacking")) == [
+        (1, "pages_lacking", 1, 2),
+        (2, "no_total", 0, 0),
+        (3, "total_keeps_changing", 2, 0),
+        (4, "total_unconfirmed", 1, 0),
+        (5, "too_many_pages", 1, 0),
+        (6, "settled", 2, 0),
+        (7, "settled", 1, 0),
+        (8, "settled", 1, 0),
+    ]
+    made = {(feed, page): attempts for feed, _, page, attempts in rows(extractor.attempts_made([DAY]))}
+    assert made == {(1, 1): 1, (1, 2): 2, (1, 3): 3, (1, 4): 3, (1, 5): 3, (3, 1): 2, (4, 1): 1, (6, 1): 1, (7, 1): 2}
+
+
+def test_the_live_extraction_shows_every_feed_day_and_fails_no_page_whose_last_reply_is_good(spark, sample_dir):
+    result = live_api_extract(spark, sample_dir).toArrow().to_pylist()
+    pages = defaultdict(Counter)
+    for row in result:
+        pages[row["feed_id"], row["source_date"], row["outcome"]][row["status"]] += 1
+    assert {key[:2] for key in pages} == set(bag(read_table(spark, sample_dir, "meta_replies"), *paging.FEED_DAY))
+    assert all((outcome == "pages_lacking") == bool(statuses["failed"]) for (*_, outcome), statuses in pages.items())
+    failed = {tuple(row[name] for name in PAGE.names) for row in result if row["status"] == "failed"}
+    assert not failed & set(bag(paged_api_scan(spark, sample_dir).where("error IS NULL"), *PAGE.names))
 
 
 def test_refusals_timeouts_and_a_growing_total_are_survived(spark, tmp_path):
@@ -169,10 +208,11 @@ def test_refusals_timeouts_and_a_growing_total_are_survived(spark, tmp_path):
     )
     pages = recorded((1, 1, None, None), (1, 1, 429, "{}"), (1, 1, 200, full), (1, 2, 200, "[{"), (1, 2, 200, "[{}]"))
     result = live_api_extract(spark, write_dataset(tmp_path, {"meta_replies": totals, "page_replies": pages}))
-    assert bag(result, "feed_id", "page_number", "status", "record_count", "run_ready") == {
-        (1, 1, "completed", 200, True): 1,
-        (1, 2, "completed", 1, True): 1,
-        (2, 1, "failed", None, False): 1,
+    assert bag(result, "feed_id", "page_number", "status", "attempts", "record_count", "run_ready", "outcome") == {
+        (1, 1, "completed", 3, 200, True, "settled"): 1,
+        (1, 2, "completed", 2, 1, True, "settled"): 1,
+        (2, 1, "failed", 5, None, False, "pages_lacking"): 1,
+        (3, None, None, None, None, None, "no_total"): 1,
     }
 
 

@@ -1,5 +1,6 @@
 """The shape of the physical plans: what is read, what is shuffled, and what becomes of a hot key."""
 
+import re
 from contextlib import contextmanager
 
 import pytest
@@ -107,3 +108,11 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, build):
         result = build(spark)
         result.collect()
         assert "skew=true" in physical_plan(result)
+
+
+def test_the_api_scan_shuffles_reply_bodies_once(spark, sample_dir):
+    with nothing_is_small(spark):
+        scan = QUERIES["paged_api_scan"](spark, sample_dir)
+        plan = spark._jvm.PythonSQLUtils.explainString(scan._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert len(shuffled) > 1 and sum("reply_body" in columns for columns in shuffled) == 1

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from taplake.operators.ledger import as_load_triggers
 from taplake.plans import bronze_sql, streams_sql
-from taplake.schema import EXTRACT_REQUEST, LANDED_FILE, PAGE_REPORT, READY_MESSAGE, RECORD_FIELDS
+from taplake.schema import API_ANSWER, EXTRACT_REQUEST, LANDED_FILE, PAGE_REPORT, READY_MESSAGE, RECORD_FIELDS
 from taplake.sources.api import ArchivedApi
 from taplake.sources.datasets import TABLES, read_table, stream_table
 from taplake.sources.landing import LandedTable
@@ -125,6 +125,28 @@ def test_the_queue_reaches_gold_the_same_across_batches_and_crashes(spark, lake,
     assert {("no_total",), ("http_error",), ("bad_json",)} <= set(bag(service.extractor.failed_requests(), "error"))
 
 
+def test_an_oversized_total_fails_its_own_feed_while_the_others_reach_gold(spark, lake, tmp_path):
+    names = ("feed_id", "page_number", "valid_from", "reply_body")
+    answers = [
+        (1, 0, at(0), '{"total": 1}'), (1, 1, at(0), '[{"id": "first"}]'), (1, 1, at(50), '[{"id": "second"}]'),
+        (2, 0, at(0), '{"total": 1}'), (2, 0, at(2), '{"total": 999999999999999}'), (2, 1, at(50), '[{"id": "old"}]'),
+    ]
+    archive = [dict(zip(names, answer), answer_id=key) for key, answer in enumerate(answers)]
+    api = ArchivedApi(frame(spark, API_ANSWER, archive, http_status=200))
+    deliveries = {"first": [(1, 0, None), (2, 1, None), (2, 2, None)], "second": [(1, 60, None), (2, 61, 1)]}
+    for loaded, requests in deliveries.items():
+        messages = [
+            {"message_id": second, "feed_id": feed, "published_at": at(second)}
+            | {"payload": encode({"type": "all", "extract_page": page})}
+            for feed, second, page in requests
+        ]
+        frame(spark, EXTRACT_REQUEST, messages).write.parquet(f"{tmp_path}/extract_requests.parquet", mode="append")
+        service = QueueService(lake, api).drain(stream_table(spark, str(tmp_path), "extract_requests"))
+        assert rows(lake.gold.read(), "id_brewery") == [(loaded,)]
+        failed = bag(service.extractor.failed_requests(), "feed_id", "message_id", "error")
+        assert failed == {(2, 1, "no_answer"): 1, (2, 2, "too_many_pages"): 1}
+
+
 @pytest.mark.parametrize("provider", [None, ROCKSDB])
 def test_a_message_that_comes_again_with_a_new_time_counts_once(spark, root, tmp_path, provider):
     session = spark.newSession()
