@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from taplake.functions.dates import plus_seconds
 from taplake.runtime import small_frame
 from taplake.schema import DATE, INT, LONG, PAGE_REPORT, RUN_START, TEXT, TIMESTAMP, columns
+from taplake.sources import files
 from taplake.streaming.job import StreamJob
 
 ENTRY = columns(
@@ -49,8 +50,9 @@ def tick(spark: SparkSession, at: datetime) -> DataFrame:
     return small_frame(spark, [(TICK, at)], columns(kind=TEXT, at=TIMESTAMP))
 
 
-def stream_entries(spark: SparkSession, inbox: str) -> DataFrame:
-    return spark.readStream.schema(ENTRY).parquet(inbox)
+def stream_entries(spark: SparkSession, inbox: str, **options: str | int) -> DataFrame:
+    """Follow a folder of entries. `options` are those of Spark's file source, such as maxBytesPerTrigger."""
+    return spark.readStream.schema(ENTRY).options(maxFileAge=files.ANY_AGE, **options).parquet(inbox)
 
 
 def periods(rows: DataFrame, time: str, parts: int) -> Iterator[DataFrame]:

@@ -36,6 +36,10 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def has_watermark(stream: DataFrame, time_column: str) -> bool:
+    return _WATERMARK in stream.schema[time_column].metadata
+
+
 def once_each(stream: DataFrame, id_column: str, time_column: str) -> DataFrame:
     """Keep one delivery of each integer id, whatever time the others bear.
 
@@ -48,7 +52,7 @@ def once_each(stream: DataFrame, id_column: str, time_column: str) -> DataFrame:
             yield batch.take(np.unique(batch[id_column], return_index=True)[1])
 
     thinned = stream.mapInArrow(thin_out, stream.schema)
-    if _WATERMARK in stream.schema[time_column].metadata:
+    if has_watermark(stream, time_column):
         return thinned.dropDuplicatesWithinWatermark([id_column])
     return thinned.dropDuplicates([id_column])
 
@@ -59,7 +63,7 @@ class StreamJob:
     Subclasses shape the stream in `_transform` and store each micro-batch in `_process`. A batch that
     was cut short is handed over again with the same number, so `_process` must be safe to repeat.
 
-    Rows count however late they come. For the jobs that remember message or report ids, passing
+    Rows count however late they come. For the jobs that remember ids or pages, passing
     a stream `withWatermark` trades that promise for state that stops growing.
     """
 

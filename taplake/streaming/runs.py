@@ -1,15 +1,15 @@
 """Following extraction runs as their starts and reports arrive.
 
-These jobs file their entries by day, and apply the batch operators of `taplake.operators.ledger` to
-the feed-days that a micro-batch touches. So the stream and the stored ledger share one set of rules,
-a batch does not pay for the days before it, and a feed with a huge run is spread over many tasks.
+These jobs act on the progress that `taplake.streaming.tracker` works out from its state, so a batch
+does not pay for the entries before it. They also file every entry by day. That log is read only for the
+feed-days whose past a late entry has changed, which the operators of the stored ledger then judge anew.
 """
 
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from taplake.functions.dates import plus_seconds
 from taplake.jobs.daily import refine
@@ -21,19 +21,40 @@ from taplake.operators.joins import lookup
 from taplake.operators.paging import is_planned_page
 from taplake.operators.quality import day_counts
 from taplake.runtime import materialize
-from taplake.schema import DATE, INT, LONG, READY_MESSAGE, TEXT, TIMESTAMP, columns
+from taplake.schema import BOOLEAN, DATE, INT, LONG, PAGE_REPORT, READY_MESSAGE, RUN_START, TIMESTAMP, columns
 from taplake.sources.landing import Landing
 from taplake.sources.tables import BatchTable, DayLog, VersionedTable
-from taplake.streaming.entries import ENTRY, START, TICK, reports_in, starts_in
+from taplake.streaming.entries import ENTRY, reports_in, starts_in
 from taplake.streaming.job import StreamJob
+from taplake.streaming.tracker import PAGE_STATUSES, PROGRESS, Tracker
+
+_FEEDS_PER_FILTER = 1000
+
+
+@dataclass(frozen=True)
+class _Arrivals:
+    """A micro-batch: its entries, the progress that they made, and a row per day that says what kinds of it."""
+
+    batch_id: int
+    entries: DataFrame
+    progress: DataFrame
+    calendar: list[Row]
+
+    def days(self, flag: str | None = None) -> list[date]:
+        return [day.job_date for day in self.calendar if flag is None or day[flag]]
+
+    def feed_days(self, flag: str) -> DataFrame:
+        return self.progress.where(flag).select(ledger.FEED_DAY).distinct()
 
 
 class _LedgerJob(StreamJob):
-    """Keeps every entry that it is given, however late."""
+    """Tracks the runs, and keeps every entry that it is given, however late."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, tracker: Tracker = Tracker()) -> None:
         super().__init__(spark, root)
-        self._entries = DayLog(spark, f"{root}/entries", ENTRY, "job_date")
+        self._tracker = tracker
+        self._entries = DayLog(spark, f"{root}/entries", ENTRY, "job_date", sorted_by=["feed_id"])
+        self._arrivals = VersionedTable(spark, f"{root}/arrivals", columns(entry=ENTRY, progress=PROGRESS))
 
     def late_entries(self) -> DataFrame:
         """The entries that first came after a later one of their feed-day. Repeated deliveries are not late."""
@@ -45,15 +66,29 @@ class _LedgerJob(StreamJob):
         compared = lookup(firsts, reached, [*ledger.FEED_DAY, "batch"])
         return compared.where(F.col("at") < F.col("reached")).select(ENTRY.names)
 
-    def _file(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch's starts and reports, and return them."""
-        dated = batch.where(F.isnotnull("job_date"))
-        self._entries.write(dated, batch_id)
-        return dated
-
-    def _history(self, rows: DataFrame, days: list[date]) -> DataFrame:
-        """All entries so far of the feed-days in `rows`, which lie on `days`."""
-        return lookup(self._entries.read(days), rows.select(ledger.FEED_DAY).distinct(), ledger.FEED_DAY, "left_semi")
+    def _transform(self, stream: DataFrame) -> DataFrame:
+        progress = self._tracker.follow(stream).select(F.struct(*PROGRESS.names).alias("progress"))
+        return stream.select(F.struct(*ENTRY.names).alias("entry")).unionByName(progress, allowMissingColumns=True)
+
+    def _receive(self, batch: DataFrame, batch_id: int) -> _Arrivals:
+        """Store the batch, so that the state is advanced only once, and file its starts and reports."""
+        self._arrivals.write(batch, batch_id)
+        stored = self._arrivals.read(before=batch_id + 1)
+        entries, progress = (stored.where(F.isnotnull(part)).select(f"{part}.*") for part in stored.columns)
+        self._entries.write(entries.where(F.isnotnull("job_date")), batch_id)
+        progress = progress.withColumn("turned", F.size("turns") > 0)
+        flags = [F.max(flag).alias(flag) for flag in ("late", "recheck", "turned")]
+        return _Arrivals(batch_id, entries, progress, progress.groupBy("job_date").agg(*flags).collect())
+
+    def _history(self, feed_days: DataFrame, days: list[date]) -> tuple[DataFrame, DataFrame]:
+        """All starts and all reports so far of the `feed_days`, which lie on `days`."""
+        logged = self._entries.read(days)
+        feeds = [feed for (feed,) in feed_days.select("feed_id").distinct().take(_FEEDS_PER_FILTER + 1)]
+        if len(feeds) <= _FEEDS_PER_FILTER:
+            # The log is sorted by feed, so the scan can skip most of the others.
+            logged = logged.where(F.col("feed_id").isin(feeds))
+        entries = materialize(lookup(logged, feed_days.select(ledger.FEED_DAY), ledger.FEED_DAY, "left_semi"))
+        return starts_in(entries), reports_in(entries)
 
 
 class CompletionGate(_LedgerJob):
@@ -63,23 +98,48 @@ class CompletionGate(_LedgerJob):
     announcement that was made without it; `late_entries` lists those to look into.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, tracker: Tracker = Tracker()) -> None:
+        super().__init__(spark, root, tracker)
         self._ready = DayLog(spark, f"{root}/ready", READY_MESSAGE, "job_date")
+        self._turns = DayLog(spark, f"{root}/turns", columns(PAGE_REPORT, job_id=LONG), "job_date")
+        self._rechecked = DayLog(spark, f"{root}/rechecked", columns(feed_id=LONG, job_date=DATE), "job_date")
 
     def ready_messages(self) -> DataFrame:
         return self._ready.read()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        self._announce(batch, batch_id)
-
-    def _announce(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        arrived = self._file(batch, batch_id)
-        days = days_of(arrived, "job_date")
-        entries = materialize(self._history(arrived, days))
-        fired = ledger.firings(ledger.reports_of_all_runs(starts_in(entries), reports_in(entries)))
-        self._ready.write(fired.join(self._ready.earlier(days, batch_id), "job_id", "left_anti"), batch_id)
-        return self._ready.with_batches(days).where(F.col("batch") == batch_id)
+        self._announce(self._receive(batch, batch_id))
+
+    def _announce(self, arrivals: _Arrivals) -> None:
+        fired = arrivals.progress.where(F.isnotnull("fired_at")).select(READY_MESSAGE.names)
+        doubtful, doubtful_days = arrivals.feed_days("recheck"), arrivals.days("recheck")
+        if doubtful_days:
+            self._rechecked.write(doubtful, arrivals.batch_id)
+        if turning_days := arrivals.days("turned"):
+            fired = fired.unionByName(self._fired_across_blocks(arrivals))
+            # The turns that were noted before a recheck may be wrong.
+            unsure = arrivals.feed_days("turned").join(self._rechecked.read(turning_days), ledger.FEED_DAY, "left_semi")
+            doubtful = doubtful.unionByName(unsure)
+            doubtful_days = days_of(doubtful, "job_date")
+        if doubtful_days:
+            replayed = ledger.firings(ledger.reports_of_all_runs(*self._history(doubtful, doubtful_days)))
+            fired = fired.join(doubtful, ledger.FEED_DAY, "left_anti").unionByName(replayed)
+        if days := {*turning_days, *doubtful_days}:
+            fired = fired.join(self._ready.earlier(days, arrivals.batch_id), "job_id", "left_anti")
+        self._ready.write(fired, arrivals.batch_id)
+
+    def _fired_across_blocks(self, arrivals: _Arrivals) -> DataFrame:
+        """The firings of long runs: their blocks are gated as the pages of a short run are."""
+        turning = arrivals.progress.where("turned")
+        turns = turning.select(*ledger.FEED_DAY, "job_id", F.col("block").alias("page_number"), F.inline("turns"))
+        self._turns.write(turns.withColumn("event_time", F.timestamp_micros("micros")), arrivals.batch_id)
+        runs = turning.select("job_id", "total_pages").distinct()
+        in_blocks = runs.withColumn("total_pages", self._tracker.block_of("total_pages") + 1)
+        fired = ledger.firings(lookup(self._turns.read(arrivals.days("turned")), in_blocks, ["job_id"]))
+        return fired.drop("total_pages").join(runs, "job_id")
+
+    def _announced(self, arrivals: _Arrivals) -> DataFrame:
+        return self._ready.batch(arrivals.days(), arrivals.batch_id)
 
 
 class GatedLoader(CompletionGate):
@@ -110,14 +170,17 @@ class GatedLoader(CompletionGate):
         return last_fired.select("feed_id", F.col("job_date").alias("source_date"), "total_pages")
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        days = days_of(self._announce(batch, batch_id), "job_date")
-        landed = self._landing.records(set(days).intersection(self._landing.days()))
-        ready = lookup(landed, self._ready_feeds(days), ["feed_id", "source_date"])
-        refine(self._lake, ready if self._all_pages else ready.where(is_planned_page()), days)
+        arrivals = self._receive(batch, batch_id)
+        self._announce(arrivals)
+        if days := days_of(self._announced(arrivals), "job_date"):
+            landed_days = set(days).intersection(self._landing.days())
+            landed = self._landing.records(landed_days, added=self._lake.added_fields())
+            ready = lookup(landed, self._ready_feeds(days), ["feed_id", "source_date"])
+            refine(self._lake, ready if self._all_pages else ready.where(is_planned_page()), days)
 
 
-class StallAlerts(_LedgerJob):
-    """Raises one alert for each run that is not complete by its deadline.
+class StallAlerts(CompletionGate):
+    """A gate that also raises one alert for each run that is not complete by its deadline.
 
     The clock is the newest entry of any feed, ticks included. A run is judged once, as soon as both
     its start has arrived and the clock has passed its deadline. Reports that come after that do not
@@ -125,35 +188,61 @@ class StallAlerts(_LedgerJob):
     """
 
     ALERT = columns(job_id=LONG, feed_id=LONG, job_date=DATE, deadline=TIMESTAMP, total_pages=INT, pages_completed=LONG)
+    _PENDING = columns(RUN_START, pages_completed=LONG, settled_at=TIMESTAMP, late=BOOLEAN, clock=TIMESTAMP)
 
-    def __init__(self, spark: SparkSession, root: str, seconds: int = ledger.DEADLINE_SECONDS) -> None:
-        super().__init__(spark, root)
-        self._seconds = seconds
-        self._pending = VersionedTable(spark, f"{root}/pending", ENTRY)
+    def __init__(
+        self, spark: SparkSession, root: str, seconds: int = ledger.DEADLINE_SECONDS, tracker: Tracker = Tracker()
+    ) -> None:
+        super().__init__(spark, root, replace(tracker, deadline_seconds=seconds))
+        self._pending = VersionedTable(spark, f"{root}/pending", self._PENDING)
         self._alerts = BatchTable(spark, f"{root}/alerts", self.ALERT)
 
     def alerts(self) -> DataFrame:
         return self._alerts.read()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._file(batch, batch_id)
-        starts = arrived.where(F.col("kind") == START).distinct()
-        known = self._entries.earlier(days_of(starts, "job_date"), batch_id).where(F.col("kind") == START)
+        arrivals, seconds = self._receive(batch, batch_id), self._tracker.deadline_seconds
+        self._announce(arrivals)
         pending = self._pending.read(before=batch_id)
-        clock = pending.unionByName(batch).agg(F.max("at").alias("at"))
-        waiting = pending.where(F.col("kind") == START).unionByName(starts.join(known, "entry_id", "left_anti"))
-        waiting = materialize(waiting.withColumn("due", plus_seconds("at", self._seconds) < clock.scalar()))
-
-        due = waiting.where("due")
-        entries = materialize(self._history(due, days_of(due, "job_date")))
-        stalled = ledger.stalled_runs(starts_in(entries), reports_in(entries), self._seconds)
-        self._alerts.write(stalled.join(starts_in(due), "job_id", "left_semi"), batch_id)
-        now = clock.withColumn("kind", F.lit(TICK))
-        self._pending.write(waiting.where("NOT due").unionByName(now, allowMissingColumns=True), batch_id)
+        clock = pending.select("clock").union(arrivals.entries.select("at")).agg(F.max("clock").alias("clock"))
+        waiting = self._advanced(pending, arrivals).withColumn("deadline", plus_seconds("created_at", seconds))
+        waiting = materialize(waiting.withColumn("due", F.col("deadline") < clock.scalar()))
+
+        stalled = waiting.where("due AND NOT late AND (settled_at IS NULL OR settled_at > deadline)")
+        doubtful = waiting.where("due AND late")
+        if days := days_of(doubtful, "job_date"):
+            replayed = ledger.stalled_runs(*self._history(doubtful, days), seconds)
+            stalled = stalled.select(self.ALERT.names).unionByName(replayed.join(doubtful, "job_id", "left_semi"))
+        self._alerts.write(stalled, batch_id)
+        self._pending.write(waiting.where("NOT due").unionByName(clock, allowMissingColumns=True), batch_id)
+
+    def _advanced(self, pending: DataFrame, arrivals: _Arrivals) -> DataFrame:
+        """The pending runs and the new ones, with their complete pages and when they fired or were replaced."""
+        started, late = arrivals.progress.where("started").select(ledger.RUN), arrivals.feed_days("late")
+        if days := arrivals.days("late"):
+            known = starts_in(self._entries.earlier(days, arrivals.batch_id))
+            overtaken = starts_in(arrivals.entries).join(late, ledger.FEED_DAY, "left_semi")
+            started = started.unionByName(overtaken.join(known, "job_id", "left_anti"))
+        for news in (
+            started,
+            arrivals.progress.selectExpr("job_id", "gained_in_time AS pages_completed", "ended_at AS settled_at"),
+            self._announced(arrivals).selectExpr("job_id", "fired_at AS settled_at"),
+        ):
+            pending = pending.unionByName(news, allowMissingColumns=True)
+        runs = pending.groupBy("job_id").agg(
+            *[F.max(name).alias(name) for name in (*ledger.RUN[1:], "late")],
+            F.coalesce(F.sum("pages_completed"), F.lit(0)).alias("pages_completed"),
+            F.min("settled_at").alias("settled_at"),
+        )
+        marked = runs.join(late.withColumn("now", F.lit(True)), ledger.FEED_DAY, "left")
+        return marked.where(F.isnotnull("created_at")).withColumn("late", F.coalesce("now", "late", F.lit(False)))
 
 
 class LedgerDocuments(_LedgerJob):
-    """Keeps one document per feed-day up to date. Entries may come in any order, and more than once."""
+    """Keeps one document per feed-day up to date. Entries may come in any order, and more than once.
+
+    The document of a long run is stored in a row per block of pages, and only those that change are written.
+    """
 
     DOCUMENT = columns(
         feed_id=LONG,
@@ -162,17 +251,29 @@ class LedgerDocuments(_LedgerJob):
         total_pages=INT,
         created_at=TIMESTAMP,
         last_update=TIMESTAMP,
-        page_statuses=ArrayType(columns(page_number=INT, status=TEXT)),
+        page_statuses=PAGE_STATUSES,
     )
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
-        self._documents = BatchTable(spark, f"{root}/documents", self.DOCUMENT, keys=ledger.FEED_DAY)
+    def __init__(self, spark: SparkSession, root: str, tracker: Tracker = Tracker()) -> None:
+        super().__init__(spark, root, replace(tracker, with_statuses=True))
+        stored = columns(self.DOCUMENT, block=INT)
+        self._documents = BatchTable(spark, f"{root}/documents", stored, keys=[*ledger.FEED_DAY, "block"])
 
     def documents(self) -> DataFrame:
-        return self._documents.read()
+        statuses = F.sort_array(F.flatten(F.collect_list("page_statuses"))).alias("page_statuses")
+        runs = self._documents.read().groupBy(*ledger.RUN).agg(F.max("last_update").alias("last_update"), statuses)
+        return latest_per_key(runs, ledger.FEED_DAY, ledger.START_ORDER).select(self.DOCUMENT.names)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._file(batch, batch_id)
-        entries = materialize(self._history(arrived, days_of(arrived, "job_date")))
-        self._documents.write(ledger.documents(starts_in(entries), reports_in(entries)), batch_id)
+        arrivals = self._receive(batch, batch_id)
+        changed = arrivals.progress.where(F.isnotnull("page_statuses")).select(self._documents.schema.names)
+        if days := arrivals.days("late"):
+            late = arrivals.feed_days("late")
+            replayed = self._in_blocks(ledger.documents(*self._history(late, days)))
+            changed = changed.join(late, ledger.FEED_DAY, "left_anti").unionByName(replayed)
+        self._documents.write(changed, batch_id)
+
+    def _in_blocks(self, documents: DataFrame) -> DataFrame:
+        pages = documents.withColumn("page", F.explode_outer("page_statuses"))
+        blocks = pages.groupBy(*ledger.RUN, "last_update", self._tracker.block_of("page.page_number").alias("block"))
+        return blocks.agg(F.collect_list("page").alias("page_statuses"))
