@@ -1,9 +1,12 @@
 """Main-text extraction by composite text density (Sun, Song and Liao, 2011).
 
-Elements that declare themselves as menus, adverts, forms and the like are set aside first. Every
-other node gets a density: its characters per tag, raised by plain text and lowered by links. The
+Every node gets a density: its characters per tag, raised by plain text and lowered by links. The
 node whose children have the largest sum of densities is the core of the content, and the lowest
 density on its path from the body is the threshold that further parts of the page have to reach.
+
+Comments and adverts can be as dense as any article, so markup is heard too. What HTML declares as a
+menu, a footer or hidden is left out. What is only named so by its class or id adds nothing to its
+parent's figures, and stays only where it is a dense part of the article.
 """
 
 import re
@@ -24,6 +27,7 @@ _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PASSAGES = _HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption address caption summary".split())
 _CONTAINERS = set("article main section div table tr td th tbody thead tfoot details center fieldset hgroup".split())
 _BLOCKS = _PASSAGES | _CONTAINERS | set("nav header footer aside form menu dialog hr br".split())
+_BOXES = set("div center fieldset ul ol dl section".split())
 _CLOSED_BY_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 _CLOSED_IN_TABLE = {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 
@@ -31,13 +35,21 @@ _CLOSED_IN_TABLE = {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "
 _UNSEEN = set("title script style noscript template svg iframe object canvas select textarea button".split())
 _FURNITURE = set("nav footer aside menu dialog".split())
 _FURNITURE_ROLES = set("navigation banner contentinfo complementary search dialog alertdialog menu menubar".split())
-_FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb "
-    "breadcrumbs sidebar footer masthead cookie cookies consent notice popup modal newsletter subscribe share "
-    "social related comment comments replies".split()
+_FOREIGN_WORDS = set("ad ads advert adverts advertisement sponsor sponsored promo comment comments replies".split())
+_FURNITURE_WORDS = _FOREIGN_WORDS | set(
+    "banner nav navbar navigation menu breadcrumb breadcrumbs sidebar footer masthead cookie cookies consent "
+    "notice popup modal newsletter subscribe share social related".split()
+)
+# Words that leave the meaning of such a name as it is. With any other, as in 'has-comments', it names something else.
+_LAYOUT_WORDS = set(
+    "area articles bar block body bottom box button buttons container content form icons inline inner item left "
+    "links list main page panel posts primary reader right section signup site slot stories text thread top unit "
+    "user widget wrap wrapper".split()
 )
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_REFERENCE = re.compile(r"&#([0-9]{8,})")
 
 
 class Node:
@@ -48,8 +60,9 @@ class Node:
         self.block = self if tag in _BLOCKS or parent is None else parent.block
         self.table_part = self if tag in ("table", *_CLOSED_IN_TABLE) or parent is None else parent.table_part
         self.in_article = tag == "article" or (parent is not None and parent.in_article)
+        self.in_section = tag in ("article", "main", "section") or (parent is not None and parent.in_section)
         self.in_link = tag == "a" or (parent is not None and parent.in_link)
-        self.dropped = self.suspect = False
+        self.dropped = self.named = self.foreign = self.aside = False
         self.chars = self.link_chars = self.tags = self.links = 0
         self.density = self.density_sum = 0.0
 
@@ -59,6 +72,9 @@ class Node:
             yield node
             node = node.parent
 
+    def holds(self, other: "Node") -> bool:
+        return self.index <= other.index < self.end
+
     @property
     def is_container(self) -> bool:
         return self.parent is None or (self.block is self and self.tag not in _PASSAGES)
@@ -72,7 +88,8 @@ class Page(HTMLParser):
         self.nodes = [Node("body", None, 0)]
         self.runs: list[tuple[Node, int, str]] = []
         self._open, self._open_tags, self._blocks = [self.nodes[0]], Counter(), 0
-        # Browsers read "<![" as a comment, while the standard library's parser may raise an error.
+        # The standard library's parser raises errors on these two, which browsers read as U+FFFD and as a comment.
+        html = _LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", html)
         self.feed(html.replace("<![", "<!-["))
         self.close()
 
@@ -108,31 +125,44 @@ class Page(HTMLParser):
 
     def _judge(self, node: Node, attrs: dict[str, str]) -> None:
         hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style", "")))
-        page_header = node.tag == "header" and not node.in_article
+        page_header = node.tag == "header" and not node.in_section
         furniture = node.tag in _FURNITURE or attrs.get("role") in _FURNITURE_ROLES
-        node.dropped = node.tag in _UNSEEN or hidden or page_header or furniture
-        names = _NAME_WORD.findall(f"{attrs.get('class', '')} {attrs.get('id', '')}")
-        node.suspect = node.tag == "form" or not _FURNITURE_WORDS.isdisjoint(map(str.lower, names))
+        node.dropped = node.parent.dropped or node.tag in _UNSEEN or hidden or page_header or furniture
+        by_class, by_id = (_furniture_words(attrs.get(name, "")) for name in ("class", "id"))
+        # The id of a section or heading is mostly an anchor that is made from its title.
+        words = by_class | (by_id & {"comments"} if node.tag in ("section", *_HEADINGS) else by_id)
+        node.foreign = node.tag == "form" or not words.isdisjoint(_FOREIGN_WORDS)
+        node.named = node.foreign or bool(words)
 
 
-def _set_furniture_aside(nodes: list[Node]) -> None:
-    """Class names and forms are weak evidence: they do not count against what wraps the headline or main element."""
-    for node in nodes[1:]:
-        node.dropped |= node.parent.dropped
+def _furniture_words(names: str) -> set[str]:
+    """The kinds of furniture that a list of class names stands for, unless it also names an article."""
+    split = [set(map(str.lower, _NAME_WORD.findall(name))) - _LAYOUT_WORDS for name in names.split()]
+    if any(words and words <= _ARTICLE_WORDS for words in split):
+        return set()
+    return set().union(*(words & _FURNITURE_WORDS for words in split if words <= _FURNITURE_WORDS | _ARTICLE_WORDS))
+
+
+def _set_named_nodes_aside(nodes: list[Node]) -> None:
+    """A name does not count against what wraps the headline or the main element."""
     landmarks = [node for node in nodes if node.tag in ("main", "h1", "article") and not node.dropped]
     surest = max(landmarks, key=lambda node: (node.tag != "article", node.in_article), default=nodes[0])
-    wrappers = set(surest.ancestry())
+    for wrapper in surest.ancestry():
+        wrapper.named = wrapper.foreign = False
     for node in nodes[1:]:
-        node.dropped |= node.parent.dropped or (node.suspect and node not in wrappers)
+        node.aside = node.named or node.parent.aside
 
 
 def composite_density(chars: int, tags: int, link_chars: int, links: int, page_link_share: float) -> float:
-    """Characters per tag, weighted by how little of the node is links. Zero denominators count as one."""
+    """Characters per tag, weighted by how little of the node is links. Zero denominators count as one.
+
+    The logarithm's base is at least e. Near 1 it would make a few words without a link denser than any article.
+    """
     if not chars:
         return 0.0
     tags = max(tags, 1)
     base = log(chars / max(chars - link_chars, 1) * link_chars + page_link_share * chars + e)
-    return chars / tags * log(chars / max(link_chars, 1) * tags / max(links, 1)) / log(max(base, 1.01))
+    return chars / tags * log(chars / max(link_chars, 1) * tags / max(links, 1)) / log(max(base, e))
 
 
 def _measure(page: Page) -> None:
@@ -144,9 +174,10 @@ def _measure(page: Page) -> None:
     below_body = [node for node in reversed(page.nodes[1:]) if not node.dropped]
     for node in below_body:
         parent = node.parent
-        parent.chars, parent.link_chars = parent.chars + node.chars, parent.link_chars + node.link_chars
-        parent.tags, parent.links = parent.tags + node.tags + 1, parent.links + node.links + (node.tag == "a")
         parent.end = max(parent.end, node.end)
+        if not node.named:
+            parent.chars, parent.link_chars = parent.chars + node.chars, parent.link_chars + node.link_chars
+            parent.tags, parent.links = parent.tags + node.tags + 1, parent.links + node.links + (node.tag == "a")
     body = page.nodes[0]
     link_share = body.link_chars / max(body.chars, 1)
     for node in [*below_body, body]:
@@ -154,45 +185,81 @@ def _measure(page: Page) -> None:
         # Text that stands directly in a container counts like a paragraph of its own.
         if node.is_container and not node.tags:
             node.density_sum = node.density
-        if node.parent is not None:
+        if node.parent is not None and not node.named:
             node.parent.density_sum += node.density
 
 
-def _content_roots(nodes: list[Node]) -> list[Node]:
-    """The subtrees that hold the main text."""
+def _dense_parts(nodes: list[Node]) -> tuple[Node, float, set[Node]]:
+    """The core, the threshold, and the maximum-sum subtree of each node that is reached at that threshold."""
+    counted = [node for node in nodes[1:] if node.chars and not node.aside]
     densest = list(nodes)
-    for node in reversed(nodes[1:]):
+    for node in reversed(counted):
         own, rival = densest[node.index], densest[node.parent.index]
-        if not node.dropped and own.density_sum > rival.density_sum:
+        if own.density_sum >= rival.density_sum:
             densest[node.parent.index] = own
 
     def container(node: Node) -> Node:
         return next(ancestor for ancestor in densest[node.index].ancestry() if ancestor.is_container)
 
-    path = list(container(nodes[0]).ancestry())
-    for tag in ("article", "main"):
-        if declared := [node for node in path if node.tag == tag]:
-            return declared[:1]
-    threshold = min(node.density for node in path)
-    roots, reached = [path[0]], {nodes[0]}
-    for node in nodes[1:]:
-        if node.parent in reached and not node.dropped and node.chars and node.density >= threshold:
+    core = container(nodes[0])
+    threshold = min(node.density for node in core.ancestry())
+    parts, reached = {core}, {nodes[0]}
+    for node in counted:
+        if node.parent in reached and node.density >= threshold:
             reached.add(node)
-            roots.append(container(node) if node.is_container else node)
-    # The headline is short, so it often misses the threshold although it belongs to the text.
-    return roots + [node for node in nodes[: path[0].index] if node.tag == "h1" and not node.dropped][-1:]
+            parts.add(container(node) if node.is_container else node)
+    return core, threshold, parts
 
 
-def main_text(html: str) -> str:
-    """The article of a page: its blocks in page order, one per line, with white space collapsed."""
+def _short_parts(nodes: list[Node], core: Node) -> tuple[Node, set[Node]]:
+    """The article around the core, and what belongs to it though it is too short for any threshold.
+
+    That is the headline, and the passages and sections beside the core. A box without a name could
+    be anything, so it counts only inside an article element, and only if it has no link.
+    """
+    path = list(core.ancestry())
+    headlines = [node for node in nodes[: core.end] if node.tag == "h1" and not node.dropped and not node.aside][-1:]
+    with_headline = [node for node in path[:-1] if all(map(node.holds, headlines))]
+    declared = [node for node in path if node.tag == "article"]
+    article = min([core, *with_headline[:1], *declared[:1]], key=lambda node: node.index)
+
+    def belongs(node: Node) -> bool:
+        return node.tag in (*_PASSAGES, "section", "header", "hgroup") or (node.parent.in_article and not node.links)
+
+    spine = set(path[: path.index(article) + 1])
+    beside = (node for node in nodes[article.index : article.end] if node.parent in spine and node not in spine)
+    return article, {*headlines, *filter(belongs, beside)}
+
+
+def _content(nodes: list[Node]) -> set[Node]:
+    """The nodes in the chosen parts, but for named ones and for boxes of links that miss the threshold."""
+    core, threshold, dense = _dense_parts(nodes)
+    article, short = _short_parts(nodes, core)
+    chosen, refused = set(), set()
+    for node in nodes:
+        is_dense, leads_to_core = node.density >= threshold, node.holds(core)
+        redeemed = node.named and is_dense and not node.foreign and article.parent is not None and article.holds(node)
+        is_box = node.tag in _BOXES or (node.tag == "td" and node.links > 2)
+        is_menu = is_box and not is_dense and 2 * node.link_chars > node.chars
+        if node.dropped or node.parent in refused or (not leads_to_core and (is_menu or node.named and not redeemed)):
+            refused.add(node)
+        elif redeemed or node in dense or node in short or node.parent in chosen:
+            chosen.add(node)
+    return chosen
+
+
+def measured_page(html: str) -> Page:
+    """A parsed page whose nodes have their `density` and their children's `density_sum`."""
     page = Page(html)
-    _set_furniture_aside(page.nodes)
+    _set_named_nodes_aside(page.nodes)
     _measure(page)
-    roots, chosen = set(_content_roots(page.nodes)), set()
-    for node in page.nodes:
-        link_list = node.block is node and node.links > 1 and node.link_chars > 0.8 * node.chars
-        if not node.dropped and not link_list and (node in roots or node.parent in chosen):
-            chosen.add(node)
+    return page
+
+
+def main_text(html: str) -> str:
+    """The article of a page: its blocks in page order, one per line, with white space collapsed."""
+    page = measured_page(html)
+    chosen = _content(page.nodes)
     blocks: dict[int, list[str]] = {}
     for node, block, text in page.runs:
         if node in chosen:
@@ -203,9 +270,10 @@ def main_text(html: str) -> str:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """`page_id`, `url` and the main `text` of `pages` (page_id, url, html).
 
-    Character references are decoded and broken markup is tolerated at any depth of nesting. A page
+    Character references are decoded, and broken markup is tolerated at any length and depth. A page
     that is null, empty or all furniture gives an empty text, and a null url stays null. Of subtrees
-    with equal sums the outermost wins.
+    with equal sums the first to end wins. Rows without an id are ignored, of rows that share one
+    the greatest html counts, and no other column is read. An empty table gives no rows.
     """
 
     def extract(rows: Rows) -> Rows:

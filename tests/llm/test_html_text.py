@@ -1,9 +1,12 @@
 import html
+import random
 import re
+from math import e, log
+from xml.etree.ElementTree import Element, SubElement, tostring
 
 import pytest
 
-from taplake.llm.html_text import extract_main_text, main_text
+from taplake.llm.html_text import extract_main_text, main_text, measured_page
 from taplake.llm.queries import page_texts
 from tests.llm.corpus import by_id, prose, read_rows, table
 
@@ -42,6 +45,46 @@ PAGES = {
         f"<ul>{LINKS}</ul></main>",
         f"Part\nOne\nTwo link\n{ONE}",
     ),
+    "a body that has comments": (
+        f"<article><h1>T</h1><div class='entry-content has-comments'><p>{ONE}<p>{TWO}</div></article>",
+        f"T\n{ONE}\n{TWO}",
+    ),
+    "a tagged post": (
+        f"<main><h1>T</h1><article class='post tag-social'><p>{ONE}<p>{TWO}</article></main>",
+        f"T\n{ONE}\n{TWO}",
+    ),
+    "a dense body under the name of furniture": (
+        f"<div><h1>T</h1><div class='social'><p>{ONE}<p>{TWO}</div></div><div class='social'>{OTHER}</div>",
+        f"T\n{ONE}\n{TWO}",
+    ),
+    "sections named after their titles": (
+        f"<article><p>{ONE}<p>{TWO}<section id='related-work'><h2>Related work</h2><p>None.</section>"
+        "<h2 id='social-life'>Social life</h2><section id='cookies'><h2>Cookies</h2><p>Bake.</section></article>",
+        f"{ONE}\n{TWO}\nRelated work\nNone.\nSocial life\nCookies\nBake.",
+    ),
+    "a paragraph of two links": (
+        f"<article><p>{ONE}<p><a>First source</a> <a>second source</a><p>{TWO}</article>",
+        f"{ONE}\nFirst source second source\n{TWO}",
+    ),
+    "headline in the header of main": (
+        f"<header>Site</header><main><header><h1>T</h1></header><div><p>{ONE}<p>{TWO}</div></main>",
+        f"T\n{ONE}\n{TWO}",
+    ),
+    "unnamed boxes in main": (
+        f"<main><div><span>Buy</span> <a>now</a></div><div><h1>T</h1><p>{ONE}<p>{TWO}</div>"
+        "<div><span>© 2026</span> <a>Terms</a></div><div>Imprint</div></main>",
+        f"T\n{ONE}\n{TWO}",
+    ),
+    "short sections beside a long one": (
+        f"<div><h1>T</h1><p>Lead.</p><section><p>{ONE}<p>{TWO}<p>{OTHER}</section><section><p>End.</section></div>",
+        f"T\nLead.\n{ONE}\n{TWO}\n{OTHER}\nEnd.",
+    ),
+    "furniture inside the article": (
+        f"<article><h1>T</h1><p>{ONE}<div class='share-box'>Share</div><p>{TWO}<div class='ad'>{OTHER}</div>"
+        f"<section class='post-comments'><p>{OTHER}<p>{OTHER}</section></article>",
+        f"T\n{ONE}\n{TWO}",
+    ),
+    "oversized references": (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000};", "\ufffd A \ufffd"),
     "plain text": ("just  words", "just words"),
     "only furniture": (f"<nav>{LINKS}</nav>", ""),
     "deep nesting": ("<div><span>" * 5_000 + ONE, ONE),
@@ -55,6 +98,65 @@ def test_main_text(name):
     assert main_text(page) == expected
 
 
+def random_tree(seed):
+    """Nested boxes of paragraphs, with links and emphasis in them."""
+    draw, body = random.Random(seed), Element("body")
+    boxes = [body]
+    for count in range(draw.randint(2, 25)):
+        if count and draw.random() < 0.35:
+            boxes.append(SubElement(draw.choice(boxes), "div"))
+            continue
+        paragraph = SubElement(draw.choice(boxes[-3:]), "p")
+        paragraph.text = prose(draw.random(), draw.choice([1, 3, 40, 90]))
+        for tag in draw.choices("aab", k=draw.choice([0, 0, 1, 6])):
+            SubElement(paragraph, tag).text = prose(draw.random(), draw.randint(1, 5))
+    return body
+
+
+def naive_density(node, body):
+    def chars(element, tag=None):
+        return sum(len(inner.text or "") for inner in element.iter(tag))
+
+    own, linked, tags = chars(node), chars(node, "a"), len(node.findall(".//*")) or 1
+    base = log(own / (own - linked or 1) * linked + chars(body, "a") / chars(body) * own + e)
+    return own and own / tags * log(own / (linked or 1) * tags / (len(node.findall(".//a")) or 1), max(base, e))
+
+
+def naive_text(body):
+    density = {node: naive_density(node, body) for node in body.iter()}
+    parents = {child: node for node in body.iter() for child in node}
+
+    def lineage(node):
+        return [node, *lineage(parents[node])] if node in parents else [node]
+
+    def by_end(node):
+        return [*(inner for child in node for inner in by_end(child)), node]
+
+    def densest_box(node):
+        with_text = [inner for inner in by_end(node) if any(inner.itertext())]
+        best = max(with_text, key=lambda inner: round(sum(density[child] for child in inner), 6))
+        return next(one for one in lineage(best) if one.tag in ("body", "div"))
+
+    def is_menu(node):
+        linked = sum(len(link.text) for link in node.iter("a"))
+        return node.tag == "div" and density[node] < threshold and 2 * linked > len("".join(node.itertext()))
+
+    threshold = min(density[node] for node in lineage(densest_box(body)))
+    reached = [node for node in body.iter() if density[node] and min(map(density.get, lineage(node))) >= threshold]
+    marked = {densest_box(node) if node.tag in ("body", "div") else node for node in reached}
+    chosen = [node for node in body.iter("p") if marked & {*lineage(node)} and not any(map(is_menu, lineage(node)))]
+    return "\n".join("".join(node.itertext()) for node in chosen)
+
+
+def test_densities_and_texts_of_random_trees_are_those_of_a_naive_version():
+    for seed in range(500):
+        body = random_tree(seed)
+        page = tostring(body, "unicode", "html")
+        densities = [node.density for node in measured_page(page).nodes]
+        assert densities == pytest.approx([naive_density(node, body) for node in body.iter()])
+        assert main_text(page) == naive_text(body), seed
+
+
 def test_odd_rows_give_one_text_per_page(spark):
     pages = [(1, None, None), (2, "u", ""), (3, "v", "<p>a"), (3, "v", "<p>a"), (3, "w", None), (None, "x", "<p>b")]
     assert by_id(extract_main_text(table(spark, "pages", pages)), "page_id") == {
@@ -71,3 +173,4 @@ def test_sample_pages_give_all_of_their_article_and_nothing_else(spark, sample_d
         blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
         text = "\n".join(filter(None, blocks))
         assert found[page["page_id"]] == {"url": page["url"], "text": text, "n_chars": len(text)}
+        assert main_text(page["html"].replace("article>", "div>")) == text
