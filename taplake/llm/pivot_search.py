@@ -2,16 +2,20 @@
 
 Every vector is stored with its distances to a set of pivots. By the triangle inequality a query is
 no nearer to a vector than the largest difference between their distances to a pivot, and as
-2 q.x = |q|^2 + |x|^2 - |q - x|^2, that caps their score. Candidates are scored in the order of these
-caps until none is left that could enter the top k. Blocks of queries meet blocks of the table in
-separate tasks, and the blocks' winners are merged.
+2 q.x = |q|^2 + |x|^2 - |q - x|^2, that caps their score.
+
+The table is cut into cells by nearest pivot, and a cell's range of distances caps all its rows at once.
+A query first searches one block of its best cell. The k-th score found there is its floor, and it is
+then sent only to the cells whose cap reaches that. Within a block, rows are scored in the order of
+their caps until none is left that could enter a top k.
 """
 
 from collections.abc import Iterator, Sequence
-from math import ceil
+from dataclasses import dataclass
+from itertools import islice, product
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taplake.llm.batches import Rows, map_groups, map_rows
@@ -19,16 +23,21 @@ from taplake.llm.tables import one_per_id, store
 
 PIVOTS = 32
 PIVOT_SAMPLE = 1024
+PIVOT_WIDTH = 2048
 ROWS_PER_BLOCK = 4096
-QUERIES_PER_BLOCK = 1024
+QUERIES_PER_BLOCK = 4096
+COMPONENTS_PER_ROW = 256
+_ROWS_PER_PASS = 128
 _LONG = np.iinfo(np.int64)
+_TABLE = "vec_id long, vector binary, square double, distances array<double>, cell int"
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """`vec_id` and an integer `vector` of floor(scale * x), from (vec_id, embedding).
 
-    Null vectors and those with a null or non-finite component are left out. Components beyond the
-    range of a long saturate.
+    Null vectors and those with a null or non-finite component are left out, and components beyond the
+    range of a long saturate. Rows without an id are ignored, of rows that share one the greatest
+    embedding counts, and no other column is read.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
@@ -36,17 +45,23 @@ def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     return one_per_id(rows, "vec_id", "embedding").where(finite).select("vec_id", vector)
 
 
-def _matrix(vectors: Sequence[Sequence[int]], width: int = 0) -> np.ndarray:
-    matrix = np.zeros((len(vectors), max(width, *map(len, vectors), 1)), np.int64)
+def _matrix(vectors: Sequence[Sequence[int]], width: int) -> np.ndarray:
+    """The first `width` components of each vector, padded with zeros."""
+    matrix = np.zeros((len(vectors), width), np.int64)
     for row, vector in zip(matrix, vectors):
-        row[: len(vector)] = vector
+        row[: len(vector)] = vector[:width]
     return matrix
 
 
+def _in_passes(rows: Rows) -> Iterator[list[tuple]]:
+    return iter(lambda: list(islice(rows, _ROWS_PER_PASS)), [])
+
+
 def choose_pivots(vectors: DataFrame, count: int = PIVOTS, sample_rows: int = PIVOT_SAMPLE) -> np.ndarray:
     """Pivots far from each other, out of a sample of `sample_rows`. They affect the speed, never the result."""
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_rows).select("vector").collect()
-    points = _matrix([row.vector for row in sample] or [[]]).astype(float)
+    drawn = vectors.select("vec_id", F.slice("vector", 1, PIVOT_WIDTH)).orderBy(F.xxhash64("vec_id")).take(sample_rows)
+    sample = [vector for _, vector in drawn] or [[]]
+    points = _matrix(sample, int(np.median(list(map(len, sample))))).astype(float)
     chosen, nearest = [], np.full(len(points), np.inf)
     for _ in range(min(count, len(points))):
         chosen.append(nearest.argmax())
@@ -55,85 +70,155 @@ def choose_pivots(vectors: DataFrame, count: int = PIVOTS, sample_rows: int = PI
 
 
 def pivot_table(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Add each vector's `distances` to the pivots."""
+    """Each vector as bytes, with its `square` length, its `distances` to the pivots and the nearest as `cell`."""
 
     def measure(rows: Rows) -> Rows:
-        for vec_id, vector in rows:
-            point = _matrix([vector], pivots.shape[1])[0].astype(float)
-            within, beyond = np.split(point, [pivots.shape[1]])
-            yield vec_id, vector, np.sqrt(((pivots - within) ** 2).sum(axis=1) + beyond @ beyond)
+        for some in _in_passes(rows):
+            ids, points = [row[0] for row in some], [np.array(row[1], np.int64) for row in some]
+            within = _matrix(points, pivots.shape[1]).astype(float)
+            beyond = np.array([np.square(point[pivots.shape[1] :], dtype=float).sum() for point in points])
+            distances = np.sqrt([np.square(within - pivot).sum(axis=1) + beyond for pivot in pivots]).T
+            figures = np.square(within).sum(axis=1) + beyond, distances, distances.argmin(axis=1)
+            yield from zip(ids, map(np.ndarray.tobytes, points), *map(np.ndarray.tolist, figures))
+
+    return map_rows(vectors.select("vec_id", "vector"), measure, _TABLE)
+
+
+@dataclass(frozen=True)
+class Regions:
+    """Where rows or cells lie: their greatest `squares`, and per pivot their `nearest` and `farthest` distances."""
+
+    squares: np.ndarray
+    nearest: np.ndarray
+    farthest: np.ndarray
 
-    columns = "vec_id long, vector array<long>, distances array<double>"
-    return map_rows(vectors.select("vec_id", "vector"), measure, columns)
+    def caps(self, squares: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        """A score that no row of a region exceeds, by query and region. The slack is far above any rounding error."""
+        gaps = np.zeros((len(squares), len(self.squares)))
+        for own, nearest, farthest in zip(distances.T[:, :, None], self.nearest.T, self.farthest.T):
+            np.maximum(gaps, own - farthest * (1 + 1e-9), out=gaps)
+            np.maximum(gaps, nearest - own * (1 + 1e-9), out=gaps)
+        by_distance = ((squares[:, None] + self.squares) * (1 + 1e-6) - gaps**2) / 2
+        return np.clip(by_distance, _LONG.min, np.sqrt(np.outer(squares, self.squares)) * (1 + 1e-6))
 
 
 class Block:
-    """A part of the pivot table, in memory."""
+    """A part of the pivot table, in memory. The components beyond `width` of longer vectors are kept apart."""
 
     def __init__(self, rows: Sequence[tuple], width: int):
-        ids, vectors, distances = zip(*rows)
-        self.ids, self.vectors, self.distances = np.array(ids), _matrix(vectors, width), np.array(distances)
-        self.squares = (self.vectors.astype(float) ** 2).sum(axis=1)
+        ids, packed, squares, distances, *_ = zip(*rows)
+        vectors = [np.frombuffer(vector, np.int64) for vector in packed]
+        self.ids, self.squares, self.distances = np.array(ids), np.array(squares), np.array(distances)
+        self.heads = _matrix(vectors, width)
+        self.tails = {at: vector[width:].astype(object) for at, vector in enumerate(vectors) if len(vector) > width}
         self.scored = 0
 
-    def _scores(self, rows: np.ndarray, query: np.ndarray, may_overflow: bool) -> np.ndarray:
-        self.scored += len(rows)
-        if not may_overflow:
-            return self.vectors[rows] @ query
-        exact = self.vectors[rows].astype(object) @ query.astype(object)
+    def _scores(self, rows: np.ndarray, queries: "Block", asking: np.ndarray) -> np.ndarray:
+        self.scored += len(rows) * len(asking)
+        if self.squares.max() * queries.squares.max() < 2.0**104 and not (self.tails and queries.tails):
+            return (queries.heads[asking].astype(float) @ self.heads[rows].T.astype(float)).astype(np.int64)
+        exact = queries.heads[asking].astype(object) @ self.heads[rows].T.astype(object)
+        longer = [np.flatnonzero(np.isin(some, list(block.tails))) for some, block in ((asking, queries), (rows, self))]
+        for query, row in product(*longer):
+            one, other = queries.tails[asking[query]], self.tails[rows[row]]
+            exact[query, row] += one[: len(other)] @ other[: len(one)]
         return np.clip(exact, _LONG.min, _LONG.max).astype(np.int64)
 
-    def top(self, query_id: int, query: np.ndarray, distances: np.ndarray, k: int) -> Iterator[tuple[int, int]]:
-        """The ids and scores of the `k` best rows other than the query's own."""
-        square = (query.astype(float) ** 2).sum()
-        # The slack is far above any rounding error, so that a cap is never too low.
-        nearest = np.abs(self.distances - distances).max(axis=1) - 1e-9 * distances.max()
-        caps = ((square + self.squares) * (1 + 1e-6) - np.maximum(nearest, 0) ** 2) / 2
-        caps = np.maximum(caps, _LONG.min)
-        waiting = np.argsort(-caps)
-        waiting = waiting[self.ids[waiting] != query_id]
-        may_overflow = square * self.squares.max() >= 2.0**124
-
-        ids, scores, step = np.empty(0, np.int64), np.empty(0, np.int64), 2 * k
-        while len(waiting) and (len(ids) < k or caps[waiting[0]] >= scores[-1]):
+    def top(self, queries: "Block", floors: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
+        """Query, row and score of each query's `k` best rows that reach its floor, other than its own."""
+        caps = Regions(self.squares, self.distances, self.distances).caps(queries.squares, queries.distances)
+        floors, waiting, best, step = floors.copy(), np.argsort(-caps.max(axis=0)), np.empty((3, 0), np.int64), 4 * k
+        while len(waiting := waiting[(caps[:, waiting] >= floors[:, None]).any(axis=0)]):
             rows, waiting, step = waiting[:step], waiting[step:], 2 * step
-            ids = np.concatenate([ids, self.ids[rows]])
-            scores = np.concatenate([scores, self._scores(rows, query, may_overflow)])
-            best = np.lexsort((ids, ~scores))[:k]
-            ids, scores = ids[best], scores[best]
-        return zip(ids.tolist(), scores.tolist())
+            asking = np.flatnonzero((caps[:, rows] >= floors[:, None]).any(axis=1))
+            scores = self._scores(rows, queries, asking)
+            query, row = np.nonzero((scores >= floors[asking, None]) & (queries.ids[asking, None] != self.ids[rows]))
+            best = np.hstack([best, [asking[query], self.ids[rows[row]], scores[query, row]]])
+            best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
+            ranks = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
+            floors[best[0, ranks == k - 1]] = best[2, ranks == k - 1]
+            best = best[:, ranks < k]
+        return zip(queries.ids[best[0]].tolist(), *best[1:].tolist())
+
+
+def _blocks(per_block: int) -> Column:
+    """How many blocks the aggregated rows need. A long vector counts as several."""
+    return F.ceil(F.sum(F.greatest(F.length("vector") / (8 * COMPONENTS_PER_ROW), F.lit(1))) / per_block)
+
+
+def _cells(table: DataFrame, pivots: int, rows_per_block: int) -> tuple[dict[int, int], Regions]:
+    """The number of blocks in each cell that has rows, and those cells' regions. There is a cell per pivot at most."""
+    extremes = [F.array(*[pick(F.col("distances")[at]) for at in range(pivots)]) for pick in (F.min, F.max)]
+    found = table.groupBy("cell").agg(_blocks(rows_per_block), F.max("square"), *extremes).collect()
+    return dict(row[:2] for row in found), Regions(*(np.array([row[at] for row in found]) for at in (2, 3, 4)))
+
+
+def _routed(asked: DataFrame, cells: list[int], regions: Regions, best_only: bool) -> DataFrame:
+    """The queries once for their best cell, or for each `cell` that can reach their `floor`."""
+
+    def route(rows: Rows) -> Rows:
+        for some in _in_passes(rows):
+            _, _, squares, distances, floors = zip(*some)
+            caps = regions.caps(np.array(squares), np.array(distances))
+            wanted = caps >= np.array(floors)[:, None]
+            for query, cell in enumerate(caps.argmax(axis=1)) if best_only and cells else zip(*np.nonzero(wanted)):
+                yield *some[query][:4], cells[cell], floors[query]
+
+    return map_rows(asked.select("vec_id", "vector", "square", "distances", "floor"), route, f"{_TABLE}, floor long")
+
+
+def _tiles(table: DataFrame, visits: DataFrame, row_blocks: dict[int, int]) -> DataFrame:
+    """Each block of a cell with each block of the queries that visit it."""
+    query_blocks = dict(visits.groupBy("cell").agg(_blocks(QUERIES_PER_BLOCK)).collect())
+    counts = {
+        name: F.lit([blocks.get(cell, 1) for cell in range(max(row_blocks, default=0) + 1)])[F.col("cell")]
+        for name, blocks in (("row_block", row_blocks), ("query_block", query_blocks))
+    }
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), counts[own]).cast("int"))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), counts[other] - 1)))
+
+    visited = dealt(table.where(F.col("cell").isin(list(query_blocks))), "row_block", "query_block")
+    return dealt(visits, "query_block", "row_block").unionByName(visited, allowMissingColumns=True)
+
+
+def _winners(tiles: DataFrame, width: int, k: int) -> DataFrame:
+    def search(_: tuple, members: list[tuple]) -> Rows:
+        rows, queries = ([member for member in members if (member[4] is None) == side] for side in (True, False))
+        if rows and queries:
+            block = Block(rows, width)
+            # Queries with the same nearest pivot tend to need the same rows.
+            for some in _in_passes(iter(sorted(queries, key=lambda query: query[3].index(min(query[3]))))):
+                yield from block.top(Block(some, width), np.array([query[4] for query in some]), k)
+
+    found = map_groups(tiles, ["cell", "row_block", "query_block"], search, "query_id long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def search_top_k(
-    vectors: DataFrame, queries: DataFrame, k: int = 10, rows_per_block: int = ROWS_PER_BLOCK
+    vectors: DataFrame, queries: DataFrame, k: int = 10, rows_per_block: int = ROWS_PER_BLOCK, pivot_count: int = PIVOTS
 ) -> DataFrame:
     """The `k` rows of `vectors` with the highest inner product, for each of `queries`; both as `quantize` gives them.
 
     Returns query_id, rank (from 1), vec_id and score. A query never finds the row with its own id,
-    ties go to the smaller vec_id, and with fewer than `k` candidates all are returned. Shorter
-    vectors are padded with zeros, and scores beyond the range of a long saturate.
+    ties go to the smaller vec_id, and with fewer than `k` candidates all are returned, so an empty
+    table gives no rows. Vectors of any length count whole, the shorter padded with zeros, and scores
+    beyond the range of a long saturate. More pivots make more cells, and never change the result.
     """
-    pivots = choose_pivots(vectors)
+    pivots = choose_pivots(vectors, pivot_count)
     table, asked = store(pivot_table(vectors, pivots), "pivot_table"), store(pivot_table(queries, pivots), "queries")
-    row_blocks = max(ceil(table.count() / rows_per_block), 1)
-    query_blocks = max(ceil(asked.count() / QUERIES_PER_BLOCK), 1)
-
-    def dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int"))
-        repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-        return repeated.withColumn("is_query", F.lit(own == "query_block"))
-
-    def search(_: tuple, members: list[tuple]) -> Rows:
-        rows, questions = ([member[:3] for member in members if member[3] == side] for side in (False, True))
-        if rows and questions:
-            width = max(len(member[1]) for member in members)
-            block, asking = Block(rows, width), Block(questions, width)
-            for query_id, query, distances in zip(asking.ids.tolist(), asking.vectors, asking.distances):
-                yield from ((query_id, *found) for found in block.top(query_id, query, distances, k))
-
-    tiles = dealt(table, "row_block", row_blocks, "query_block", query_blocks).unionByName(
-        dealt(asked, "query_block", query_blocks, "row_block", row_blocks)
-    )
-    winners = map_groups(tiles, ["row_block", "query_block"], search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return winners.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    row_blocks, regions = _cells(table, len(pivots), rows_per_block)
+
+    def search(rows: DataFrame, blocks: dict[int, int], floored: DataFrame, best_only: bool) -> DataFrame:
+        visits = store(_routed(floored, list(row_blocks), regions, best_only), "cell_visits")
+        return _winners(_tiles(rows, visits, blocks), pivots.shape[1], k)
+
+    lowest = F.lit(int(_LONG.min))
+    blocks_of_cell = F.lit([row_blocks.get(cell, 1) for cell in range(len(pivots))])[F.col("cell")]
+    first_blocks = table.where(F.pmod(F.xxhash64("vec_id"), blocks_of_cell) == 0)
+    seeds = search(first_blocks, dict.fromkeys(row_blocks, 1), asked.withColumn("floor", lowest), best_only=True)
+    floors = seeds.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
+    floored = asked.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("score", lowest))
+    return search(table, row_blocks, floored, best_only=False)

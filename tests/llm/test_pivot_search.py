@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from taplake.llm import pivot_search
 from taplake.llm.pivot_search import Block, quantize, search_top_k
 from tests.llm.corpus import table
 from tests.support import rows
@@ -31,12 +32,47 @@ def test_unusable_vectors_take_no_part_and_huge_scores_saturate(spark):
     assert searched(spark, embeddings) == [(0, 1, 1, 2**63 - 1), (0, 2, 3, 2**50), (0, 3, 4, 0), (0, 4, 2, -(2**63))]
 
 
-def test_the_bounds_spare_most_rows_of_clustered_data():
+def brute_force(points, k):
+    scores = {query: points @ points[query] for query in range(0, len(points), 10)}
+    order = {query: [key for key in np.argsort(-own, kind="stable") if key != query] for query, own in scores.items()}
+    return [(query, rank, key, scores[query][key]) for query in order for rank, key in enumerate(order[query][:k], 1)]
+
+
+def test_a_few_very_long_vectors_count_whole(spark):
+    draw = np.random.default_rng(8)
+    lengths = [200_000, 150_000, *[4] * 8, 100_000, *[4] * 19]
+    points = np.array([np.pad(draw.integers(-9, 9, length), (0, lengths[0] - length)) for length in lengths])
+    embeddings = [(key, (points[key, :length] / 1024).tolist()) for key, length in enumerate(lengths)]
+    assert searched(spark, embeddings, k=30) == brute_force(points, 30)
+
+
+def clusters():
     draw = np.random.default_rng(7)
     centres = draw.integers(-1000, 1000, (20, 16))
-    points = np.repeat(centres, 100, axis=0) + draw.integers(-20, 20, (2000, 16))
+    return centres, np.repeat(centres, 100, axis=0) + draw.integers(-20, 20, (2000, 16))
+
+
+def test_the_bounds_spare_most_rows_of_clustered_data():
+    centres, points = clusters()
     distances = np.linalg.norm(points[:, None] - centres, axis=2)
-    block = Block(list(zip(range(2000), points, distances)), 16)
-    found = [key for key, _ in block.top(0, points[0], distances[0], 10)]
+    rows = list(zip(range(2000), map(np.ndarray.tobytes, points), (points**2.0).sum(axis=1), distances))
+    block = Block(rows, 16)
+    found = [key for _, key, _ in block.top(Block(rows[:1], 16), np.array([-(2**63)]), 10)]
     assert found == (np.argsort(-(points[1:] @ points[0]), kind="stable")[:10] + 1).tolist()
     assert block.scored < 400
+
+
+def test_most_queries_never_meet_most_blocks_of_clustered_data(spark, monkeypatch):
+    met, winners = [], pivot_search._winners
+
+    def counting(tiles, *rest):
+        sides = tiles.groupBy("cell", "row_block", "query_block").agg({"*": "count", "floor": "count"})
+        met.extend(asking * (both - asking) for both, asking in rows(sides, "count(1)", "count(floor)"))
+        return winners(tiles, *rest)
+
+    monkeypatch.setattr(pivot_search, "_winners", counting)
+    monkeypatch.setattr(pivot_search, "QUERIES_PER_BLOCK", 4)
+    _, points = clusters()
+    points[1::10] = points[2::10]
+    assert searched(spark, enumerate((points / 1024).tolist()), k=5, rows_per_block=40) == brute_force(points, 5)
+    assert sum(met) < 0.2 * 200 * 2000
