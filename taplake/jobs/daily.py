@@ -34,7 +34,8 @@ def refine(
 
     Gold is written only after the load has succeeded. Both steps replace whole days, so a run that
     stopped anywhere is simply started again. Runs may overlap in a day, also from different processes:
-    each writes folders of its own, readers always see one whole version, and gold ends on silver's last.
+    each writes folders of its own, readers always see one whole version, and both layers end on the
+    run that began last.
     """
     days = parse_run_dates(run_dates)
     lake.gold.require()

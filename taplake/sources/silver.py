@@ -1,6 +1,6 @@
 """Silver: typed and de-duplicated records as Snappy Parquet, one folder per day and load."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -51,9 +51,12 @@ class Silver:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup="true")
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
-        """Make `rows` all there is of their days. Those of `days` that have no rows become empty."""
-        versions, load = self._versions, self._versions.begin()
+    def replace_days(self, rows: DataFrame, days: Sequence[date] = ()) -> None:
+        """Make `rows` all there is of their days. Those of `days` that have no rows become empty.
+
+        Of overlapping loads of `days`, the last to begin wins, as it has seen the newest input.
+        """
+        versions, load = self._versions, self._versions.begin(days)
         added = [F.col(one.name).cast(one.dataType) for one in self.added if one.name in rows.columns]
         writer = rows.select(*SILVER.names, *added, F.col("source_date").alias("date")).write.partitionBy("date")
         writer.parquet(versions.folder(load), compression="snappy")

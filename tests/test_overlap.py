@@ -64,6 +64,17 @@ def test_a_slow_run_neither_waits_for_a_later_one_nor_undoes_it(spark, lake, mon
     assert ids(lake.gold.read()) == (newer or [])
 
 
+def test_a_slow_load_does_not_undo_one_that_began_later_with_more_pages(spark, lake, monkeypatch):
+    def overtaken(*given):
+        monkeypatch.undo()
+        daily.refine(lake, records(spark, "a", "b"), [DAY])
+        DayVersions.publish(*given)
+
+    monkeypatch.setattr(DayVersions, "publish", overtaken)
+    daily.refine(lake, records(spark, "a"), [DAY])
+    assert ids(lake.silver.read()) == ids(lake.gold.read()) == ["a", "b"]
+
+
 def test_overlapping_appends_to_the_ledger_lose_nothing(spark, lake):
     with ThreadPoolExecutor(6) as pool:
         list(pool.map(lake.ledger.starts.append, [starts(spark, (job, 0, 1)) for job in range(12)]))
