@@ -20,7 +20,7 @@ Path = tuple[bytes, ...]
 
 BYTES = pa.large_binary()
 _ARC = np.dtype([("label", "<u4"), ("target", "<u4"), ("weight", "<i8")])
-_STORED = pa.schema({"symbols": pa.list_(pa.binary()), "states": pa.list_(pa.binary())})
+_STORED = (np.dtype("<i8"), np.dtype("u1"), np.dtype("<i8"), _ARC)
 
 
 class Level(NamedTuple):
@@ -123,31 +123,42 @@ class Automaton:
         sizes = [len(level.labels) for level in ngrams.levels]
         spelled = np.concatenate([np.empty(0, np.int64), *(level.labels for level in ngrams.levels)])
         used, labels = np.unique(spelled, return_inverse=True)
+        layers = list(zip(ngrams.levels, np.split(labels, np.cumsum(sizes)), [1, *sizes]))
         register, targets = pa.array([b""], BYTES), 0
-        for level, own_labels, count in reversed([*zip(ngrams.levels, np.split(labels, np.cumsum(sizes)), [1, *sizes])]):
+        for level, own_labels, count in reversed(layers):
             arcs = np.empty(len(own_labels), _ARC)
             arcs["label"], arcs["target"], arcs["weight"] = own_labels, targets, level.weights
-            offsets = np.append(0, np.cumsum(np.bincount(level.prefixes, minlength=count))) * _ARC.itemsize
-            states = pa.Array.from_buffers(BYTES, count, [None, pa.py_buffer(offsets), pa.py_buffer(arcs)])
+            states = _strings(np.bincount(level.prefixes, minlength=count), arcs)
             registered = pa.concat_arrays([register, states]).dictionary_encode()
             register, targets = registered.dictionary, registered.indices.to_numpy()[len(register) :]
         return cls(ngrams.symbols.take(used), register)
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> "Automaton":
-        batch = pa.ipc.read_record_batch(pa.py_buffer(zstandard.decompress(stored)), _STORED)
-        return cls(*(column.flatten().cast(BYTES) for column in batch.columns))
+        ends = np.cumsum([0, *np.frombuffer(stored, "<u4", len(_STORED))]) + 4 * len(_STORED)
+        planes = [np.frombuffer(zstandard.decompress(stored[first:end]), np.uint8) for first, end in pairwise(ends)]
+        parts = [one.reshape(kind.itemsize, -1).T.ravel().view(kind) for one, kind in zip(planes, _STORED)]
+        return cls(_strings(*parts[:2]), _strings(*parts[2:]))
 
     def to_bytes(self) -> bytes:
-        lists = [pa.ListArray.from_arrays([0, len(one)], one.cast(pa.binary())) for one in (self.symbols, self.states)]
-        return zstandard.compress(pa.record_batch(lists, _STORED).serialize(), 1)
+        """Four compressed arrays. Each is stored with the first bytes of all its values first, as most others are 0."""
+        (offsets, letters), (firsts, arcs) = _contents(self.symbols, _STORED[1]), _contents(self.states)
+        parts = (np.diff(offsets), letters, np.diff(firsts), arcs)
+        frames = [zstandard.compress(part.view(np.uint8).reshape(-1, part.itemsize).T.tobytes(), 1) for part in parts]
+        return b"".join([np.array(list(map(len, frames)), "<u4").tobytes(), *frames])
 
 
-def _arcs(states: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Where each state's arcs begin, and all arcs."""
-    _, offsets, content = states.buffers()
-    firsts = np.frombuffer(offsets, np.int64, len(states) + 1) // _ARC.itemsize
-    return firsts, np.frombuffer(content or b"", _ARC, firsts[-1])
+def _strings(lengths: np.ndarray, values: np.ndarray) -> pa.Array:
+    """Runs of `values` with the given `lengths`, each as a string of bytes."""
+    offsets = np.append(0, np.cumsum(lengths)) * values.itemsize
+    return pa.Array.from_buffers(BYTES, len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _contents(strings: pa.Array, kind: np.dtype = _ARC) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of the `strings` begins among their values of a `kind`, and those values."""
+    _, offsets, content = strings.buffers()
+    firsts = np.frombuffer(offsets, np.int64, len(strings) + 1) // kind.itemsize
+    return firsts, np.frombuffer(content or b"", kind, firsts[-1])
 
 
 def _leaving(firsts: np.ndarray, arcs: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -160,7 +171,7 @@ def _leaving(firsts: np.ndarray, arcs: np.ndarray, states: np.ndarray) -> tuple[
 def union(automata: Sequence[Automaton]) -> NGrams:
     """The paths of all `automata`, with their weights summed. States that one path reaches are followed together."""
     symbols, codes = encode(pa.concat_arrays([one.symbols for one in automata]))
-    firsts, arcs = _arcs(pa.concat_arrays([one.states for one in automata]))
+    firsts, arcs = _contents(pa.concat_arrays([one.states for one in automata]))
     first_symbol = np.cumsum([0, *(len(one.symbols) for one in automata)])
     first_state = np.cumsum([0, *(len(one.states) for one in automata)])
     sources, prefixes, levels = np.arange(len(automata)), np.zeros(len(automata), np.int64), []
@@ -175,7 +186,7 @@ def union(automata: Sequence[Automaton]) -> NGrams:
 
 def compose(left: Automaton, right: Automaton) -> NGrams:
     """The paths that both automata have, each with the product of its two weights."""
-    (firsts, arcs), (right_firsts, right_arcs) = _arcs(left.states), _arcs(right.states)
+    (firsts, arcs), (right_firsts, right_arcs) = _contents(left.states), _contents(right.states)
     labels = compute.index_in(left.symbols, right.symbols).fill_null(len(right.symbols)).to_numpy()
     keys = np.repeat(np.arange(len(right.states)), np.diff(right_firsts)) << 32 | right_arcs["label"]
     # A step that `right` lacks takes one more arc, which has no weight and leads to the state without arcs.

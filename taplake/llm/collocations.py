@@ -25,7 +25,9 @@ def _cuts(candidates: DataFrame, counts: NGramCounts) -> DataFrame:
     """Each way to cut a candidate after `k` words, with its `head` and `tail` and their counts `l` and `r`."""
     words = F.size(F.split("phrase", " "))
     cuts = candidates.withColumn("words", words).withColumn("k", F.explode(F.sequence(F.lit(1), words - 1)))
-    cuts = cuts.selectExpr("*", "substring_index(phrase, ' ', k) AS head", "substring_index(phrase, ' ', k - words) AS tail")
+    cuts = cuts.selectExpr(
+        "*", "substring_index(phrase, ' ', k) AS head", "substring_index(phrase, ' ', k - words) AS tail"
+    )
     parts = store(counts.look_up(cuts.select("lang", F.explode(F.array("head", "tail")).alias("phrase"))), "parts")
     for part, count in (("head", "l"), ("tail", "r")):
         cuts = lookup(cuts, parts.toDF("lang", part, count), ["lang", part])
@@ -70,7 +72,7 @@ def rank_collocations(counts: NGramCounts, nested_percent: int = 50, top: int =
 def mine_collocations(
     docs: DataFrame, max_words: int = 3, min_count: int = 10, nested_percent: int = 50, top: int = 2000
 ) -> DataFrame:
-    """`rank_collocations` among the phrases of up to `max_words` that `docs` (doc_id, text, lang) have `min_count` times.
+    """`rank_collocations` among the phrases of `docs` (doc_id, text, lang) that `count_ngrams` holds.
 
     A null text is empty, a null language is 'und', and long texts are counted whole. Rows without an id
     are ignored, of rows that share one the greatest text counts, and no other column is read. A language

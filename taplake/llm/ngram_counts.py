@@ -31,8 +31,8 @@ from taplake.llm.batches import Rows, map_groups, map_rows
 from taplake.llm.tables import one_per_id, store
 
 UNKNOWN_LANGUAGE = "und"
-SHARD_BYTES = 4 << 20
-FANOUT = 256
+SHARD_BYTES = 2 << 20
+FANOUT = 512
 MAX_RANGES = 1 << 20
 SAMPLES_PER_RANGE = 32
 _SAMPLE_BYTES = 256
@@ -199,6 +199,8 @@ def count_ngrams(
         lot = TaskContext.get().partitionId()
         for shard in _shards(rows, shard_bytes, max_words):
             yield from _cut(_sorted_ngrams(shard, max_words), bounds.value, fanout, 0, ranges, lot)
+        # A worker outlives its task, and Arrow would hold on to all that it ever needed.
+        pa.default_memory_pool().release_unused()
 
     def refine(lot: tuple, members: list[tuple]) -> Rows:
         return _cut(united(members), bounds.value, fanout, *lot)

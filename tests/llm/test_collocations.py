@@ -72,7 +72,7 @@ def brute_force(counts, min_count, top):
     for lang, *words in candidates.keys() - nested:
         a = counts[lang, *words]
         parts = [(counts[lang, *words[:k]], counts[lang, *words[k:]]) for k in range(1, len(words))]
-        score, _, left, right = min((10**6 * a * a // (left * right), k, left, right) for k, (left, right) in enumerate(parts))
+        score, _, left, right = min((10**6 * a * a // (cut[0] * cut[1]), k, *cut) for k, cut in enumerate(parts))
         found.append((lang, " ".join(words), a, left, right, counts[lang,], score))
     ranks = Counter()
     for lang, *rest in sorted(found, key=lambda row: (row[0], -row[6], -row[2], row[1].encode())):
