@@ -4,6 +4,9 @@ Each source has a tree over its documents, and one more tree joins the sources'
 is a plain table of nodes that are linked to their parents. A recursive query climbs it from every
 leaf at once, appends the siblings of each level and folds the document's present hash up to the root.
 
+All leaves pass through the root, so the nodes near it would be hot keys in a join. But there are few
+of them. The climb therefore has two stretches: it joins the many low nodes, and the high ones are broadcast.
+
 Digests are stored as bytes, and enter their parent's hash as lower-case hexadecimal text.
 """
 
@@ -17,30 +20,25 @@ from taplake.llm.tables import one_per_id, store, with_setting
 from taplake.operators.joins import lookup
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
-LEAVES_PER_LANE = 64
 
+# A node is high if it has more than one in this many leaves below it. So no level has this many high nodes.
+HIGH_NODES_PER_LEVEL = 4096
+
+_NODES_PER_TASK = 50_000
 _TOP_TREE = -1
 _ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 # Each step adds its siblings as a row of their own. A growing list would be shuffled again at every level.
 _CLIMB = """
-WITH RECURSIVE climb (doc_id, lane, step, parent, place, folded, level, leaf, subroot, root) AS (
-    SELECT doc_id, lane, 0, parent, place, presented, CAST(NULL AS STRUCT<place: INT, siblings: BINARY>),
-        digest, IF(is_subroot, digest, NULL), IF(parent IS NULL, digest, NULL)
-    FROM {leaves}
+WITH RECURSIVE climb (doc_id, step, parent, place, folded, came_from, siblings, subroot, root) AS (
+    SELECT doc_id, step, parent, place, folded, CAST(NULL AS INT), CAST(NULL AS BINARY), subroot, root FROM {climbers}
     UNION ALL
-    SELECT below.doc_id, below.lane, below.step + 1, above.parent, above.place,
+    SELECT /*+ COALESCE({tasks}) */ below.doc_id, below.step + 1, above.parent, above.place,
         unhex(sha2(lower(hex(overlay(above.children PLACING below.folded FROM 32 * below.place + 1))), 256)),
-        named_struct(
-            'place', below.place, 'siblings', overlay(above.children PLACING X'' FROM 32 * below.place + 1 FOR 32)),
-        CAST(NULL AS BINARY), IF(above.is_subroot, above.digest, NULL), IF(above.parent IS NULL, above.digest, NULL)
-    FROM climb below JOIN {nodes} above ON above.node = below.parent AND above.lane = below.lane
+        below.place, overlay(above.children PLACING X'' FROM 32 * below.place + 1 FOR 32), above.subroot, above.root
+    FROM (SELECT /*+ COALESCE({tasks}) */ * FROM climb) below JOIN {nodes} above ON above.node = below.parent
 )
-SELECT doc_id, any_value(leaf, true) AS leaf, any_value(subroot, true) AS subroot, any_value(root, true) AS root,
-    sort_array(collect_list(struct(step, level)) FILTER (WHERE step > 0)).level AS proof,
-    any_value(IF(parent IS NULL, folded, NULL), true) AS folded_root
-FROM climb
-GROUP BY doc_id
+SELECT * FROM climb
 """
 
 
@@ -49,7 +47,7 @@ def _hexadecimal(digests: Column | str) -> Column:
 
 
 def _leaves(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """`doc_id`, `source` and the `digest` of the fields, each as '-' if null, else as its byte count, ':' and its text."""
+    """`doc_id`, `source` and the `digest` of the fields, each as its byte count, ':' and its text, or as '-'."""
 
     def framed(name: str) -> Column:
         value = F.col("fields")[name].cast("string")
@@ -106,6 +104,19 @@ def _union(levels: list[DataFrame]) -> DataFrame:
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), levels)
 
 
+def _proofs(steps: DataFrame) -> DataFrame:
+    """Gather each document's steps, one per level. They lie too far apart to be combined before the shuffle."""
+    digests = ("leaf", "subroot", "root", "folded_root")
+    level = F.struct(F.col("came_from").alias("place"), _hexadecimal("siblings").alias("siblings")).alias("level")
+    levels = F.collect_list(F.when(F.col("siblings").isNotNull(), F.struct("step", level)))
+    gathered = steps.select("doc_id", "step", "came_from", "siblings", *digests).repartition("doc_id").groupBy("doc_id")
+    proofs = gathered.agg(
+        *[_hexadecimal(F.any_value(name, True)).alias(name) for name in digests],
+        F.sort_array(levels)["level"].alias("proof"),
+    )
+    return proofs.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
+
+
 def build_manifest(docs: DataFrame, arity: int = 3, fields: Sequence[str] = FIELDS) -> DataFrame:
     """The nodes of the Merkle tree over `docs` (doc_id, source and the `fields`), as a table to keep with them.
 
@@ -122,21 +133,20 @@ def build_manifest(docs: DataFrame, arity: int = 3, fields: Sequence[str] = FIEL
     leaves = _numbered(store(_leaves(docs, fields), "leaves"), ["source", "doc_id"], "first_leaf")
     trees = leaves.groupBy("source").agg(F.min("first_leaf").alias("offset"), F.count("*").alias("width"))
     trees = _numbered(trees, ["source"], "tree")
-    sources, widest = trees.agg(F.count("*"), F.coalesce(F.max("width"), F.lit(0))).first()
+    sources, widest, documents = trees.agg(F.count("*"), F.max("width"), F.sum("width")).fillna(0).first()
 
-    def stored(nodes: DataFrame) -> DataFrame:
-        return store(_with_parents(nodes, arity, sources), "manifest_level")
+    def stored(nodes: DataFrame, about: float) -> DataFrame:
+        return store(_with_parents(nodes, arity, sources).coalesce(1 + int(about / _NODES_PER_TASK)), "manifest_level")
 
-    placed = lookup(leaves, trees, ["source"]).withColumns(
-        {"node": _node(F.col("tree"), F.lit(0), F.col("first_leaf") - F.col("offset")), "last_leaf": F.col("first_leaf")}
-    )
-    levels = [stored(placed.select("node", "digest", "doc_id", "first_leaf", "last_leaf", "width"))]
-    for in_top_tree, width in ((False, widest), (True, sources)):
+    node = _node(F.col("tree"), F.lit(0), F.col("first_leaf") - F.col("offset"))
+    placed = lookup(leaves, trees, ["source"]).withColumns({"node": node, "last_leaf": F.col("first_leaf")})
+    levels = [stored(placed.select("node", "digest", "doc_id", "first_leaf", "last_leaf", "width"), documents)]
+    for in_top_tree, width, count in ((False, widest, documents), (True, sources, sources)):
         below = _union(levels)
         while width > 1:
-            below = stored(_parents(below.where((F.col("parent.tree") == _TOP_TREE) == in_top_tree)))
+            width, count = -(-width // arity), count / arity
+            below = stored(_parents(below.where((F.col("parent.tree") == _TOP_TREE) == in_top_tree)), count)
             levels.append(below)
-            width = -(-width // arity)
     return _union([levels[0].withColumn("children", F.lit(None).cast("binary")), *levels[1:]]).drop("parent_width")
 
 
@@ -154,19 +164,20 @@ def verify_documents(manifest: DataFrame, docs: DataFrame, fields: Sequence[str]
     A document that only one side has is not verified, and has nulls for what cannot be known. Odd rows
     are taken as in `build_manifest`.
     """
-    spark = manifest.sparkSession
-    first_lane, last_lane = (F.expr(f"{name} div {LEAVES_PER_LANE}") for name in ("first_leaf", "last_leaf"))
-    presented = _leaves(docs, fields).select("doc_id", F.col("digest").alias("presented"))
-    leaves = manifest.where(F.col("doc_id").isNotNull()).withColumn("lane", first_lane).join(presented, "doc_id", "full")
-
-    # All leaves pass through the root. So a node is repeated for each lane of leaves below it, and no join key is hot.
-    nodes = manifest.where(F.col("doc_id").isNull()).withColumn("last_lane", last_lane)
-    blocks = nodes.withColumn("lane", F.explode(F.sequence(first_lane, "last_lane", F.lit(1 << 12))))
-    lanes = F.sequence("lane", F.least(F.col("lane") + (1 << 12) - 1, "last_lane"))
-    nodes = blocks.select("node", F.explode(lanes).alias("lane"), "parent", "place", "children", "digest", "is_subroot")
-
-    with with_setting(spark, _ROW_LIMIT, "-1"):
-        climbed = store(spark.sql(_CLIMB, leaves=leaves, nodes=store(nodes, "manifest_lanes")), "proofs")
-    proof = F.transform("proof", lambda level: level.withField("siblings", _hexadecimal(level["siblings"])))
-    readable = {name: _hexadecimal(name) for name in ("leaf", "subroot", "root", "folded_root")} | {"proof": proof}
-    return climbed.withColumns(readable | {"verified": F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False))})
+    spark, is_leaf, at_root = manifest.sparkSession, F.col("doc_id").isNotNull(), F.col("parent").isNull()
+    tops = {"subroot": F.when(F.col("is_subroot"), F.col("digest")), "root": F.when(at_root, F.col("digest"))}
+    leaves, nodes = (manifest.withColumns(tops).where(is_leaf == side) for side in (True, False))
+    presented = _leaves(docs, fields).select("doc_id", F.col("digest").alias("folded"))
+    count = leaves.count()
+    tasks = max(spark.sparkContext.defaultParallelism, count // _NODES_PER_TASK)
+    is_high = (F.col("last_leaf") - F.col("first_leaf") + 1) * HIGH_NODES_PER_LEVEL > count
+    low, high = (store(nodes.where(is_high == side), "manifest_nodes") for side in (False, True))
+
+    def climb(climbers: DataFrame, through: DataFrame) -> DataFrame:
+        with with_setting(spark, _ROW_LIMIT, "-1"):
+            return store(spark.sql(_CLIMB, climbers=climbers, nodes=through, tasks=tasks).coalesce(tasks), "climb")
+
+    lower = climb(leaves.join(presented, "doc_id", "full").withColumn("step", F.lit(0)).coalesce(tasks), low)
+    arrived = lower.join(F.broadcast(high.select(F.col("node").alias("parent"))), "parent", "left_semi")
+    steps = _union([lower, climb(arrived, F.broadcast(high)), leaves.select("doc_id", F.col("digest").alias("leaf"))])
+    return _proofs(steps.withColumn("folded_root", F.when(at_root, F.col("folded"))))

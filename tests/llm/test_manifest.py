@@ -74,7 +74,7 @@ def built(spark, tmp_path_factory):
 
 
 def test_digests_and_proofs_are_those_of_a_tree_in_memory(spark, built, monkeypatch):
-    monkeypatch.setattr(manifest, "LEAVES_PER_LANE", 4)
+    monkeypatch.setattr(manifest, "HIGH_NODES_PER_LEVEL", 5)
     expected = brute_force(named(ROWS))
     with manifest.with_setting(spark, "spark.sql.cteRecursionRowLimit", "5"):
         assert by_id(verify_documents(built, table(spark, "documents", ROWS))) == expected
