@@ -98,7 +98,7 @@ class Extractor:
         Otherwise it is 'no_total', 'too_many_pages', 'pages_lacking', 'total_unconfirmed', or
         'total_keeps_changing' after `max_runs`. It comes with its `runs` and its `pages_lacking`.
         """
-        unknown = {"known_total": F.lit(None).cast("long"), "runs": F.lit(0), "misses": F.lit(0)}
+        unknown = {"known_total": F.lit(None).cast("long")} | dict.fromkeys(["runs", "passes", "misses"], F.lit(0))
         still_open = materialize(feed_days.select(paging.FEED_DAY).distinct()).withColumns(unknown)
         days, ended = days_of(still_open), []
         for attempt in count(1):
@@ -161,7 +161,10 @@ class Extractor:
         return latest_per_key(ranked, paging.FEED_DAY, ["announced", *paging.REPLY_ORDER])
 
     def _follow_totals(self, feed_days: DataFrame, max_runs: int) -> DataFrame:
-        """Read the totals, and start a run for each that is new, unless its feed-day has `outrun` its runs."""
+        """Read the totals, and start a run for each that is new, unless its feed-day has `outrun` its `runs`.
+
+        Also counts the earlier `passes` of each run, and the `misses` in a row at a total that can be planned.
+        """
         totals = self._totals(feed_days.select(*paging.FEED_DAY, "attempt"))
         moved = F.isnotnull("total_pages") & ((F.col("runs") == 0) | ~F.col("total").eqNullSafe(F.col("known_total")))
         starts = moved & (F.col("runs") < max_runs)
@@ -171,19 +174,23 @@ class Extractor:
             {
                 "known_total": F.when(starts, F.col("total")).otherwise(F.col("known_total")),
                 "runs": F.col("runs") + starts.cast("int"),
+                "passes": F.when(starts, 0).otherwise(F.col("passes") + 1),
                 "misses": F.when(F.col("announced") & F.isnull("error"), 0).otherwise(F.col("misses") + 1),
                 "outrun": moved & ~starts,
             }
         )
 
     def _lacking_pages(self, feed_days: DataFrame, days: list[date], attempts: int) -> DataFrame:
-        """The pages that these feed-days' runs lack, with their next `attempt` and whether that is `due`."""
-        wanted = feed_days.select(paging.FEED_DAY).toDF(*ledger.FEED_DAY)
-        runs = self._current_runs(days).join(wanted, ledger.FEED_DAY, "left_semi")
-        planned = _by_source_date(ledger.planned_pages(materialize(runs), self.lake.ledger.reports.read(days)))
+        """The pages that these feed-days' runs lack, with their next `attempt` and whether that is `due`.
+
+        Such a page was asked for in every pass of its run, whether or not the ledger got a report of it.
+        """
+        wanted = feed_days.select(*paging.FEED_DAY, "passes").toDF(*ledger.FEED_DAY, "passes")
+        runs = materialize(self._current_runs(days).join(wanted, ledger.FEED_DAY))
+        planned = _by_source_date(ledger.planned_pages(runs, self.lake.ledger.reports.read(days)))
         lacking = planned.where(~F.col("status").eqNullSafe(COMPLETED)).join(self.attempts_made(days), PAGE_KEY, "left")
-        lacking = lacking.fillna(0, ["attempts", "failures"])
-        return materialize(lacking.withColumns({"attempt": F.col("attempts") + 1, "due": F.col("failures") < attempts}))
+        attempt = F.coalesce("attempts", F.lit(0)) + 1
+        return materialize(lacking.withColumns({"attempt": attempt, "due": F.col("passes") < attempts}))
 
     def _start(self, totals: DataFrame) -> DataFrame:
         """Note a run for each total, which wipes what its feed-day had before, and return the runs."""

@@ -247,7 +247,8 @@ class Tracker:
     def follow(self, entries: DataFrame) -> DataFrame:
         is_report, expires = F.col("kind") == REPORT, has_watermark(entries, "at")
         blocks = F.when(is_report, F.array(self.block_of("page_number")))
-        dealt = entries.where((F.col("kind") == START) | (is_report & (F.col("page_number") > 0))).select(
+        placed = entries.dropna(subset=["feed_id", "job_date", "at", "entry_id"])
+        dealt = placed.where((F.col("kind") == START) | (is_report & (F.col("page_number") > 0))).select(
             "feed_id",
             F.unix_date("job_date").alias("job_date"),
             F.explode(blocks.otherwise(F.sequence(F.lit(0), self.block_of("total_pages")))).alias("block"),

@@ -189,6 +189,12 @@ def test_every_page_gets_its_own_attempts_and_every_feed_day_tells_how_it_ended(
     assert made == {(1, 1): 1, (1, 2): 2, (1, 3): 3, (1, 4): 3, (1, 5): 3, (3, 1): 2, (4, 1): 1, (6, 1): 1, (7, 1): 2}
 
 
+def test_an_extraction_ends_though_a_page_gets_no_reply_at_all(spark, lake):
+    api = RecordedApi(frame(spark, META_REPLY, recorded((1, None, 200, '{"total": 1}'))), frame(spark, PAGE_REPLY, []))
+    outcomes = Extractor(lake, api).extract_until_settled(feed_days(spark, 1, 2), attempts=1)
+    assert sorted(rows(outcomes, "feed_id", "outcome")) == [(1, "pages_lacking"), (2, "no_total")]
+
+
 def test_the_live_extraction_shows_every_feed_day_and_fails_no_page_whose_last_reply_is_good(spark, sample_dir):
     result = live_api_extract(spark, sample_dir).toArrow().to_pylist()
     pages = defaultdict(Counter)
