@@ -27,7 +27,7 @@ _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PASSAGES = _HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption address caption summary".split())
 _CONTAINERS = set("article main section div table tr td th tbody thead tfoot details center fieldset hgroup".split())
 _BLOCKS = _PASSAGES | _CONTAINERS | set("nav header footer aside form menu dialog hr br".split())
-_BOXES = set("div center fieldset ul ol dl section".split())
+_BOXES = set("div center fieldset ul ol dl section td".split())
 _CLOSED_BY_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 _CLOSED_IN_TABLE = {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 
@@ -40,13 +40,15 @@ _FURNITURE_WORDS = _FOREIGN_WORDS | set(
     "banner nav navbar navigation menu breadcrumb breadcrumbs sidebar footer masthead cookie cookies consent "
     "notice popup modal newsletter subscribe share social related".split()
 )
-# Words that leave the meaning of such a name as it is. With any other, as in 'has-comments', it names something else.
+# Words that leave the meaning of such a name as it is. With any other, as in 'social-life', the name is vague.
 _LAYOUT_WORDS = set(
     "area articles bar block body bottom box button buttons container content form icons inline inner item left "
     "links list main page panel posts primary reader right section signup site slot stories text thread top unit "
     "user widget wrap wrapper".split()
 )
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
+# Words that make a name describe its element, as in 'has-comments'.
+_DESCRIBING_WORDS = {"has", "with", "without", "no", "tag", "category"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#([0-9]{8,})")
@@ -62,7 +64,7 @@ class Node:
         self.in_article = tag == "article" or (parent is not None and parent.in_article)
         self.in_section = tag in ("article", "main", "section") or (parent is not None and parent.in_section)
         self.in_link = tag == "a" or (parent is not None and parent.in_link)
-        self.dropped = self.named = self.foreign = self.aside = False
+        self.dropped = self.named = self.vague = self.foreign = self.aside = False
         self.chars = self.link_chars = self.tags = self.links = 0
         self.density = self.density_sum = 0.0
 
@@ -128,29 +130,39 @@ class Page(HTMLParser):
         page_header = node.tag == "header" and not node.in_section
         furniture = node.tag in _FURNITURE or attrs.get("role") in _FURNITURE_ROLES
         node.dropped = node.parent.dropped or node.tag in _UNSEEN or hidden or page_header or furniture
-        by_class, by_id = (_furniture_words(attrs.get(name, "")) for name in ("class", "id"))
+        names = attrs.get("class", "").split()
         # The id of a section or heading is mostly an anchor that is made from its title.
-        words = by_class | (by_id & {"comments"} if node.tag in ("section", *_HEADINGS) else by_id)
-        node.foreign = node.tag == "form" or not words.isdisjoint(_FOREIGN_WORDS)
-        node.named = node.foreign or bool(words)
-
-
-def _furniture_words(names: str) -> set[str]:
-    """The kinds of furniture that a list of class names stands for, unless it also names an article."""
-    split = [set(map(str.lower, _NAME_WORD.findall(name))) - _LAYOUT_WORDS for name in names.split()]
-    if any(words and words <= _ARTICLE_WORDS for words in split):
-        return set()
-    return set().union(*(words & _FURNITURE_WORDS for words in split if words <= _FURNITURE_WORDS | _ARTICLE_WORDS))
-
-
-def _set_named_nodes_aside(nodes: list[Node]) -> None:
-    """A name does not count against what wraps the headline or the main element."""
-    landmarks = [node for node in nodes if node.tag in ("main", "h1", "article") and not node.dropped]
-    surest = max(landmarks, key=lambda node: (node.tag != "article", node.in_article), default=nodes[0])
+        if node.tag not in ("section", *_HEADINGS) or attrs.get("id") == "comments":
+            names += attrs.get("id", "").split()
+        if node.tag == "form":
+            node.named = node.foreign = True
+        elif names and (node.block is node or node.block.is_container):
+            _judge_names(node, names)
+
+
+def _judge_names(node: Node, names: list[str]) -> None:
+    """Find whether a node is `named` as furniture, if only in `vague` terms, or plainly as `foreign` text."""
+    split = [set(map(str.lower, _NAME_WORD.findall(name))) - _LAYOUT_WORDS for name in names]
+    if not any(words and words <= _ARTICLE_WORDS for words in split):
+        telling = [words for words in split if words & _FURNITURE_WORDS and not words & _DESCRIBING_WORDS]
+        plain = [words for words in telling if words <= _FURNITURE_WORDS | _ARTICLE_WORDS]
+        node.named, node.vague = bool(telling), not plain
+        node.foreign = any(words & _FOREIGN_WORDS for words in plain)
+
+
+def _set_named_nodes_aside(page: Page) -> None:
+    """No name counts against what wraps the headline or the main element, and no vague one against the only prose."""
+    landmarks = [node for node in page.nodes if node.tag in ("main", "h1", "article") and not node.dropped]
+    surest = max(landmarks, key=lambda node: (node.tag != "article", node.in_article), default=page.nodes[0])
     for wrapper in surest.ancestry():
-        wrapper.named = wrapper.foreign = False
-    for node in nodes[1:]:
-        node.aside = node.named or node.parent.aside
+        wrapper.named = False
+    for heed_vague_names in (True, False):
+        for node in page.nodes[1:]:
+            node.named &= heed_vague_names or not node.vague
+            node.aside = node.named or node.parent.aside
+        left = (node for node, _, text in page.runs if not (node.dropped or node.aside or text.isspace()))
+        if any(not node.in_link and node.block.tag not in _HEADINGS for node in left):
+            return
 
 
 def composite_density(chars: int, tags: int, link_chars: int, links: int, page_link_share: float) -> float:
@@ -228,7 +240,18 @@ def _short_parts(nodes: list[Node], core: Node) -> tuple[Node, set[Node]]:
 
     spine = set(path[: path.index(article) + 1])
     beside = (node for node in nodes[article.index : article.end] if node.parent in spine and node not in spine)
-    return article, {*headlines, *filter(belongs, beside)}
+    lead = (node for first in headlines for node in nodes[first.end : core.index] if node.parent is first.parent)
+    return article, {*headlines, *filter(belongs, beside), *(node for node in lead if node.tag in _PASSAGES)}
+
+
+def _looks_like_a_menu(node: Node, nodes: list[Node]) -> bool:
+    """A box that is mostly links, or one outside an article element that is a short line around several."""
+    if node.tag not in _BOXES or node.links < (3 if node.in_article or node.tag == "td" else 1):
+        return False
+    if 2 * node.link_chars > node.chars:
+        return True
+    inline = all(nodes[at].block is node for at in range(node.index, node.end))
+    return inline and not node.in_article and node.links > 1 and 4 * node.link_chars > node.chars
 
 
 def _content(nodes: list[Node]) -> set[Node]:
@@ -238,12 +261,12 @@ def _content(nodes: list[Node]) -> set[Node]:
     chosen, refused = set(), set()
     for node in nodes:
         is_dense, leads_to_core = node.density >= threshold, node.holds(core)
-        redeemed = node.named and is_dense and not node.foreign and article.parent is not None and article.holds(node)
-        is_box = node.tag in _BOXES or (node.tag == "td" and node.links > 2)
-        is_menu = is_box and not is_dense and 2 * node.link_chars > node.chars
+        in_the_article = article.parent is not None and article.holds(node)
+        redeemed = node.named and in_the_article and (node.vague or is_dense and not node.foreign)
+        is_menu = not is_dense and _looks_like_a_menu(node, nodes)
         if node.dropped or node.parent in refused or (not leads_to_core and (is_menu or node.named and not redeemed)):
             refused.add(node)
-        elif redeemed or node in dense or node in short or node.parent in chosen:
+        elif (redeemed and is_dense) or node in dense or node in short or node.parent in chosen:
             chosen.add(node)
     return chosen
 
@@ -251,7 +274,7 @@ def _content(nodes: list[Node]) -> set[Node]:
 def measured_page(html: str) -> Page:
     """A parsed page whose nodes have their `density` and their children's `density_sum`."""
     page = Page(html)
-    _set_named_nodes_aside(page.nodes)
+    _set_named_nodes_aside(page)
     _measure(page)
     return page
 

@@ -84,6 +84,17 @@ PAGES = {
         f"<section class='post-comments'><p>{OTHER}<p>{OTHER}</section></article>",
         f"T\n{ONE}\n{TWO}",
     ),
+    "vague names beside the article": (
+        f"<div class='sidebar-blog'><p>{OTHER}</div><div><h1>T</h1><p>{ONE}</div>"
+        f"<div class='js-comments-feed'><p>{OTHER}<p>{OTHER}</div>",
+        f"T\n{ONE}",
+    ),
+    "a vague name on the only prose": (f"<h1>T</h1><div class='social-history'><p>{ONE}</div>", f"T\n{ONE}"),
+    "names inside a paragraph": (f"<p>{ONE}<pre>x <span class='comment'># one</span></pre>", f"{ONE}\nx # one"),
+    "a lead in the body": (
+        f"<h1>T</h1><p>Lead.</p><div><p>{ONE}<p>{TWO}<div>© 2026 Olm <a>Terms</a> <a>Help</a></div></div><p>Imprint",
+        f"T\nLead.\n{ONE}\n{TWO}",
+    ),
     "oversized references": (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000};", "\ufffd A \ufffd"),
     "plain text": ("just  words", "just words"),
     "only furniture": (f"<nav>{LINKS}</nav>", ""),
