@@ -6,8 +6,6 @@ twice: to count the benchmark's shingles, and to find the prefix tokens. A candi
 for its window in the document, and is then compared word by word.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,13 +45,12 @@ def _sieved_shingles(texts: DataFrame, sizes: list[int], wanted: DataFrame) -> D
     """
     sieve = wanted.select(F.pmod("token", F.lit(SIEVE_SLOTS)).alias("slot"), F.lit(True).alias("likely")).distinct()
     placed = texts.select("doc_id", words_of("text").alias("words")).select("doc_id", "words", each_word())
-    by_size = [
-        placed.withColumns({"size": F.lit(size), "token": _token("words", F.col("position"), size)})
+    return (
+        placed.withColumn("size", F.explode(F.lit(sizes)) if len(sizes) > 1 else F.lit(sizes[0]))
+        .withColumn("token", _token("words", F.col("position"), F.col("size")))
         .withColumn("slot", F.pmod("token", F.lit(SIEVE_SLOTS)))
         .join(F.broadcast(sieve), "slot", "left")
-        for size in sizes
-    ]
-    return reduce(DataFrame.unionByName, by_size)
+    )
 
 
 def _prefixes(texts: DataFrame, sizes: list[int], tokens: DataFrame) -> DataFrame:
@@ -95,7 +92,9 @@ def find_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words:
     Returns per document `n_words`, `hit_words` (the sorted positions of the words inside any
     occurrence of a window) and `item_ids` (the items whose windows occur, sorted). An item with fewer
     words is one window. Items without words or id match nothing, rows that share an item_id all
-    count for it, and a null or empty document has no words and no hits.
+    count for it, and a null or empty document has no words and no hits. Long texts count whole. Documents
+    without an id are ignored, of those that share one the greatest text counts, and no other column is
+    read. An empty table gives no rows.
     """
     texts = texts_of(docs)
     windows = store(_item_windows(benchmark, window_words), "benchmark_windows")
@@ -105,11 +104,13 @@ def find_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words:
     probes = store(_probes(texts, sizes, prefixes, window_words), "benchmark_probes")
 
     covered = F.sequence("start", F.col("start") + F.size("window") - 1)
-    hits = _occurrences(probes, prefixes).join(windows, "window")
-    by_document = hits.groupBy("doc_id").agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set(covered)))).alias("hit_words"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    hits = store(_occurrences(probes, prefixes), "benchmark_hits")
+    hit_words = F.sort_array(F.array_distinct(F.flatten(F.collect_set(covered)))).alias("hit_words")
+    items = hits.select("doc_id", "window").distinct().join(windows, "window")
+    found = (
+        probes.where("opening")
+        .select("doc_id", F.col("n_words").cast("long"))
+        .join(hits.groupBy("doc_id").agg(hit_words), "doc_id", "left")
+        .join(items.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")), "doc_id", "left")
     )
-    lengths = probes.where("opening").select("doc_id", F.col("n_words").cast("long"))
-    found = lengths.join(by_document, "doc_id", "left")
     return found.withColumns({name: F.coalesce(name, F.array()) for name in ("hit_words", "item_ids")})

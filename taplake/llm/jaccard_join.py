@@ -37,6 +37,7 @@ DOCS_PER_GROUP = 256
 SHINGLES_PER_DOC = 1000
 _GROUPS_PER_VISIT = 4
 _WITNESS_EVERY = 10
+_GROUP = "group long, `union` binary, components binary, sizes binary, bounds binary, columns binary"
 
 
 class Group(NamedTuple):
@@ -49,17 +50,21 @@ class Group(NamedTuple):
     columns: np.ndarray
 
     @classmethod
-    def of(cls, members: list[tuple[int, int, bytes]]) -> "Group":
+    def of(cls, members: list[tuple[int, int, list[int]]]) -> "Group":
         components, sizes, tokens = zip(*members)
         union, columns = np.unique(np.concatenate(tokens), return_inverse=True)
         return cls(union, np.array(components), np.array(sizes), np.cumsum([0, *map(len, tokens)]), columns)
 
+    @classmethod
+    def from_bytes(cls, parts: list[bytes]) -> "Group":
+        return cls(*(np.frombuffer(part, np.int64).copy() for part in parts))
+
     def overlaps(self, present: np.ndarray) -> np.ndarray:
         """For each member, how many of its tokens are among those of the union that are `present`."""
         return np.add.reduceat(present[self.columns], self.bounds[:-1], dtype=np.int64)
 
     def qualifying(self, queries: "Group", threshold: Threshold) -> Iterator[tuple[int, np.ndarray]]:
-        """The members of `queries` whose overlap with this union allows a link, with the union's tokens that they have."""
+        """Those of `queries` whose overlap with this union allows a link, each with that overlap as a mask."""
         places = np.searchsorted(self.union, queries.union).clip(max=len(self.union) - 1)
         in_union = self.union[places] == queries.union
         most = queries.overlaps(in_union)
@@ -183,7 +188,7 @@ def _links(members: DataFrame, sets: DataFrame, visits: DataFrame, threshold: Th
         yield *key, *(part.tobytes() for part in Group.of(documents))
 
     def receive(key: tuple, arrivals: list[tuple]) -> Rows:
-        groups = {number: Group(*(np.frombuffer(one, np.int64).copy() for one in parts)) for number, _, *parts in arrivals}
+        groups = {number: Group.from_bytes(parts) for number, _, *parts in arrivals}
         for number, is_guest, *_ in arrivals:
             if is_guest:
                 yield from groups[key[0]].links(groups[number], threshold)
@@ -192,7 +197,7 @@ def _links(members: DataFrame, sets: DataFrame, visits: DataFrame, threshold: Th
     seats = seats.groupBy("host", "lot", "group").agg(F.max("is_guest").alias("is_guest"))
     needed = store(members.join(seats, "group", "left_semi").select("doc_id", "group", "component"), "grouped")
     documents = needed.join(among(sets, needed), "doc_id").select("group", "component", "n_shingles", "tokens")
-    matrix = map_groups(documents, ["group"], unite, ", ".join(["group long", *(f"`{name}` binary" for name in Group._fields)]))
+    matrix = map_groups(documents, ["group"], unite, _GROUP)
     return map_groups(seats.join(matrix, "group"), ["host", "lot"], receive, "a long, b long")
 
 

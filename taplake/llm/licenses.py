@@ -107,6 +107,8 @@ def scan_licenses(
     An exact template gives a finding for every place where it stands, with its first word as `start`.
     Any other gives one for every block that holds `containment` of its word pairs, with the block's
     first word as `start`. A null or empty text has no words and no findings. Templates need two words or more.
+    Long texts count whole. Rows without an id are ignored, of rows that share one the greatest text
+    counts, and no other column is read. An empty table gives no rows.
     """
     lengths = [len(re.findall(WORD, template.text.encode().lower().decode())) for template in templates]
     if min(lengths, default=0) < 2 or not 0 < containment <= 1:

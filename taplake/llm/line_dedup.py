@@ -9,9 +9,10 @@ compacted into one of the next, so a growing corpus keeps a logarithmic number o
 import re
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taplake.functions.json_text import once
 from taplake.llm.tables import releasing_shuffles, store, texts_of
 from taplake.llm.words import ascii_lower
 from taplake.operators.joins import lookup
@@ -121,19 +122,25 @@ class LineIndex:
         return rows
 
 
-def without_lines(texts: DataFrame, lines: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """Rebuild `texts` without those of their `lines` whose `line_hash` is `unwanted`."""
-    dropped = lookup(lines, unwanted, ["line_hash"]).groupBy("doc_id").agg(F.collect_list("line").alias("dropped"))
-    split = texts.join(dropped, "doc_id", "left").select(
-        "doc_id", F.split("text", "\n").alias("lines"), F.coalesce("dropped", F.array()).alias("dropped")
-    )
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    return split.select(
-        "doc_id",
-        F.array_join(F.transform(staying, lambda line: F.col("lines")[line]), "\n").alias("text"),
-        F.size("lines").cast("long").alias("n_lines"),
-        F.size("dropped").cast("long").alias("n_dropped"),
-    )
+def find_frequent_lines(texts: DataFrame, min_docs: int = 10, min_chars: int = 1, batches: int = 4) -> DataFrame:
+    """Those of `texts`, one per doc_id, that have frequent lines, with the numbers of these lines as `dropped`."""
+    spark = texts.sparkSession
+    dealt = line_hashes(texts, min_chars).withColumn("batch", F.pmod(F.hash("doc_id"), F.lit(batches)))
+    lines = store(dealt, "line_hashes", "batch")
+    index = LineIndex(spark, new_workspace(spark, "line_index"), min_docs)
+    for batch in range(batches):
+        index.add(batch, lines.where(F.col("batch") == batch))
+    return lookup(lines, index.frequent(), ["line_hash"]).groupBy("doc_id").agg(F.collect_list("line").alias("dropped"))
+
+
+def without_lines(text: Column, dropped: Column) -> Column:
+    """A text without the lines whose numbers are `dropped`. If that is null, the text is left as it is."""
+
+    def rejoin(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+        return F.array_join(F.transform(staying, lambda line: lines[line]), "\n")
+
+    return F.when(dropped.isNull(), text).otherwise(once(F.split(text, "\n"), rejoin))
 
 
 def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, batches: int = 4) -> DataFrame:
@@ -141,12 +148,14 @@ def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
 
     Returns per document the remaining `text`, `n_lines` before dropping, and `n_dropped`. A null or
     empty text is one empty line, a line counts once per document, and lines with a key shorter than
-    `min_chars` stay. The documents enter a new index in `batches` parts, which does not affect the result.
+    `min_chars` stay. Long texts count whole. Rows without an id are ignored, of rows that share one the
+    greatest text counts, and no other column is read. An empty table gives no rows. The documents enter
+    a new index in `batches` parts, which does not affect the result.
     """
-    spark, texts = docs.sparkSession, texts_of(docs)
-    dealt = line_hashes(texts, min_chars).withColumn("batch", F.pmod(F.hash("doc_id"), F.lit(batches)))
-    lines = store(dealt, "line_hashes", "batch")
-    index = LineIndex(spark, new_workspace(spark, "line_index"), min_docs)
-    for batch in range(batches):
-        index.add(batch, lines.where(F.col("batch") == batch))
-    return without_lines(texts, lines, index.frequent())
+    texts = texts_of(docs)
+    return texts.join(find_frequent_lines(texts, min_docs, min_chars, batches), "doc_id", "left").select(
+        "doc_id",
+        without_lines(F.col("text"), F.col("dropped")).alias("text"),
+        F.size(F.split("text", "\n")).cast("long").alias("n_lines"),
+        F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+    )

@@ -194,6 +194,8 @@ def score_quality(docs: DataFrame, positives: DataFrame, prior: float | None = N
 
     Only the text enters a score, so equal texts tie, and a null text is scored as an empty one. Ids
     in `positives` that repeat or are unknown do no harm. Without any trusted document all scores are 0.5.
+    Long texts count whole. Rows without an id are ignored, of rows that share one the greatest text
+    counts, and no other column is read. An empty table gives no rows.
     """
     described = store(describe_texts(docs), "text_statistics")
     return fit_quality_model(described, positives, prior).score(described)

@@ -110,6 +110,8 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1
     Returns doc_id, piece (from 0), start, length and `token_ids` as little-endian unsigned 32-bit
     numbers. Only a document's first piece may be shorter than `capacity`, and a null or empty text
     is one piece holding `end_id`. The tokenizer's file is read here and sent to the tasks.
+    Long texts count whole. Rows without an id are ignored, of rows that share one the greatest text
+    counts, and no other column is read. An empty table gives no rows.
     """
     source = Path(tokenizer_file).read_text(encoding="utf-8")
     _check_splits_at_spaces(json.loads(source))

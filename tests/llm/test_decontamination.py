@@ -45,6 +45,14 @@ def test_nine_words_are_no_hit_and_ten_are_even_at_the_end_of_a_long_text(spark)
     assert (found[0]["hit_words"], found[1]["hit_words"]) == ([], list(range(60_000, 60_010)))
 
 
+def test_a_window_that_many_items_and_documents_share_many_times(spark):
+    shared = prose(1, 10)
+    items = [(key, f"{shared} {prose(100 + key, 5)}") for key in range(300)]
+    texts = [f"{shared} | " * 400, *[f"{prose(key, 20)} {shared}" for key in range(500, 540)]]
+    found = find_benchmark_overlap(documents(spark, texts), table(spark, "benchmark", items))
+    assert by_id(found) == {key: brute_force(text, items, 10) for key, text in enumerate(texts)}
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_benchmark_overlap(documents(spark, ["a b"]), table(spark, "benchmark", []))
     assert by_id(found) == {0: {"n_words": 2, "hit_words": [], "item_ids": []}}

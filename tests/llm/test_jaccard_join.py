@@ -22,13 +22,13 @@ def borderline_sets():
 
 
 @pytest.mark.parametrize(
-    ("texts", "width", "percent", "docs_per_group", "broadcast_ids"),
+    ("texts", "width", "percent", "per_group", "broadcast_ids"),
     [(families(), 5, 80, 256, 10**6), (families(), 4, 85, 3, 0), (borderline_sets(), 1, 85, 2, 10**6)],
     ids=["few groups", "tiny groups", "borderline"],
 )
-def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, texts, width, percent, docs_per_group, broadcast_ids):
+def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, texts, width, percent, per_group, broadcast_ids):
     monkeypatch.setattr(tables, "BROADCAST_IDS", broadcast_ids)
-    found = join_similar(documents(spark, texts), width, percent / 100, docs_per_group)
+    found = join_similar(documents(spark, texts), width, percent / 100, per_group)
     assert by_id(found) == expected(texts, width, percent)
 
 

@@ -71,6 +71,25 @@ def test_the_fit_meets_the_conditions_of_a_non_negative_optimum():
     assert repeats.min() >= 0 and gains.max() < 0.5 and np.abs(gains[repeats > 0]).max() < 1e-6
 
 
+def fewest_sequences(lengths, capacity, rooms=()):
+    """The optimum, by trying each piece in every sequence."""
+    if not lengths:
+        return len(rooms)
+    length, *rest = lengths
+    fitting = [(at, room - length) for at, room in enumerate((*rooms, capacity)) if room >= length]
+    choices = [(*rooms[:at], left, *rooms[at + 1 :]) for at, left in fitting]
+    return min(fewest_sequences(rest, capacity, choice) for choice in {tuple(sorted(choice)) for choice in choices})
+
+
+def test_small_plans_are_nearly_always_the_exhaustive_optimum():
+    draw, excess = np.random.default_rng(4), Counter()
+    for _ in range(300):
+        lengths = sorted(draw.integers(1, 13, 9).tolist(), reverse=True)
+        plan = patterns.plan_packing(np.bincount(lengths, minlength=17))
+        excess[sum(count for _, count in plan) - fewest_sequences(lengths, 16)] += 1
+    assert excess.keys() <= {0, 1} and excess[0] >= 285
+
+
 def test_patterns_find_a_perfect_packing_that_best_fit_misses():
     histogram = np.bincount([7] * 100 + [5] * 100 + [4] * 100, minlength=17)
     assert sum(count for _, count in patterns.plan_packing(histogram)) == 100
