@@ -1,32 +1,38 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of (spark, docs, sf_dir), where `sf_dir` is the dataset folder with the
-`labels` and `benchmark` tables. All but the last return the columns that they were given. A row
-without a doc_id is dropped, of rows that share one the greatest text stays, a null text counts as
-empty, and no documents give no rows.
+`labels` and `benchmark` tables. The stages share these rules for odd rows:
+
+- All but the last return the columns that they were given, whatever their names, and nulls in them stay.
+- A row without a doc_id is dropped, and of rows that share one the greatest text stays.
+- A null text counts as empty, a text of any length is judged whole, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taplake.llm.decontamination import find_benchmark_overlap
-from taplake.llm.line_dedup import drop_frequent_lines
+from taplake.llm.line_dedup import find_frequent_lines, without_lines
 from taplake.llm.minhash import find_near_duplicates
 from taplake.llm.packing import pack_pieces
 from taplake.llm.queries import TOXICITY_THRESHOLD, default_tokenizer, training_labels
-from taplake.llm.tables import broadcast_if_few, one_per_id, read_corpus_table, store
+from taplake.llm.tables import among, one_per_id, read_corpus_table, store
 from taplake.llm.tokens import tokenize_into_pieces
 from taplake.llm.toxicity import score_toxicity
 
 
+def _as_rows(docs: DataFrame) -> DataFrame:
+    """Each `doc_id` once, with all its columns in the struct `row`, where their names cannot clash."""
+    return one_per_id(docs).select("doc_id", F.struct("*").alias("row"))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The ids are stored and counted first: if they are few, the texts need no shuffle."""
-    ids = broadcast_if_few(store(rejected.select("doc_id"), "rejected"))
-    return one_per_id(docs).join(ids, "doc_id", "left_anti").select(docs.columns)
+    return among(_as_rows(docs), store(rejected.select("doc_id"), "rejected"), "left_anti").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not."""
+    """Drop the documents that are at least as likely toxic as not. Odd rows follow this module's rules."""
     scores = score_toxicity(docs, training_labels(spark, sf_dir))
     return _without(docs, scores.where(F.col("score") >= TOXICITY_THRESHOLD))
 
@@ -34,31 +40,44 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more documents have, and the documents of which that leaves nothing.
 
-    A changed document gets its `n_chars` counted anew; the others stay exactly as they are.
+    A text with ten or more copies is thus all boilerplate, and none of them reaches the next stage. A changed
+    document gets its `n_chars` counted anew; the others stay as they are. Odd rows follow this module's rules.
     """
-    changed = drop_frequent_lines(docs).where(F.col("n_dropped") > 0).select("doc_id", F.col("text").alias("cleaned"))
-    rows = one_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    joined = rows.join(store(changed, "cleaned_texts"), "doc_id", "left")
-    cleaned, row = F.col("cleaned"), F.col("row")
-    updates = {"text": cleaned, "n_chars": F.length(cleaned).cast("long")}
-    columns = {name: F.coalesce(updates[name], row[name]) if name in updates else row[name] for name in docs.columns}
-    staying = joined.where(cleaned.isNull() | cleaned.rlike(r"\S"))
-    return staying.select([column.alias(name) for name, column in columns.items()])
+    rows = _as_rows(docs)
+    marked = rows.join(find_frequent_lines(rows.select("doc_id", "row.text")), "doc_id", "left")
+    unchanged, text = F.col("dropped").isNull(), F.col("text")
+    # Exploding an optional value drops the emptied texts; a filter would rebuild every text a second time.
+    optional = F.array(without_lines(F.col("row.text"), F.col("dropped")))
+    cleaned = marked.withColumn("text", F.explode(F.filter(optional, lambda rest: unchanged | rest.rlike(r"\S"))))
+    row = F.col("row").withField("text", text)
+    if "n_chars" in docs.columns:
+        n_chars = F.length(text).cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(unchanged, F.col("row.n_chars")).otherwise(n_chars))
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of copies, at a similarity of 0.8 on five-word shingles."""
+    """Keep the smallest doc_id of each group of copies, at a similarity of 0.8 on five-word shingles.
+
+    Texts without words are no copies of each other. Odd rows follow this module's rules.
+    """
     return _without(docs, find_near_duplicates(docs).where(~F.col("kept")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that repeat ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Odd rows follow this module's rules.
+    """
     overlap = find_benchmark_overlap(docs, read_corpus_table(spark, sf_dir, "benchmark"))
     return _without(docs, overlap.where(F.size("hit_words") > 0))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 1024 tokens."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 1024 tokens.
+
+    An empty text is a piece of just the closing token. Odd rows follow this module's rules.
+    """
     return pack_pieces(tokenize_into_pieces(docs, default_tokenizer()))
 
 
