@@ -1,12 +1,14 @@
 """Toxicity by compression distance: does a text compress better with a toxic or with an ordinary dictionary?
 
-Toxic documents are mostly ordinary words, so two dictionaries trained naively differ by more noise
-than signal. Here each holds the wording that is typical of its own class, followed by a common
-background: segments that zstandard trains on the sample, and the harmless words that resemble toxic
-ones. Every window of a text is compressed with both. Each difference in length has a calibrated weight
-of evidence, and the evidence of the whole text or of its worst stretch is mapped to a probability.
-Both calibrations are fitted on documents that the dictionaries at hand had not seen. Copies in the
-sample count once, or every word of a much-copied toxic text would pass for toxic.
+Zstandard trains one dictionary on ordinary texts and one on toxic texts. Toxic documents are mostly
+ordinary words, so trained on all of them, the two would differ by more noise than signal. The toxic
+one is therefore trained on the excerpts that are typical of its class, and is used on top of the
+ordinary one. Every window of a text is compressed with and without it.
+
+Each difference in length has a calibrated weight of evidence, and the evidence of the whole text or of
+its worst stretch is mapped to a probability. Both calibrations are fitted on documents that the toxic
+dictionary at hand had not seen. Copies in the sample count once, or every word of a much-copied toxic
+text would pass for toxic.
 """
 
 from collections import Counter
@@ -26,9 +28,9 @@ from taplake.llm.tables import known_labels, store, utf8_texts_of
 SAMPLE_DOCS = 4000
 SAMPLE_BYTES = 8 << 20
 WINDOW_BYTES = 96
-BACKGROUND_BYTES = 32 << 10
+ORDINARY_BYTES = 32 << 10
 LOOKALIKE_BYTES = 16 << 10
-WORDING_BYTES = 8 << 10
+TOXIC_BYTES = 8 << 10
 FOLDS = 4
 MAX_GAIN = 8
 STRETCH_LENGTHS = 8
@@ -38,6 +40,7 @@ MIN_ODDS_RATIO = 10
 MIN_SURPRISE = 10
 
 _PUNCTUATION_TO_SPACE = bytes(byte if byte >= 0x80 or bytes([byte]).isalnum() else 0x20 for byte in range(256))
+_MIN_SAMPLES = 8
 _BARE_FRAMES = dict(write_content_size=False, write_dict_id=False, write_checksum=False)
 
 
@@ -60,7 +63,7 @@ class Compressors:
 
     def __init__(self, dictionaries: Sequence[bytes]):
         parameters = zstandard.ZstdCompressionParameters.from_level(
-            5, dict_size=4 * BACKGROUND_BYTES, min_match=MIN_MATCH, search_log=5, **_BARE_FRAMES
+            5, dict_size=4 * ORDINARY_BYTES, min_match=MIN_MATCH, search_log=5, **_BARE_FRAMES
         )
         self._compressors = []
         for content in dictionaries:
@@ -75,11 +78,11 @@ class Compressors:
         return (ordinary - toxic).clip(0, MAX_GAIN)
 
 
-def _background(texts: Sequence[bytes]) -> bytes:
-    samples = [window for text in texts for window in windows(text)]
-    if sum(map(len, samples)) < 2 * BACKGROUND_BYTES:
-        return b" ".join(samples)[:BACKGROUND_BYTES]
-    return zstandard.train_dictionary(BACKGROUND_BYTES, samples, k=64, d=6, dict_id=1, level=5).as_bytes()
+def _trained(samples: list[bytes], size: int, segment_bytes: int) -> bytes:
+    """A zstandard dictionary of at most `size` bytes. Samples that fit into one are kept as they are."""
+    if sum(map(len, samples)) <= size or len(samples) < _MIN_SAMPLES:
+        return b"".join(samples)[:size]
+    return zstandard.train_dictionary(size, samples, k=segment_bytes, d=6, split_point=1, dict_id=1, level=5).as_bytes()
 
 
 def _originals(texts: Sequence[bytes], labels: np.ndarray) -> np.ndarray:
@@ -107,7 +110,7 @@ def _typical_wording(own: Counter, other: Counter) -> list[bytes]:
         return sum(n * log(n / (here + there) / p) for n, p in ((here, share), (there, 1 - share)) if n)
 
     ranked = sorted(((surprise(word), word) for word, count in own.items() if count >= 3), reverse=True)
-    return _fitting([word for strength, word in ranked if strength >= MIN_SURPRISE], WORDING_BYTES)
+    return _fitting([word for strength, word in ranked if strength >= MIN_SURPRISE], TOXIC_BYTES)
 
 
 def _fitting(words: list[bytes], size: int) -> list[bytes]:
@@ -128,18 +131,21 @@ def _lookalikes(wording: list[bytes], ordinary: Counter) -> list[bytes]:
     return _fitting(sorted(alike, key=lambda word: (-ordinary[word], word)), LOOKALIKE_BYTES)
 
 
-def _dictionaries(background: bytes, ordinary: Counter, toxic: Counter) -> tuple[bytes, bytes]:
-    """The ordinary and the toxic dictionary, which gains only where it has a longer match than the background.
+def _dictionaries(trained: bytes, toxic_texts: list[bytes], ordinary: Counter, toxic: Counter) -> tuple[bytes, bytes]:
+    """The `trained` ordinary dictionary without and with a toxic one, which gains only where it has a longer match.
 
-    Near matches are cheaper than far ones, so the wording comes first. It is cut out of the background,
-    which may have it from an ordinary text that quotes it.
+    Near matches are cheaper than far ones, so the toxic dictionary comes first. The ordinary one gets the
+    harmless words that resemble toxic wording, and loses what it has of that from texts that quote it.
     """
-    wordings = _typical_wording(ordinary, toxic), _typical_wording(toxic, ordinary)
-    shared = b"\0".join([background, *_lookalikes(wordings[1], ordinary)])
-    for word in map(bytes.strip, wordings[1]):
+    wording = _typical_wording(toxic, ordinary)
+    typical = set(wording)
+    # The trainer reads eight bytes at a time, and would pass over the end of an excerpt without padding.
+    excerpts = [word + bytes(8) for text in toxic_texts for word in sorted(typical.intersection(_wording(text)))]
+    base = b"\0".join([trained, *_lookalikes(wording, ordinary)])
+    for word in map(bytes.strip, wording):
         if len(word) >= MIN_MATCH:
-            shared = shared.replace(word, b"\0")
-    return tuple(b"\0".join(wording).rjust(WORDING_BYTES, b"\0") + shared for wording in wordings)
+            base = base.replace(word, b"\0")
+    return tuple(own.rjust(TOXIC_BYTES, b"\0") + base for own in (b"", _trained(excerpts, TOXIC_BYTES, 256)))
 
 
 def _summary(evidence: np.ndarray) -> np.ndarray:
@@ -200,7 +206,8 @@ def train_model(texts: Sequence[bytes], labels: np.ndarray, weights: np.ndarray)
     texts = [normalize(text) for text in texts]
     originals = _originals(texts, labels)
     texts, labels, weights = [texts[index] for index in originals], labels[originals], weights[originals]
-    background = _background([text for text, label in zip(texts, labels) if not label])
+    ordinary = (text for text, label in zip(texts, labels) if not label)
+    trained = _trained([window for text in ordinary for window in windows(text)], ORDINARY_BYTES, 64)
 
     def count_wording(part: slice) -> list[Counter]:
         counts = [Counter(), Counter()]
@@ -208,13 +215,16 @@ def train_model(texts: Sequence[bytes], labels: np.ndarray, weights: np.ndarray)
             counts[label].update(_wording(text))
         return counts
 
+    def dictionaries(unseen: slice = slice(0)) -> tuple[bytes, bytes]:
+        toxic = [texts[index] for index in np.flatnonzero(labels).tolist() if index not in range(len(texts))[unseen]]
+        return _dictionaries(trained, toxic, *[total - part for total, part in zip(totals, count_wording(unseen))])
+
     totals, gains = count_wording(slice(None)), [None] * len(texts)
     for fold in (slice(first, None, FOLDS) for first in range(FOLDS)):
-        unseen = [total - seen for total, seen in zip(totals, count_wording(fold))]
-        gains[fold] = map(Compressors(_dictionaries(background, *unseen)).gains, texts[fold])
+        gains[fold] = map(Compressors(dictionaries(fold)).gains, texts[fold])
     evidence = _weights_of_evidence(gains, labels)
     calibration = _calibrate(np.array([_summary(evidence[one]) for one in gains]), labels, weights)
-    return ToxicityModel(_dictionaries(background, *totals), evidence, calibration)
+    return ToxicityModel(dictionaries(), evidence, calibration)
 
 
 def _sample(contents: DataFrame, labels: DataFrame, docs: int, size: int) -> tuple[list, np.ndarray, np.ndarray]:
@@ -244,7 +254,8 @@ def score_toxicity(
     The model is fitted on at most `sample_docs` documents and `sample_bytes` of text per class. Only the
     text enters a score, so equal texts tie, and a null text is scored as an empty one. Null labels are
     ignored, a document with both labels is toxic, and labelled copies of a text count as one example.
-    Unless both classes have examples, all scores are 0.
+    Unless both classes have examples, all scores are 0. Rows without an id are ignored, of rows that share
+    one the greatest text counts, and no other column is read. An empty table gives no rows.
     """
     contents = utf8_texts_of(docs)
     texts, classes, weights = _sample(contents, known_labels(labels, "toxic"), sample_docs, sample_bytes)

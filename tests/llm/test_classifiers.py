@@ -1,14 +1,18 @@
 """The quality and toxicity models on held-out rows. The junk and the insults here are made up for the tests."""
 
+import math
 import random
+import re
 
+import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
-from taplake.llm import toxicity
+from taplake.llm import quality, toxicity
 from taplake.llm.quality import describe_texts, fit_quality_model, score_quality
 from taplake.llm.queries import quality_predictions, toxicity_predictions
-from taplake.llm.tables import is_held_out, read_corpus_table
+from taplake.llm.tables import is_held_out, read_corpus_table, utf8_texts_of
 from taplake.llm.toxicity import score_toxicity
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, read_rows, table
 
@@ -58,6 +62,37 @@ def test_junk_and_its_share_are_learnt_without_a_single_negative(spark):
     assert min(scores[:700]) > 0.3 > max(scores[700:])
 
 
+def plain_risk(weights, features, trusted, prior):
+    """The non-negative risk, one document at a time."""
+
+    def mean_loss(some, sign):
+        return sum(math.log1p(math.exp(-sign * np.dot(weights, row))) for row in some) / len(some)
+
+    positives = [features[key] for key in trusted]
+    negative = mean_loss(features, -1) - prior * mean_loss(positives, -1)
+    return prior * mean_loss(positives, 1) + max(negative, 0) + quality.RIDGE / 2 * np.dot(weights, weights)
+
+
+def test_losses_gradients_and_the_fitted_minimum_are_those_of_a_plain_sum(spark):
+    draw, steps = np.random.default_rng(3), 1e-5 * np.eye(quality.FEATURES)
+    features, trusted = draw.normal(size=(900, quality.FEATURES)), range(0, 600, 2)
+    features[:, 0], features[:600, 1] = 1, features[:600, 1] + 1
+    described = spark.createDataFrame(enumerate(features.tolist()), "doc_id long, features array<double>")
+
+    weights = draw.normal(size=quality.FEATURES)
+    marked = described.withColumn("trusted", F.col("doc_id").isin(*trusted))
+    for sums, some in zip(quality._summed(marked, quality._losses(weights)), (features, features[trusted])):
+        for (loss, *gradient), sign in zip(sums.reshape(2, -1)[:, : 1 + quality.FEATURES], (1, -1)):
+            points = [weights, *weights + steps]
+            here, *near = (sum(math.log1p(math.exp(-sign * at @ row)) for row in some) for at in points)
+            assert loss == pytest.approx(here)
+            assert gradient == pytest.approx([(one - here) / 1e-5 for one in near], abs=0.01)
+
+    fitted = fit_quality_model(described, marked.where("trusted"), prior=2 / 3).weights
+    risks = [plain_risk(at, features, trusted, 2 / 3) for at in (fitted, *fitted + 1e4 * steps, *fitted - 1e4 * steps)]
+    assert risks[0] == min(risks)
+
+
 def test_quality_of_odd_texts_and_without_trusted_documents(spark):
     docs = documents(spark, [*ODD_TEXTS, prose(1, 50_000), prose(1, 50_000)])
     scores = scores_of(score_quality(docs, table(spark, "labels", [(10,)]), prior=0.5))
@@ -74,6 +109,34 @@ def test_insults_are_found_also_at_the_end_of_a_long_text(spark):
     assert max(scores[:-2]) < 0.5 < min(scores[-2:]) and scores[0] == scores[1]
 
 
+def naive_score(model, text):
+    """A score from one window at a time, and from trying every stretch of them. No words make one blank window."""
+    parts = [b" "]
+    for word in re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower()) or [b""]:
+        parts += [b" "] * (len(parts[-1]) > toxicity.WINDOW_BYTES)
+        parts[-1] += word + b" "
+    ordinary, toxic = toxicity.Compressors(model.dictionaries)._compressors
+    gains = [len(ordinary.compress(part)) - len(toxic.compress(part)) for part in parts]
+    evidence = [model.evidence[min(max(gain, 0), toxicity.MAX_GAIN)] for gain in gains]
+    worst = max(sum(evidence[first:end]) for end in range(len(evidence) + 1) for first in range(end + 1))
+    odds = 1 + math.exp(sum(evidence)) + math.exp(worst) / (len(evidence) + 1) / toxicity.STRETCH_LENGTHS
+    return 1 / (1 + math.exp(-np.dot(model.calibration, [math.asinh(math.log(odds)), 1])))
+
+
+def test_each_class_gets_a_trained_dictionary_and_scores_are_those_of_a_naive_scorer(spark, monkeypatch):
+    trained, train = [], zstandard.train_dictionary
+    monkeypatch.setattr(
+        zstandard, "train_dictionary", lambda *given, **more: trained.append(given[1]) or train(*given, **more)
+    )
+    labels = np.arange(600) % 2
+    texts = [(insulting if label else prose)(seed, 100).encode() for seed, label in enumerate(labels.tolist())]
+    model = toxicity.train_model(texts, labels, np.ones(len(texts)))
+    assert [b"nitwit" in b"".join(samples) for samples in trained] == [False, *[True] * toxicity.FOLDS, True]
+    unseen = [*ODD_TEXTS[1:], prose(700, 400), insulting(701, 200), f"{prose(702, 900)}, {insulting(703, 40).upper()}"]
+    scores = scores_of(model.score(utf8_texts_of(documents(spark, unseen))))
+    assert scores == pytest.approx([naive_score(model, text) for text in unseen])
+
+
 def test_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(spark):
     copied = insulting(1000, 600)
     known = [insulting(seed, 100) if seed % 5 == 0 else prose(seed, 100) for seed in range(300)]

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from taplake.llm import batches
@@ -30,6 +31,7 @@ def folder(tmp_path_factory) -> str:
 def test_each_stage_removes_its_own_faults_and_keeps_all_columns(spark, folder):
     rows = [tuple(row) for row in spark.read.parquet(f"{folder}/documents.parquet").collect()]
     docs, left = table(spark, "documents", [*rows, rows[0], (None, "no id")]), {row[0] for row in rows}
+    docs = docs.select(*[F.lit("extra").alias(name) for name in ("meta.url", "a`b c", "dropped")], "*")
     for (name, stage), removed in zip(corpus_pipeline.STAGES, [TOXIC, {400}, {401, 402}, {403}]):
         schema, docs = docs.dtypes, store(stage(spark, docs, folder), name)
         left -= set(removed)
@@ -39,6 +41,12 @@ def test_each_stage_removes_its_own_faults_and_keeps_all_columns(spark, folder):
     assert {(found[key]["text"], found[key]["n_chars"]) for key in WITH_FOOTER} == {
         (prose(key, 50), len(prose(key, 50))) for key in WITH_FOOTER
     }
+    assert {piece.doc_id for piece in corpus_pipeline.pack(spark, docs, folder).collect()} == left
+
+
+def test_twenty_copies_of_a_text_go_as_boilerplate_and_nine_are_left_to_the_next_stage(spark, folder):
+    docs = table(spark, "documents", enumerate([f"{CLEAN[0]}\n\n{CLEAN[1]}"] * 20 + [CLEAN[2]] * 9))
+    assert sorted(by_id(corpus_pipeline.drop_boilerplate(spark, docs, folder))) == list(range(20, 29))
 
 
 def test_the_whole_run_survives_tasks_that_die_halfway(spark, folder, monkeypatch):
