@@ -9,13 +9,14 @@ full sets, and the links are closed into components.
 No row is ever made per pair. Similar documents are gathered into blocks of bounded size, the merge
 says which documents each pair of blocks needs, and such a tile is confirmed in one task, which
 reports just enough links to connect it. A huge group of copies is first linked in linear time, block
-by block to its first block; after that the merge skips the pairs that are connected already.
+by block to its first block; after that the merge skips the pairs that are connected already. Texts
+that only share a template collide often without being similar, so a crowd's lists are first split
+by exact size and prefix filters on its shingles.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import cached_property
 from itertools import accumulate, chain
 from math import comb
@@ -23,11 +24,19 @@ from math import comb
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
 from taplake.llm.batches import Rows, map_groups, map_rows
-from taplake.llm.tables import broadcast_if_few, store, utf8_texts_of
-from taplake.operators.components import connected_components
+from taplake.llm.shingles import (
+    Threshold,
+    by_rarity,
+    equal_set_classes,
+    join_components,
+    prefix_postings,
+    shingle_hashes,
+    with_component_ids,
+)
+from taplake.llm.tables import among, store, utf8_texts_of
 from taplake.operators.joins import lookup
 
 DOCS_PER_BLOCK = 256
@@ -61,15 +70,7 @@ class MinHash:
         return np.random.default_rng(0).integers(1 << 64, size=self.coordinates, dtype=np.uint64) | 1
 
     def shingles(self, content: bytes) -> np.ndarray:
-        """The sorted 64-bit hashes of a text's distinct shingles; too few words for one are taken as one."""
-        words = np.fromiter(map(xxh3_64_intdigest, content.lower().split()), np.uint64)
-        width = min(self.shingle_words, len(words))
-        hashes = np.zeros(len(words) - width + 1 if width else 0, np.uint64)
-        for step in range(width):
-            hashes = (hashes ^ words[step : step + len(hashes)]) * np.uint64(0x9E3779B97F4A7C15)
-            hashes ^= hashes >> np.uint64(32)
-        hashes.sort()
-        return hashes[np.append(True, hashes[1:] != hashes[:-1])] if width else hashes
+        return shingle_hashes(content, self.shingle_words)
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         """The least value under each of the hash functions. The values of different coordinates do not meet."""
@@ -104,18 +105,6 @@ def _signatures(contents: DataFrame, minhash: MinHash) -> DataFrame:
     return map_rows(contents, sign, "doc_id long, n_shingles long, digest binary, tokens array<long>, sketch binary")
 
 
-def _among(rows: DataFrame, docs: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Select wide `rows` by the ids of a stored table, before they meet any shuffle if those are few."""
-    return rows.join(broadcast_if_few(docs.select("doc_id")), "doc_id", how)
-
-
-def _classes(signed: DataFrame) -> DataFrame:
-    """Each document with `class_id`, the smallest id that has the same set. An empty set is like no other."""
-    firsts = signed.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("doc_id").alias("class_id"))
-    classed = lookup(signed.select("doc_id", "n_shingles", "digest"), firsts, ["digest"], "left")
-    return classed.select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id"))
-
-
 def _prefixes(distinct: DataFrame, minhash: MinHash) -> DataFrame:
     """The documents that share any token of their prefix, with those `tokens`."""
     postings = distinct.select("doc_id", F.explode("tokens").alias("token"))
@@ -232,7 +221,7 @@ def _spanning_links(members: list[tuple], minhash: MinHash) -> Iterator[tuple[in
     sizes = np.array([len(one) // 8 for one in shingles])
     distinct, codes = np.unique(np.frombuffer(b"".join(shingles), np.uint64), return_inverse=True)
     sets, marked = np.split(codes, np.cumsum(sizes)[:-1]), np.zeros(len(distinct), bool)
-    share = Fraction(minhash.similarity).limit_denominator(10_000)
+    threshold = Threshold.of(minhash.similarity)
     for one in range(1, len(members)):
         others = np.flatnonzero(labels[:one] != labels[one])
         others = others[minhash.colliding(matrix[one], matrix[others])]
@@ -242,7 +231,7 @@ def _spanning_links(members: list[tuple], minhash: MinHash) -> Iterator[tuple[in
         hits = marked[np.concatenate([sets[other] for other in others])]
         marked[sets[one]] = False
         common = np.add.reduceat(hits, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
-        similar = others[share.denominator * common >= share.numerator * (sizes[one] + sizes[others] - common)]
+        similar = others[threshold.is_met(common, sizes[one], sizes[others])]
         for label in set(labels[similar].tolist()):
             yield int(labels[one]), label
             labels[labels == label] = labels[one]
@@ -252,20 +241,46 @@ def _link(candidates: DataFrame, tiles: DataFrame, sets: DataFrame, minhash: Min
     """Confirm `tiles`, and join the `component` of the candidates that they link."""
     members = tiles.join(sets, "doc_id").select(*_TILE, "doc_id", "component", "sketch", "shingles")
     links = map_groups(members, _TILE, lambda _, tile: _spanning_links(tile, minhash), "a long, b long")
-    edges = links.select(F.col("a").cast("string"), F.col("b").cast("string"))
-    nodes = candidates.withColumn("node", F.col("component").cast("string")).drop("component")
-    joined = connected_components(nodes, "node", edges).drop("node")
-    return joined.withColumn("component", F.col("component").cast("long"))
+    return join_components(candidates, links)
 
 
 def _shingle_sets(contents: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
     def cut(rows: Rows) -> Rows:
         return ((doc_id, sketch, minhash.shingles(content).tobytes()) for doc_id, sketch, content in rows)
 
-    wanted = candidates.select("doc_id", "sketch").join(_among(contents, candidates), "doc_id")
+    wanted = candidates.select("doc_id", "sketch").join(among(contents, candidates), "doc_id")
     return map_rows(wanted, cut, "doc_id long, sketch binary, shingles binary")
 
 
+def _circles(candidates: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """Sort the documents in the lists of crowds by exact filters: two can link only within one `circle`."""
+
+    def unpack(rows: Rows) -> Rows:
+        return ((doc_id, len(shingles) // 8, np.frombuffer(shingles, np.int64)) for doc_id, shingles in rows)
+
+    listed = candidates.select("doc_id", F.explode("tokens").alias("token"))
+    crowds_lists = candidates.where("parts > 1").select(F.explode("tokens").alias("token")).distinct()
+    near = lookup(listed, crowds_lists, ["token"], "left_semi")
+    near_sets = among(sets, store(near.select("doc_id").distinct(), "crowds")).select("doc_id", "shingles")
+    threshold = Threshold.of(minhash.similarity)
+    ordered = by_rarity(map_rows(near_sets, unpack, "doc_id long, n_shingles long, tokens array<long>"), threshold)
+    postings = prefix_postings(store(ordered.drop("tokens"), "crowd_prefixes"), threshold)
+    lists = postings.where("indexed").groupBy("token").agg(
+        F.min("doc_id").alias("first"), F.min("n_shingles").alias("smallest"), F.max("largest_partner").alias("largest")
+    )
+    met = lookup(postings, lists, ["token"]).where("smallest <= largest_partner AND n_shingles <= largest")
+    ties = store(met.selectExpr("doc_id AS a", "first AS b").distinct(), "crowd_ties")
+    return join_components(ties.selectExpr("a AS doc_id", "a AS component").distinct(), ties).toDF("doc_id", "circle")
+
+
+def _within_circles(candidates: DataFrame, circles: DataFrame) -> DataFrame:
+    """Give each circle lists of its own. Documents of a crowd are posted only there."""
+    plain = F.when(F.col("parts") == 1, F.col("tokens"))
+    own = F.when(F.col("circle").isNotNull(), F.transform("tokens", lambda token: F.xxhash64(token, "circle")))
+    tokens = F.flatten(F.array_compact(F.array(plain, own))).alias("tokens")
+    return candidates.join(circles, "doc_id", "left").select("doc_id", tokens, "n_shingles", "sketch")
+
+
 def find_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), docs_per_block: int = DOCS_PER_BLOCK
 ) -> DataFrame:
@@ -273,27 +288,26 @@ def find_near_duplicates(
 
     Words are split at ASCII white space, with A to Z lower-cased. Returns per document `n_shingles`,
     `component_id` (the smallest doc_id of its group) and `kept`, true for that document. A text that
-    is null or has no words is linked with nothing. `docs_per_block` does not affect the result.
+    is null or has no words is linked with nothing, a pair right at the threshold is linked, and long
+    texts count whole. Rows without an id are ignored, of rows that share one the greatest text counts, and
+    no other column is read. An empty table gives no rows. `docs_per_block` does not affect the result.
     """
     contents = utf8_texts_of(docs)
     signed = store(_signatures(contents, minhash), "signatures")
-    classes = store(_classes(signed), "classes")
-    distinct = _among(signed, classes.where("doc_id <> class_id"), "left_anti")
+    classes = store(equal_set_classes(signed), "classes")
+    distinct = among(signed, classes.where("doc_id <> class_id"), "left_anti")
     prefixes = store(_prefixes(distinct, minhash), "prefixes")
-    described = _with_homes(prefixes).join(_among(signed, prefixes).select("doc_id", "n_shingles", "sketch"), "doc_id")
-    candidates = store(_with_blocks(described, docs_per_block).withColumn("component", F.col("doc_id")), "candidates")
-    sets = store(_shingle_sets(contents, candidates, minhash), "shingle_sets")
 
-    crowded = candidates.where("parts > 1")
-    if not crowded.isEmpty():
-        candidates = store(_link(candidates, _star_tiles(crowded), _among(sets, crowded), minhash), "candidates")
-    linked = _link(candidates, _merged_tiles(candidates, minhash, docs_per_block), sets, minhash)
+    def placed(homed: DataFrame) -> DataFrame:
+        return store(_with_blocks(homed, docs_per_block).withColumn("component", F.col("doc_id")), "candidates")
 
-    members = store(linked.select(F.col("doc_id").alias("class_id"), "component"), "components")
-    smallest = members.groupBy("component").agg(F.min("class_id").alias("component_id"))
-    named = lookup(members, smallest, ["component"]).select("class_id", "component_id")
-    grouped = lookup(classes, named, ["class_id"], "left")
-    component_id = F.coalesce("component_id", "class_id")
-    return grouped.select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), (F.col("doc_id") == component_id).alias("kept")
-    )
+    sketches = among(signed, prefixes).select("doc_id", "n_shingles", "sketch")
+    candidates = placed(_with_homes(prefixes).join(sketches, "doc_id"))
+    sets = store(_shingle_sets(contents, candidates, minhash), "shingle_sets")
+    if not candidates.where("parts > 1").isEmpty():
+        split = store(_within_circles(candidates, _circles(candidates, sets, minhash)), "split_lists")
+        candidates = placed(_with_homes(split))
+        crowded = candidates.where("parts > 1")
+        candidates = store(_link(candidates, _star_tiles(crowded), among(sets, crowded), minhash), "candidates")
+    linked = _link(candidates, _merged_tiles(candidates, minhash, docs_per_block), sets, minhash)
+    return with_component_ids(classes, linked).withColumn("kept", F.col("doc_id") == F.col("component_id"))

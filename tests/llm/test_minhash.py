@@ -44,14 +44,27 @@ def test_a_pair_right_at_the_threshold_is_linked_and_one_just_below_is_not(spark
     assert [found[key]["component_id"] for key in range(3)] == [0, 0, 2]
 
 
-def test_a_large_group_of_near_copies_costs_rows_in_proportion(spark, monkeypatch):
-    tile_rows, link = [], minhash._link
+@pytest.fixture
+def tile_rows(monkeypatch):
+    counts, link = [], minhash._link
 
     def counting_link(candidates, tiles, *rest):
-        tile_rows.append(tiles.count())
+        counts.append(tiles.count())
         return link(candidates, tiles, *rest)
 
     monkeypatch.setattr(minhash, "_link", counting_link)
+    return counts
+
+
+def test_texts_that_share_a_template_cost_rows_in_proportion_and_lose_no_link(spark, tile_rows):
+    templated = [f"{prose(1, 250)} {prose(1000 + key, 40)}" for key in range(400)]
+    texts = [*templated, *[edited(templated[key], key % 8, key) for key in range(200)], prose(1, 200)]
+    found = find_near_duplicates(documents(spark, texts), MinHash(3, 0.85), docs_per_block=8)
+    assert by_id(found) == brute_force(texts, 3, 85)
+    assert sum(tile_rows) < 2 * len(texts)
+
+
+def test_a_large_group_of_near_copies_costs_rows_in_proportion(spark, tile_rows):
     texts = [f"{prose(1, 300)} tail{copy}" for copy in range(1200)]
     found = find_near_duplicates(documents(spark, texts), docs_per_block=16)
     assert {row["component_id"] for row in by_id(found).values()} == {0}
