@@ -5,7 +5,7 @@ substring of least hash, so equal windows always share a bucket. Neighbouring su
 same anchor and travel together as a segment of text, which keeps the shuffle near the size of the
 repeated text instead of `min_bytes` times the corpus.
 
-1. Only the anchors' hashes are shuffled. A segment that is alone in its bucket holds no repeat.
+1. Only the anchors' hashes are shuffled. A segment whose anchor occurs only once holds no repeat.
 2. The other segments are cut out, and identical ones are counted instead of kept.
 3. Tasks sort the suffixes of a few buckets at a time (`suffix_sort`) and report the unique windows.
 4. A crowded bucket is bucketed anew by longer anchors, at last by the whole window.
@@ -30,6 +30,7 @@ from taplake.operators.joins import lookup
 SEGMENTS_PER_BUCKET = 2000
 BYTES_PER_SORT = 1 << 18
 WINDOWS_PER_SLICE = 1 << 16
+WINDOWS_PER_RUN = 1 << 10
 
 _BYTE_HASHES, _FACTORS = np.split(np.random.default_rng(0).integers(1 << 64, size=320, dtype=np.uint64) | 1, [256])
 _POSITION_BITS = np.uint64((1 << 24) - 1)
@@ -47,14 +48,22 @@ def _fold(values: np.ndarray, width: int, combine) -> np.ndarray:
 
 
 def anchor_runs(content: bytes, min_bytes: int, anchor_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """The runs of windows that share an anchor, as arrays of the anchor's hash, the first window and the end."""
+    """The runs of windows that share an anchor, as arrays of its hash, the first window, the end and whether it recurs.
+
+    In periodic text the same anchor comes again and again. That is one run, cut at WINDOWS_PER_RUN.
+    """
     for offset in range(0, len(content) - min_bytes + 1, WINDOWS_PER_SLICE):
         part = np.frombuffer(content[offset : offset + WINDOWS_PER_SLICE + min_bytes - 1], np.uint8)
         hashes = _fold(_BYTE_HASHES[part], anchor_bytes, lambda left, right, level: left * _FACTORS[level] + right)
         placed = hashes & ~_POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
         least = _fold(placed, min_bytes - anchor_bytes + 1, lambda left, right, _: np.minimum(left, right))
-        bounds = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1], [True]]))
-        yield hashes[least[bounds[:-1]] & _POSITION_BITS].view(np.int64), bounds[:-1] + offset, bounds[1:] + offset
+        anchors = hashes[least & _POSITION_BITS].view(np.int64)
+        bounds = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1], [True]]))
+        if len(long := np.flatnonzero(np.diff(bounds) > WINDOWS_PER_RUN)):
+            cuts = [np.arange(bounds[at], bounds[at + 1], WINDOWS_PER_RUN) for at in long]
+            bounds = np.union1d(bounds, np.concatenate(cuts))
+        firsts, ends = bounds[:-1], bounds[1:]
+        yield anchors[firsts], firsts + offset, ends + offset, least[firsts] != least[ends - 1]
 
 
 def _true_runs(mask: np.ndarray) -> np.ndarray:
@@ -71,15 +80,17 @@ def _anchors(contents: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFram
                 for runs in anchor_runs(content.as_py(), min_bytes, anchor_bytes)
             ]
             if found:
-                yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["doc_id", "bucket", "start", "end"])
+                columns = list(map(np.concatenate, zip(*found)))
+                yield pa.record_batch(columns, ["doc_id", "bucket", "start", "end", "recurs"])
 
-    return contents.mapInArrow(find, "doc_id long, bucket long, start long, end long")
+    return contents.mapInArrow(find, "doc_id long, bucket long, start long, end long, recurs boolean")
 
 
 def _shared_runs(anchors: DataFrame) -> DataFrame:
-    """Per document, the runs of windows whose bucket holds another run too."""
-    shared = anchors.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    runs = lookup(anchors, shared, ["bucket"])
+    """Per document, the runs of windows whose anchor occurs more than once."""
+    occurrences = F.sum(1 + F.col("recurs").cast("int")).alias("occurrences")
+    shared = anchors.groupBy("bucket").agg(occurrences).where(F.col("occurrences") > 1).select("bucket")
+    runs = lookup(anchors.drop("recurs"), shared, ["bucket"])
     return runs.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("bucket", "start", "end"))).alias("shared"))
 
 
@@ -96,7 +107,7 @@ def _split_segments(segments: DataFrame, min_bytes: int, anchor_bytes: int) -> D
     def split(rows: Rows) -> Rows:
         for _, doc_id, offset, content, copies in rows:
             for runs in anchor_runs(content, min_bytes, anchor_bytes):
-                for bucket, start, end in zip(*[column.tolist() for column in runs]):
+                for bucket, start, end in zip(*[column.tolist() for column in runs[:3]]):
                     yield bucket, doc_id, offset + start, content[start : end + min_bytes - 1], copies
 
     return map_rows(segments, split, _SEGMENT)
@@ -184,7 +195,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, segments_per_bucket: i
     Returns per document `n_bytes` of UTF-8, `removed` (the maximal removed runs as start and end) and
     `kept` (the remaining bytes; a cut may fall inside a character). No copy is spared, repeats may
     overlap or lie in the same document, and no match crosses documents. Texts shorter than
-    `min_bytes` stay as they are, and a null text is empty.
+    `min_bytes` stay as they are, a null text is empty, and long texts count whole. Rows without an id
+    are ignored, of rows that share one the greatest text counts, and no other column is read. An empty
+    table gives no rows.
     """
     if not 2 <= min_bytes <= 1 << 20:
         raise ValueError("min_bytes must lie between 2 and 2 ** 20")

@@ -59,6 +59,23 @@ def test_exactly_the_repeated_bytes_go_also_from_crowded_buckets(spark, monkeypa
     assert by_id(found) == dict(enumerate(brute_force(texts, length)))
 
 
+@pytest.mark.parametrize("period", [1, 2, 7, 100, 150])
+def test_periodic_text_makes_no_more_runs_than_prose(period):
+    content = (prose(1, 200).encode()[:period] * (1 << 20))[: 1 << 20]
+    runs = [np.concatenate(column) for column in zip(*repeats.anchor_runs(content, 200, 66))]
+    assert len(runs[0]) < (1100 if period < 135 else 16_000)
+    assert (runs[1][1:] == runs[2][:-1]).all() and (runs[2] - runs[1]).max() <= repeats.WINDOWS_PER_RUN
+
+
+def test_megabytes_of_one_character_or_two_are_removed(spark):
+    size = 8_000_000
+    found = by_id(remove_repeats(documents(spark, ["=" * size, f"<{'ab' * (size // 2)}>", "short"])))
+    assert [(found[key]["removed"], found[key]["kept"]) for key in (0, 1)] == [
+        ([{"start": 0, "end": size}], b""),
+        ([{"start": 1, "end": size + 1}], b"<>"),
+    ]
+
+
 def test_the_query_digests_what_brute_force_keeps(spark, data_root):
     folder = str(data_root / "sf0.001")
     rows, found = read_rows(folder, "documents"), by_id(repeated_span_removal(spark, folder))
