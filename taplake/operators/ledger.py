@@ -21,6 +21,7 @@ FEED_DAY = ["feed_id", "job_date"]
 RUN = RUN_START.names
 START_ORDER = ("created_at", "job_id")
 REPORT_ORDER = ("event_time", "event_id")
+_GATED = [*FEED_DAY, "job_id", "total_pages"]
 
 DEADLINE_SECONDS = 600
 
@@ -143,28 +144,42 @@ def pages_to_retry(starts: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def _most_gained(run_reports: DataFrame, complete_at_first: bool) -> DataFrame:
+    """The `first_peak` of each run's complete pages, less those that it had before any report."""
+    marked = run_reports.select(*_GATED, "page_number", *REPORT_ORDER, is_completed().cast("int").alias("done"))
+    steps = (
+        with_previous(marked, ["job_id", "page_number"], REPORT_ORDER, "done")
+        .withColumn("step", F.col("done") - F.coalesce("previous", F.lit(int(complete_at_first))))
+        .where(F.col("step") != 0)
+    )
+    return first_peak(steps, _GATED, REPORT_ORDER, "step")
+
+
 def completion(run_reports: DataFrame) -> DataFrame:
     """Per run that ever completed a page: `pages_completed` in the end, `fired_at`, and the report it was `fired_by`.
 
     A run fires at the first report after which all its pages are complete together. The number of
     complete pages moves by one with each change of status, so that is where it first peaks at the total.
     """
-    run = [*FEED_DAY, "job_id", "total_pages"]
-    marked = run_reports.select(*run, "page_number", *REPORT_ORDER, is_completed().cast("int").alias("done"))
-    steps = (
-        with_previous(marked, ["job_id", "page_number"], REPORT_ORDER, "done")
-        .withColumn("step", F.col("done") - F.coalesce("previous", F.lit(0)))
-        .where(F.col("step") != 0)
-    )
     fired = F.col("peak") == F.col("total_pages")
-    return first_peak(steps, run, REPORT_ORDER, "step").select(
-        *run,
+    return _most_gained(run_reports, complete_at_first=False).select(
+        *_GATED,
         F.when(fired, F.col("peak_at")).alias("fired_at"),
         F.when(fired, F.col("peak_by")).alias("fired_by"),
         F.col("final").alias("pages_completed"),
     )
 
 
+def recoveries(setbacks: DataFrame) -> DataFrame:
+    """The firings, with `fired_by`, of runs that asked for all their pages at once and did not get some.
+
+    `setbacks` are those first failures and the runs' later reports. Every other page is complete and
+    needs no row, so a run fires when it has first made up for all that it lost.
+    """
+    recovered = _most_gained(setbacks, complete_at_first=True).where(F.col("peak") == 0)
+    return recovered.select(*_GATED, F.col("peak_at").alias("fired_at"), F.col("peak_by").alias("fired_by"))
+
+
 def firings(run_reports: DataFrame) -> DataFrame:
     """One day-ready message for each run that fired."""
     return completion(run_reports).where(F.col("fired_at").isNotNull()).select(READY_MESSAGE.names)

@@ -1,7 +1,7 @@
 """Ways to keep a table in files so that a write can be repeated after a stop without harm."""
 
 import secrets
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -16,6 +16,7 @@ from taplake.schema import LONG, columns
 from taplake.sources import files
 
 _WRITE_OPTIONS = {"parquet": {"compression": "snappy"}, "json": {"ignoreNullFields": "false"}}
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _suffixes(spark: SparkSession, folder: str, prefix: str) -> list[str]:
@@ -163,6 +164,18 @@ class DayLog(_Table):
         """Add a micro-batch's rows, in place of those of an earlier attempt at it."""
         self._save(self._writer(rows, batch_id), self.root, partitionOverwriteMode="dynamic")
 
+    def write_once(self, rows: Callable[[], DataFrame], batch_id: int) -> None:
+        """Add rows that could differ if they were made again. Once they are stored whole, a replay keeps them."""
+        mark = f"_whole/{batch_id}"
+        if not files.matching(self.spark, self.root, mark):
+            self.write(rows(), batch_id)
+            files.make_folders(self.spark, self.root, [mark])
+
+    def days(self) -> list[date]:
+        """The days that have rows."""
+        names = _suffixes(self.spark, self.root, f"{self.day}=")
+        return sorted(date.fromisoformat(name) for name in names if name != _NO_DAY)
+
     def _writer(self, rows: DataFrame, batch_id: int) -> DataFrameWriter:
         numbered = rows.select(*self.schema.names, F.lit(batch_id).alias("batch")).hint("rebalance", self.day)
         return numbered.sortWithinPartitions(self.day, "batch", *self.sorted_by).write.partitionBy(self.day, "batch")
@@ -186,3 +199,23 @@ class DayLog(_Table):
     def earlier(self, days: Iterable[date] | None, batch_id: int) -> DataFrame:
         """What the batches before `batch_id` added to these days, or to all, with their `batch`."""
         return self.with_batches(days).where(F.col("batch") < batch_id)
+
+
+@dataclass(frozen=True)
+class DayState(_Table):
+    """What a stream still has to remember of each `day`. A batch restates the days that it touches, and no others."""
+
+    day: str
+
+    def read(self, days: Iterable[date], before: int) -> DataFrame:
+        """These days as the batches below `before` left them."""
+        newest = []
+        for folder in (f"{self.root}/{self.day}={day}" for day in days):
+            if batches := [n for n in map(int, _suffixes(self.spark, folder, "batch=")) if n < before]:
+                newest.append(f"{folder}/batch={max(batches)}")
+        return self._read(newest, basePath=self.root)
+
+    def write(self, rows: DataFrame, days: Iterable[date], batch_id: int) -> None:
+        """Make `rows`, which a replay must give again, all there is of `days` from this batch on."""
+        DayLog(self.spark, self.root, self.schema, self.day).write(rows, batch_id)
+        files.make_folders(self.spark, self.root, [f"{self.day}={day}/batch={batch_id}" for day in days])

@@ -21,11 +21,13 @@ from taplake.runtime import materialize
 from taplake.schema import (
     COMPLETED,
     DATE,
+    FAILED,
     INT,
     LOAD_TRIGGER,
     LONG,
     NO_FIELDS,
     PAGE_KEY,
+    PAGE_REPORT,
     READY_MESSAGE,
     TEXT,
     TIMESTAMP,
@@ -33,13 +35,14 @@ from taplake.schema import (
 )
 from taplake.sources import files
 from taplake.sources.api import Api
-from taplake.sources.tables import DayLog
+from taplake.sources.tables import DayLog, DayState
 from taplake.streaming.queues import LoadLauncher, RequestDispatcher
 
 _TURN = ("published_at", "message_id")
 _REQUEST = columns(feed_id=LONG, source_date=DATE, published_at=TIMESTAMP, message_id=LONG)
 _AS_START = {"message_id": "job_id", "source_date": "job_date", "published_at": "created_at"}
 _AS_REPORT = {"message_id": "event_id", "source_date": "job_date", "published_at": "event_time"}
+_AS_FIRING = {"message_id": "fired_by", "source_date": "job_date", "published_at": "fired_at"}
 
 
 class QueueExtractor(RequestDispatcher):
@@ -48,6 +51,10 @@ class QueueExtractor(RequestDispatcher):
     A plan whose total can be read starts a run and fetches all its pages; a fetch gets one page of
     the run in force. Each run that completes sends one trigger. Every reply is logged with its
     message, so the pages that a run had when it fired can be loaded even after bronze has newer ones.
+    A batch that is replayed after a stop goes by its logged replies, as the API may have changed since.
+
+    The gate remembers only the first failures and the refetches of runs that have not fired. So a batch
+    reads none of the pages fetched before it, and a refetch that comes late still counts at its own time.
 
     No reply stops the stream. A total of more than `max_pages` starts a run that fetches nothing and
     never fires, and is listed in `failed_requests`.
@@ -55,6 +62,7 @@ class QueueExtractor(RequestDispatcher):
 
     PLAN = columns(_REQUEST, total_pages=INT, error=TEXT)
     FETCH = columns(_REQUEST, job_id=LONG, total_pages=INT, page_number=INT, status=TEXT, error=TEXT, payload=TEXT)
+    SETBACK = columns(PAGE_REPORT, job_id=LONG, total_pages=INT)
 
     def __init__(self, lake: Lake, api: Api, root: str, max_pages: int = paging.MAX_PAGES) -> None:
         super().__init__(lake.spark, root)
@@ -62,6 +70,7 @@ class QueueExtractor(RequestDispatcher):
         self._plans = DayLog(lake.spark, f"{root}/plans", self.PLAN, "source_date")
         self._fetches = DayLog(lake.spark, f"{root}/fetches", self.FETCH, "source_date")
         self._fired = DayLog(lake.spark, f"{root}/fired", columns(READY_MESSAGE, fired_by=LONG), "job_date")
+        self._setbacks = DayState(lake.spark, f"{root}/setbacks", self.SETBACK, "job_date")
 
     def triggers(self) -> DataFrame:
         """The stream of day-ready messages. One that is sent again after a stop has the same id."""
@@ -76,7 +85,7 @@ class QueueExtractor(RequestDispatcher):
 
     def days(self) -> list[date]:
         """The days on which a run has fired."""
-        return days_of(self._fired.read(), "job_date")
+        return self._fired.days()
 
     def records(self, days: Iterable[date], *, added: StructType = NO_FIELDS) -> DataFrame:
         """The records that each feed's last fired run had when it fired."""
@@ -108,14 +117,16 @@ class QueueExtractor(RequestDispatcher):
         super()._process(batch, batch_id)
         requests = self._routed.batch(batch_id).withColumn("source_date", utc_date("published_at"))
         plans = requests.where(F.col("action") == "plan").select(_REQUEST.names)
-        self._plans.write(paging.with_total(self._api.totals(plans), self._max_pages), batch_id)
+        self._plans.write_once(lambda: paging.with_total(self._api.totals(plans), self._max_pages), batch_id)
 
         runs = self._runs(days_of(requests))
         if days := days_of(runs):
             started = runs.where(F.col("batch") == batch_id).drop("batch")
             self._lake.ledger.starts.append(started.drop("job_id").withColumnsRenamed(_AS_START))
             wanted = paging.with_page_numbers(started).unionByName(self._refetches(requests, runs))
-            self._announce(self._fetch(wanted, days, batch_id), days, batch_id)
+            fired = self._gate(started, self._fetch(wanted, days, batch_id), days, batch_id)
+            self._lake.ledger.ready.append(fired)
+            ledger.as_load_triggers(fired).write.parquet(self._triggers, mode="append")
 
     @staticmethod
     def _refetches(requests: DataFrame, runs: DataFrame) -> DataFrame:
@@ -124,20 +135,34 @@ class QueueExtractor(RequestDispatcher):
         return placed.select(*asked.columns, "match.job_id", "match.total_pages").where(paging.is_planned_page())
 
     def _fetch(self, pages: DataFrame, days: list[date], batch_id: int) -> DataFrame:
-        self._fetches.write(paging.with_outcome(self._api.pages(materialize(pages))), batch_id)
+        self._fetches.write_once(lambda: paging.with_outcome(self._api.pages(materialize(pages))), batch_id)
         fetched = self._fetches.batch(days, batch_id)
         self._lake.bronze.write(self._newest_pages(fetched))
         reports = fetched.withColumn("message_id", F.xxhash64("message_id", "page_number"))
         self._lake.ledger.reports.append(reports.withColumnsRenamed(_AS_REPORT))
         return fetched
 
-    def _announce(self, fetched: DataFrame, days: list[date], batch_id: int) -> None:
-        waiting = fetched.select("job_id").distinct().join(self._fired.earlier(days, batch_id), "job_id", "left_anti")
-        reports = lookup(self._fetches.read(days), waiting, ["job_id"], "left_semi").withColumnsRenamed(_AS_REPORT)
-        fired = materialize(ledger.completion(reports).where(F.isnotnull("fired_at")))
-        self._fired.write(fired, batch_id)
-        self._lake.ledger.ready.append(fired)
-        ledger.as_load_triggers(fired).write.parquet(self._triggers, mode="append")
+    def _gate(self, started: DataFrame, fetched: DataFrame, days: list[date], batch_id: int) -> DataFrame:
+        """The runs that fire in this batch: those that got all their pages at once, and those that have recovered."""
+
+        def as_setbacks(pages: DataFrame) -> DataFrame:
+            return pages.withColumnsRenamed(_AS_REPORT).select(self.SETBACK.names)
+
+        with_plan = F.col("message_id") == F.col("job_id")
+        received = fetched.where(with_plan & ledger.is_completed())
+        lacking = paging.with_page_numbers(started).join(received, ["job_id", "page_number"], "left_anti")
+        failures = as_setbacks(lacking.withColumn("status", F.lit(FAILED)))
+        waiting = materialize(self._setbacks.read(days, before=batch_id).unionByName(failures))
+        waiting_runs = waiting.select("job_id").distinct()
+        refetches = lookup(as_setbacks(fetched.where(~with_plan)), waiting_runs, ["job_id"], "left_semi")
+        setbacks = waiting.unionByName(refetches)
+
+        at_once = started.join(waiting_runs, "job_id", "left_anti").where(F.col("total_pages") > 0)
+        firings = at_once.withColumnsRenamed(_AS_FIRING).unionByName(ledger.recoveries(setbacks))
+        self._fired.write_once(lambda: firings, batch_id)
+        fired = self._fired.batch(days, batch_id)
+        self._setbacks.write(lookup(setbacks, fired.select("job_id"), ["job_id"], "left_anti"), days, batch_id)
+        return fired
 
 
 class QueueService:

@@ -1,11 +1,13 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from taplake.lake import Lake
 from taplake.runtime import SESSION_SETTINGS
+from taplake.sources import tables
 from tests.odd_data import OddData, write_dataset
 
 
@@ -55,3 +57,17 @@ def sample_dir(data_root) -> str:
 @pytest.fixture
 def lake(spark) -> Lake:
     return Lake.scratch(spark, "test")
+
+
+@pytest.fixture
+def rows_opened(monkeypatch) -> list[int]:
+    """The rows in the files of every stored table that a job opens, a number for each time."""
+    counts, read = [], tables._Table._read
+
+    def counting(table, folders, *rest, **more):
+        opened = read(table, folders, *rest, **more)
+        counts.append(sum(pq.read_metadata(path.removeprefix("file:")).num_rows for path in opened.inputFiles()))
+        return opened
+
+    monkeypatch.setattr(tables._Table, "_read", counting)
+    return counts

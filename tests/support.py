@@ -8,6 +8,8 @@ from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -98,3 +100,17 @@ def stored_files(uri: str, pattern: str = "*.parquet") -> dict[str, bytes]:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def drain_with_crash(job, stream) -> None:
+    process = job._process
+
+    def crash(batch, batch_id):
+        process(batch, batch_id)
+        raise RuntimeError("stopped before the commit")
+
+    job._process = crash
+    with pytest.raises(StreamingQueryException, match="stopped before the commit"):
+        job.drain(stream)
+    del job._process
+    job.drain(stream)

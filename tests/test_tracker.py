@@ -9,7 +9,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from taplake.sources import tables
 from taplake.streaming.entries import ENTRY, stream_entries
 from taplake.streaming.runs import CompletionGate, LedgerDocuments, StallAlerts
 from taplake.streaming.tracker import Block, Entry, Tracker
@@ -149,20 +148,6 @@ def test_the_jobs_agree_with_a_full_replay_after_every_batch_of_disordered_entri
     assert bag(watch.alerts(), "job_id", "pages_completed") == alerts
 
 
-@pytest.fixture
-def rows_opened(monkeypatch) -> list[int]:
-    """The rows in the files of every stored table that a job opens, a number for each time."""
-    counts, read = [], tables._Table._read
-
-    def counting(table, folders, *rest, **more):
-        opened = read(table, folders, *rest, **more)
-        counts.append(sum(pq.read_metadata(path.removeprefix("file:")).num_rows for path in opened.inputFiles()))
-        return opened
-
-    monkeypatch.setattr(tables._Table, "_read", counting)
-    return counts
-
-
 @pytest.mark.parametrize(("kind", "batches"), [(CompletionGate, 20), (StallAlerts, 6), (LedgerDocuments, 6)])
 def test_the_rows_that_a_batch_reads_do_not_grow_through_a_day(spark, tmp_path, rows_opened, kind, batches):
     job, costs = kind(spark, f"{tmp_path}/job"), []
