@@ -1,6 +1,8 @@
 """Streams of listings: into silver, into running totals, and into a record of type changes."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taplake.operators.calendar import days_of
@@ -99,17 +101,19 @@ class TypeChanges(StreamJob):
 
     A snapshot that comes in time is compared with each brewery's latest sighting, and reads no
     history. Only for rows that come late are the sightings of other days looked up, since such a row
-    can add, move or withdraw the change of the day after it.
+    can add, move or withdraw the change of the day after it. The search begins with the days on either
+    side, and goes further only for the breweries that were missing there.
     """
 
     _KEY = ["id_brewery", "source_date"]
+    _WIDENING = 4
     SIGHTING = columns(id_brewery=TEXT, source_date=DATE, type_brewery=TEXT)
     CHANGE = columns(id_brewery=TEXT, source_date=DATE, previous_date=DATE, old_type=TEXT, new_type=TEXT)
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self._sightings = DayLog(spark, f"{root}/sightings", self.SIGHTING, "source_date")
-        self._latest = VersionedTable(spark, f"{root}/latest", self.SIGHTING)
+        self._latest = VersionedTable(spark, f"{root}/latest", columns(self.SIGHTING, first_seen=DATE))
         self._changes = BatchTable(spark, f"{root}/changes", self.CHANGE, keys=self._KEY)
 
     def changes(self) -> DataFrame:
@@ -121,12 +125,12 @@ class TypeChanges(StreamJob):
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         self._sightings.write(batch, batch_id)
-        known = latest = self._latest.read(before=batch_id)
-        late = batch.join(latest.toDF("id_brewery", "last_seen", "last_type"), "id_brewery")
-        late = late.where(F.col("source_date") <= F.col("last_seen"))
-        if not late.isEmpty():
-            history = self._sightings.earlier(None, batch_id).join(late, "id_brewery", "left_semi")
-            known = latest.unionByName(history.drop("batch"))
+        latest = self._latest.read(before=batch_id)
+        known = latest.select(self.SIGHTING.names)
+        spans = latest.select("id_brewery", "first_seen", F.col("source_date").alias("last_seen"))
+        late = batch.select(self._KEY).distinct().join(spans, "id_brewery").where("source_date <= last_seen")
+        for sightings in self._around(late, batch_id):
+            known = known.unionByName(sightings)
 
         both = known.withColumn("new", F.lit(False)).unionByName(batch.withColumn("new", F.lit(True)))
         by_day = Window.partitionBy("id_brewery").orderBy("source_date")
@@ -137,4 +141,32 @@ class TypeChanges(StreamJob):
             *self._KEY, F.when(is_change, F.col("before.source_date")), "before.type_brewery", "type_brewery"
         )
         self._changes.write(verdicts.toDF(*self.CHANGE.names), batch_id)
-        self._latest.write(latest_per_key(latest.unionByName(batch), ["id_brewery"], ["source_date"]), batch_id)
+        seen = latest.unionByName(batch.withColumn("first_seen", F.col("source_date")))
+        newest = latest_per_key(seen, ["id_brewery"], ["source_date"], F.min("first_seen").alias("earliest"))
+        self._latest.write(newest.withColumn("first_seen", F.col("earliest")), batch_id)
+
+    def _around(self, late: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Stored sightings, among which are the one before and the one after each `late` row."""
+        stored, reach = self._sightings.days(), 1
+        while days := days_of(late := materialize(late)):
+            near = [day for day in stored if any(abs((day - late_day).days) <= reach for late_day in days)]
+            seen = self._sightings.earlier(near, batch_id).join(late, "id_brewery", "left_semi")
+            seen = materialize(latest_per_key(seen, self._KEY, ["batch"]).drop("batch"))
+            yield seen
+            if near == stored:
+                return
+            late, reach = self._lacking_a_neighbour(late, seen, reach), reach * self._WIDENING
+
+    @staticmethod
+    def _lacking_a_neighbour(late: DataFrame, seen: DataFrame, reach: int) -> DataFrame:
+        """The `late` rows that have sightings on some side, but none of them within `reach` days."""
+        day, is_late = F.unix_date("source_date"), F.isnotnull("last_seen")
+
+        def is_near(place: Column) -> Column:
+            behind = Window.partitionBy("id_brewery").orderBy(place).rangeBetween(Window.unboundedPreceding, -1)
+            return F.coalesce(place - F.max(F.when(~is_late, place)).over(behind) <= reach, F.lit(False))
+
+        before = is_near(day) | (F.col("source_date") <= F.col("first_seen"))
+        after = is_near(-day) | (F.col("source_date") >= F.col("last_seen"))
+        both = late.unionByName(seen, allowMissingColumns=True).withColumn("settled", before & after)
+        return both.where(is_late & ~F.col("settled")).select(late.columns)

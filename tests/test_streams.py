@@ -28,25 +28,24 @@ from taplake.streaming.queues import LoadLauncher, RequestDispatcher
 from taplake.streaming.runs import CompletionGate, GatedLoader, LedgerDocuments, StallAlerts
 from taplake.streaming.service import QueueService
 from tests.odd_data import encode
-from tests.support import DAY, at, bag, frame, landed, page_files, reports, rows, run_sql, snapshots, starts
+from tests.support import (
+    DAY,
+    at,
+    bag,
+    drain_with_crash,
+    frame,
+    landed,
+    page_files,
+    reports,
+    rows,
+    run_sql,
+    snapshots,
+    starts,
+)
 
 BATCHES = 3
 
 
-def drain_with_crash(job, stream) -> None:
-    process = job._process
-
-    def crash(batch, batch_id):
-        process(batch, batch_id)
-        raise RuntimeError("stopped before the commit")
-
-    job._process = crash
-    with pytest.raises(StreamingQueryException, match="stopped before the commit"):
-        job.drain(stream)
-    del job._process
-    job.drain(stream)
-
-
 @pytest.fixture
 def in_any_order(spark, odd_tables, tmp_path):
     """Deal the rows of some tables into batches at random, and run a job over them."""
@@ -345,6 +344,27 @@ def test_late_days_correct_the_type_changes(spark, root, in_any_order, expect):
     expect(in_any_order(TypeChanges(spark, root), "brewery_snapshots").changes(), streams_sql.TYPE_CHANGE_STREAM)
 
 
+def test_a_late_day_reads_only_as_far_as_the_nearest_sightings_of_its_breweries(spark, root, tmp_path, monkeypatch):
+    job, listed, opened, earlier = TypeChanges(spark, root), {}, set(), DayLog.earlier
+    monkeypatch.setattr(DayLog, "earlier", lambda log, days, batch: opened.update(days) or earlier(log, days, batch))
+
+    def days_read(**days_of_id):
+        arrived = {(key, DAY + timedelta(n)): [None, "a", "b"][n % 3] for key in days_of_id for n in days_of_id[key]}
+        dated = [dict(zip(TypeChanges.SIGHTING.names, (*key, kind))) for key, kind in arrived.items()]
+        snapshots(spark, dated).write.parquet(f"{tmp_path}/brewery_snapshots.parquet", mode="append")
+        listed.update(arrived)
+        opened.clear()
+        job.drain(stream_table(spark, str(tmp_path), "brewery_snapshots"))
+        steps = [(old, new) for old, new in pairwise(sorted(listed)) if old[0] == new[0] and listed[old] != listed[new]]
+        assert sorted(rows(job.changes())) == [(*new, old[1], listed[old], listed[new]) for old, new in steps]
+        return sorted((day - DAY).days for day in opened)
+
+    assert days_read(steady={*range(60)} - {30}, young=range(31, 60), paused=[0, 7, 13, 59], rare=[0, 58]) == []
+    assert days_read(steady=[30, 59], young=[30], new=[30]) == [29, 30, 31, 58, 59]
+    assert days_read(paused=[11]) == list(range(7, 16))
+    assert days_read(rare=[28], new=[2]) == list(range(60))
+
+
 def test_a_table_that_is_partitioned_by_day_can_be_streamed(spark, root, odd_dir, tmp_path, expect):
     history = read_table(spark, odd_dir, "brewery_snapshots")
     history.write.partitionBy("source_date").parquet(f"{tmp_path}/brewery_snapshots.parquet")
