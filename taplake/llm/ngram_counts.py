@@ -9,7 +9,8 @@ An n-gram is the path (language, word, word, ...), so the path of a language alo
 3. The automata of a range are united, their weights summed, and the rare paths pruned.
 
 A shard is cut into FANOUT automata at most. With more ranges than that, they are united in lots and
-cut again, so that neither the automata get tiny nor the unions large.
+cut again, so that neither the automata get tiny nor the unions large. Each automaton has a fixed cost,
+so all these cuts are made equally narrow.
 """
 
 import re
@@ -112,6 +113,14 @@ def _range_bounds(texts: DataFrame, range_bytes: int, max_words: int) -> list[Pa
     return sorted(set(map(tuple, chosen.toArrow()["path"].to_pylist())))
 
 
+def even_fanout(ranges: int, widest: int = FANOUT) -> int:
+    """The least fan-out that reaches `ranges` in as few cuts as the `widest` does."""
+    cuts = 1
+    while widest**cuts < ranges:
+        cuts += 1
+    return next(fanout for fanout in range(2, widest + 1) if fanout**cuts >= ranges)
+
+
 def _cut(ngrams: NGrams, bounds: list[Path], fanout: int, first: int, end: int, lot: int) -> Rows:
     """The automata of n-grams from the ranges `first` to `end`. A piece of n ranges goes to one of n lots."""
     firsts = range(first, end, ceil((end - first) / fanout))
@@ -190,6 +199,7 @@ def count_ngrams(
     texts = rows.select("doc_id", "text.lang", "text.content")
     bounds = docs.sparkSession.sparkContext.broadcast(_range_bounds(texts, shard_bytes, max_words))
     ranges = len(bounds.value) + 1
+    fanout = even_fanout(ranges, fanout)
 
     def united(members: list[tuple]) -> NGrams:
         return union([Automaton.from_bytes(stored) for (stored,) in members])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from taplake.llm.automata import Automaton, NGrams, compose, union
 from taplake.llm.collocations import mine_collocations, rank_collocations
-from taplake.llm.ngram_counts import NGramCounts, count_ngrams
+from taplake.llm.ngram_counts import NGramCounts, count_ngrams, even_fanout
 from tests.llm.corpus import ODD_TEXTS, prose, table
 from tests.support import rows
 
@@ -97,9 +97,15 @@ def test_collocations_are_those_of_plain_counting(spark, max_words, min_count, t
     assert sorted(rows(found)) == list(brute_force(counted(docs, max_words), min_count, top))
 
 
-def test_counts_are_the_same_through_tiny_shards_and_several_unions(spark):
+def test_the_cuts_on_the_way_to_many_ranges_are_equally_narrow():
+    fanouts = {1: 2, 243: 243, 512: 512, 513: 23, 14_400: 120, 512**2: 512, 512**2 + 1: 65}
+    assert {ranges: even_fanout(ranges, 512) for ranges in fanouts} == fanouts
+
+
+@pytest.mark.parametrize("fanout", [3, 9])
+def test_counts_are_the_same_through_tiny_shards_and_several_unions(spark, fanout):
     docs = corpus()
-    counts = count_ngrams(table(spark, "documents", docs), min_count=2, shard_bytes=1500, fanout=3)
+    counts = count_ngrams(table(spark, "documents", docs), min_count=2, shard_bytes=1500, fanout=fanout)
     expected = {(lang, " ".join(words), count) for (lang, *words), count in counted(docs, 3).items() if count >= 2}
     assert len(counts.bounds.value) > 9 and sorted(rows(counts.phrases())) == sorted(expected)
     asked = [*[row[:2] for row in expected] * 2, ("en", "never seen"), ("zz", "a"), (None, "a"), ("en", None)]
