@@ -7,6 +7,7 @@ compacted into one of the next, so a growing corpus keeps a logarithmic number o
 """
 
 import re
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from taplake.operators.joins import lookup
 from taplake.runtime import new_workspace, unique_name
 from taplake.sources import files
 
+LINES_PER_BUCKET = 2_000_000
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _RUN_COLUMNS = "line_hash BINARY, docs BIGINT"
 _RUN_NAME = re.compile(r"level(\d+)_batches(\d+)-(\d+)_buckets(\d+)")
@@ -46,17 +48,25 @@ def line_hashes(texts: DataFrame, min_chars: int = 1) -> DataFrame:
     return keys.where(F.length("key") >= min_chars).select("doc_id", "line", digest.alias("line_hash"))
 
 
+def buckets_for(spark: SparkSession, lines: int) -> int:
+    """Enough buckets to keep the cores busy and hold `lines` at LINES_PER_BUCKET each, as far as Spark allows."""
+    wanted = max(spark.sparkContext.defaultParallelism, ceil(lines / LINES_PER_BUCKET))
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 class LineIndex:
     """In how many documents each line has been seen, up to the point where it counts as frequent.
 
     The folder's finished runs are all the state there is, so an index can be opened again later or
     after a crash, with the same `min_docs`. Runs that a compaction has replaced are passed over.
+    The first batch fixes the number of buckets, for the `expected_lines` of all batches together.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, min_docs: int = 10, fanout: int = 4):
+    def __init__(self, spark: SparkSession, folder: str, min_docs: int = 10, fanout: int = 4, expected_lines: int = 0):
         if fanout < 2:
             raise ValueError("fanout must be at least 2")
         self.spark, self.folder, self.min_docs, self.fanout = spark, files.qualified(spark, folder), min_docs, fanout
+        self.expected_lines = expected_lines
 
     def runs(self) -> list[Run]:
         """The runs in force, oldest first."""
@@ -80,7 +90,7 @@ class LineIndex:
         """
         runs = self.runs()
         if not runs or batch > runs[-1].last_batch:
-            buckets = runs[0].buckets if runs else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            buckets = runs[0].buckets if runs else buckets_for(self.spark, self.expected_lines)
             counts = lines.groupBy("line_hash").agg(F.countDistinct("doc_id").alias("docs"))
             undecided = counts.join(self.frequent().hint("merge"), "line_hash", "left_anti")
             self._write(Run(0, batch, batch, buckets), undecided)
@@ -127,7 +137,7 @@ def find_frequent_lines(texts: DataFrame, min_docs: int = 10, min_chars: int = 1
     spark = texts.sparkSession
     dealt = line_hashes(texts, min_chars).withColumn("batch", F.pmod(F.hash("doc_id"), F.lit(batches)))
     lines = store(dealt, "line_hashes", "batch")
-    index = LineIndex(spark, new_workspace(spark, "line_index"), min_docs)
+    index = LineIndex(spark, new_workspace(spark, "line_index"), min_docs, expected_lines=lines.count())
     for batch in range(batches):
         index.add(batch, lines.where(F.col("batch") == batch))
     return lookup(lines, index.frequent(), ["line_hash"]).groupBy("doc_id").agg(F.collect_list("line").alias("dropped"))

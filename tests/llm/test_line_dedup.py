@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from taplake.llm.line_dedup import LineIndex, drop_frequent_lines, line_hashes
+from taplake.llm.line_dedup import LINES_PER_BUCKET, LineIndex, buckets_for, drop_frequent_lines, line_hashes
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, table
 from tests.support import local_path, physical_plan
 
@@ -49,6 +49,15 @@ def test_runs_are_compacted_by_level_and_found_again(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/{opened().runs()[-1].name}").count() == 2
 
 
+def test_the_buckets_grow_with_the_corpus_and_stay_as_the_first_batch_made_them(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    assert (buckets_for(spark, 0), buckets_for(spark, 10**15)) == (cores, 100_000)
+    LineIndex(spark, str(tmp_path), 2, expected_lines=cores * LINES_PER_BUCKET + 1).add(0, batch_of(spark, 0, "line"))
+    reopened = LineIndex(spark, str(tmp_path), 2)
+    reopened.add(1, batch_of(spark, 1, "line"))
+    assert [run.buckets for run in reopened.runs()] == [cores + 1] * 2 and reopened.frequent().count() == 1
+
+
 def test_a_batch_counts_once_whether_it_is_repeated_or_was_cut_short(spark, tmp_path):
     index = LineIndex(spark, str(tmp_path), min_docs=2)
     for _ in range(2):
