@@ -15,7 +15,7 @@ so all these cuts are made equally narrow.
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, islice
 from math import ceil
@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taplake.llm.automata import BYTES, Automaton, NGrams, Path, compose, encode, tally, union
-from taplake.llm.batches import Rows, map_groups, map_rows
-from taplake.llm.tables import one_per_id, store
+from taplake.llm.batches import Rows, map_rows
+from taplake.llm.tables import one_per_id, store, with_setting
 
 UNKNOWN_LANGUAGE = "und"
 SHARD_BYTES = 2 << 20
@@ -38,6 +38,7 @@ MAX_RANGES = 1 << 20
 SAMPLES_PER_RANGE = 32
 _SAMPLE_BYTES = 256
 _PATHS_PER_LOOKUP = 50_000
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _BREAK = b"\n"
 _SEPARATORS = bytes.maketrans(b"\t.,;:!?\x0b\x0c\r", b" " + _BREAK * 9)
@@ -130,6 +131,17 @@ def _cut(ngrams: NGrams, bounds: list[Path], fanout: int, first: int, end: int,
             yield at, until, lot % (until - at), Automaton.build(part).to_bytes()
 
 
+def _map_unions(pieces: DataFrame, function: Callable[[tuple, NGrams], Rows], columns: str) -> DataFrame:
+    """Call `function` with each lot and the union of its automata."""
+
+    def unite(rows: Rows) -> Rows:
+        for lot, members in groupby(rows, lambda row: row[:-1]):
+            yield from function(lot, union([Automaton.from_bytes(row[-1]) for row in members]))
+        pa.default_memory_pool().release_unused()
+
+    return map_rows(pieces.repartition(*_LOT).sortWithinPartitions(*_LOT), unite, columns)
+
+
 def _count_rows(ngrams: NGrams) -> Rows:
     return ((path[0], b" ".join(path[1:]), count) for path, count in ngrams.items())
 
@@ -201,9 +213,6 @@ def count_ngrams(
     ranges = len(bounds.value) + 1
     fanout = even_fanout(ranges, fanout)
 
-    def united(members: list[tuple]) -> NGrams:
-        return union([Automaton.from_bytes(stored) for (stored,) in members])
-
     def build(rows: Rows) -> Rows:
         # The lot is the task's and not the shard's, so a task that is run again adds the same to each lot.
         lot = TaskContext.get().partitionId()
@@ -212,13 +221,15 @@ def count_ngrams(
         # A worker outlives its task, and Arrow would hold on to all that it ever needed.
         pa.default_memory_pool().release_unused()
 
-    def refine(lot: tuple, members: list[tuple]) -> Rows:
-        return _cut(united(members), bounds.value, fanout, *lot)
+    def refine(lot: tuple, united: NGrams) -> Rows:
+        return _cut(united, bounds.value, fanout, *lot)
 
-    def finish(lot: tuple, members: list[tuple]) -> Rows:
-        yield lot[0], Automaton.build(united(members).at_least(min_count)).to_bytes()
+    def finish(lot: tuple, united: NGrams) -> Rows:
+        yield lot[0], Automaton.build(united.at_least(min_count)).to_bytes()
 
     pieces, widest = map_rows(texts.select("lang", "content"), build, _PIECE), ranges
     while (widest := ceil(widest / fanout)) > 1:
-        pieces = map_groups(pieces, _LOT, refine, _PIECE)
-    return NGramCounts(store(map_groups(pieces, _LOT, finish, "range int, automaton binary"), "ngram_counts"), bounds)
+        pieces = _map_unions(pieces, refine, _PIECE)
+    # An Arrow batch is held outside the heap, by both the JVM and the worker.
+    with with_setting(docs.sparkSession, _ARROW_BATCH_BYTES, str(SHARD_BYTES)):
+        return NGramCounts(store(_map_unions(pieces, finish, "range int, automaton binary"), "ngram_counts"), bounds)
