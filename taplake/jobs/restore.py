@@ -1,14 +1,46 @@
 """Fill the layers of a lake from a dataset's exported tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taplake.lake import Lake
 from taplake.operators.calendar import days_of
 from taplake.operators.records import enrich
 
+ROWS_PER_TASK = 500_000
+SMALL_FILE_ROWS = 5_000
+
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+
+
+@contextmanager
+def _short_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Read files in splits of about `ROWS_PER_TASK` at most, unless the session asks for a number of its own.
+
+    A task sorts its rows by day before it writes them, and a full split of well compressed files would spill.
+    """
+    tasks = ceil(rows / ROWS_PER_TASK)
+    needed = tasks > spark.sparkContext.defaultParallelism and spark.conf.get(_LEAST_SPLITS, None) is None
+    if needed:
+        spark.conf.set(_LEAST_SPLITS, tasks)
+    try:
+        yield
+    finally:
+        if needed:
+            spark.conf.unset(_LEAST_SPLITS)
+
+
+def _is_scattered(snapshots: DataFrame, rows: int) -> bool:
+    """Whether the days would end up in many small files if each task wrote the rows that it reads."""
+    pieces = snapshots.select(F.spark_partition_id(), "source_date").distinct()
+    files, days = pieces.agg(F.count("*"), F.count_distinct("source_date")).first()
+    return files > days + rows / SMALL_FILE_ROWS
+
 
 def restore_bronze(lake: Lake, files: DataFrame) -> list[date]:
     """Put each exported `file_text` back as its page file. Returns the days that bronze then has."""
@@ -17,15 +49,20 @@ def restore_bronze(lake: Lake, files: DataFrame) -> list[date]:
 
 
 def restore_silver(lake: Lake, snapshots: DataFrame) -> list[date]:
-    """Put each snapshot back as its silver folder. Returns the days that silver then has."""
-    lake.silver.replace_days(
-        snapshots.hint("rebalance", "source_date").withColumn("source_date", F.col("source_date").cast("string"))
-    )
+    """Put each snapshot back as its silver folder. Returns the days that silver then has.
+
+    Silver has no order, so the rows are shuffled only where that spares it many small files.
+    """
+    rows = snapshots.count()
+    with _short_tasks(lake.spark, rows):
+        if _is_scattered(snapshots, rows):
+            snapshots = snapshots.hint("rebalance", "source_date")
+        lake.silver.replace_days(snapshots.withColumn("source_date", F.col("source_date").cast("string")))
     return lake.silver.days()
 
 
 def restore_gold(lake: Lake, snapshots: DataFrame) -> list[date]:
     """Put each snapshot into gold, keeping the time it was first loaded. Returns the days restored."""
     days = days_of(snapshots)
-    lake.gold.replace_days(enrich(snapshots), days)
+    lake.gold.replace_days(snapshots, days, derive=enrich)
     return days

@@ -42,7 +42,7 @@ def transform_days(
     if not days:
         return []
     load, added = gold.claim(days), gold.added_fields()
-    audits = gold.replace_days(enrich(Silver(spark, silver_dir, added).read(days)), days, load)
+    audits = gold.replace_days(Silver(spark, silver_dir, added).read(days), days, load, derive=enrich)
     stored = gold.rows_written(load)
     reports = [TransformReport(day, audit.rows, stored.get(day, 0), audit.null_ids) for day, audit in audits.items()]
     for report in reports:

@@ -7,7 +7,7 @@ with a catalog of its own finds the same one.
 
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 from math import ceil
@@ -39,15 +39,16 @@ class MissingTableError(LookupError):
     """Gold is declared ahead of time; no job creates it on the side."""
 
 
-def _clustered(rows: DataFrame, audits: dict[date, DayAudit]) -> DataFrame:
-    """Keep each state's rows together and sorted by type, which lets scans skip files and row groups.
+def _states_together(rows: DataFrame, audits: dict[date, DayAudit]) -> DataFrame:
+    """Keep each state's rows together. Once they are sorted, that lets scans skip files and row groups.
 
     A day's states are dealt into as many groups as it needs files. Spark splits a group that is still too large.
     """
     sizes = json.dumps({str(day): ceil(audit.rows / ROWS_PER_FILE) for day, audit in audits.items()})
     groups = F.from_json(F.lit(sizes), "map<string,int>")[F.col("source_date").cast("string")]
-    dealt = rows.withColumn("_group", F.pmod(F.hash(CLUSTERING[0]), groups)).hint("rebalance", "source_date", "_group")
-    return dealt.drop("_group").sortWithinPartitions("source_date", *CLUSTERING)
+    dated = rows.withColumn("source_date", F.col("source_date").cast("date"))
+    dealt = dated.withColumn("_group", F.pmod(F.hash(CLUSTERING[0]), groups)).hint("rebalance", "source_date", "_group")
+    return dealt.drop("_group")
 
 
 def _layout(fields: Iterable[StructField]) -> str:
@@ -117,7 +118,11 @@ class GoldTable:
         return self._versions().begin(parse_run_dates(run_dates))
 
     def replace_days(
-        self, rows: DataFrame, run_dates: Iterable[RunDate], load: Load | None = None
+        self,
+        rows: DataFrame,
+        run_dates: Iterable[RunDate],
+        load: Load | None = None,
+        derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> dict[date, DayAudit]:
         """Make `rows` all there is of these days, also while they are queried or reloaded by another run.
 
@@ -125,17 +130,21 @@ class GoldTable:
         run without one claims when it finishes. Other days are not touched, and nothing is written if a
         row belongs to one of them. The rows are read twice: two columns for the audit, which is
         returned, and all for the write.
+
+        `derive` adds, row by row, the columns of gold that `rows` lack. It is applied after the shuffle
+        that clusters them, which so moves no value that can be computed from the others.
         """
         days, versions = parse_run_dates(run_dates), self._versions()
         load, added = load or versions.begin(), self._widen(versions.root)
-        counts = rows.groupBy("source_date").agg(F.count("*"), F.count_if(F.isnull("id_brewery")))
+        counts = derive(rows).groupBy("source_date").agg(F.count("*"), F.count_if(F.isnull("id_brewery")))
         audits = {day: DayAudit(*figures) for day, *figures in counts.collect()}
         if foreign := audits.keys() - set(days):
             raise ValueError(f"refusing rows of other dates: {', '.join(sorted(map(str, foreign)))}")
         if audits:
-            given = [F.col(field.name).cast(field.dataType) for field in added if field.name in rows.columns]
-            writer = _clustered(rows.select(*GOLD.names, *given), audits).write.partitionBy("source_date")
-            writer.parquet(versions.folder(load), compression="snappy")
+            whole = derive(_states_together(rows, audits))
+            given = [F.col(field.name).cast(field.dataType) for field in added if field.name in whole.columns]
+            clustered = whole.select(*GOLD.names, *given).sortWithinPartitions("source_date", *CLUSTERING)
+            clustered.write.partitionBy("source_date").parquet(versions.folder(load), compression="snappy")
         versions.publish(load, days)
         self._follow(versions, days)
         return {day: audits.get(day, DayAudit()) for day in days}

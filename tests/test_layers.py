@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from taplake.jobs import daily, transform, watch
+from taplake.jobs import daily, restore, transform, watch
 from taplake.jobs.load import LoadReport, load_day, load_days
 from taplake.jobs.restore import restore_gold, restore_silver
 from taplake.jobs.transform import TransformReport, transform_day
@@ -248,6 +248,40 @@ def test_gold_files_are_clustered_and_day_filters_prune(spark, lake):
     assert "PartitionFilters: [isnotnull(source_date" in physical_plan(lake.gold.row_counts([DAY]))
 
 
+def test_the_transform_keeps_each_state_of_a_large_day_in_one_sorted_file(spark, lake, monkeypatch):
+    monkeypatch.setattr("taplake.sources.gold.ROWS_PER_FILE", 20)
+    listings = [{"name_state": f"s{key % 10}", "type_brewery": f"t{key * 5 % 3}"} for key in range(60)]
+    restore_silver(lake, snapshots(spark, listings))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        transform_day(spark, DAY, lake.silver.root, lake.gold.name)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = local_path(f"{lake.root}/gold").rglob("*.parquet")
+    stored = [rows(pq.ParquetFile(path).read(), "name_state", "type_brewery") for path in files]
+    assert len(stored) > 1 and all(part == sorted(part) for part in stored)
+    assert (sum(map(len, stored)), sum(len(dict(part)) for part in stored)) == (60, 10)
+
+
+def test_scattered_snapshots_are_gathered_into_a_file_a_day(spark, lake):
+    listings = [{"id_brewery": str(key), "source_date": (DAY, NEXT_DAY)[key % 2]} for key in range(60)]
+    assert restore_silver(lake, snapshots(spark, listings).repartition(6, "id_brewery")) == [DAY, NEXT_DAY]
+    assert (len(stored_files(lake.silver.root)), lake.silver.read().count()) == (2, 60)
+
+
+def test_a_large_export_is_restored_in_short_tasks(spark, lake, monkeypatch, tmp_path):
+    monkeypatch.setattr(restore, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(restore, "SMALL_FILE_ROWS", 5)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    export = snapshots(spark, [{"id_brewery": f"{key:04}"} for key in range(10 * tasks)])
+    export.coalesce(1).write.option("maxRecordsPerFile", 10).parquet(f"{tmp_path}/export")
+    restore_silver(lake, spark.read.parquet(f"{tmp_path}/export"))
+    files = local_path(lake.silver.folder(DAY)).glob("*.parquet")
+    assert [pq.read_metadata(path).num_rows for path in files] == [10] * tasks
+    assert bag(lake.silver.read(), "id_brewery") == bag(export, "id_brewery")
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_views_show_a_reloaded_day_without_being_rebuilt(spark, history):
     history.gold.create_views()
     for ids in (["a"], ["a", "b", "c"]):

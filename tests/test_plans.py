@@ -4,12 +4,13 @@ import re
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from taplake.operators import ledger, paging
 from taplake.operators.components import name_components
 from taplake.plans import named_queries
-from taplake.schema import META_REPLY
+from taplake.schema import META_REPLY, SILVER
 from tests.support import DAY, at, frame, physical_plan
 
 QUERIES = named_queries()
@@ -116,3 +117,17 @@ def test_the_api_scan_shuffles_reply_bodies_once(spark, sample_dir):
         plan = spark._jvm.PythonSQLUtils.explainString(scan._jdf.queryExecution(), "formatted")
     shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
     assert len(shuffled) > 1 and sum("reply_body" in columns for columns in shuffled) == 1
+
+
+@pytest.mark.parametrize("name", ["silver_to_gold", "gold_table_scan"])
+def test_rows_reach_gold_in_one_shuffle_without_their_derived_columns(spark, sample_dir, monkeypatch, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explaining(writer, *rest, **more):
+        plans.append(spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted"))
+        write(writer, *rest, **more)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining)
+    QUERIES[name](spark, sample_dir)
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", "\n".join(plans))
+    assert [set(re.findall(r"(\w+)#", columns)) for columns in shuffled] == [{*SILVER.names, "_group"}]
